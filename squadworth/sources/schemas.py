@@ -1,0 +1,86 @@
+"""Declared columns of every source, in stored order, with their Spark SQL types."""
+
+from squadworth.layout import CLUB_FEATURES, FEATURES, LEVELS, NUMERIC_FEATURES, STATS
+
+Schema = dict[str, str]
+
+# Stamped on receipt, so never part of a CSV file.
+LOADED_AT = "loaded_at"
+
+PLAYERS: Schema = {
+    "player_id": "bigint",
+    "name": "string",
+    "first_name": "string",
+    "last_name": "string",
+    "player_code": "string",
+    "current_club_id": "bigint",
+    "current_club_name": "string",
+    "current_club_domestic_competition_id": "string",
+    "country_of_citizenship": "string",
+    "country_of_birth": "string",
+    "city_of_birth": "string",
+    "date_of_birth": "string",
+    "position": "string",
+    "sub_position": "string",
+    "foot": "string",
+    "height_in_cm": "double",
+    "market_value_in_eur": "double",
+    "highest_market_value_in_eur": "double",
+    "contract_expiration_date": "string",
+    "last_season": "bigint",
+    "agent_name": "string",
+    "image_url": "string",
+    "url": "string",
+}
+
+VALUATIONS: Schema = {
+    "player_id": "bigint",
+    "datetime": "string",
+    "date": "string",
+    "dateweek": "string",
+    "market_value_in_eur": "double",
+    "current_club_id": "bigint",
+    "player_club_domestic_competition_id": "string",
+    LOADED_AT: "timestamp_ntz",
+}
+
+APPEARANCES: Schema = {
+    "appearance_id": "string",
+    "game_id": "bigint",
+    "player_id": "bigint",
+    "player_club_id": "bigint",
+    "player_current_club_id": "bigint",
+    "date": "string",
+    "player_name": "string",
+    **dict.fromkeys(STATS, "bigint"),
+    LOADED_AT: "timestamp_ntz",
+}
+
+CLUBS: Schema = {
+    "club_id": "bigint",
+    "name": "string",
+    "domestic_competition_id": "string",
+    **dict.fromkeys(CLUB_FEATURES, "bigint"),
+}
+
+SCHEMAS: dict[str, Schema] = {
+    "players": PLAYERS,
+    "player_valuations": VALUATIONS,
+    "appearances": APPEARANCES,
+    "clubs": CLUBS,
+    "new_players": dict.fromkeys(("request_id", *FEATURES), "bigint"),
+    "prospects": dict.fromkeys(("prospect_id", *NUMERIC_FEATURES), "bigint") | dict.fromkeys(LEVELS, "string"),
+    "csv_lines": {"delivery_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"},
+}
+
+# The date columns that the jobs parse, and whether a time of day may follow the day.
+DATE_COLUMNS: dict[str, dict[str, bool]] = {
+    "players": {"date_of_birth": True, "contract_expiration_date": True},
+    "player_valuations": {"datetime": False},
+    "appearances": {"date": True},
+}
+
+
+def file_schema(source: str) -> Schema:
+    """The columns that a CSV export of ``source`` holds."""
+    return {name: sql_type for name, sql_type in SCHEMAS[source].items() if name != LOADED_AT}
