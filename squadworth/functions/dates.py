@@ -27,6 +27,11 @@ def is_unreadable_day(text: Column | str, *, allow_time: bool = False) -> Column
     return F.isnotnull(text) & F.isnull(to_day(text, allow_time=allow_time))
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """An instant as the timestamp without zone that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 def parse_timestamp(text: Column | str, pattern: str | None = None, *, strict: bool = True) -> Column:
     """Text as a timestamp without zone, by ``pattern`` or else in any ISO form.
 
@@ -37,8 +42,7 @@ def parse_timestamp(text: Column | str, pattern: str | None = None, *, strict: b
         parsed = text.try_cast("timestamp_ntz")
     else:
         # Spark has no try_to_timestamp_ntz; naming UTC on the way in and out keeps the wall-clock time.
-        instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
-        parsed = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+        parsed = utc_wall_clock(F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X")))
     if not strict:
         return parsed
     return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("unreadable date: "), text))))

@@ -94,7 +94,8 @@ def grouped_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def pool_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up rows of moments into one per group. They are streamed, never held together."""
     by = list(by)
-    shuffled = moments.repartition(*by) if by else moments.repartition(1)
+    # Sorted input means that a task has finished every group that it hands on.
+    shuffled = moments.repartition(*by).sortWithinPartitions(*by) if by else moments.repartition(1)
     return _add_up_in_tasks(shuffled, by, lambda batch: read_moments(batch, by))
 
 
@@ -147,10 +148,10 @@ def _add_up_in_tasks(rows: DataFrame, by: list[str], per_batch: Callable[[pa.Rec
         groups: dict[tuple, Moments] = {}
         for batch in filter(len, batches):
             for key, moments in per_batch(batch):
-                groups[key] = groups[key] + moments if key in groups else moments
-                if len(groups) >= MAX_OPEN_GROUPS:
+                if key not in groups and len(groups) >= MAX_OPEN_GROUPS:
                     yield as_batch(groups, batch.schema)
                     groups = {}
+                groups[key] = groups[key] + moments if key in groups else moments
         if groups:
             yield as_batch(groups, batch.schema)
 

@@ -17,7 +17,7 @@ from squadworth.functions.dates import is_unreadable_day
 from squadworth.functions.sql_text import quoted, string
 from squadworth.layout import FEATURES
 from squadworth.operators.joins import lookup_join
-from squadworth.sources.schemas import DATE_COLUMNS, Schema, file_schema
+from squadworth.sources.schemas import DATE_COLUMNS, Schema, csv_name, file_schema
 from squadworth.sources.tables import Sources
 
 FILE_KEY = ("delivery_id", "file_name")
@@ -36,9 +36,9 @@ class FileKind:
 
 
 SOURCE_FILES = {
-    name: FileKind(f"{name}.csv", file_schema(name), DATE_COLUMNS.get(name, {})) for name in Sources._fields
+    name: FileKind(csv_name(name), file_schema(name), DATE_COLUMNS.get(name, {})) for name in Sources._fields
 }
-SCORING_FILE = FileKind("new_player.csv", dict.fromkeys(FEATURES, "double"), allow_extra_columns=False)
+SCORING_FILE = FileKind(csv_name("new_players"), dict.fromkeys(FEATURES, "double"), allow_extra_columns=False)
 
 
 def check_records(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:

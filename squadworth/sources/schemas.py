@@ -81,6 +81,11 @@ DATE_COLUMNS: dict[str, dict[str, bool]] = {
 }
 
 
+def csv_name(source: str) -> str:
+    """The name of a CSV export of ``source``."""
+    return "new_player.csv" if source == "new_players" else f"{source}.csv"
+
+
 def file_schema(source: str) -> Schema:
     """The columns that a CSV export of ``source`` holds."""
     return {name: sql_type for name, sql_type in SCHEMAS[source].items() if name != LOADED_AT}

@@ -6,13 +6,13 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from squadworth.functions.dates import utc_wall_clock
 from squadworth.operators.columns import require_columns
 from squadworth.runtime import run_together
 from squadworth.sources.csv_files import read_csv, read_scoring_csv
 from squadworth.sources.files import Folder
-from squadworth.sources.schemas import LOADED_AT, SCHEMAS, file_schema
+from squadworth.sources.schemas import LOADED_AT, SCHEMAS, csv_name, file_schema
 
 FILES_PER_BATCH = 10_000
 
@@ -35,8 +35,8 @@ def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     The check reads a file footer: given a schema, Spark would fill a missing column with nulls.
     """
     folder = Folder(spark, source_dir)
-    if not folder.has(f"{name}.parquet") and folder.has(f"{name}.csv"):
-        return _read_export(spark, f"{source_dir}/{name}.csv", name)
+    if not folder.has(f"{name}.parquet") and folder.has(csv_name(name)):
+        return _read_export(spark, f"{source_dir}/{csv_name(name)}", name)
     stored = spark.read.parquet(f"{source_dir}/{name}.parquet")
     require_columns(stored, SCHEMAS[name], name, exact=name == ENCODED_SOURCE)
     return stored
@@ -81,10 +81,10 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_bat
 
 
 def _read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A source from CSV, with the columns that are given on receipt and so aren't in the file."""
     if name == ENCODED_SOURCE:
-        return read_scoring_csv(spark, path, keys=["request_id"])
+        return read_scoring_csv(spark, path).selectExpr("monotonically_increasing_id() + 1 AS request_id", "*")
     rows = read_csv(spark, path, file_schema(name))
     if LOADED_AT in SCHEMAS[name]:
-        received = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        return rows.withColumn(LOADED_AT, received)
+        return rows.withColumn(LOADED_AT, utc_wall_clock("_metadata.file_modification_time"))
     return rows
