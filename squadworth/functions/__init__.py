@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions and run inside the JVM."""
+"""Column expressions. They are made of built-in Spark functions and run inside the JVM."""

@@ -16,8 +16,7 @@ MISSING_MARKS = ("", "NA", "N/A", "null", "NaN")
 FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 RECORD = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 
-WHOLE_NUMBER = r"\A-?\d+(?:\.0)?\z"
-DECIMAL_NUMBER = r"\A-?\d+(?:\.\d+)?\z"
+NUMBER_SHAPES = {"bigint": r"\A-?\d+(?:\.0)?\z", "double": r"\A-?\d+(?:\.\d+)?\z"}
 
 
 def _unquote(field: Column) -> Column:
@@ -37,10 +36,12 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_MARKS), field)
 
 
+def cast_field_sql(field: str, sql_type: str) -> str:
+    """SQL for the text ``field`` as a bigint, double or string, given that it has the right shape."""
+    digits = f"substring_index({field}, '.', 1)" if sql_type == "bigint" else field
+    return f"try_cast({digits} AS {sql_type})"
+
+
 def typed_field_sql(field: str, sql_type: str) -> str:
-    """SQL for the text ``field`` as a bigint, double or string; null if it is no such number."""
-    if sql_type == "bigint":
-        return f"if({field} RLIKE r'{WHOLE_NUMBER}', try_cast(substring_index({field}, '.', 1) AS bigint), NULL)"
-    if sql_type == "double":
-        return f"if({field} RLIKE r'{DECIMAL_NUMBER}', try_cast({field} AS double), NULL)"
-    return field
+    """SQL for the text ``field`` as a bigint or double; null unless it is such a number in plain digits."""
+    return f"if({field} RLIKE r'{NUMBER_SHAPES[sql_type]}', {cast_field_sql(field, sql_type)}, NULL)"

@@ -1,4 +1,4 @@
-"""A non-linear value model that takes two passes over the data, where boosted trees take hundreds.
+"""A non-linear value model that takes three passes over the data, where boosted trees take hundreds.
 
 Attributes act on a player's value as factors, and age along a curve. So the first stage fits the
 logarithm of value with a piecewise-linear curve per number, giving each row a price ``level``. The
@@ -6,56 +6,54 @@ second stage is least squares in euros whose weights vary with that level:
 
     value = a(features) + level * b(features)
 
-With b = 0 this is plain least squares, so its training error is never the higher one.
+With b = 0 this is plain least squares, so its training error is never the higher one. Curves are flat
+beyond their outer knots and values stay within the training labels, so typing slips can't run away.
 """
 
 from __future__ import annotations
 
 from dataclasses import astuple, dataclass, replace
+from itertools import pairwise
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadworth.functions.numbers import weighted_sum
 from squadworth.functions.sql_text import double, quoted
 from squadworth.layout import FEATURES, LABEL, NUMERIC_FEATURES, PREDICTION
-from squadworth.models.linear import NotEnoughRows, Scaler, least_squares
+from squadworth.models.linear import NotEnoughRows, unscaled_least_squares
 from squadworth.operators.moments import total_moments
 from squadworth.runtime import small_table
 from squadworth.sources.store import StoredTable
 
-# Each number's curve may bend this many deviations from its mean.
-KNOT_DEVIATIONS = (-1.0, 0.0, 1.0, 2.0)
+# A curve's knots lie this many deviations from the mean, on a logarithm-like scale that tames outliers.
+KNOT_DEVIATIONS = (-4, -1, 0, 1, 2, 4)
 
-SAVED_SCHEMA = """features array<string>, knot_features array<string>, knots array<double>, ceiling double,
+SAVED_SCHEMA = """features array<string>, knots map<string, array<double>>, lowest double, highest double,
                   level_terms array<double>, value_terms array<double>"""
 
 
 @dataclass(frozen=True)
 class CurvedModel:
-    """Both stages' coefficients, intercept first. No level exceeds ``ceiling``, the highest training label."""
+    """The knots of each number, the range of the training labels, and both stages' terms, intercept first."""
 
     features: list[str]
-    knot_features: list[str]
-    knots: list[float]
-    ceiling: float
+    knots: dict[str, list[float]]
+    lowest: float
+    highest: float
     level_terms: list[float]
     value_terms: list[float]
 
     @classmethod
     def train(cls, rows: DataFrame) -> CurvedModel:
-        """Fit on rows of the training matrix. They are read once more for the knots, so materialize them."""
-        bends = [(name, deviations) for name in NUMERIC_FEATURES for deviations in KNOT_DEVIATIONS]
-        ceiling, *knots = rows.selectExpr(
-            f"max(greatest({LABEL}, 0))", *(f"avg({name}) + {at} * stddev_pop({name})" for name, at in bends)
-        ).first()
-        if ceiling is None:
+        """Fit on rows of the training matrix. They are read three times, so materialize them."""
+        lowest, highest, *knots = rows.agg(F.min(LABEL), F.max(LABEL), *map(_knots_of, NUMERIC_FEATURES)).first()
+        if lowest is None:
             raise NotEnoughRows("there are no rows to train on")
-        model = cls(list(FEATURES), [name for name, _ in bends], knots, ceiling, [], [])
-        curves, inputs = model._with_curves(rows.selectExpr(*FEATURES, f"log1p(greatest({LABEL}, 0)) AS log_value"))
-        model = replace(model, level_terms=_fit(curves, inputs, "log_value"))
-        return replace(model, value_terms=_fit(*model._with_level(rows), LABEL))
+        model = cls(list(FEATURES), dict(zip(NUMERIC_FEATURES, knots)), lowest, highest, [], [])
+        logged = rows.selectExpr(*FEATURES, f"log1p(greatest({LABEL}, 0)) AS log_value")
+        model = replace(model, level_terms=_fit(*model._level_inputs(logged), "log_value"))
+        return replace(model, value_terms=_fit(*model._value_inputs(rows), LABEL))
 
     def save(self, table: StoredTable) -> None:
         """Replace ``table`` by one row that holds this model."""
@@ -67,31 +65,46 @@ class CurvedModel:
         return cls(**table.read().first().asDict())
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add the predicted value to encoded rows, as a column expression without a shuffle."""
-        widened, inputs = self._with_level(encoded)
-        intercept, *weights = self.value_terms
-        return widened.select(*encoded.columns, weighted_sum(inputs, weights, intercept).alias(PREDICTION))
-
-    def _with_curves(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        bends = {
-            f"_bend_{at}": f"greatest({quoted(name)} - {double(knot)}, 0D)"
-            for at, (name, knot) in enumerate(zip(self.knot_features, self.knots))
-        }
-        return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in bends.items())), [*self.features, *bends]
-
-    def _with_level(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        curves, inputs = self._with_curves(rows)
-        intercept, *weights = self.level_terms
-        level = F.least(F.expm1(weighted_sum(inputs, weights, intercept)), F.lit(self.ceiling))
-        products = {f"_level_{at}": f"_level * {quoted(name)}" for at, name in enumerate(self.features)}
-        levelled = curves.withColumn("_level", level).selectExpr(
-            *map(quoted, rows.columns), "_level", *(f"{sql} AS {name}" for name, sql in products.items())
+        """Add the predicted value to encoded rows, without a shuffle; null where a feature is null."""
+        valued = _with_sum(*self._value_inputs(encoded), self.value_terms, "_value")
+        bounded = _clamp("_value", self.lowest, self.highest)
+        return valued.selectExpr(*map(quoted, encoded.columns), f"nvl2(_value, {bounded}, NULL) AS {PREDICTION}")
+
+    def _level_inputs(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The indicators, and each number once per stretch between two of its knots."""
+        ramps = [_clamp(name, *ends) for name in self.features for ends in pairwise(self.knots.get(name, ()))]
+        return _with_inputs(rows, "_curve", [*ramps, *(quoted(name) for name in self.features if name not in self.knots)])
+
+    def _value_inputs(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The features, the level, and the level times each feature."""
+        logged = _with_sum(*self._level_inputs(rows), self.level_terms, "_log")
+        levelled = logged.selectExpr(*map(quoted, rows.columns), f"least(expm1(_log), {double(self.highest)}) AS _level")
+        bounded = (
+            _clamp(name, self.knots[name][0], self.knots[name][-1]) if name in self.knots else quoted(name)
+            for name in self.features
         )
-        return levelled, [*self.features, "_level", *products]
+        return _with_inputs(levelled, "_input", [*map(quoted, self.features), "_level", *(f"_level * {x}" for x in bounded)])
+
+
+def _knots_of(name: str) -> Column:
+    knots = (f"sinh(avg(asinh({name})) + {at} * stddev_pop(asinh({name})))" for at in KNOT_DEVIATIONS)
+    return F.expr(f"array({', '.join(knots)})")
+
+
+def _clamp(name: str, low: float, high: float) -> str:
+    return f"least(greatest({quoted(name)}, {double(low)}), {double(high)})"
+
+
+def _with_inputs(rows: DataFrame, prefix: str, expressions: list[str]) -> tuple[DataFrame, list[str]]:
+    names = [f"{prefix}_{at}" for at in range(len(expressions))]
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in zip(expressions, names))), names
+
+
+def _with_sum(rows: DataFrame, inputs: list[str], terms: list[float], name: str) -> DataFrame:
+    intercept, *weights = terms
+    return rows.withColumn(name, weighted_sum(inputs, weights, intercept))
 
 
 def _fit(rows: DataFrame, inputs: list[str], label: str) -> list[float]:
-    moments = total_moments(rows, [*inputs, label])
-    scaler = Scaler.of(moments)
-    model = scaler.unscale(least_squares(scaler.scale(moments)))
-    return np.append(model.intercept, model.weights).tolist()
+    model = unscaled_least_squares(total_moments(rows, [*inputs, label]))
+    return [model.intercept, *model.weights.tolist()]

@@ -13,7 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from squadworth.models.linear import LinearModel, Scaler, spectrum
+from squadworth.models.study import Study
 from squadworth.operators.moments import sum_over_rows
+from squadworth.operators.splits import IS_TRAIN
 
 THRESHOLD = 1_000_000.0
 TOLERANCE = 1e-9
@@ -39,13 +41,13 @@ class _Probe(NamedTuple):
         return vectors @ (self.descent @ vectors / values)
 
 
-def fit_huber(
-    rows: DataFrame, columns: Sequence[str], scaler: Scaler, start: LinearModel, threshold: float = THRESHOLD
-) -> tuple[LinearModel, float]:
-    """The model of least mean loss on the scaled features, and that loss.
+def fit_huber(study: Study, threshold: float = THRESHOLD) -> tuple[LinearModel, float]:
+    """The model of least mean loss on a study's scaled training rows, and that loss.
 
-    ``columns`` are the features and then the label. ``rows`` are read once per step, so materialize them.
+    It starts from least squares. The study's rows are read once per step, so materialize them.
     """
+    rows, columns = study.rows.where(IS_TRAIN), [*study.features, study.label]
+    scaler, start = study.train_scaler, study.linear
     best = _best_probe(rows, columns, scaler, threshold, [np.append(start.weights, start.intercept)])
     for _ in range(MAX_PASSES):
         steps = [best.step(damping) for damping in DAMPINGS]

@@ -27,22 +27,18 @@ def penalty_grid(rows: Moments, steps: int = GRID_STEPS, span: float = GRID_SPAN
     return top * span ** -np.linspace(0, 1, steps)
 
 
-def lasso_path(rows: Moments, alphas: Sequence[float]) -> list[LinearModel]:
-    """An exact solution for each penalty. Each starts from the last, so falling penalties are fastest."""
-    # Solving in scaled units keeps the equations well conditioned; the penalties are scaled to match.
-    scaler = Scaler.of(require_rows(rows))
-    covariance = scaler.scale(rows).scatter / rows.count
-    gram, target = covariance[:-1, :-1], covariance[-1, :-1]
-    weights, models = np.zeros(len(target)), []
-    for alpha in alphas:
-        weights = _minimise(gram, target, alpha * scaler.factor, weights.copy())
-        models.append(LinearModel.through_mean(rows, weights * scaler.factor))
-    return models
+def lasso_path(rows: Moments, alphas: Sequence[float]) -> np.ndarray:
+    """Exact weights, one row per penalty. Each solution starts from the last, so falling penalties are fastest."""
+    problem, alphas = _Problem(require_rows(rows)), np.asarray(alphas, float)
+    path = [np.zeros(len(problem.target))]
+    while len(remaining := alphas[len(path) - 1 :]):
+        path.extend(problem.follow(problem.minimise(remaining[0], path[-1]), remaining))
+    return np.array(path[1:]) * problem.scale
 
 
 def lasso(rows: Moments, alpha: float) -> LinearModel:
     """An exact solution for one penalty."""
-    return lasso_path(rows, [alpha])[0]
+    return LinearModel.through_mean(rows, lasso_path(rows, [alpha])[0])
 
 
 def lasso_objective(model: LinearModel, rows: Moments, alpha: float) -> float:
@@ -50,27 +46,49 @@ def lasso_objective(model: LinearModel, rows: Moments, alpha: float) -> float:
     return model.mse(rows) / 2 + alpha * float(abs(model.weights).sum())
 
 
-def _minimise(gram: np.ndarray, target: np.ndarray, penalties: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    tolerance = 1e-11 * abs(target).max()
-    signs = np.sign(weights)
-    # On dependent features this tiny ridge makes the step run along the dependency until a weight hits zero.
-    curvature = gram + 1e-13 * np.eye(len(gram))
-    for _ in range(MAX_STEPS_PER_FEATURE * len(gram)):
-        pull = target - gram @ weights
-        if (abs(pull - penalties * signs) * abs(signs)).max() <= tolerance:
-            excess = (abs(pull) - penalties) * (signs == 0)
-            entering = excess.argmax()
-            if excess[entering] <= tolerance:
-                return weights
-            signs[entering] = np.sign(pull[entering])
-        active = signs.nonzero()[0]
-        step = np.linalg.solve(curvature[active][:, active], (pull - penalties * signs)[active])
-        crossing = ((weights[active] + step) * signs[active] < 0).nonzero()[0]
-        if len(crossing) == 0:
-            weights[active] += step
-        else:
-            shares = -weights[active[crossing]] / step[crossing]
-            weights[active] += shares.min() * step
-            leaving = active[crossing[shares.argmin()]]
-            weights[leaving] = signs[leaving] = 0.0
-    raise ArithmeticError("the lasso did not converge")
+class _Problem:
+    """The lasso in scaled units, which keep its equations well conditioned. Penalties are scaled to match."""
+
+    def __init__(self, rows: Moments):
+        scaler = Scaler.of(rows)
+        covariance = scaler.scale(rows).scatter / rows.count
+        self.scale, self.gram, self.target = scaler.factor, covariance[:-1, :-1], covariance[-1, :-1]
+        self.tolerance = 1e-11 * abs(self.target).max()
+        # On dependent features this tiny ridge makes a step run along the dependency until a weight hits zero.
+        self.curvature = self.gram + 1e-13 * np.eye(len(self.gram))
+
+    def minimise(self, alpha: float, start: np.ndarray) -> np.ndarray:
+        """Solve exactly for the weights in use, dropping any that change sign, and admit others one by one."""
+        weights, signs, penalties = start.copy(), np.sign(start), alpha * self.scale
+        for _ in range(MAX_STEPS_PER_FEATURE * len(weights)):
+            pull = self.target - self.gram @ weights
+            if (abs(pull - penalties * signs) * abs(signs)).max() <= self.tolerance:
+                excess = (abs(pull) - penalties) * (signs == 0)
+                entering = excess.argmax()
+                if excess[entering] <= self.tolerance:
+                    return weights
+                signs[entering] = np.sign(pull[entering])
+            step = self._response(pull - penalties * signs, signs)
+            crossing = ((weights + step) * signs < 0).nonzero()[0]
+            if len(crossing) == 0:
+                weights += step
+            else:
+                shares = -weights[crossing] / step[crossing]
+                weights += shares.min() * step
+                leaving = crossing[shares.argmin()]
+                weights[leaving] = signs[leaving] = 0.0
+        raise ArithmeticError("the lasso did not converge")
+
+    def follow(self, weights: np.ndarray, alphas: np.ndarray) -> np.ndarray:
+        """``weights``, which solve the first penalty, and the next solutions for as long as they lie on one line."""
+        signs = np.sign(weights)
+        ahead = weights + (alphas[0] - alphas)[:, None] * self._response(self.scale * signs, signs)
+        balanced = abs(self.target - ahead @ self.gram) <= alphas[:, None] * self.scale + self.tolerance
+        optimal = (balanced & (np.sign(ahead) == signs)).all(axis=1)
+        return ahead if optimal.all() else ahead[: max(optimal.argmin(), 1)]
+
+    def _response(self, pull: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        """The change of the weights in use that cancels ``pull`` on them."""
+        active, step = signs.nonzero()[0], np.zeros(len(signs))
+        step[active] = np.linalg.solve(self.curvature[active][:, active], pull[active])
+        return step

@@ -114,13 +114,28 @@ def spectrum(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def ridge(rows: Moments, alpha: float) -> LinearModel:
     """Minimises the sum of squared errors plus ``alpha`` times the sum of squared weights."""
-    values, vectors = spectrum(rows.scatter[:-1, :-1])
-    return LinearModel.through_mean(rows, vectors @ (rows.scatter[-1, :-1] @ vectors / (values + alpha)))
+    scatter, scale = rows.scatter[:-1, :-1], Scaler.of(rows).factor
+    # The weights lie among the directions in which the rows vary. Those are found in scaled units,
+    # where an indicator's small variance isn't mistaken for none beside that of stadium seats.
+    _, varying = spectrum(scatter * np.outer(scale, scale))
+    basis = np.linalg.qr(varying * np.sqrt(np.diag(scatter))[:, None]).Q * (scale > 0)[:, None]
+    equations = basis.T @ scatter @ basis + alpha * np.eye(basis.shape[1])
+    return LinearModel.through_mean(rows, basis @ np.linalg.solve(equations, rows.scatter[-1, :-1] @ basis))
 
 
 def least_squares(rows: Moments) -> LinearModel:
-    """Minimises the sum of squared errors; on a singular design, with the shortest weights that do."""
-    return ridge(rows, 0.0)
+    """Minimises the sum of squared errors; on a singular design, with the shortest weights that do.
+
+    The features must be of like scale, as variances are compared with the largest.
+    """
+    values, vectors = spectrum(rows.scatter[:-1, :-1])
+    return LinearModel.through_mean(rows, vectors @ (rows.scatter[-1, :-1] @ vectors / values))
+
+
+def unscaled_least_squares(rows: Moments) -> LinearModel:
+    """Least squares for features in any units: fitted on their z-scores, with weights per original unit."""
+    scaler = Scaler.of(rows)
+    return scaler.unscale(least_squares(scaler.scale(rows)))
 
 
 def explained_share(scatter: np.ndarray, target: int) -> float | None:

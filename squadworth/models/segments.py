@@ -6,15 +6,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from squadworth.layout import FEATURES, KEY, LABEL, PREDICTION
+from squadworth.layout import FEATURES, KEY, LABEL
 from squadworth.models.linear import LinearModel, Scaler, least_squares
 from squadworth.operators.moments import Moments, collect_moments, grouped_moments, pool_moments, read_moments
-from squadworth.operators.splits import IS_TEST, TEST, TRAIN, side_of
+from squadworth.operators.splits import TEST, TRAIN, side_of
 from squadworth.runtime import materialize, run_together, small_table
 
 SPLIT_SCHEMES = {"by_row": KEY, "by_player": ("player_id",)}
@@ -90,8 +90,8 @@ def compare_split_schemes(matrix: DataFrame) -> DataFrame:
     return small_table(matrix.sparkSession, map(result, range(len(schemes))), schema)
 
 
-def predict_by_log_value(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The test rows with predictions from least squares on log(1 + value). Reads ``rows`` twice.
+def log_value_prediction(rows: DataFrame, features: Sequence[str] = FEATURES) -> Column:
+    """Fit least squares of log(1 + value) on the training rows; the result predicts test rows in euros.
 
     Negative labels have no such logarithm; their rows count in the scaling but not in the fit.
     """
@@ -100,7 +100,7 @@ def predict_by_log_value(rows: DataFrame, features: Sequence[str] = FEATURES) ->
     nothing = Moments.empty(len(features) + 1)
     train, test = (sum((cell for key, cell in cells.items() if key[0] == side), nothing) for side in (TRAIN, TEST))
     model = least_squares(Scaler.of(train).scale(cells.get((TRAIN, True), nothing)))
-    return rows.where(IS_TEST).withColumn(PREDICTION, F.expm1(Scaler.of(test).unscale(model).prediction(features)))
+    return F.expm1(Scaler.of(test).unscale(model).prediction(features))
 
 
 def _by_side(moments: pa.Table) -> dict[str, Moments]:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property, partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from squadworth.functions.sql_text import quoted
 from squadworth.layout import FEATURES, LABEL, PREDICTION
 from squadworth.models.linear import LinearModel, PrincipalAxes, Scaler, least_squares
+from squadworth.models.projection import with_scores
 from squadworth.models.validation import (
     FOLD_COUNTS,
     Fold,
@@ -23,20 +21,16 @@ from squadworth.models.validation import (
     tune_lasso,
     tune_ridges,
 )
-from squadworth.operators.moments import Moments, as_matrix, collect_moments
+from squadworth.operators.moments import Moments, collect_moments
 from squadworth.operators.splits import IS_TEST, IS_TRAIN, TEST, TRAIN
 
 # Three complete indicator groups leave at most 27 independent directions among the 30 features.
 COMPONENTS = 27
 
+OWN = "own"
 LINEAR, LASSO, RIDGE = "Linear Regression", "Lasso Regression", "Ridge Regression"
 
 
-def score_names(count: int) -> list[str]:
-    """Column names of the first ``count`` component scores."""
-    return [f"pc_{number}" for number in range(1, count + 1)]
-
-
 class Study:
     """Least squares, lasso, ridge and principal-component regression on rows that have a ``split``.
 
@@ -44,13 +38,20 @@ class Study:
     rows have them. That serves the thousands of fits of nested cross-validation. Only ridge tuning and
     the methods that return a DataFrame read ``rows`` again, so materialize the rows when using those.
 
-    Each side is scaled by its own statistics. Scaling and principal axes come once from all training
-    rows, outside the folds.
+    Scaling and principal axes come once from all training rows, outside the folds. Test rows are scaled
+    by their ``own`` statistics, or by those of the ``train`` side, as ``scale_test_by`` says.
     """
 
     def __init__(
-        self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, components: int = COMPONENTS
+        self,
+        rows: DataFrame,
+        features: Sequence[str] = FEATURES,
+        label: str = LABEL,
+        components: int = COMPONENTS,
+        scale_test_by: str = OWN,
     ):
+        if scale_test_by not in (OWN, TRAIN):
+            raise ValueError(f"scale_test_by must be {OWN!r} or {TRAIN!r}, not {scale_test_by!r}")
         self.rows, self.features, self.label, self.components = rows, tuple(features), label, components
         self.pcr_name = f"PCR ({components} components)"
 
@@ -61,7 +62,7 @@ class Study:
         self.unscaled_test = sum((cell for key, cell in cells.items() if key[0] == TEST), nothing)
 
         self.train_scaler = Scaler.of(sum(train_cells.values(), nothing))
-        self.test_scaler = Scaler.of(self.unscaled_test)
+        self.test_scaler = Scaler.of(self.unscaled_test) if scale_test_by == OWN else self.train_scaler
         scaled_cells = {key: self.train_scaler.scale(cell) for key, cell in train_cells.items()}
         self.folded = FoldedRows(fold_columns, scaled_cells, len(nothing.mean))
         self.train = self.folded.total
@@ -131,7 +132,7 @@ class Study:
         return {count: cross_validate(self.folds, partial(self.axes.regression, count=count)) for count in counts}
 
     def test_prediction(self, model: LinearModel) -> Column:
-        """A model's prediction for test rows, which are scaled by their own statistics."""
+        """A model's prediction from the unscaled features of test rows."""
         return self.test_scaler.unscale(model).prediction(self.features)
 
     def test_predictions(self, keep: Sequence[str]) -> DataFrame:
@@ -147,18 +148,8 @@ class Study:
 
     def component_scores(self, keep: Sequence[str], count: int) -> DataFrame:
         """The columns ``keep``, ``split`` and every row's scores on the first ``count`` training axes."""
-        passed, features, names = [*keep, "split"], self.features, score_names(count)
-        mean, axes = self.axes.mean, self.axes.leading(count)
-
-        # As expressions, the 800 products would exceed the size of method that the JVM compiles.
-        def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                scores = axes.T @ (as_matrix(batch, features) - mean).T + 0.0
-                yield pa.record_batch([*batch.select(passed).columns, *map(pa.array, scores)], [*passed, *names])
-
-        scaled = self.scaled_rows(keep).drop(F.col(self.label))
-        fields = [*(scaled.schema[name] for name in passed), *(StructField(name, DoubleType()) for name in names)]
-        return scaled.mapInArrow(project, StructType(fields))
+        scaled = self.scaled_rows(keep).drop(self.label)
+        return with_scores(scaled, self.features, self.axes.mean, self.axes.leading(count))
 
     def _tune_ridges(self, subsets: dict[int | None, Moments]) -> dict[int | None, Tuned]:
         return tune_ridges(self.rows.where(IS_TRAIN), [*self.features, self.label], self.train_scaler, subsets)

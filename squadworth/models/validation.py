@@ -93,10 +93,14 @@ def least_squares_on(features: Sequence[int]) -> Fit:
 def lasso_curve(rows: FoldedRows) -> tuple[np.ndarray, np.ndarray]:
     """The penalty grid of ``rows`` and each penalty's mean squared error, averaged over the inner folds."""
     alphas = penalty_grid(rows.total)
-    errors = [
-        [model.mse(fold.held_out) for model in lasso_path(fold.rest.total, alphas)] for fold in rows.folds("inner_fold")
-    ]
-    return alphas, np.mean(errors, axis=0)
+
+    def path_errors(fold: Fold) -> np.ndarray:
+        fitted, held_out = fold.rest.total, fold.held_out
+        residuals = np.column_stack([lasso_path(fitted, alphas), -np.ones(len(alphas))])
+        bias = residuals @ (held_out.mean - fitted.mean)
+        return (residuals @ held_out.scatter * residuals).sum(axis=1) / held_out.count + bias**2
+
+    return alphas, np.mean([path_errors(fold) for fold in rows.folds("inner_fold")], axis=0)
 
 
 def tune_lasso(rows: FoldedRows) -> Tuned:

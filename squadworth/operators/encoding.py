@@ -56,13 +56,18 @@ def text_cells(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> D
     return rows.unpivot(list(key), list(columns), "source_column", "level")
 
 
+def distinct_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``source_column`` with each of its non-null values, once."""
+    return text_cells(rows, (), columns).where("level IS NOT NULL").distinct()
+
+
 def learn_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null value of the text columns with its ``slot`` from 1, by column and then code point.
 
     The result stays a table, so there may be any number of levels.
     """
     column_order = F.array_position(F.lit(list(columns)), F.col("source_column"))
-    levels = text_cells(rows, (), columns).where("level IS NOT NULL").distinct().withColumn("_column", column_order)
+    levels = distinct_levels(rows, columns).withColumn("_column", column_order)
     ranked, _ = with_place(levels, ["_column", "level"])
     return ranked.selectExpr("source_column", "level", "place + 1 AS slot")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadworth.functions.dates import to_day, year_of
+from squadworth.functions.dates import to_day
 from squadworth.functions.numbers import nan_to_null
 from squadworth.layout import KEY, LABEL, STATS
 from squadworth.operators.columns import stack
@@ -22,10 +22,9 @@ MEAN_VALUE = "try_divide(value_sum, valuation_count)"
 
 
 def _on_readable_day(facts: DataFrame, text: str, allow_time: bool) -> DataFrame:
-    # After the filter a plain cast is enough, which spares a second pattern match per row.
-    day = F.try_to_date(text)
     readable = facts.where(F.isnotnull(to_day(text, allow_time=allow_time)))
-    return readable.withColumns({"day": day, "year": year_of(day)})
+    # Once the text is known to be a day it needs no second check, and its year is its first four digits.
+    return readable.selectExpr("*", f"try_to_date({text}) AS day", f"try_cast(left({text}, 4) AS bigint) AS year")
 
 
 def dated_appearances(appearances: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from squadworth.functions.vectors import as_matrix, as_vector
+
 # A task hands on its running moments when it holds this many groups, which bounds its memory.
 MAX_OPEN_GROUPS = 4_096
 
@@ -66,29 +68,19 @@ class Moments:
 KeyedMoments = Iterable[tuple[tuple, Moments]]
 
 
-def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """Numeric Arrow columns as one matrix of doubles. A null is an error."""
-    matrix = np.empty((batch.num_rows, len(columns)), order="F")
-    for at, name in enumerate(columns):
-        if batch[name].null_count:
-            raise ValueError(f"{name} holds nulls; drop or fill those rows first")
-        matrix[:, at] = batch[name].to_numpy()
-    return matrix
-
-
 def grouped_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with the moments of ``columns`` in the form that ``read_moments`` takes."""
-    columns, by = list(columns), list(by)
+    by = list(by)
 
     def per_batch(batch: pa.RecordBatch) -> KeyedMoments:
-        block = as_matrix(batch, columns)
+        block = as_matrix(batch)
         if not by:
             return [((), Moments.of(block))]
         numbered = pa.table(batch.select(by)).append_column("_row", pa.array(np.arange(len(block))))
         groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
         return zip(_keys(groups, by), (Moments.of(block[part.values.to_numpy()]) for part in groups["_row_list"]))
 
-    return pool_moments(_add_up_in_tasks(rows.select(*by, *columns), by, per_batch), by)
+    return pool_moments(_add_up_in_tasks(rows.select(*by, as_vector(columns)), by, per_batch), by)
 
 
 def pool_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,14 +111,13 @@ def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
 
 def sum_over_rows(rows: DataFrame, columns: Sequence[str], measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum, over all blocks of rows, of the fixed-length vector that ``measure`` gives for a block."""
-    columns = list(columns)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(as_matrix(batch, columns)).ravel() for batch in batches)
+        total = sum(measure(as_matrix(batch)).ravel() for batch in batches)
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
 
-    partial_sums = rows.select(*columns).mapInArrow(per_task, "slot bigint, value double")
+    partial_sums = rows.select(as_vector(columns)).mapInArrow(per_task, "slot bigint, value double")
     return partial_sums.groupBy("slot").sum("value").toArrow().sort_by("slot").column(1).to_numpy()
 
 

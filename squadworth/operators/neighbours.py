@@ -16,19 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from squadworth.functions.draws import uniform_draw
+from squadworth.functions.vectors import VECTOR, as_matrix, as_vector
 from squadworth.operators.joins import lookup_join
-from squadworth.operators.moments import as_matrix
 from squadworth.operators.ranking import first_per_key
 from squadworth.operators.space import Space, Tree
 from squadworth.runtime import materialize
 
 SLACK = 0.1
 MAX_LEVELS = 8
+SAMPLED_PER_CELL = 128
 
 PLACEMENT = "vector binary, reach double, cell string"
 
@@ -41,6 +42,10 @@ class Sizes:
     sample_rows: int = 32_768
     shard_rows: int = 100_000
 
+    def sampling_rate(self, rows: Column) -> Column:
+        """The share of a cell's ``rows`` from which to grow its tree."""
+        return F.least(F.try_divide(F.lit(self.sample_rows), rows), F.lit(SAMPLED_PER_CELL / self.cell_rows))
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -75,7 +80,7 @@ def nearest_neighbours(
         found = found.append_column(query_key, asking[query_key].take(asker[wanted]))
         return found.append_column("distance", pa.array(distance[wanted]))
 
-    at_home = index.place(queries.select(query_key, *scale), [query_key])
+    at_home = index.place(queries.select(query_key, as_vector(space.dimensions)), [query_key])
     reach_schema = _schema(queries, [query_key], "vector binary, reach double")
     with_reach = _per_cell(at_home, index.points, measure_reach, reach_schema, sizes)
     answer_schema = StructType([*_schema(points, point_columns), *_schema(queries, [query_key], "distance double")])
@@ -89,12 +94,13 @@ class _Index:
     def __init__(self, points: DataFrame, columns: list[str], space: Space, sizes: Sizes):
         self._space, self._sizes = space, sizes
         total = points.count()
-        sample = points.where(uniform_draw(columns) * total < sizes.sample_rows).select(*space.dimensions).toArrow()
-        self._root = space.grow_tree(as_matrix(sample, space.dimensions), total / sizes.cell_rows)
+        sample = points.where(uniform_draw(columns) < sizes.sampling_rate(F.lit(total)))
+        sampled = as_matrix(sample.select(as_vector(space.dimensions)).toArrow())
+        self._root = space.grow_tree(sampled, total / sizes.cell_rows)
         self._levels: list[DataFrame] = []
 
         # No cut separates identical points, but only the first few of them can ever be an answer.
-        placed = self._from_root(points.select(*columns, *space.dimensions), columns)
+        placed = self._from_root(points.select(*columns, as_vector(space.dimensions)), columns)
         self.points = materialize(first_per_key(placed, ["vector"], columns, space.count).drop("rank"))
         while len(self._levels) < MAX_LEVELS and (trees := self._trees_for_crowded_cells(columns)) is not None:
             self._levels.append(trees)
@@ -112,8 +118,8 @@ class _Index:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in map(pa.table, batches):
-                if "vector" not in table.column_names:
-                    packed = pa.array([row.tobytes() for row in as_matrix(table, space.dimensions)], pa.binary())
+                if VECTOR in table.column_names:
+                    packed = pa.array([row.tobytes() for row in as_matrix(table)], pa.binary())
                     table = table.select(columns).append_column("vector", packed)
                     table = table.append_column("reach", pa.array(np.zeros(len(table))))
                 yield from _route(table, "", root, space).to_batches()
@@ -140,7 +146,7 @@ class _Index:
             tree = space.grow_tree(_vectors(sample, space), sample["_rows"][0].as_py() / sizes.cell_rows)
             return pa.table({"cell": sample["cell"][:1], "tree": [json.dumps(tree)]})
 
-        in_sample = uniform_draw(columns, seed=len(self._levels)) * F.col("_rows") < sizes.sample_rows
+        in_sample = uniform_draw(columns, seed=len(self._levels)) < sizes.sampling_rate(F.col("_rows"))
         samples = lookup_join(self.points, crowded, ["cell"]).where(in_sample)
         return materialize(samples.groupBy("cell").applyInArrow(grow, "cell string, tree string"))
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from squadworth.layout import FEATURES, KEY, LABEL, LEAGUE, PREDICTION
+from squadworth.layout import KEY, LABEL, LEAGUE, PREDICTION
 from squadworth.models.curved import CurvedModel
 from squadworth.models.huber import THRESHOLD, fit_huber
-from squadworth.models.segments import predict_by_log_value, segment_models
-from squadworth.operators.splits import IS_TRAIN
+from squadworth.models.segments import log_value_prediction, segment_models
+from squadworth.operators.splits import IS_TEST, IS_TRAIN
 from squadworth.plans.inputs import read_matrix, read_study
 from squadworth.plans.training import coefficient_table
-from squadworth.runtime import materialize
+from squadworth.runtime import materialize, run_together
 from squadworth.sources.store import Outputs
 
 
@@ -25,13 +26,13 @@ def per_league_models(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def log_value_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test predictions from a model of log value, in which attributes are factors and stars don't dominate."""
-    return predict_by_log_value(read_matrix(spark, source_dir, split=True, reread=True)).select(*KEY, LABEL, PREDICTION)
+    rows = read_matrix(spark, source_dir, split=True, reread=True)
+    return rows.where(IS_TEST).select(*KEY, LABEL, log_value_prediction(rows).alias(PREDICTION))
 
 
 def robust_value_model(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """A linear model of the scaled features that a few extreme values can't pull far, for ordinary players."""
-    study = read_study(spark, source_dir, reread=True)
-    model, loss = fit_huber(study.rows.where(IS_TRAIN), [*FEATURES, LABEL], study.train_scaler, study.linear, threshold)
+    model, loss = fit_huber(read_study(spark, source_dir, reread=True), threshold)
     return coefficient_table(spark, model, mean_loss=loss)
 
 
@@ -41,3 +42,37 @@ def nonlinear_value_model(spark: SparkSession, source_dir: str, output_dir: str
     model = CurvedModel.train(rows.where(IS_TRAIN))
     model.save(Outputs(spark, output_dir).table("curved_model"))
     return model.predict(rows).select(*KEY, "split", LABEL, PREDICTION)
+
+
+def challenger_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least squares and the log, robust and non-linear models on the same test rows.
+
+    ``rmse`` is dominated by a few stars, whereas ``mae`` and the ``share_within_half`` of their true value
+    tell how a model does on ordinary players.
+    """
+    study = read_study(spark, source_dir, reread=True)
+    logged, (robust, _), curved = run_together(
+        spark,
+        [
+            lambda: log_value_prediction(study.rows),
+            lambda: fit_huber(study),
+            lambda: CurvedModel.train(study.rows.where(IS_TRAIN)),
+        ],
+    )
+    predictions = [
+        study.test_prediction(study.linear).alias("linear"),
+        logged.alias("log_value"),
+        study.test_prediction(robust).alias("robust"),
+        F.col(PREDICTION).alias("nonlinear"),
+    ]
+    return (
+        curved.predict(study.rows.where(IS_TEST))
+        .unpivot([LABEL], predictions, "model", "value")
+        .groupBy("model")
+        .agg(
+            F.expr("count(*) AS test_rows"),
+            F.expr(f"sqrt(avg(pow(value - {LABEL}, 2))) AS rmse"),
+            F.expr(f"avg(abs(value - {LABEL})) AS mae"),
+            F.expr(f"avg(int(abs(value - {LABEL}) <= abs({LABEL}) / 2)) AS share_within_half"),
+        )
+    )

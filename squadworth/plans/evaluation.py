@@ -8,10 +8,11 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadworth.functions.draws import SEED
 from squadworth.functions.numbers import round_half_even
 from squadworth.layout import KEY, LABEL, PREDICTION
 from squadworth.models.linear import least_squares
-from squadworth.models.study import COMPONENTS, Study
+from squadworth.models.study import COMPONENTS, OWN, Study
 from squadworth.models.validation import Tuned, cross_validate
 from squadworth.operators import market
 from squadworth.operators.correlation import pairwise_correlations
@@ -27,7 +28,12 @@ REPORTED_DECIMALS = 2
 
 
 def model_comparison(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, components: int = COMPONENTS
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    components: int = COMPONENTS,
+    scale_test_by: str = OWN,
+    seed: int = SEED,
 ) -> DataFrame:
     """The whole analysis: from the raw tables to the cross-validated and test errors of four regressions.
 
@@ -40,7 +46,8 @@ def model_comparison(
     panel, _ = run_together(spark, [lambda: materialize(build_panel(sources)), write_timeline])
 
     def compare() -> DataFrame:
-        study = Study(with_indicators(with_folds(with_split(complete_rows(panel)))), components=components)
+        matrix = with_indicators(with_folds(with_split(complete_rows(panel), seed=seed), seed=seed))
+        study = Study(matrix, components=components, scale_test_by=scale_test_by)
         errors = study.fold_errors()
         rows = ((name, fmean(errors[name]), model.rmse(study.test)) for name, model in study.models().items())
         comparison = small_table(spark, rows, "model string, cv_rmse double, test_rmse double").withColumns(

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadworth.functions.draws import SEED
 from squadworth.layout import FEATURES, KEY, LABEL, LEVELS
+from squadworth.models.study import OWN, Study
 from squadworth.operators.encoding import complete_rows, incomplete_rows, learn_levels, sparse_indicators, with_indicators
 from squadworth.operators.facts import yearly_stats, yearly_values
 from squadworth.operators.panel import build_panel, clean_profiles
 from squadworth.operators.quality import unreadable_dates
-from squadworth.operators.splits import IS_TRAIN, with_exact_split
-from squadworth.plans.inputs import read_matrix, read_panel, read_study
+from squadworth.operators.splits import IS_TRAIN, TEST_SHARE, with_exact_split, with_folds, with_split
+from squadworth.operators.versions import current_appearances, current_valuations
+from squadworth.plans.inputs import read_matrix, read_panel
 from squadworth.runtime import materialize
 from squadworth.sources.store import Outputs
 from squadworth.sources.tables import read_source, read_sources
@@ -41,6 +44,13 @@ def player_year_features(spark: SparkSession, source_dir: str, output_dir: str |
     return outputs.read("player_year_features")
 
 
+def deduplicated_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table with each fact counted once, in its latest version, rather than once per receipt."""
+    sources = read_sources(spark, source_dir)
+    appearances, valuations = current_appearances(sources.appearances), current_valuations(sources.player_valuations)
+    return build_panel(sources._replace(appearances=appearances, player_valuations=valuations))
+
+
 def training_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 30 numeric features and the label on which every model trains.
 
@@ -62,21 +72,21 @@ def one_hot_encode(spark: SparkSession, source_dir: str, output_dir: str | None
     return sparse_indicators(text, KEY, list(LEVELS), outputs.read("learned_levels"))
 
 
-def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, source_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Each matrix row's side of the 75/25 split, which anyone can recompute from its key."""
-    return read_matrix(spark, source_dir, split=True).select(*KEY, "split")
+    return with_split(read_matrix(spark, source_dir).select(*KEY), KEY, test_share, seed)
 
 
-def kfold_assign(spark: SparkSession, source_dir: str) -> DataFrame:
+def kfold_assign(spark: SparkSession, source_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Each training row's cross-validation fold (of ten) and tuning fold (of five)."""
-    return read_matrix(spark, source_dir, folds=True).where(IS_TRAIN).select(*KEY, "fold", "inner_fold")
+    return with_folds(train_test_split(spark, source_dir, test_share, seed), KEY, seed).where(IS_TRAIN).drop("split")
 
 
-def exact_size_split(spark: SparkSession, source_dir: str) -> DataFrame:
+def exact_size_split(spark: SparkSession, source_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """A seeded 75/25 split and ten folds whose sizes are guaranteed."""
-    return with_exact_split(read_matrix(spark, source_dir).select(*KEY))
+    return with_exact_split(read_matrix(spark, source_dir).select(*KEY), KEY, test_share, seed=seed)
 
 
-def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The matrix with every feature at mean 0 and deviation 1, each side by its own statistics."""
-    return read_study(spark, source_dir, reread=True).scaled_rows(KEY)
+def standardize(spark: SparkSession, source_dir: str, scale_test_by: str = OWN) -> DataFrame:
+    """The matrix with every feature at mean 0 and deviation 1, by default each side by its own statistics."""
+    return Study(read_matrix(spark, source_dir, split=True, reread=True), scale_test_by=scale_test_by).scaled_rows(KEY)

@@ -4,6 +4,7 @@ The tests compare each job with the constant of its name. No job runs this SQL.
 """
 
 from squadworth.layout import FEATURES, LEAGUE, LEVELS, NUMERIC_FEATURES, STATS
+from squadworth.sources.schemas import APPEARANCES
 
 
 def day(text: str, allow_time: bool = True) -> str:
@@ -66,6 +67,23 @@ JOIN clubs ON club_id = current_club_id
 WHERE date_of_birth IS NOT NULL
 """
 
+CURRENT_APPEARANCES = f"""
+SELECT * FROM appearances
+QUALIFY row_number() OVER (
+    PARTITION BY appearance_id ORDER BY loaded_at DESC, {", ".join(f"{name} DESC NULLS LAST" for name in APPEARANCES)}
+) = 1
+"""
+
+DEDUPLICATED_FEATURES = f"""
+WITH appearances AS ({CURRENT_APPEARANCES}), player_valuations AS (
+    SELECT * FROM player_valuations
+    QUALIFY row_number() OVER (
+        PARTITION BY player_id, datetime ORDER BY loaded_at DESC, {number("market_value_in_eur")} DESC NULLS LAST
+    ) = 1
+)
+{PLAYER_YEAR_FEATURES}
+"""
+
 _INDICATORS = ", ".join(
     f"(CASE WHEN {column} = '{level}' THEN 1 ELSE 0 END)::BIGINT AS {column}_{level.lower()}"
     for column, levels in LEVELS.items()

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadworth.layout import KEY, LABEL
+from squadworth.layout import CLUB_FEATURES, FEATURES, KEY, LABEL
+from squadworth.models.selection import attribute_error
+from squadworth.models.study import Study
+from squadworth.operators.encoding import complete_rows, with_indicators
 from squadworth.operators.facts import yearly_totals
 from squadworth.operators.history import (
     FORM_DAYS,
@@ -16,8 +19,18 @@ from squadworth.operators.history import (
     with_history,
 )
 from squadworth.operators.panel import feature_rows
+from squadworth.operators.splits import with_folds, with_split
+from squadworth.runtime import small_table
 from squadworth.sources.tables import read_source, read_sources
 
+CANDIDATE_FEATURES = {
+    "previous_value": ("previous_value", "was_valued"),
+    "previous_form": ("previous_goals", "previous_minutes"),
+    "career_totals": ("career_goals", "career_minutes"),
+    "club_of_year": ("club_count", *(f"then_{name}" for name in CLUB_FEATURES)),
+    "opponents": ("opponent_count", "mean_opponent_strength", "goals_against_stronger"),
+}
+
 
 def previous_year_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each feature row: last year's value and form, the change in value, and career totals so far."""
@@ -56,3 +69,27 @@ def club_of_year_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def opponent_strength_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whom each player faced in a year, and what they scored against stronger clubs."""
     return opposition_faced(read_source(spark, source_dir, "appearances"), read_source(spark, source_dir, "clubs"))
+
+
+def history_feature_gain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the features above are worth: the cross-validated error with each group, and all, added to the 30.
+
+    ``error_ratio`` compares it with the 30 alone. Unknown history counts as 0, so every model sees the same rows.
+    """
+    players, valuations, appearances, clubs = read_sources(spark, source_dir)
+    panel = feature_rows(with_history(yearly_totals(appearances, valuations)), players, clubs, keep=HISTORY_COLUMNS)
+    club_then = main_club(appearances, clubs).withColumnsRenamed({name: f"then_{name}" for name in CLUB_FEATURES})
+    added = [name for names in CANDIDATE_FEATURES.values() for name in names]
+    rows = (
+        complete_rows(panel)
+        .join(club_then, list(KEY), "left")
+        .join(opposition_faced(appearances, clubs), list(KEY), "left")
+        .selectExpr("*", "int(previous_value IS NOT NULL) AS was_valued")
+        .fillna(0, added)
+    )
+    study = Study(with_indicators(with_folds(with_split(rows))), [*FEATURES, *added])
+    groups = {"standard": FEATURES} | CANDIDATE_FEATURES
+    trials = {"none": []} | {name: [name] for name in CANDIDATE_FEATURES} | {"all": list(CANDIDATE_FEATURES)}
+    errors = {name: attribute_error(study, ["standard", *extra], groups) for name, extra in trials.items()}
+    report = ((name, error, error / errors["none"] if errors["none"] else None) for name, error in errors.items())
+    return small_table(spark, report, "added string, cv_rmse double, error_ratio double")

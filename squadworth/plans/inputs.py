@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadworth.models.study import COMPONENTS, Study
+from squadworth.models.study import Study
 from squadworth.operators.encoding import complete_rows, with_indicators
 from squadworth.operators.panel import build_panel
 from squadworth.operators.splits import with_folds, with_split
@@ -33,8 +33,6 @@ def read_matrix(
     return with_indicators(materialize(rows) if reread else rows)
 
 
-def read_study(
-    spark: SparkSession, source_dir: str, *, folds: bool = False, reread: bool = False, components: int = COMPONENTS
-) -> Study:
+def read_study(spark: SparkSession, source_dir: str, *, folds: bool = False, reread: bool = False) -> Study:
     """The model study of a source folder, on the standard split."""
-    return Study(read_matrix(spark, source_dir, split=True, folds=folds, reread=reread), components=components)
+    return Study(read_matrix(spark, source_dir, split=True, folds=folds, reread=reread))

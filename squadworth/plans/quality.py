@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squadworth.layout import FEATURES
 from squadworth.operators import quality
 from squadworth.operators.columns import stack
+from squadworth.operators.versions import APPEARANCE_KEY, VALUATION_KEY
 from squadworth.plans.inputs import read_matrix
 from squadworth.sources.schemas import DATE_COLUMNS
 from squadworth.sources.tables import read_source, read_sources, read_stored_sources
@@ -41,8 +42,8 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appearances and valuations that were received more than once, and so distort totals and means."""
-    appearances = quality.repeats(read_source(spark, source_dir, "appearances"), ["appearance_id"])
-    valuations = quality.repeats(read_source(spark, source_dir, "player_valuations"), ["player_id", "datetime"])
+    appearances = quality.repeats(read_source(spark, source_dir, "appearances"), APPEARANCE_KEY)
+    valuations = quality.repeats(read_source(spark, source_dir, "player_valuations"), VALUATION_KEY)
     figures = ("copies", "versions", "first_loaded_at", "last_loaded_at")
     return stack(
         [

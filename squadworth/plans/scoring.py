@@ -79,8 +79,11 @@ def score_delivered_files(spark: SparkSession, source_dir: str, output_dir: str
             lambda: materialize(check_records(read_source(spark, source_dir, "csv_lines"), [SCORING_FILE])),
         ],
     )
-    lines = records.selectExpr(*LINE_KEY, "line_text", f"nullif(status, '{LOADED}') AS fault", *typed_values(SCORING_FILE))
-    scored = model.score(lines).withColumn("status", F.coalesce("fault", "status"))
+    lines = records.selectExpr(*LINE_KEY, "line_text", "status AS checked", *typed_values(SCORING_FILE))
+    passed = F.col("checked") == LOADED
+    scored = model.score(lines).withColumns(
+        {"status": F.when(passed, F.col("status")).otherwise(F.col("checked")), PREDICTION: F.when(passed, F.col(PREDICTION))}
+    )
     outputs.publish(
         line_predictions=scored.select(*LINE_KEY, "status", PREDICTION),
         refused_lines=scored.where(f"status != '{SCORED}'").select(*LINE_KEY, "status", "line_text"),

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from squadworth.layout import FEATURES, KEY
 from squadworth.models import lasso
 from squadworth.models.linear import LinearModel, least_squares
+from squadworth.models.projection import score_names
 from squadworth.models.selection import COMPONENT_TOLERANCE, first_near_best
-from squadworth.models.study import COMPONENTS, score_names
+from squadworth.models.study import COMPONENTS
 from squadworth.models.validation import lasso_curve
 from squadworth.plans.inputs import read_study
 from squadworth.runtime import small_table
@@ -53,8 +54,8 @@ def lasso_path(spark: SparkSession, source_dir: str) -> DataFrame:
     alphas = lasso.penalty_grid(train)
     rows = (
         (step, feature, alphas[step], weight)
-        for step, model in enumerate(lasso.lasso_path(train, alphas))
-        for feature, weight in zip(FEATURES, model.weights)
+        for step, weights in enumerate(lasso.lasso_path(train, alphas))
+        for feature, weight in zip(FEATURES, weights)
     )
     return small_table(spark, rows, "step bigint, feature string, alpha double, coefficient double")
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadworth.functions.csv_fields import null_if_missing, split_fields, typed_field_sql
+from squadworth.functions.csv_fields import cast_field_sql, null_if_missing, split_fields, typed_field_sql
 from squadworth.functions.dates import is_unreadable_day
 from squadworth.functions.sql_text import quoted, string
 from squadworth.layout import FEATURES
@@ -48,32 +48,26 @@ def check_records(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
     and ``loaded``. A loaded record has its fields in ``values``, in the order of its kind's schema.
     """
     lines = lines.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
-    records = lines.where("line_no > 1 AND line_text != ''").withColumn(
-        "fields", F.transform(split_fields("line_text"), null_if_missing)
-    )
+    records = lines.where("line_no > 1 AND line_text != ''").withColumn("fields", split_fields("line_text"))
+    values = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
     status = F.coalesce(
         F.expr("if(places IS NULL, 'bad_header', NULL)"),
         F.expr("if(array_size(fields) <=> field_count, NULL, 'malformed')"),
         *map(_value_fault, kinds),
         F.lit(LOADED),
     )
+    # Exploding one element keeps a later filter on the status from working out the values once per check.
     return (
         lookup_join(records, _usable_headers(lines, kinds), FILE_KEY, "left")
-        .withColumn("status", status)
-        .selectExpr(
-            *FILE_KEY,
-            "line_no",
-            "status",
-            f"if(status = '{LOADED}', transform(places, place -> fields[place]), NULL) AS values",
-            "line_text",
-        )
+        .withColumn("values", F.explode_outer(F.array(values)))
+        .select(*FILE_KEY, "line_no", status.alias("status"), "values", "line_text")
     )
 
 
 def typed_values(kind: FileKind) -> list[str]:
-    """SQL for the typed columns of a checked record; all are null for a refused one."""
+    """SQL for the typed columns of a record that has passed the checks."""
     return [
-        f"{typed_field_sql(f'values[{at}]', sql_type)} AS {quoted(name)}"
+        f"{cast_field_sql(f'values[{at}]', sql_type)} AS {quoted(name)}"
         for at, (name, sql_type) in enumerate(kind.schema.items())
     ]
 
@@ -108,13 +102,14 @@ def _usable_headers(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
 
 def _value_fault(kind: FileKind) -> Column:
     """``bad_number``, ``bad_date`` or null for a well-formed record; null for files of other kinds."""
-    text = {name: f"get(fields, get(places, {at}))" for at, name in enumerate(kind.schema)}
-    bad_numbers = [
-        f"({text[name]} IS NOT NULL AND {typed_field_sql(text[name], sql_type)} IS NULL)"
-        for name, sql_type in kind.schema.items()
-        if sql_type != "string"
-    ]
-    fault = F.when(F.expr(" OR ".join(bad_numbers) or "false"), "bad_number")
+    text = {name: f"values[{at}]" for at, name in enumerate(kind.schema)}
+
+    def any_bad(sql_type: str) -> str:
+        fields = ", ".join(text[name] for name, declared in kind.schema.items() if declared == sql_type)
+        is_bad = f"field IS NOT NULL AND {typed_field_sql('field', sql_type)} IS NULL"
+        return f"exists(array({fields}), field -> {is_bad})" if fields else "false"
+
+    fault = F.when(F.expr(f"{any_bad('bigint')} OR {any_bad('double')}"), "bad_number")
     for name, allow_time in kind.date_columns.items():
         fault = fault.when(is_unreadable_day(F.expr(text[name]), allow_time=allow_time), "bad_date")
     return F.when(F.col("file_name") == kind.file_name, fault)

@@ -14,9 +14,9 @@ from squadworth.layout import KEY, LABEL, PREDICTION
 from squadworth.operators.facts import usable_valuations, yearly_stats, yearly_totals, yearly_values
 from squadworth.operators.market import HIGH_VALUE, above_value
 from squadworth.operators.panel import feature_rows
-from squadworth.operators.ranking import greatest_per_key
+from squadworth.operators.versions import APPEARANCE_KEY, APPEARANCE_PRECEDENCE, current_appearances
 from squadworth.plans.scoring import saved_model
-from squadworth.sources.schemas import APPEARANCES, LOADED_AT
+from squadworth.sources.schemas import LOADED_AT
 from squadworth.sources.store import Outputs
 from squadworth.sources.tables import FILES_PER_BATCH, read_source, stream_source
 from squadworth.streaming.sink import catch_up
@@ -107,11 +107,8 @@ def stream_appearance_upsert(
     The table's own precedence settles versions from different batches, so the job needs no state,
     which would be a second copy of the largest table.
     """
-    key = ["appearance_id"]
-    precedence = [LOADED_AT, *(name for name in APPEARANCES if name not in (*key, LOADED_AT))]
-    table = Outputs(spark, output_dir).table("current_appearances", key, precedence)
-    appearances = stream_source(spark, source_dir, "appearances", files_per_batch)
-    return catch_up(appearances, table, lambda batch: greatest_per_key(batch, key, precedence))
+    table = Outputs(spark, output_dir).table("current_appearances", APPEARANCE_KEY, APPEARANCE_PRECEDENCE)
+    return catch_up(stream_source(spark, source_dir, "appearances", files_per_batch), table, current_appearances)
 
 
 def stream_score_new_players(

@@ -2,7 +2,6 @@
 
 from squadworth.plans import features_sql
 from squadworth.plans.features_sql import DATED_APPEARANCES, DATED_VALUATIONS, STAT_SUMS, USABLE_VALUATIONS
-from squadworth.sources.schemas import APPEARANCES
 
 STREAM_YEARLY_STAT_TOTALS = f"""
 SELECT player_id, year, count(*) AS appearance_count, {STAT_SUMS} FROM ({DATED_APPEARANCES}) GROUP BY player_id, year
@@ -28,9 +27,4 @@ FROM ({USABLE_VALUATIONS}) v LEFT JOIN players USING (player_id)
 WHERE v.market_value_in_eur > 40000000
 """
 
-STREAM_APPEARANCE_UPSERT = f"""
-SELECT * FROM appearances
-QUALIFY row_number() OVER (
-    PARTITION BY appearance_id ORDER BY loaded_at DESC, {", ".join(f"{name} DESC NULLS LAST" for name in APPEARANCES)}
-) = 1
-"""
+STREAM_APPEARANCE_UPSERT = features_sql.CURRENT_APPEARANCES

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from squadworth.sources.store import StoredTable
 
 # Facts may come years late, so state can't expire. RocksDB keeps it on disk rather than on the heap,
-# and its changelog uploads only what a batch changed.
+# its changelog uploads only what a batch changed, and not counting its rows saves a lookup per write.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

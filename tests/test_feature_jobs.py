@@ -9,7 +9,17 @@ import pytest
 
 from squadworth.layout import FEATURES, KEY, LABEL, LEAGUE
 from squadworth.models.linear import NotEnoughRows
-from squadworth.plans import challengers, evaluation, exploration, features, quality, scoring, steps, training
+from squadworth.plans import (
+    challengers,
+    evaluation,
+    exploration,
+    exploration_sql,
+    features,
+    quality,
+    scoring,
+    steps,
+    training,
+)
 from squadworth.plans.exploration_sql import VALUATION_TIMELINE
 from squadworth.plans.features_sql import DATED_VALUATIONS
 from squadworth.sources.store import Outputs
@@ -76,6 +86,12 @@ def test_matrix_files_are_in_player_order(spark, made_up_dir):
     assert len(stored.inputFiles()) > 1 and keys == sorted(keys)
 
 
+def test_exploration_report_writes_the_rows_of_each_job(spark, made_up_dir, tmp_path):
+    for name, _ in exploration.exploration_report(spark, made_up_dir, str(tmp_path)).collect():
+        expected = run_sql(made_up_dir, getattr(exploration_sql, name.upper()))
+        assert_same_rows(Outputs(spark, str(tmp_path)).read(name), expected)
+
+
 def test_date_steps_keep_the_time_of_day(spark, worked_dir):
     born = datetime(2000, 12, 31, 6, 30)
     assert rows_of(steps.parse_date_inferred(spark, worked_dir))[:2] == [(1, born, None), (2, None, None)]

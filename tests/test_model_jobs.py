@@ -1,12 +1,14 @@
 """Training, evaluation, diagnostics and challenger jobs against brute-force NumPy fits."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from squadworth.layout import ATTRIBUTES, FEATURES, KEY, LABEL, PREDICTION
 from squadworth.models.curved import CurvedModel
-from squadworth.plans import challengers, diagnostics, evaluation, exploration_sql, training
+from squadworth.plans import challengers, diagnostics, evaluation, exploration_sql, history, history_sql, training
 from squadworth.plans.inputs import read_matrix
 from squadworth.sources.store import Outputs
 from tests import brute_force as brute
@@ -284,3 +286,28 @@ def test_nonlinear_model_beats_least_squares_in_training_and_survives_saving(spa
 
     reloaded = CurvedModel.load(Outputs(spark, str(tmp_path)).table("curved_model"))
     assert_same_rows(reloaded.predict(read_matrix(spark, source_dir, split=True)).select(predicted.columns), predicted)
+
+
+def test_challengers_beat_least_squares_on_held_out_rows_given_enough_data(spark):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = {row.model: row for row in challengers.challenger_comparison(spark, source).collect()}
+    matrix = brute.Matrix(source)
+    errors = abs(brute.predict(brute.least_squares(matrix.x, matrix.y), matrix.test_x) - matrix.test_y)
+    expected = (len(errors), np.sqrt(np.mean(errors**2)), errors.mean(), np.mean(errors <= matrix.test_y / 2))
+    assert found["linear"][1:] == pytest.approx(expected)
+    assert found["nonlinear"].rmse < 0.9 * found["linear"].rmse
+    assert max(found[name].mae for name in ("log_value", "robust", "nonlinear")) < found["linear"].mae
+
+
+def test_history_features_are_judged_on_the_same_rows_and_folds(spark, source_dir, matrix):
+    rows = matrix.train[list(KEY)]
+    for sql in (history_sql.PREVIOUS_YEAR_FEATURES, history_sql.CLUB_OF_YEAR_FEATURES, history_sql.OPPONENT_STRENGTH_FEATURES):
+        rows = rows.merge(run_sql(source_dir, sql).to_pandas(), how="left")
+    rows = rows.assign(was_valued=rows.previous_value.notna()).fillna(0)
+    groups = {name: [one.removeprefix("then_") for one in names] for name, names in history.CANDIDATE_FEATURES.items()}
+    errors = {
+        name: np.mean(matrix.least_squares_errors(np.hstack([matrix.x, brute.scaled(rows[added].to_numpy(float))])))
+        for name, added in (groups | {"none": [], "all": sum(groups.values(), [])}).items()
+    }
+    expected = [(name, error, error / errors["none"]) for name, error in errors.items()]
+    assert_same_rows(history.history_feature_gain(spark, source_dir), expected)

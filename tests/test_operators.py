@@ -113,7 +113,7 @@ def test_grouped_moments_survive_handing_on_early(table, skewed, monkeypatch):
 
 
 def test_moments_refuse_nulls(table):
-    with pytest.raises(PySparkException, match="gap holds nulls"):
+    with pytest.raises(PySparkException, match="hold nulls"):
         moments.total_moments(table.selectExpr("nullif(value, 5) AS gap"), ["gap"])
 
 

@@ -56,6 +56,15 @@ def test_least_squares_is_the_shortest_solution(design):
     assert found.weights[-1] == 0
 
 
+@many_examples
+@given(designs(), st.sampled_from([0.1, 10.0]))
+def test_ridge_is_exact_in_any_units(design, alpha):
+    x, y = design
+    stacked = np.vstack([x - x.mean(axis=0), np.sqrt(alpha) * np.eye(x.shape[1])])
+    expected = np.linalg.lstsq(stacked, np.append(y - y.mean(), np.zeros(x.shape[1])))[0]
+    np.testing.assert_allclose(ridge(moments(x, y), alpha).weights, expected, atol=1e-6 * (1 + abs(expected).max()))
+
+
 @many_examples
 @given(designs(), st.sampled_from([1e-3, 1.0, 1e4]))
 def test_lasso_is_optimal_on_unscaled_singular_designs(design, alpha):
@@ -68,9 +77,9 @@ def test_lasso_path_is_optimal_and_its_weights_grow(design):
     x, y = brute.scaled(design[0]), design[1]
     alphas = penalty_grid(moments(x, y))
     path = lasso_path(moments(x, y), alphas)
-    for alpha, model in zip(alphas, path):
-        brute.assert_lasso_optimal(coefficients(model), x, y, alpha, tolerance=1e-8)
-    sizes = np.array([abs(model.weights).sum() for model in path])
+    for alpha, weights in zip(alphas, path, strict=True):
+        brute.assert_lasso_optimal(brute.with_intercept(x, y, weights), x, y, alpha, tolerance=1e-8)
+    sizes = abs(path).sum(axis=1)
     assert sizes[0] == 0 and (np.diff(sizes) >= -1e-8 * sizes.max()).all()
 
 
