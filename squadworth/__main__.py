@@ -18,14 +18,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source_dir", help="folder that holds the source tables")
         command.add_argument("output_dir", nargs="?", help="folder for the result tables")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")
         for option in inspect.signature(job).parameters.values():
             if option.default not in (option.empty, None):
                 flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
+                default = option.default
+                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
     return parser
 
 

@@ -17,6 +17,7 @@ from squadworth.plans import (
     history,
     ingest,
     quality,
+    refresh,
     scoring,
     steps,
     training,
@@ -30,6 +31,7 @@ JOB_MODULES = (
     quality,
     exploration,
     features,
+    refresh,
     history,
     training,
     evaluation,

@@ -22,6 +22,7 @@ from squadworth.functions.numbers import weighted_sum
 from squadworth.functions.sql_text import double, quoted
 from squadworth.layout import FEATURES, LABEL, NUMERIC_FEATURES, PREDICTION
 from squadworth.models.linear import NotEnoughRows, unscaled_least_squares
+from squadworth.models.log_value import LOG_VALUE
 from squadworth.operators.moments import total_moments
 from squadworth.runtime import small_table
 from squadworth.sources.store import StoredTable
@@ -51,7 +52,7 @@ class CurvedModel:
         if lowest is None:
             raise NotEnoughRows("there are no rows to train on")
         model = cls(list(FEATURES), dict(zip(NUMERIC_FEATURES, knots)), lowest, highest, [], [])
-        logged = rows.selectExpr(*FEATURES, f"log1p(greatest({LABEL}, 0)) AS log_value")
+        logged = rows.selectExpr(*FEATURES, f"{LOG_VALUE} AS log_value")
         model = replace(model, level_terms=_fit(*model._level_inputs(logged), "log_value"))
         return replace(model, value_terms=_fit(*model._value_inputs(rows), LABEL))
 
@@ -73,17 +74,19 @@ class CurvedModel:
     def _level_inputs(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The indicators, and each number once per stretch between two of its knots."""
         ramps = [_clamp(name, *ends) for name in self.features for ends in pairwise(self.knots.get(name, ()))]
-        return _with_inputs(rows, "_curve", [*ramps, *(quoted(name) for name in self.features if name not in self.knots)])
+        indicators = [quoted(name) for name in self.features if name not in self.knots]
+        return _with_inputs(rows, "_curve", [*ramps, *indicators])
 
     def _value_inputs(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The features, the level, and the level times each feature."""
         logged = _with_sum(*self._level_inputs(rows), self.level_terms, "_log")
-        levelled = logged.selectExpr(*map(quoted, rows.columns), f"least(expm1(_log), {double(self.highest)}) AS _level")
+        level = f"least(expm1(_log), {double(self.highest)}) AS _level"
         bounded = (
             _clamp(name, self.knots[name][0], self.knots[name][-1]) if name in self.knots else quoted(name)
             for name in self.features
         )
-        return _with_inputs(levelled, "_input", [*map(quoted, self.features), "_level", *(f"_level * {x}" for x in bounded)])
+        inputs = [*map(quoted, self.features), "_level", *(f"_level * {feature}" for feature in bounded)]
+        return _with_inputs(logged.selectExpr(*map(quoted, rows.columns), level), "_input", inputs)
 
 
 def _knots_of(name: str) -> Column:

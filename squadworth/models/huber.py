@@ -65,7 +65,7 @@ def fit_huber(study: Study, threshold: float = THRESHOLD) -> tuple[LinearModel,
 def _best_probe(
     rows: DataFrame, columns: Sequence[str], scaler: Scaler, threshold: float, candidates: Sequence[np.ndarray]
 ) -> _Probe:
-    """Judge all candidate coefficients in one Spark pass, and return the one of least loss."""
+    """Evaluate all candidate coefficients in one Spark pass, and return the one of least loss."""
     width = len(columns)
 
     def measure(block: np.ndarray) -> np.ndarray:

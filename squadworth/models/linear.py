@@ -19,7 +19,7 @@ RANK_TOLERANCE = 1e-10
 
 
 class NotEnoughRows(ValueError):
-    """A model or a fold has too few rows to be fitted or judged."""
+    """A model or a fold has too few rows to be fitted or tested."""
 
 
 def require_rows(rows: Moments, what: str = "the training set", minimum: int = 1) -> Moments:
@@ -172,7 +172,8 @@ class PrincipalAxes:
         """The moments of the first ``count`` component scores of ``rows``, and of the label."""
         mapping = np.zeros((len(rows.mean), count + 1))
         mapping[:-1, :-1], mapping[-1, -1] = self.leading(count), 1.0
-        return Moments(rows.count, (rows.mean - np.append(self.mean, 0.0)) @ mapping, mapping.T @ rows.scatter @ mapping)
+        centred_mean = rows.mean - np.append(self.mean, 0.0)
+        return Moments(rows.count, centred_mean @ mapping, mapping.T @ rows.scatter @ mapping)
 
     def regression(self, rows: Moments, count: int) -> LinearModel:
         """Least squares on the first ``count`` scores, expressed as weights of the features themselves."""

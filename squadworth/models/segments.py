@@ -1,25 +1,30 @@
-"""Least squares fitted and judged on parts of the training matrix: per league, per year, per split scheme."""
+"""Least squares fitted and tested on parts of the training matrix: per segment, per year, per split scheme."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from squadworth.layout import FEATURES, KEY, LABEL
-from squadworth.models.linear import LinearModel, Scaler, least_squares
+from squadworth.models.linear import LinearModel, Scaler, least_squares, unscaled_least_squares
 from squadworth.operators.moments import Moments, collect_moments, grouped_moments, pool_moments, read_moments
 from squadworth.operators.splits import TEST, TRAIN, side_of
 from squadworth.runtime import materialize, run_together, small_table
 
 SPLIT_SCHEMES = {"by_row": KEY, "by_player": ("player_id",)}
 
-NO_ROWS = Moments.empty(len(FEATURES) + 1)
+COLUMNS = (*FEATURES, LABEL)
+NO_ROWS = Moments.empty(len(COLUMNS))
+
+SEGMENT_FIGURES = """train_rows bigint, test_rows bigint, own_rmse double, shared_rmse double,
+                     terms array<struct<term: string, coefficient: double>>"""
+BACKTEST_SCHEMA = """year bigint, train_rows bigint, test_rows bigint,
+                     rmse double, mean_predicted double, baseline_rmse double"""
+SCHEME_SCHEMA = "scheme string, train_rows bigint, test_rows bigint, shared_players bigint, test_rmse double"
 
 
 def segment_models(rows: DataFrame, segment: str) -> DataFrame:
@@ -28,80 +33,68 @@ def segment_models(rows: DataFrame, segment: str) -> DataFrame:
     ``terms`` holds the own model's coefficients on the scaled features. Segments are solved in
     parallel from two rows of moments each, so there may be any number of them, of any size.
     """
-    moments = materialize(grouped_moments(rows, [*FEATURES, LABEL], [segment, "split"]))
-    sides = _by_side(pool_moments(moments, ["split"]).toArrow())
-    scalers = {side: Scaler.of(sides.get(side, NO_ROWS)) for side in (TRAIN, TEST)}
-    shared = least_squares(scalers[TRAIN].scale(sides.get(TRAIN, NO_ROWS)))
-
-    figures = """train_rows bigint, test_rows bigint, own_rmse double, shared_rmse double,
-                 terms array<struct<term: string, coefficient: double>>"""
-    schema = StructType([rows.schema[segment], *StructType.fromDDL(figures)])
+    moments = materialize(grouped_moments(rows, COLUMNS, [segment, "split"]))
+    overall = _by_side(pool_moments(moments, ["split"]).toArrow())
+    scalers = {side: Scaler.of(side_rows) for side, side_rows in overall.items()}
+    shared = least_squares(scalers[TRAIN].scale(overall[TRAIN]))
+
+    schema = StructType([rows.schema[segment], *StructType.fromDDL(SEGMENT_FIGURES)])
     arrow_schema = to_arrow_schema(schema)
 
     def fit(group: pa.Table) -> pa.Table:
-        found = _by_side(group)
-        if len(found) < 2:
+        sides = _by_side(group)
+        train, test = (scalers[side].scale(sides[side]) for side in (TRAIN, TEST))
+        if not (train.count and test.count):
             return arrow_schema.empty_table()
-        train, test = (scalers[side].scale(found[side]) for side in (TRAIN, TEST))
         own = least_squares(train)
-        row = (group[segment][0].as_py(), train.count, test.count, own.rmse(test), shared.rmse(test), own.terms(FEATURES))
-        return pa.Table.from_pylist([dict(zip(arrow_schema.names, row))], arrow_schema)
+        result = {
+            segment: group[segment][0].as_py(),
+            "train_rows": train.count,
+            "test_rows": test.count,
+            "own_rmse": own.rmse(test),
+            "shared_rmse": shared.rmse(test),
+            "terms": own.terms(FEATURES),
+        }
+        return pa.Table.from_pylist([result], arrow_schema)
 
     return moments.where(F.isnotnull(segment)).groupBy(segment).applyInArrow(fit, schema)
 
 
 def backtest_by_year(matrix: DataFrame) -> DataFrame:
     """For each year but the first: the errors of a model trained, and scaled, on all earlier years."""
-    by_year = collect_moments(matrix, [*FEATURES, LABEL], ["year"])
-
-    def results() -> Iterator[tuple]:
-        earlier = NO_ROWS
-        for (year,), current in sorted(by_year.items(), key=lambda entry: entry[0]):
-            if earlier.count:
-                scaler = Scaler.of(earlier)
-                model, test = least_squares(scaler.scale(earlier)), scaler.scale(current)
-                baseline = LinearModel.through_mean(earlier, np.zeros(len(FEATURES)))
-                yield year, earlier.count, test.count, model.rmse(test), model.mean_prediction(test), baseline.rmse(test)
-            earlier += current
-
-    schema = "year bigint, train_rows bigint, test_rows bigint, rmse double, mean_predicted double, baseline_rmse double"
-    return small_table(matrix.sparkSession, results(), schema)
+    by_year = {year: rows for (year,), rows in collect_moments(matrix, COLUMNS, ["year"]).items()}
+    results, earlier = [], NO_ROWS
+    for year in sorted(by_year):
+        current = by_year[year]
+        if earlier.count:
+            model = unscaled_least_squares(earlier)
+            baseline = LinearModel.through_mean(earlier, np.zeros(len(FEATURES)))
+            figures = (model.rmse(current), model.mean_prediction(current), baseline.rmse(current))
+            results.append((year, earlier.count, current.count, *figures))
+        earlier += current
+    return small_table(matrix.sparkSession, results, BACKTEST_SCHEMA)
 
 
 def compare_split_schemes(matrix: DataFrame) -> DataFrame:
     """Sizes, players on both sides and test error when splitting by row and by player. Reads ``matrix`` twice."""
-    schemes = list(SPLIT_SCHEMES)
-    rows = matrix.withColumns({name: side_of(key) for name, key in SPLIT_SCHEMES.items()})
-    on_both = rows.groupBy("player_id").agg(
-        *(F.expr(f"bool_or({name} = '{TRAIN}') AND bool_or({name} = '{TEST}') AS {name}") for name in schemes)
-    )
+    spark, schemes = matrix.sparkSession, list(SPLIT_SCHEMES)
+    rows = matrix.withColumns({scheme: side_of(key) for scheme, key in SPLIT_SCHEMES.items()})
+    on_both_sides = rows.groupBy("player_id").agg(*((F.min(name) != F.max(name)).alias(name) for name in schemes))
     cells, shared_players = run_together(
-        matrix.sparkSession,
-        [lambda: collect_moments(rows, [*FEATURES, LABEL], schemes), on_both.agg(*map(F.count_if, schemes)).first],
+        spark, [lambda: collect_moments(rows, COLUMNS, schemes), on_both_sides.agg(*map(F.count_if, schemes)).first]
     )
 
-    def result(at: int) -> tuple:
-        train, test = (sum((cell for key, cell in cells.items() if key[at] == side), NO_ROWS) for side in (TRAIN, TEST))
-        train, test = Scaler.of(train).scale(train), Scaler.of(test).scale(test)
-        error = least_squares(train).rmse(test) if train.count else None
-        return schemes[at], train.count, test.count, shared_players[at], error
-
-    schema = "scheme string, train_rows bigint, test_rows bigint, shared_players bigint, test_rmse double"
-    return small_table(matrix.sparkSession, map(result, range(len(schemes))), schema)
-
+    def scaled_side(at: int, side: str) -> Moments:
+        pooled = sum((cell for sides, cell in cells.items() if sides[at] == side), NO_ROWS)
+        return Scaler.of(pooled).scale(pooled)
 
-def log_value_prediction(rows: DataFrame, features: Sequence[str] = FEATURES) -> Column:
-    """Fit least squares of log(1 + value) on the training rows; the result predicts test rows in euros.
-
-    Negative labels have no such logarithm; their rows count in the scaling but not in the fit.
-    """
-    logged = rows.selectExpr("split", *features, f"{LABEL} >= 0 AS usable", f"log1p(greatest({LABEL}, 0)) AS log_value")
-    cells = collect_moments(logged, [*features, "log_value"], ["split", "usable"])
-    nothing = Moments.empty(len(features) + 1)
-    train, test = (sum((cell for key, cell in cells.items() if key[0] == side), nothing) for side in (TRAIN, TEST))
-    model = least_squares(Scaler.of(train).scale(cells.get((TRAIN, True), nothing)))
-    return F.expm1(Scaler.of(test).unscale(model).prediction(features))
+    results = []
+    for at, scheme in enumerate(schemes):
+        train, test = scaled_side(at, TRAIN), scaled_side(at, TEST)
+        error = least_squares(train).rmse(test) if train.count else None
+        results.append((scheme, train.count, test.count, shared_players[at], error))
+    return small_table(spark, results, SCHEME_SCHEMA)
 
 
 def _by_side(moments: pa.Table) -> dict[str, Moments]:
-    return {side: found for (side,), found in read_moments(moments, ["split"])}
+    return {TRAIN: NO_ROWS, TEST: NO_ROWS} | {side: found for (side,), found in read_moments(moments, ["split"])}

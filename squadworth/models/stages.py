@@ -76,7 +76,8 @@ class PopulationScaler(_Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> PopulationScalerModel:
         scaler = Scaler.of(self._feature_moments(dataset))
-        return PopulationScalerModel(inputCols=self.getInputCols(), means=scaler.mean.tolist(), factors=scaler.factor.tolist())
+        means, factors = scaler.mean.tolist(), scaler.factor.tolist()
+        return PopulationScalerModel(inputCols=self.getInputCols(), means=means, factors=factors)
 
 
 class PopulationScalerModel(_Stage, Model):

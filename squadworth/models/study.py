@@ -142,8 +142,11 @@ class Study:
 
     def scaled_rows(self, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, ``split``, the scaled features and the label of every row."""
-        sides = zip(self.features, *(scaler.scaled_sql(self.features) for scaler in (self.train_scaler, self.test_scaler)))
-        scaled = (f"if({IS_TRAIN}, {as_train}, {as_test}) AS {quoted(name)}" for name, as_train, as_test in sides)
+        as_train, as_test = self.train_scaler.scaled_sql(self.features), self.test_scaler.scaled_sql(self.features)
+        scaled = (
+            f"if({IS_TRAIN}, {train_sql}, {test_sql}) AS {quoted(name)}"
+            for name, train_sql, test_sql in zip(self.features, as_train, as_test)
+        )
         return self.rows.selectExpr(*keep, "split", *scaled, quoted(self.label))
 
     def component_scores(self, keep: Sequence[str], count: int) -> DataFrame:

@@ -86,7 +86,8 @@ class ValuationModel:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the model's indicators to rows with text columns, and ``unknown_levels`` for text it never saw."""
-        return with_indicators(fill_foot(rows), self.levels).withColumn("unknown_levels", unknown_level_count(self.levels))
+        encoded = with_indicators(fill_foot(rows), self.levels)
+        return encoded.withColumn("unknown_levels", unknown_level_count(self.levels))
 
     def effect(self, features: tuple[str, ...]) -> Column:
         """What these features add to a row's value, compared with an average training row."""

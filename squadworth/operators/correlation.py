@@ -38,7 +38,8 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str] | None = None)
         return columns[first], columns[second], both.count, _correlation(both)
 
     pairs = (pair_row(*pair) for pair in product(range(len(columns)), repeat=2))
-    return small_table(rows.sparkSession, pairs, "column_a string, column_b string, pair_count bigint, correlation double")
+    schema = "column_a string, column_b string, pair_count bigint, correlation double"
+    return small_table(rows.sparkSession, pairs, schema)
 
 
 def _correlation(pair: Moments) -> float | None:

@@ -61,7 +61,11 @@ def league_trend(valuations: DataFrame) -> DataFrame:
     per_league = (
         per_player.agg(F.expr(f"avg({LABEL}) AS value"))
         .groupBy("league", "year")
-        .agg(F.expr("count(*) AS player_count"), F.expr("sum(value) AS total_value"), F.expr("avg(value) AS mean_value"))
+        .agg(
+            F.expr("count(*) AS player_count"),
+            F.expr("sum(value) AS total_value"),
+            F.expr("avg(value) AS mean_value"),
+        )
     )
     last_year = Window.partitionBy("league").orderBy("year").rangeBetween(-1, -1)
     return per_league.withColumn("growth_ratio", F.try_divide("mean_value", F.max("mean_value").over(last_year)))

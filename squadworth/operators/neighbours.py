@@ -31,6 +31,7 @@ SLACK = 0.1
 MAX_LEVELS = 8
 SAMPLED_PER_CELL = 128
 
+# Vectors travel as packed bytes, which Spark copies and compares far faster than arrays.
 PLACEMENT = "vector binary, reach double, cell string"
 
 
@@ -63,8 +64,9 @@ def nearest_neighbours(
     is at most ``1 + slack`` times as far as the best possible, so a slack of 0 is exact. Ties go to the
     lowest ``point_columns``, which must identify a point. ``points`` are read three times.
     """
-    whole_numbers = all(isinstance(rows.schema[name].dataType, IntegralType) for rows in (queries, points) for name in scale)
-    space = Space(tuple(scale), np.array(list(scale.values())), float(whole_numbers), count, slack)
+    types = [rows.schema[name].dataType for rows in (queries, points) for name in scale]
+    grain = 1.0 if all(isinstance(kind, IntegralType) for kind in types) else 0.0
+    space = Space(tuple(scale), np.array(list(scale.values())), grain, count, slack)
     index = _Index(points, list(point_columns), space, sizes)
 
     def measure_reach(asking: pa.Table, cell: pa.Table) -> pa.Table:
@@ -158,17 +160,21 @@ def _per_cell(
     keys = ["cell"]
     busy = rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {sizes.shard_rows})) AS _shards")).where("_shards > 1")
     if not busy.isEmpty():
-        keys, busy, shards = ["cell", "_shard"], materialize(busy), "coalesce(_shards, 1)"
-        rows = lookup_join(rows, busy, ["cell"], "left").selectExpr("*", f"pmod(hash(*), {shards}) AS _shard")
-        sides = lookup_join(sides, busy, ["cell"], "left").selectExpr("*", f"explode(sequence(0, {shards} - 1)) AS _shard")
+        keys, busy = ["cell", "_shard"], materialize(busy)
+        one_shard = F.expr("pmod(hash(*), coalesce(_shards, 1))")
+        every_shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+        rows = lookup_join(rows, busy, ["cell"], "left").withColumn("_shard", one_shard)
+        sides = lookup_join(sides, busy, ["cell"], "left").withColumn("_shard", every_shard)
     return rows.groupBy(keys).cogroup(sides.groupBy(keys)).applyInArrow(work, schema)
 
 
 def _route(rows: pa.Table, parent: str, tree: Tree, space: Space) -> pa.Table:
+    """Each row once per cell that it visits. A cell is named by the turns that lead to it from the root."""
     visits = dict(space.cells_within_reach(tree, _vectors(rows, space), rows["reach"].to_numpy()))
     visitors = np.concatenate([np.empty(0, int), *visits.values()])
     visited = np.repeat(np.arange(len(visits)), [len(found) for found in visits.values()])
-    return rows.take(visitors).append_column("cell", pa.array([parent + path for path in visits], pa.string()).take(visited))
+    cells = pa.array([parent + path for path in visits], pa.string())
+    return rows.take(visitors).append_column("cell", cells.take(visited))
 
 
 def _vectors(rows: pa.Table, space: Space) -> np.ndarray:

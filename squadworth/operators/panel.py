@@ -16,7 +16,7 @@ from squadworth.functions.numbers import nan_to_null
 from squadworth.layout import CLUB_FEATURES, LABEL, LEAGUE, PANEL_COLUMNS
 from squadworth.operators.columns import drop_columns
 from squadworth.operators.facts import MEAN_VALUE, PLAYED, VALUED, yearly_totals
-from squadworth.sources.tables import Sources
+from squadworth.schemas import Sources
 
 DEFAULT_FOOT = "Right"
 

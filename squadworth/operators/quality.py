@@ -19,8 +19,7 @@ from squadworth.operators.encoding import is_complete
 from squadworth.operators.facts import MEAN_VALUE, PLAYED, VALUED, yearly_totals
 from squadworth.operators.panel import clean_profiles, fill_profiles, join_profiles
 from squadworth.runtime import materialize, small_table
-from squadworth.sources.schemas import DATE_COLUMNS
-from squadworth.sources.tables import Sources
+from squadworth.schemas import DATE_COLUMNS, Sources
 
 Tables = Mapping[str, DataFrame]
 

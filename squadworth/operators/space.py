@@ -45,7 +45,9 @@ class Space:
         halves = (sample[is_low[:, best]], sample[~is_low[:, best]])
         return [best, float(thresholds[best]), *(self.grow_tree(half, cells * len(half) / size) for half in halves)]
 
-    def cells_within_reach(self, tree: Tree, vectors: np.ndarray, reach: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+    def cells_within_reach(
+        self, tree: Tree, vectors: np.ndarray, reach: np.ndarray
+    ) -> Iterator[tuple[str, np.ndarray]]:
         """Each cell's path, with the rows that lie in it or could find a clearly nearer point there."""
         limit = (reach / (1 + self.slack)) ** 2 * (1 + 1e-9)
         everywhere = (-np.inf, np.inf)

@@ -18,7 +18,7 @@ from squadworth.operators.ranking import with_place
 TRAIN, TEST = "train", "test"
 IS_TRAIN, IS_TEST = f"split = '{TRAIN}'", f"split = '{TEST}'"
 
-# A quarter of the rows is held out; the rest form ten folds for judging and five for tuning.
+# A quarter of the rows is held out; the rest form ten folds for validation and five for tuning.
 TEST_SHARE = 0.25
 FOLDS = 10
 INNER_FOLDS = 5
@@ -29,7 +29,9 @@ def side_of(key: Sequence[str] = KEY, test_share: float = TEST_SHARE, seed: int
     return F.when(portable_draw("split", key, seed) < test_share * DRAW_RANGE, TEST).otherwise(TRAIN)
 
 
-def with_split(rows: DataFrame, key: Sequence[str] = KEY, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_split(
+    rows: DataFrame, key: Sequence[str] = KEY, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add ``split``, holding out about ``test_share`` of the rows."""
     return rows.withColumn("split", side_of(key, test_share, seed))
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from squadworth.layout import LABEL
 from squadworth.operators.columns import without_nan
 from squadworth.operators.ranking import greatest_per_key
-from squadworth.sources.schemas import APPEARANCES, LOADED_AT, VALUATIONS
+from squadworth.schemas import APPEARANCES, LOADED_AT, VALUATIONS
 
 APPEARANCE_KEY = ("appearance_id",)
 VALUATION_KEY = ("player_id", "datetime")
 
 # The latest load wins. The other columns only make the choice among versions loaded together repeatable.
-APPEARANCE_PRECEDENCE = (LOADED_AT, *(name for name in APPEARANCES if name not in (*APPEARANCE_KEY, LOADED_AT)))
-VALUATION_PRECEDENCE = (LOADED_AT, LABEL, *(name for name in VALUATIONS if name not in (*VALUATION_KEY, LOADED_AT, LABEL)))
+APPEARANCE_PRECEDENCE = tuple(dict.fromkeys((LOADED_AT, *APPEARANCES)))
+VALUATION_PRECEDENCE = tuple(dict.fromkeys((LOADED_AT, LABEL, *VALUATIONS)))
 
 
 def current_appearances(appearances: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from squadworth.layout import KEY, LABEL, LEAGUE, PREDICTION
 from squadworth.models.curved import CurvedModel
 from squadworth.models.huber import THRESHOLD, fit_huber
-from squadworth.models.segments import log_value_prediction, segment_models
+from squadworth.models.log_value import log_value_prediction
+from squadworth.models.segments import segment_models
 from squadworth.operators.splits import IS_TEST, IS_TRAIN
 from squadworth.plans.inputs import read_matrix, read_study
 from squadworth.plans.training import coefficient_table

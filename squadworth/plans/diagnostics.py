@@ -61,7 +61,8 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 def forward_selection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The attributes added one at a time, always the one that gives the lowest cross-validated error."""
     steps = enumerate(forward_steps(read_study(spark, source_dir, folds=True)), 1)
-    return small_table(spark, ((step, *added) for step, added in steps), "step bigint, attribute string, cv_rmse double")
+    rows = ((step, attribute, error) for step, (attribute, error) in steps)
+    return small_table(spark, rows, "step bigint, attribute string, cv_rmse double")
 
 
 def collinearity_report(spark: SparkSession, source_dir: str) -> DataFrame:

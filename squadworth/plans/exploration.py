@@ -18,8 +18,9 @@ from squadworth.operators.sampling import sample_per_group
 from squadworth.operators.splits import IS_TEST, IS_TRAIN, side_of
 from squadworth.plans.inputs import read_panel
 from squadworth.runtime import materialize, run_together
+from squadworth.schemas import Sources
 from squadworth.sources.store import Outputs
-from squadworth.sources.tables import Sources, declared_sources, read_source, read_stored_sources
+from squadworth.sources.tables import declared_sources, read_source, read_stored_sources
 
 PREVIEW_ROWS = 3
 POINTS_PER_YEAR = 1_000
@@ -137,7 +138,10 @@ def _top_valued(players: DataFrame) -> DataFrame:
 def _shapes(stored: Sources, panel: DataFrame) -> DataFrame:
     """The four stages after the sources are counted in one pass over the feature table."""
     derived = panel.select(F.when(is_complete(), side_of()).alias("split")).selectExpr(
-        "count(*) AS features", "count(split) AS matrix", f"count_if({IS_TRAIN}) AS train", f"count_if({IS_TEST}) AS test"
+        "count(*) AS features",
+        "count(split) AS matrix",
+        f"count_if({IS_TRAIN}) AS train",
+        f"count_if({IS_TEST}) AS test",
     )
     stages = f"""stack(4, 'player_year_features', features, {len(PANEL_COLUMNS)}L,
                           'training_matrix', matrix, {len(FEATURES)}L,

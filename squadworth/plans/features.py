@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from squadworth.functions.draws import SEED
 from squadworth.layout import FEATURES, KEY, LABEL, LEVELS
 from squadworth.models.study import OWN, Study
-from squadworth.operators.encoding import complete_rows, incomplete_rows, learn_levels, sparse_indicators, with_indicators
+from squadworth.operators.encoding import (
+    complete_rows,
+    incomplete_rows,
+    learn_levels,
+    sparse_indicators,
+    with_indicators,
+)
 from squadworth.operators.facts import yearly_stats, yearly_values
 from squadworth.operators.panel import build_panel, clean_profiles
 from squadworth.operators.quality import unreadable_dates
@@ -72,7 +78,9 @@ def one_hot_encode(spark: SparkSession, source_dir: str, output_dir: str | None
     return sparse_indicators(text, KEY, list(LEVELS), outputs.read("learned_levels"))
 
 
-def train_test_split(spark: SparkSession, source_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, source_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Each matrix row's side of the 75/25 split, which anyone can recompute from its key."""
     return with_split(read_matrix(spark, source_dir).select(*KEY), KEY, test_share, seed)
 
@@ -82,7 +90,9 @@ def kfold_assign(spark: SparkSession, source_dir: str, test_share: float = TEST_
     return with_folds(train_test_split(spark, source_dir, test_share, seed), KEY, seed).where(IS_TRAIN).drop("split")
 
 
-def exact_size_split(spark: SparkSession, source_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def exact_size_split(
+    spark: SparkSession, source_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """A seeded 75/25 split and ten folds whose sizes are guaranteed."""
     return with_exact_split(read_matrix(spark, source_dir).select(*KEY), KEY, test_share, seed=seed)
 

@@ -4,7 +4,7 @@ The tests compare each job with the constant of its name. No job runs this SQL.
 """
 
 from squadworth.layout import FEATURES, LEAGUE, LEVELS, NUMERIC_FEATURES, STATS
-from squadworth.sources.schemas import APPEARANCES
+from squadworth.schemas import APPEARANCES
 
 
 def day(text: str, allow_time: bool = True) -> str:

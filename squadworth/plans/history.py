@@ -72,7 +72,7 @@ def opponent_strength_features(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def history_feature_gain(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What the features above are worth: the cross-validated error with each group, and all, added to the 30.
+    """What history features are worth: the cross-validated error with each group, and all, added to the 30.
 
     ``error_ratio`` compares it with the 30 alone. Unknown history counts as 0, so every model sees the same rows.
     """

@@ -1,4 +1,4 @@
-"""Incremental loads: delivered CSV files into typed tables, and new rows into stored tables.
+"""Loading delivered CSV files into typed tables and into the stored profiles.
 
 Every write here is an upsert by key, so a job may be repeated, or run again after a stop, at any point.
 """
@@ -7,23 +7,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadworth.layout import KEY, PANEL_COLUMNS
-from squadworth.operators.columns import stack, without_nan
-from squadworth.operators.facts import PLAYED, TOTALS, VALUED, summed, yearly_totals
+from squadworth.operators.columns import without_nan
 from squadworth.operators.joins import lookup_join
-from squadworth.operators.panel import feature_rows
 from squadworth.operators.ranking import greatest_per_key
 from squadworth.runtime import materialize, run_together
+from squadworth.schemas import PLAYERS
 from squadworth.sources.deliveries import FILE_KEY, LINE_KEY, SOURCE_FILES, check_records, loaded_rows, refused_rows
-from squadworth.sources.schemas import LOADED_AT, PLAYERS
 from squadworth.sources.store import Outputs
-from squadworth.sources.tables import Sources, read_source, read_sources
+from squadworth.sources.tables import read_source
 
-NEW_LOAD_START = "2022-07-01 00:00:00"
-REFRESHED_TABLE = "refreshed_features"
 REFUSED_KEY = (*FILE_KEY, "line_no")
 
 
@@ -81,62 +76,3 @@ def upsert_player_profiles(spark: SparkSession, source_dir: str, output_dir: str
     change_type = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before <=> {profile} THEN 'kept' ELSE 'updated' END"
     merged = current.read().join(players.selectExpr("player_id", f"{profile} AS before"), "player_id", "left")
     return merged.selectExpr(*PLAYERS, f"{change_type} AS change_type")
-
-
-def refresh_player_year_features(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, since: str = NEW_LOAD_START
-) -> DataFrame:
-    """Bring ``refreshed_features``, a stored feature table, up to date with newly loaded facts, however late.
-
-    If there is no stored table yet, it is first built from the facts loaded before ``since``.
-    ``change_type`` says whether the facts loaded from then on ``inserted``, ``updated`` or ``kept`` a row.
-    """
-    sources, outputs = read_sources(spark, source_dir), Outputs(spark, output_dir)
-    start = F.lit(since).cast("timestamp_ntz")
-    if not outputs.table(REFRESHED_TABLE).exists():
-        merge_new_facts(outputs, _with_facts(sources, F.col(LOADED_AT) < start))
-    merge_new_facts(outputs, sources)
-    change_type = F.when(F.col("complete_at") >= start, "inserted").when(F.col(LOADED_AT) >= start, "updated")
-    return outputs.read(REFRESHED_TABLE).select(*PANEL_COLUMNS, change_type.otherwise("kept").alias("change_type"))
-
-
-def merge_new_facts(outputs: Outputs, sources: Sources) -> None:
-    """Merge the facts loaded since the last call into the stored feature table, without reading older ones.
-
-    ``running_totals`` holds the sums of every player and year, also those still waiting for an
-    appearance or a valuation. Only the feature rows whose totals changed are rebuilt. Each table takes
-    just what is newer than its own latest ``loaded_at``, so a repeated or stopped call counts nothing
-    twice. Facts that share a ``loaded_at`` must therefore become visible together.
-    """
-    totals, features = outputs.table("running_totals", KEY), outputs.table(REFRESHED_TABLE, KEY)
-    new_to_totals, new_to_features = run_together(outputs.spark, (partial(_is_new_to, one) for one in (totals, features)))
-
-    load = _with_facts(sources, new_to_totals)
-    revised = yearly_totals(
-        load.appearances,
-        load.player_valuations,
-        F.expr(f"min({LOADED_AT}) FILTER (WHERE {PLAYED}) AS played_at"),
-        F.expr(f"min({LOADED_AT}) FILTER (WHERE {VALUED}) AS valued_at"),
-        F.max(LOADED_AT).alias(LOADED_AT),
-    )
-    if totals.exists():
-        revised = materialize(revised)
-        so_far = totals.read().join(revised, list(KEY), "left_semi")
-        earliest = (F.min(name).alias(name) for name in ("played_at", "valued_at"))
-        revised = stack([so_far, revised]).groupBy(*KEY).agg(*summed(*TOTALS), *earliest, F.max(LOADED_AT).alias(LOADED_AT))
-    totals.upsert(revised)
-
-    changed = totals.read().where(new_to_features).withColumn("complete_at", F.greatest("played_at", "valued_at"))
-    features.upsert(feature_rows(changed, sources.players, sources.clubs, keep=("complete_at", LOADED_AT)))
-
-
-def _is_new_to(table: StoredTable) -> Column:
-    """Whether a row was loaded after everything in ``table``, as a comparison that reaches the scan."""
-    latest = table.read().agg(F.max(LOADED_AT).cast("string")).first()[0] if table.exists() else None
-    return F.lit(True) if latest is None else F.col(LOADED_AT) > F.lit(latest).cast("timestamp_ntz")
-
-
-def _with_facts(sources: Sources, condition: Column) -> Sources:
-    return sources._replace(
-        appearances=sources.appearances.where(condition), player_valuations=sources.player_valuations.where(condition)
-    )

@@ -1,8 +1,8 @@
-"""What the incremental loads return, in DuckDB SQL that works from scratch."""
+"""What the file loads return, in DuckDB SQL that works from scratch."""
 
 from squadworth.plans.exploration_sql import PLAYERS_WITHOUT_NAN
-from squadworth.plans.features_sql import DATED_APPEARANCES, DATED_VALUATIONS, PLAYER_YEAR_FEATURES, day
-from squadworth.sources.schemas import DATE_COLUMNS, PLAYERS, file_schema
+from squadworth.plans.features_sql import day
+from squadworth.schemas import DATE_COLUMNS, PLAYERS, file_schema
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _NUMBERS = {"bigint": r"-?[0-9]+(\.0)?", "double": r"-?[0-9]+(\.[0-9]+)?"}
@@ -39,7 +39,9 @@ def _checked(source: str) -> str:
         *((_typed(column, kind), column, "bad_number") for column, kind in schema.items() if kind in _NUMBERS),
         *((day(_text(column), time), column, "bad_date") for column, time in DATE_COLUMNS.get(source, {}).items()),
     ]
-    tests = (f"WHEN {value} IS NULL AND {_text(column)} IS NOT NULL THEN '{status}'" for value, column, status in faults)
+    tests = (
+        f"WHEN {value} IS NULL AND {_text(column)} IS NOT NULL THEN '{status}'" for value, column, status in faults
+    )
     return f"""
         SELECT *, CASE WHEN ({header}) IS NOT TRUE THEN 'bad_header'
                        WHEN (len(fields) = len(names)) IS NOT TRUE THEN 'malformed'
@@ -67,16 +69,3 @@ FROM changed
 UNION ALL
 SELECT *, 'kept' FROM stored ANTI JOIN changed USING (player_id)
 """
-
-REFRESH_PLAYER_YEAR_FEATURES = f"""
-WITH played AS (
-    SELECT player_id, year, min(loaded_at) AS first_at, max(loaded_at) AS last_at FROM ({DATED_APPEARANCES}) GROUP BY ALL
-), valued AS (
-    SELECT player_id, year, min(loaded_at) AS first_at, max(loaded_at) AS last_at FROM ({DATED_VALUATIONS}) GROUP BY ALL
-)
-SELECT panel.*,
-       CASE WHEN greatest(played.first_at, valued.first_at) >= TIMESTAMP '2022-07-01' THEN 'inserted'
-            WHEN greatest(played.last_at, valued.last_at) >= TIMESTAMP '2022-07-01' THEN 'updated'
-            ELSE 'kept' END AS change_type
-FROM ({PLAYER_YEAR_FEATURES}) panel JOIN played USING (player_id, year) JOIN valued USING (player_id, year)
-"""

@@ -10,7 +10,7 @@ from squadworth.operators import quality
 from squadworth.operators.columns import stack
 from squadworth.operators.versions import APPEARANCE_KEY, VALUATION_KEY
 from squadworth.plans.inputs import read_matrix
-from squadworth.sources.schemas import DATE_COLUMNS
+from squadworth.schemas import DATE_COLUMNS
 from squadworth.sources.tables import read_source, read_sources, read_stored_sources
 
 # Each id column that the feature build joins on, and the table and key that it must be found in.
@@ -35,7 +35,9 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """The player and club ids that the joins of the feature table silently drop."""
     tables = read_sources(spark, source_dir)._asdict()
     return stack(
-        quality.orphans(tables[table], column, tables[target], key).selectExpr(f"'{table}.{column}' AS source_column", "*")
+        quality.orphans(tables[table], column, tables[target], key).selectExpr(
+            f"'{table}.{column}' AS source_column", "missing_id", "row_count"
+        )
         for table, column, target, key in FOREIGN_KEYS
     )
 
@@ -61,4 +63,5 @@ def panel_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scoring_input_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows to be scored against the training data, to spot typing slips and unfamiliar players."""
-    return quality.feature_drift(read_matrix(spark, source_dir), read_source(spark, source_dir, "new_players"), FEATURES)
+    requests = read_source(spark, source_dir, "new_players")
+    return quality.feature_drift(read_matrix(spark, source_dir), requests, FEATURES)

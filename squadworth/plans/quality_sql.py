@@ -9,7 +9,7 @@ from squadworth.plans.features_sql import (
     day,
     number,
 )
-from squadworth.sources.schemas import DATE_COLUMNS, SCHEMAS, file_schema
+from squadworth.schemas import DATE_COLUMNS, SCHEMAS, file_schema
 
 MISSING_VALUE_PROFILE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,

@@ -81,8 +81,10 @@ def score_delivered_files(spark: SparkSession, source_dir: str, output_dir: str
     )
     lines = records.selectExpr(*LINE_KEY, "line_text", "status AS checked", *typed_values(SCORING_FILE))
     passed = F.col("checked") == LOADED
-    scored = model.score(lines).withColumns(
-        {"status": F.when(passed, F.col("status")).otherwise(F.col("checked")), PREDICTION: F.when(passed, F.col(PREDICTION))}
+    scored = (
+        model.score(lines)
+        .withColumn("status", F.when(passed, F.col("status")).otherwise(F.col("checked")))
+        .withColumn(PREDICTION, F.when(passed, F.col(PREDICTION)))
     )
     outputs.publish(
         line_predictions=scored.select(*LINE_KEY, "status", PREDICTION),

@@ -20,7 +20,7 @@ from squadworth.operators.panel import UNUSED_PROFILE_COLUMNS, fill_foot, fill_p
 from squadworth.operators.quality import shape
 from squadworth.plans.features import clean_players, yearly_mean_value, yearly_stat_totals
 from squadworth.plans.inputs import read_matrix, read_panel, read_study
-from squadworth.sources.schemas import DATE_COLUMNS
+from squadworth.schemas import DATE_COLUMNS
 from squadworth.sources.tables import read_source
 
 
@@ -37,7 +37,8 @@ def select_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_date_format(spark: SparkSession, source_dir: str, pattern: str = "yyyy-MM-dd") -> DataFrame:
     """Each valuation's date text beside its reading by ``pattern``, null where that fails."""
     valuations = read_source(spark, source_dir, "player_valuations")
-    return valuations.select("player_id", "datetime", parse_timestamp("datetime", pattern, strict=False).alias("valued_at"))
+    valued_at = parse_timestamp("datetime", pattern, strict=False)
+    return valuations.select("player_id", "datetime", valued_at.alias("valued_at"))
 
 
 def parse_date_inferred(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,6 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are costly to process if they were read as too few splits to occupy the cores.
+
+    A large input has splits enough and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(*key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at once, so that one's small stages don't leave the cluster idle."""
     actions = list(actions)

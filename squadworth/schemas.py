@@ -1,5 +1,9 @@
 """Declared columns of every source, in stored order, with their Spark SQL types."""
 
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
 from squadworth.layout import CLUB_FEATURES, FEATURES, LEVELS, NUMERIC_FEATURES, STATS
 
 Schema = dict[str, str]
@@ -81,6 +85,15 @@ DATE_COLUMNS: dict[str, dict[str, bool]] = {
 }
 
 
+class Sources(NamedTuple):
+    """The four tables behind the feature table."""
+
+    players: DataFrame
+    player_valuations: DataFrame
+    appearances: DataFrame
+    clubs: DataFrame
+
+
 def csv_name(source: str) -> str:
     """The name of a CSV export of ``source``."""
     return "new_player.csv" if source == "new_players" else f"{source}.csv"

@@ -11,7 +11,7 @@ from squadworth.functions.csv_fields import MISSING_MARKS, typed_field_sql
 from squadworth.functions.sql_text import quoted, string
 from squadworth.layout import FEATURES
 from squadworth.operators.columns import require_columns
-from squadworth.sources.schemas import Schema
+from squadworth.schemas import Schema
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values when writing.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

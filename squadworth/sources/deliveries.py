@@ -17,8 +17,8 @@ from squadworth.functions.dates import is_unreadable_day
 from squadworth.functions.sql_text import quoted, string
 from squadworth.layout import FEATURES
 from squadworth.operators.joins import lookup_join
-from squadworth.sources.schemas import DATE_COLUMNS, Schema, csv_name, file_schema
-from squadworth.sources.tables import Sources
+from squadworth.runtime import spread
+from squadworth.schemas import DATE_COLUMNS, Schema, Sources, csv_name, file_schema
 
 FILE_KEY = ("delivery_id", "file_name")
 LINE_KEY = ("delivery_id", "line_no")
@@ -48,7 +48,8 @@ def check_records(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
     and ``loaded``. A loaded record has its fields in ``values``, in the order of its kind's schema.
     """
     lines = lines.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
-    records = lines.where("line_no > 1 AND line_text != ''").withColumn("fields", split_fields("line_text"))
+    bodies = spread(lines.where("line_no > 1 AND line_text != ''"), LINE_KEY)
+    records = bodies.withColumn("fields", split_fields("line_text"))
     values = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
     status = F.coalesce(
         F.expr("if(places IS NULL, 'bad_header', NULL)"),

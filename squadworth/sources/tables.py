@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from squadworth.functions.dates import utc_wall_clock
 from squadworth.operators.columns import require_columns
 from squadworth.runtime import run_together
+from squadworth.schemas import LOADED_AT, SCHEMAS, Sources, csv_name, file_schema
 from squadworth.sources.csv_files import read_csv, read_scoring_csv
 from squadworth.sources.files import Folder
-from squadworth.sources.schemas import LOADED_AT, SCHEMAS, csv_name, file_schema
 
 FILES_PER_BATCH = 10_000
 
@@ -20,15 +19,6 @@ FILES_PER_BATCH = 10_000
 ENCODED_SOURCE = "new_players"
 
 
-class Sources(NamedTuple):
-    """The four tables behind the feature table. Their files are listed once, so all uses see one state."""
-
-    players: DataFrame
-    player_valuations: DataFrame
-    appearances: DataFrame
-    clubs: DataFrame
-
-
 def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source with every column that it stores, after checking that the declared ones are there.
 
@@ -55,7 +45,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_stored_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """The four sources with every column that they store."""
+    """The four sources with every column that they store. Files are listed once, so all uses see one state."""
     return Sources(*run_together(spark, (partial(read_stored, spark, source_dir, name) for name in Sources._fields)))
 
 

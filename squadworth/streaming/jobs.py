@@ -16,7 +16,7 @@ from squadworth.operators.market import HIGH_VALUE, above_value
 from squadworth.operators.panel import feature_rows
 from squadworth.operators.versions import APPEARANCE_KEY, APPEARANCE_PRECEDENCE, current_appearances
 from squadworth.plans.scoring import saved_model
-from squadworth.sources.schemas import LOADED_AT
+from squadworth.schemas import LOADED_AT
 from squadworth.sources.store import Outputs
 from squadworth.sources.tables import FILES_PER_BATCH, read_source, stream_source
 from squadworth.streaming.sink import catch_up

@@ -62,8 +62,9 @@ def leave_one_out_mse(x, y, alpha):
 
 
 def tuned_ridge(x, y):
-    error, alpha = min(((leave_one_out_mse(x, y, alpha), alpha) for alpha in (10.0, 1.0, 0.1)), key=lambda pair: pair[0])
-    return ridge(x, y, alpha), alpha, error
+    errors = {alpha: leave_one_out_mse(x, y, alpha) for alpha in (10.0, 1.0, 0.1)}
+    alpha = min(errors, key=errors.get)
+    return ridge(x, y, alpha), alpha, errors[alpha]
 
 
 def penalties(x, y):
@@ -175,4 +176,5 @@ class Matrix:
             name: [rmse(fit[0], self.x[held], self.y[held]) for fit, held in zip(fits, self.folds)]
             for name, fits in ((LASSO, self.nested_lassos), (RIDGE, self.nested_ridges))
         }
-        return {LINEAR: self.least_squares_errors(self.x), PCR: self.least_squares_errors(self.scores(self.x)), **nested}
+        inputs = {LINEAR: self.x, PCR: self.scores(self.x)}
+        return {name: self.least_squares_errors(x) for name, x in inputs.items()} | nested

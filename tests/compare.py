@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from squadworth.sources.schemas import SCHEMAS
+from squadworth.schemas import SCHEMAS
 
 
 def run_sql(source_dir, sql):
@@ -25,7 +25,8 @@ def assert_same_rows(actual, expected, rtol=1e-9, atol=1e-9):
     if not isinstance(expected, pa.Table):
         records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
         expected = pa.Table.from_pylist(records, actual.schema)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

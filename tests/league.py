@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from squadworth.layout import FEATURES, LABEL, LEAGUE, LEVELS, NUMERIC_FEATURES, STATS, indicator_name
-from squadworth.sources.schemas import SCHEMAS, file_schema
+from squadworth.schemas import SCHEMAS, file_schema
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 LOADED = datetime(2022, 1, 1)
@@ -209,7 +209,8 @@ def _deliveries(rng, tables):
 
 def _record(rng, header, row, mark, quote_all):
     row = row | rng.choice([{}, {}, {"player_id": 7000}, {"player_id": None}, {"foot": "Left"}])
-    fields = [mark if row.get(name) is None or row[name] != row[name] else str(row[name]).strip("\n") for name in header]
+    values = [row.get(name) for name in header]
+    fields = [mark if value in (None, math.nan) else str(value).strip("\n") for value in values]
     if rng.random() < 0.3:
         slips = ["12k", "12.0", "12.00", "-0", "007", " 1", "1e3", ".5", "9" * 19, "2019-02-30", 'a,"b"']
         fields[rng.randrange(len(fields))] = rng.choice(slips)

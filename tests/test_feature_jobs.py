@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -104,7 +105,8 @@ def test_empty_sources_give_zeros_and_empty_tables(spark, empty_dir):
     assert counts == dict.fromkeys(counts, 0) | {"correlation_matrix": 169, "table_shapes": 8}
     assert [row[2:] for row in quality.missing_value_profile(spark, empty_dir).collect()] == [(0, 0, 0)] * 49
     assert {row[1:] for row in quality.scoring_input_drift(spark, empty_dir).collect()} == {(*[None] * 4, 0, 0, 0)}
-    for job in (features.standardize, features.one_hot_encode, exploration.value_by_age, streams.stream_latest_valuation):
+    assert streams.stream_latest_valuation(spark, empty_dir).isEmpty()
+    for job in (features.standardize, features.one_hot_encode, exploration.value_by_age):
         assert job(spark, empty_dir).isEmpty()
 
 
@@ -140,7 +142,7 @@ def test_estimated_quantiles_have_nearly_the_right_rank(spark, source_dir):
     sql = f"SELECT year, list({LABEL}) AS found FROM ({DATED_VALUATIONS}) WHERE {LABEL} IS NOT NULL GROUP BY year"
     values = {row["year"]: np.array(row["found"]) for row in run_sql(source_dir, sql).to_pylist()}
     estimates = rows_of(exploration.approx_value_quantiles(spark, source_dir))
-    assert [row[:2] for row in estimates] == [(year, share) for year in sorted(values) for share in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in estimates] == list(product(sorted(values), (10, 25, 50, 75, 90, 99)))
     for year, percent, count, estimate in estimates:
         first, last, allowed = (values[year] < estimate).sum() + 1, (values[year] <= estimate).sum(), 0.002 * count + 1
         assert count == len(values[year]) and first <= last
@@ -149,15 +151,16 @@ def test_estimated_quantiles_have_nearly_the_right_rank(spark, source_dir):
 
 def test_estimated_player_counts_are_close_on_every_row(spark, source_dir):
     sql = f"""SELECT player_club_domestic_competition_id AS league, year, count(*), count(DISTINCT player_id)
-              FROM ({DATED_VALUATIONS}) WHERE league IS NOT NULL AND player_id IS NOT NULL GROUP BY CUBE (league, year)"""
+              FROM ({DATED_VALUATIONS}) WHERE league IS NOT NULL AND player_id IS NOT NULL
+              GROUP BY CUBE (league, year)"""
     exact = {row[:3]: row[3] for row in zip(*run_sql(source_dir, sql).to_pydict().values())}
     estimates = {row[:3]: row[3] for row in exploration.approx_valued_players(spark, source_dir).collect()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_timeline_sample_is_drawn_from_the_timeline(spark, source_dir):
-    points = run_sql(source_dir, f"SELECT year(valued_on), * FROM ({VALUATION_TIMELINE}) WHERE value_millions IS NOT NULL")
-    points = list(zip(*points.to_pydict().values()))
+    sql = f"SELECT year(valued_on), * FROM ({VALUATION_TIMELINE}) WHERE value_millions IS NOT NULL"
+    points = list(zip(*run_sql(source_dir, sql).to_pydict().values()))
     sample = exploration.timeline_sample(spark, source_dir, points_per_year=40).collect()
     sizes = Counter(point[0] for point in points)
     assert Counter(row[:4] for row in sample) <= Counter(points)

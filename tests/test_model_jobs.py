@@ -8,7 +8,8 @@ import pytest
 
 from squadworth.layout import ATTRIBUTES, FEATURES, KEY, LABEL, PREDICTION
 from squadworth.models.curved import CurvedModel
-from squadworth.plans import challengers, diagnostics, evaluation, exploration_sql, history, history_sql, training
+from squadworth.plans import challengers, diagnostics, evaluation, exploration_sql, history, training
+from squadworth.plans.history_sql import CLUB_OF_YEAR_FEATURES, OPPONENT_STRENGTH_FEATURES, PREVIOUS_YEAR_FEATURES
 from squadworth.plans.inputs import read_matrix
 from squadworth.sources.store import Outputs
 from tests import brute_force as brute
@@ -70,7 +71,8 @@ def test_lasso_path_starts_at_exactly_zero(spark, source_dir, matrix):
 
 def test_principal_axes(spark, source_dir, matrix):
     variances, axes = matrix.components
-    found = training.pca_fit(spark, source_dir).toPandas().pivot(index="feature", columns="component").loc[list(FEATURES)]
+    found = training.pca_fit(spark, source_dir).toPandas()
+    found = found.pivot(index="feature", columns="component").loc[list(FEATURES)]
     loadings = found["loading"].to_numpy()
     np.testing.assert_allclose(loadings.T @ loadings, np.eye(30), atol=1e-9)
     np.testing.assert_allclose(loadings * (variances > 0), axes, atol=1e-6)
@@ -254,7 +256,8 @@ def test_each_league_gets_its_own_model(spark, source_dir, matrix, tmp_path):
 def test_log_value_model_skips_negative_labels(spark, source_dir, matrix):
     usable = matrix.y >= 0
     model = brute.least_squares(matrix.x[usable], np.log1p(matrix.y[usable]))
-    expected = zip(matrix.test.player_id, matrix.test.year, matrix.test_y, np.expm1(brute.predict(model, matrix.test_x)))
+    values = np.expm1(brute.predict(model, matrix.test_x))
+    expected = zip(matrix.test.player_id, matrix.test.year, matrix.test_y, values)
     assert_same_rows(challengers.log_value_model(spark, source_dir), expected)
 
 
@@ -299,9 +302,9 @@ def test_challengers_beat_least_squares_on_held_out_rows_given_enough_data(spark
     assert max(found[name].mae for name in ("log_value", "robust", "nonlinear")) < found["linear"].mae
 
 
-def test_history_features_are_judged_on_the_same_rows_and_folds(spark, source_dir, matrix):
+def test_history_features_are_compared_on_the_same_rows_and_folds(spark, source_dir, matrix):
     rows = matrix.train[list(KEY)]
-    for sql in (history_sql.PREVIOUS_YEAR_FEATURES, history_sql.CLUB_OF_YEAR_FEATURES, history_sql.OPPONENT_STRENGTH_FEATURES):
+    for sql in (PREVIOUS_YEAR_FEATURES, CLUB_OF_YEAR_FEATURES, OPPONENT_STRENGTH_FEATURES):
         rows = rows.merge(run_sql(source_dir, sql).to_pandas(), how="left")
     rows = rows.assign(was_valued=rows.previous_value.notna()).fillna(0)
     groups = {name: [one.removeprefix("then_") for one in names] for name, names in history.CANDIDATE_FEATURES.items()}

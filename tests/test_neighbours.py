@@ -23,7 +23,8 @@ def search(spark, queries, points, kind, sizes):
         schema = ", ".join([f"{key} bigint", *(f"{name} {kind}" for name in SCALE)])
         return small_table(spark, ((at, *row) for at, row in enumerate(block.tolist())), schema)
 
-    found = nearest_neighbours(frame("query", queries), "query", frame("point", points), ["point"], SCALE, 3, 0.0, sizes)
+    asking, known = frame("query", queries), frame("point", points)
+    found = nearest_neighbours(asking, "query", known, ["point"], SCALE, count=3, slack=0.0, sizes=sizes)
     return found.select("query", "rank", "point", "distance")
 
 

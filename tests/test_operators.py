@@ -119,11 +119,14 @@ def test_moments_refuse_nulls(table):
 
 def test_correlations_use_the_rows_that_have_both_columns(spark):
     pairs = [(1, 1.0), (2, 5.0), (4, 3.0), (None, 9.0), (7, math.nan)]
-    rows = small_table(spark, [(*pair, 0.1, None, "x") for pair in pairs], "a int, b double, c double, d int, text string")
+    schema = "a int, b double, constant double, empty int, text string"
+    rows = small_table(spark, [(*pair, 0.1, None, "x") for pair in pairs], schema)
     found = {tuple(row[:2]): tuple(row[2:]) for row in pairwise_correlations(rows).collect()}
     assert len(found) == 16
     assert found["a", "b"] == found["b", "a"] == (3, pytest.approx(0.327327, abs=1e-6))
-    assert (found["a", "a"], found["a", "c"], found["c", "c"], found["a", "d"]) == ((4, 1), (4, None), (5, None), (0, None))
+    assert found["a", "a"] == (4, 1)
+    assert (found["a", "constant"], found["constant", "constant"]) == ((4, None), (5, None))
+    assert found["a", "empty"] == (0, None)
 
 
 def test_learned_levels_encode_other_rows(spark, table):

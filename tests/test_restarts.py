@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from squadworth.layout import LABEL
-from squadworth.plans import exploration, exploration_sql, ingest, ingest_sql, scoring
+from squadworth.plans import exploration, exploration_sql, ingest, ingest_sql, refresh, refresh_sql, scoring
 from squadworth.sources.deliveries import SOURCE_FILES
 from squadworth.sources.files import Folder
 from squadworth.sources.store import Outputs
@@ -47,8 +47,8 @@ def stopped_at(commit, *, just_after=False):
     [
         (exploration.exploration_report, exploration_sql.EXPLORATION_REPORT, 4),
         (ingest.upsert_player_profiles, ingest_sql.UPSERT_PLAYER_PROFILES, 3),
-        (ingest.refresh_player_year_features, ingest_sql.REFRESH_PLAYER_YEAR_FEATURES, 2),
-        (ingest.refresh_player_year_features, ingest_sql.REFRESH_PLAYER_YEAR_FEATURES, 4),
+        (refresh.refresh_player_year_features, refresh_sql.REFRESH_PLAYER_YEAR_FEATURES, 2),
+        (refresh.refresh_player_year_features, refresh_sql.REFRESH_PLAYER_YEAR_FEATURES, 4),
     ],
     ids=["report", "profiles", "first build", "refresh"],
 )
@@ -61,7 +61,8 @@ def test_a_stopped_job_can_be_run_again_and_again(spark, made_up_dir, tmp_path,
 
 def test_deliveries_are_loaded_once_and_every_record_is_stored(spark, tables, made_up_dir, tmp_path):
     outputs = Outputs(spark, str(tmp_path / "out"))
-    first = league.write_sources(tmp_path / "in", csv_lines=[row for row in tables["csv_lines"] if row["delivery_id"] == 1])
+    oldest = [row for row in tables["csv_lines"] if row["delivery_id"] == 1]
+    first = league.write_sources(tmp_path / "in", csv_lines=oldest)
     ingest.load_source_files(spark, first, outputs.path)
     with stopped_at(3):
         ingest.load_source_files(spark, made_up_dir, outputs.path)
@@ -69,7 +70,7 @@ def test_deliveries_are_loaded_once_and_every_record_is_stored(spark, tables, ma
         report = ingest.load_source_files(spark, made_up_dir, outputs.path)
         assert_same_rows(report, run_sql(made_up_dir, ingest_sql.LOAD_SOURCE_FILES))
 
-    assert {status for (status,) in rows_of(report, "status")} == {"loaded", "bad_header", "malformed", "bad_number", "bad_date"}
+    assert {row.status for row in report.collect()} == {"loaded", "bad_header", "malformed", "bad_number", "bad_date"}
     assert_same_rows(outputs.read("delivered_players"), run_sql(made_up_dir, ingest_sql.READ_PLAYER_FILES))
     loaded = dict(report.where("status = 'loaded'").groupBy("file_name").sum("record_count").collect())
     assert {f"{name}.csv": outputs.read(f"delivered_{name}").count() for name in SOURCE_FILES} == loaded
@@ -90,8 +91,8 @@ def test_a_refresh_needs_only_the_new_facts(spark, tables, made_up_dir, tmp_path
     for start, end in itertools.pairwise(limits):
         load = {name: [row for row in tables[name] if start <= row["loaded_at"] < end] for name in FACTS}
         folder = league.write_sources(tmp_path / f"from-{start.year}", **(tables | load))
-        refreshed = ingest.refresh_player_year_features(spark, folder, str(tmp_path / "out"))
-    assert_same_rows(refreshed, run_sql(made_up_dir, ingest_sql.REFRESH_PLAYER_YEAR_FEATURES))
+        refreshed = refresh.refresh_player_year_features(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(refreshed, run_sql(made_up_dir, refresh_sql.REFRESH_PLAYER_YEAR_FEATURES))
 
 
 def test_a_saved_model_scores_without_the_training_tables(spark, tables, made_up_dir, tmp_path):

@@ -11,8 +11,8 @@ from squadworth.layout import ATTRIBUTES, FEATURES, LABEL, LEVELS
 from squadworth.plans import scoring
 from squadworth.sources.store import Outputs
 from squadworth.streaming.jobs import stream_score_new_players
-from tests import brute_force as brute
 from tests import league
+from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -55,7 +55,8 @@ def test_prospects_are_encoded_with_the_models_levels(spark, source_dir, model):
     expected = []
     for row in run_sql(source_dir, "FROM prospects").to_pylist():
         unknown = sum(row[name] not in (None, *levels) for name, levels in LEVELS.items())
-        expected.append((row["prospect_id"], unknown, scored(model, [league.encoded(row)[name] for name in FEATURES])[1]))
+        _, value = scored(model, [league.encoded(row)[name] for name in FEATURES])
+        expected.append((row["prospect_id"], unknown, value))
     assert_same_rows(scoring.score_prospects(spark, source_dir), expected)
 
 
@@ -64,7 +65,7 @@ def test_delivered_scoring_lines(spark, source_dir, model, tmp_path):
         well_quoted = re.fullmatch(r'(("([^"]|"")*"|[^",]*),)+', f"{line},")
         return next(csv.reader([line])) if well_quoted else []
 
-    def judge(header, line):
+    def outcome(header, line):
         fields = [None if field in ("", "NA", "N/A", "null", "NaN") else field for field in fields_of(line)]
         if sorted(header) != sorted(FEATURES):
             return "bad_header", None
@@ -78,7 +79,7 @@ def test_delivered_scoring_lines(spark, source_dir, model, tmp_path):
     for row in run_sql(source_dir, "FROM csv_lines WHERE file_name = 'new_player.csv'").to_pylist():
         files[row["delivery_id"]][row["line_no"]] = row["line_text"]
     expected = [
-        (delivery, number, *judge(fields_of(lines.get(1, "")), line))
+        (delivery, number, *outcome(fields_of(lines.get(1, "")), line))
         for delivery, lines in files.items()
         for number, line in lines.items()
         if number > 1 and line
@@ -110,8 +111,9 @@ def test_effects_add_up_to_the_prediction(spark, source_dir, model, matrix, requ
 
 
 def test_intervals_cover_nine_in_ten_test_rows(spark, source_dir, matrix, requests):
-    training, linear, complete = matrix.features[~matrix.is_test], brute.least_squares(matrix.x, matrix.y), requests.dropna()
-    errors = np.sort(abs(brute.predict(linear, brute.scaled(matrix.features[matrix.is_test], training)) - matrix.test_y))
+    training, held_out = matrix.features[~matrix.is_test], matrix.features[matrix.is_test]
+    linear, complete = brute.least_squares(matrix.x, matrix.y), requests.dropna()
+    errors = np.sort(abs(brute.predict(linear, brute.scaled(held_out, training)) - matrix.test_y))
     intervals = scoring.prediction_intervals(spark, source_dir)
     place = abs(errors - intervals.first().margin).argmin()
     assert abs(place + 1 - 0.9 * len(errors)) <= 0.002 * len(errors) + 1

@@ -11,9 +11,9 @@ from squadworth.layout import FEATURES
 from squadworth.operators.columns import SchemaError
 from squadworth.plans import features, scoring
 from squadworth.runtime import small_table
+from squadworth.schemas import CLUBS, Sources, csv_name
 from squadworth.sources.csv_files import read_csv, read_scoring_csv, write_csv
-from squadworth.sources.schemas import CLUBS, csv_name
-from squadworth.sources.tables import Sources, read_source, stream_source
+from squadworth.sources.tables import read_source, stream_source
 from tests import league
 from tests.compare import assert_same_rows, rows_of
 
@@ -89,7 +89,8 @@ def test_a_missing_source_column_is_an_error(spark, tmp_path, read):
 
 def test_requests_encoded_for_another_model_are_refused(spark, tmp_path):
     folder, requests = league.write_sources(tmp_path), league.table("new_players", [])
-    for other in (requests.drop_columns(FEATURES[-1]), requests.append_column("position_coach", pa.array([], pa.int64()))):
+    wider = requests.append_column("position_coach", pa.array([], pa.int64()))
+    for other in (requests.drop_columns(FEATURES[-1]), wider):
         pq.write_table(other, Path(folder, "new_players.parquet"))
         with pytest.raises(SchemaError):
             scoring.score_new_players(spark, folder)

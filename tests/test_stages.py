@@ -62,7 +62,8 @@ def test_encoder_keeps_every_level_in_order_and_gives_zeros_for_others(spark):
     def feet(*values):
         return small_table(spark, enumerate(values), "id int, foot string")
 
-    encoded = IndicatorEncoder(inputCols=["foot"]).fit(feet("Right", "Right", "Left", None)).transform(feet("Left", "Both", None))
+    encoder = IndicatorEncoder(inputCols=["foot"]).fit(feet("Right", "Right", "Left", None))
+    encoded = encoder.transform(feet("Left", "Both", None))
     assert (encoded.columns, rows_of(encoded)) == (["id", "foot_left", "foot_right"], [(0, 1, 0), (1, 0, 0), (2, 0, 0)])
     with pytest.raises(ValueError, match="more than 1 levels"):
         IndicatorEncoder(inputCols=["foot"], maxLevels=1).fit(feet("Right", "Left"))
