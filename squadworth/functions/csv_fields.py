@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from squadworth.functions.sql_text import string
+
 # The ways in which exporters write a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "null", "NaN")
 
@@ -34,7 +36,8 @@ def split_fields(line: Column | str) -> Column:
 def null_if_missing(field: Column) -> Column:
     """Null for every mark of a missing value; other text is unchanged, white space included."""
     # Inside a lambda, where Spark generates no code, this is about four times as fast as isin.
-    return F.when(~F.array_contains(F.lit(list(MISSING_MARKS)), field), field)
+    marks = F.expr(f"array({', '.join(map(string, MISSING_MARKS))})")
+    return F.when(~F.array_contains(marks, field), field)
 
 
 def cast_field_sql(field: str, sql_type: str) -> str:

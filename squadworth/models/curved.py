@@ -8,19 +8,21 @@ second stage is least squares in euros whose weights vary with that level:
 
 With b = 0 this is plain least squares, so its training error is never the higher one. Curves are flat
 beyond their outer knots and values stay within the training labels, so typing slips can't run away.
+The 130 or so terms are worked out per Arrow batch; as one Spark expression the JVM wouldn't compile them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import astuple, dataclass, replace
-from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadworth.functions.numbers import weighted_sum
-from squadworth.functions.sql_text import double, quoted
-from squadworth.layout import FEATURES, LABEL, NUMERIC_FEATURES, PREDICTION
+from squadworth.functions.vectors import VECTOR, as_matrix, as_vector
+from squadworth.layout import FEATURES, LABEL, NUMERIC_FEATURES
 from squadworth.models.linear import NotEnoughRows, unscaled_least_squares
 from squadworth.models.log_value import LOG_VALUE
 from squadworth.operators.moments import total_moments
@@ -30,16 +32,16 @@ from squadworth.sources.store import StoredTable
 # A curve's knots lie this many deviations from the mean, on a logarithm-like scale that tames outliers.
 KNOT_DEVIATIONS = (-4, -1, 0, 1, 2, 4)
 
-SAVED_SCHEMA = """features array<string>, knots map<string, array<double>>, lowest double, highest double,
+SAVED_SCHEMA = """features array<string>, knots array<array<double>>, lowest double, highest double,
                   level_terms array<double>, value_terms array<double>"""
 
 
 @dataclass(frozen=True)
 class CurvedModel:
-    """The knots of each number, the range of the training labels, and both stages' terms, intercept first."""
+    """The knots of the leading, numeric features, the labels' range, and both stages' terms, intercept first."""
 
     features: list[str]
-    knots: dict[str, list[float]]
+    knots: list[list[float]]
     lowest: float
     highest: float
     level_terms: list[float]
@@ -51,10 +53,9 @@ class CurvedModel:
         lowest, highest, *knots = rows.agg(F.min(LABEL), F.max(LABEL), *map(_knots_of, NUMERIC_FEATURES)).first()
         if lowest is None:
             raise NotEnoughRows("there are no rows to train on")
-        model = cls(list(FEATURES), dict(zip(NUMERIC_FEATURES, knots)), lowest, highest, [], [])
-        logged = rows.selectExpr(*FEATURES, f"{LOG_VALUE} AS log_value")
-        model = replace(model, level_terms=_fit(*model._level_inputs(logged), "log_value"))
-        return replace(model, value_terms=_fit(*model._value_inputs(rows), LABEL))
+        model = cls(list(FEATURES), knots, lowest, highest, [], [])
+        model = replace(model, level_terms=_fit(rows, model._level_inputs, LOG_VALUE))
+        return replace(model, value_terms=_fit(rows, model._value_inputs, LABEL))
 
     def save(self, table: StoredTable) -> None:
         """Replace ``table`` by one row that holds this model."""
@@ -65,28 +66,28 @@ class CurvedModel:
         """The model that was last saved in ``table``."""
         return cls(**table.read().first().asDict())
 
-    def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add the predicted value to encoded rows, without a shuffle; null where a feature is null."""
-        valued = _with_sum(*self._value_inputs(encoded), self.value_terms, "_value")
-        bounded = _clamp("_value", self.lowest, self.highest)
-        return valued.selectExpr(*map(quoted, encoded.columns), f"nvl2(_value, {bounded}, NULL) AS {PREDICTION}")
+    def prediction(self) -> Column:
+        """The value of complete encoded rows, in euros."""
 
-    def _level_inputs(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The indicators, and each number once per stretch between two of its knots."""
-        ramps = [_clamp(name, *ends) for name in self.features for ends in pairwise(self.knots.get(name, ()))]
-        indicators = [quoted(name) for name in self.features if name not in self.knots]
-        return _with_inputs(rows, "_curve", [*ramps, *indicators])
+        def value_of(vectors):
+            inputs = self._value_inputs(as_matrix(pa.record_batch({VECTOR: vectors})))
+            return pa.array(_apply(self.value_terms, inputs).clip(self.lowest, self.highest))
 
-    def _value_inputs(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return F.arrow_udf(value_of, "double")(as_vector(self.features))
+
+    def _level_inputs(self, features: np.ndarray) -> np.ndarray:
+        """Each number once per stretch between two of its knots, and the indicators."""
+        knots = np.array(self.knots).T
+        numbers, indicators = np.hsplit(features, [len(self.knots)])
+        return np.hstack([*(numbers.clip(low, high) for low, high in zip(knots, knots[1:])), indicators])
+
+    def _value_inputs(self, features: np.ndarray) -> np.ndarray:
         """The features, the level, and the level times each feature."""
-        logged = _with_sum(*self._level_inputs(rows), self.level_terms, "_log")
-        level = f"least(expm1(_log), {double(self.highest)}) AS _level"
-        bounded = (
-            _clamp(name, self.knots[name][0], self.knots[name][-1]) if name in self.knots else quoted(name)
-            for name in self.features
-        )
-        inputs = [*map(quoted, self.features), "_level", *(f"_level * {feature}" for feature in bounded)]
-        return _with_inputs(logged.selectExpr(*map(quoted, rows.columns), level), "_input", inputs)
+        knots = np.array(self.knots).T
+        numbers, indicators = np.hsplit(features, [len(self.knots)])
+        log_level = _apply(self.level_terms, self._level_inputs(features)).clip(0, np.log1p(max(self.highest, 0)))
+        level = np.expm1(log_level)[:, None]
+        return np.hstack([features, level, level * numbers.clip(knots[0], knots[-1]), level * indicators])
 
 
 def _knots_of(name: str) -> Column:
@@ -94,20 +95,15 @@ def _knots_of(name: str) -> Column:
     return F.expr(f"array({', '.join(knots)})")
 
 
-def _clamp(name: str, low: float, high: float) -> str:
-    return f"least(greatest({quoted(name)}, {double(low)}), {double(high)})"
-
-
-def _with_inputs(rows: DataFrame, prefix: str, expressions: list[str]) -> tuple[DataFrame, list[str]]:
-    names = [f"{prefix}_{at}" for at in range(len(expressions))]
-    return rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in zip(expressions, names))), names
+def _fit(rows: DataFrame, inputs: Callable[[np.ndarray], np.ndarray], target_sql: str) -> list[float]:
+    def widen(block: np.ndarray) -> np.ndarray:
+        return np.column_stack([inputs(block[:, :-1]), block[:, -1]])
 
-
-def _with_sum(rows: DataFrame, inputs: list[str], terms: list[float], name: str) -> DataFrame:
-    intercept, *weights = terms
-    return rows.withColumn(name, weighted_sum(inputs, weights, intercept))
+    moments = total_moments(rows.withColumn("_target", F.expr(target_sql)), [*FEATURES, "_target"], widen)
+    model = unscaled_least_squares(moments)
+    return [model.intercept, *model.weights.tolist()]
 
 
-def _fit(rows: DataFrame, inputs: list[str], label: str) -> list[float]:
-    model = unscaled_least_squares(total_moments(rows, [*inputs, label]))
-    return [model.intercept, *model.weights.tolist()]
+def _apply(terms: list[float], inputs: np.ndarray) -> np.ndarray:
+    # A matrix product may give equal rows different last bits, depending on their place in the batch.
+    return terms[0] + (inputs * terms[1:]).sum(axis=1)

@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadworth.functions.numbers import round_half_even, weighted_sum
+from squadworth.functions.numbers import nan_to_null, round_half_even, weighted_sum
 from squadworth.layout import FEATURES, LABEL, LEVELS, PREDICTION, indicator_name
 from squadworth.models.lasso import lasso, lasso_objective
 from squadworth.models.linear import LinearModel
-from squadworth.operators.columns import require_columns, without_nan
+from squadworth.operators.columns import require_columns
 from squadworth.operators.encoding import Levels, unknown_level_count, with_indicators
 from squadworth.operators.moments import total_moments
 from squadworth.operators.panel import fill_foot
@@ -81,7 +81,7 @@ class ValuationModel:
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``status`` and the value in whole euros; a row with a missing feature gets no value."""
         require_columns(encoded, self.features, "the scoring input")
-        valued = without_nan(encoded).withColumn(PREDICTION, round_half_even(self.prediction()))
+        valued = encoded.withColumn(PREDICTION, round_half_even(nan_to_null(self.prediction())))
         return valued.withColumn("status", F.expr(f"if({PREDICTION} IS NULL, '{MISSING_VALUE}', '{SCORED}')"))
 
     def encode(self, rows: DataFrame) -> DataFrame:

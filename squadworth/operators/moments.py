@@ -66,14 +66,20 @@ class Moments:
 
 
 KeyedMoments = Iterable[tuple[tuple, Moments]]
+BlockFunction = Callable[[np.ndarray], np.ndarray]
 
 
-def grouped_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, with the moments of ``columns`` in the form that ``read_moments`` takes."""
+def grouped_moments(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), derive: BlockFunction = np.asarray
+) -> DataFrame:
+    """One row per group, with the moments of ``columns`` in the form that ``read_moments`` takes.
+
+    ``derive`` may turn each block of rows into other columns first.
+    """
     by = list(by)
 
     def per_batch(batch: pa.RecordBatch) -> KeyedMoments:
-        block = as_matrix(batch)
+        block = derive(as_matrix(batch))
         if not by:
             return [((), Moments.of(block))]
         numbered = pa.table(batch.select(by)).append_column("_row", pa.array(np.arange(len(block))))
@@ -104,12 +110,13 @@ def collect_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
     return dict(sorted(found, key=lambda entry: repr(entry[0])))
 
 
-def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+def total_moments(rows: DataFrame, columns: Sequence[str], derive: BlockFunction = np.asarray) -> Moments:
     """The moments of all rows."""
-    return collect_moments(rows, columns, ()).get((), Moments.empty(len(columns)))
+    found = dict(read_moments(grouped_moments(rows, columns, derive=derive).toArrow()))
+    return found.get((), Moments.empty(len(columns)))
 
 
-def sum_over_rows(rows: DataFrame, columns: Sequence[str], measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def sum_over_rows(rows: DataFrame, columns: Sequence[str], measure: BlockFunction) -> np.ndarray:
     """The sum, over all blocks of rows, of the fixed-length vector that ``measure`` gives for a block."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

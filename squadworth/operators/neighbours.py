@@ -25,7 +25,7 @@ from squadworth.functions.vectors import VECTOR, as_matrix, as_vector
 from squadworth.operators.joins import lookup_join
 from squadworth.operators.ranking import first_per_key
 from squadworth.operators.space import Space, Tree
-from squadworth.runtime import materialize
+from squadworth.runtime import materialize, spread
 
 SLACK = 0.1
 MAX_LEVELS = 8
@@ -37,11 +37,16 @@ PLACEMENT = "vector binary, reach double, cell string"
 
 @dataclass(frozen=True)
 class Sizes:
-    """Rows per cell, per sample and per task's share of a cell. They affect speed and memory only."""
+    """Rows per cell, per sample and per task's share of a cell, and cells per tree. They affect only cost."""
 
     cell_rows: int = 1_024
     sample_rows: int = 32_768
     shard_rows: int = 100_000
+    fan_out: int = 512
+
+    def cells_for(self, rows: int) -> float:
+        """Into how many cells one tree cuts so many rows."""
+        return min(rows / self.cell_rows, self.fan_out)
 
     def sampling_rate(self, rows: Column) -> Column:
         """The share of a cell's ``rows`` from which to grow its tree."""
@@ -82,7 +87,7 @@ def nearest_neighbours(
         found = found.append_column(query_key, asking[query_key].take(asker[wanted]))
         return found.append_column("distance", pa.array(distance[wanted]))
 
-    at_home = index.place(queries.select(query_key, as_vector(space.dimensions)), [query_key])
+    at_home = index.place(spread(queries, [query_key]).select(query_key, as_vector(space.dimensions)), [query_key])
     reach_schema = _schema(queries, [query_key], "vector binary, reach double")
     with_reach = _per_cell(at_home, index.points, measure_reach, reach_schema, sizes)
     answer_schema = StructType([*_schema(points, point_columns), *_schema(queries, [query_key], "distance double")])
@@ -98,7 +103,7 @@ class _Index:
         total = points.count()
         sample = points.where(uniform_draw(columns) < sizes.sampling_rate(F.lit(total)))
         sampled = as_matrix(sample.select(as_vector(space.dimensions)).toArrow())
-        self._root = space.grow_tree(sampled, total / sizes.cell_rows)
+        self._root = space.grow_tree(sampled, sizes.cells_for(total))
         self._levels: list[DataFrame] = []
 
         # No cut separates identical points, but only the first few of them can ever be an answer.
@@ -145,7 +150,7 @@ class _Index:
             return None
 
         def grow(sample: pa.Table) -> pa.Table:
-            tree = space.grow_tree(_vectors(sample, space), sample["_rows"][0].as_py() / sizes.cell_rows)
+            tree = space.grow_tree(_vectors(sample, space), sizes.cells_for(sample["_rows"][0].as_py()))
             return pa.table({"cell": sample["cell"][:1], "tree": [json.dumps(tree)]})
 
         in_sample = uniform_draw(columns, seed=len(self._levels)) < sizes.sampling_rate(F.col("_rows"))

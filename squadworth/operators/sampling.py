@@ -27,6 +27,6 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     candidates = counted.selectExpr("*", f"explode(sequence(1, least(_copies, {size}))) AS _copy").withColumn(
         "_time", F.sum(spacing).over(earlier_copies)
     )
-    weights = counted.groupBy(*group).agg(F.expr(f"sum(_copies) / least(sum(_copies), {size}) AS weight"))
+    weights = rows.groupBy(*group).agg(F.expr(f"count(*) / least(count(*), {size}) AS weight"))
     drawn = top_per_group(candidates, group, ["_time", *columns], size)
     return drawn.join(weights, list(group)).select(*columns, "weight")

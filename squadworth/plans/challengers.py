@@ -42,7 +42,7 @@ def nonlinear_value_model(spark: SparkSession, source_dir: str, output_dir: str
     rows = read_matrix(spark, source_dir, split=True, reread=True)
     model = CurvedModel.train(rows.where(IS_TRAIN))
     model.save(Outputs(spark, output_dir).table("curved_model"))
-    return model.predict(rows).select(*KEY, "split", LABEL, PREDICTION)
+    return rows.select(*KEY, "split", LABEL, model.prediction().alias(PREDICTION))
 
 
 def challenger_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,15 +60,16 @@ def challenger_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
             lambda: CurvedModel.train(study.rows.where(IS_TRAIN)),
         ],
     )
-    predictions = [
-        study.test_prediction(study.linear).alias("linear"),
-        logged.alias("log_value"),
-        study.test_prediction(robust).alias("robust"),
-        F.col(PREDICTION).alias("nonlinear"),
-    ]
+    predictions = {
+        "linear": study.test_prediction(study.linear),
+        "log_value": logged,
+        "robust": study.test_prediction(robust),
+        "nonlinear": curved.prediction(),
+    }
     return (
-        curved.predict(study.rows.where(IS_TEST))
-        .unpivot([LABEL], predictions, "model", "value")
+        study.rows.where(IS_TEST)
+        .withColumns(predictions)
+        .unpivot([LABEL], list(predictions), "model", "value")
         .groupBy("model")
         .agg(
             F.expr("count(*) AS test_rows"),

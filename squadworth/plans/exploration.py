@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadworth.layout import FEATURES, KEY, LABEL, PANEL_COLUMNS
+from squadworth.layout import FEATURES, KEY, LABEL, PANEL_COLUMNS, STATS
 from squadworth.operators import market
 from squadworth.operators.columns import stack, without_nan
 from squadworth.operators.correlation import pairwise_correlations
 from squadworth.operators.encoding import is_complete
-from squadworth.operators.facts import yearly_stats, yearly_values
-from squadworth.operators.panel import build_panel
+from squadworth.operators.facts import MEAN_VALUE, PLAYED, VALUED, yearly_totals
+from squadworth.operators.panel import build_panel, feature_rows
 from squadworth.operators.quality import shape
 from squadworth.operators.ranking import first_rows, mean_and_median
 from squadworth.operators.sampling import sample_per_group
@@ -101,30 +103,35 @@ def exploration_report(spark: SparkSession, source_dir: str, output_dir: str | N
     stored, outputs = read_stored_sources(spark, source_dir), Outputs(spark, output_dir)
     sources = declared_sources(stored)
 
-    def from_sources() -> dict[str, DataFrame]:
-        return {
-            "valuation_timeline": market.timeline(sources.player_valuations),
-            "high_value_valuations": market.high_values(sources.player_valuations),
-            "distinct_positions": _positions(sources.players),
-            "top_valued_player": _top_valued(sources.players),
-            "yearly_mean_value": yearly_values(sources.player_valuations).drop("valuation_count"),
-            "yearly_stat_totals": yearly_stats(sources.appearances).drop("appearance_count"),
-        }
-
-    def from_panel() -> dict[str, DataFrame]:
-        panel = materialize(build_panel(sources))
-        return {
-            "preview_rows": first_rows(panel, KEY, PREVIEW_ROWS),
-            "correlation_matrix": pairwise_correlations(panel),
-            "table_shapes": _shapes(stored, panel),
-        }
-
-    def publish(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    def publish(**tables: DataFrame) -> list[DataFrame]:
         outputs.publish(**tables)
         return [outputs.read(name).selectExpr(f"'{name}' AS output_name", "count(*) AS row_count") for name in tables]
 
-    first, second = run_together(spark, [lambda: publish(from_sources()), lambda: publish(from_panel())])
-    return stack([*first, *second])
+    def from_sources() -> list[DataFrame]:
+        return publish(
+            valuation_timeline=market.timeline(sources.player_valuations),
+            high_value_valuations=market.high_values(sources.player_valuations),
+            distinct_positions=_positions(sources.players),
+            top_valued_player=_top_valued(sources.players),
+        )
+
+    def from_totals() -> list[DataFrame]:
+        return publish(
+            yearly_mean_value=totals.where(VALUED).selectExpr(*KEY, f"{MEAN_VALUE} AS {LABEL}"),
+            yearly_stat_totals=totals.where(PLAYED).select(*KEY, *STATS),
+        )
+
+    def from_panel() -> list[DataFrame]:
+        panel = materialize(feature_rows(totals, sources.players, sources.clubs))
+        return publish(
+            preview_rows=first_rows(panel, KEY, PREVIEW_ROWS),
+            correlation_matrix=pairwise_correlations(panel),
+            table_shapes=_shapes(stored, panel),
+        )
+
+    # Five of the tables come from one aggregation of the facts.
+    totals = materialize(yearly_totals(sources.appearances, sources.player_valuations))
+    return stack(chain.from_iterable(run_together(spark, [from_panel, from_totals, from_sources])))
 
 
 def _positions(players: DataFrame) -> DataFrame:

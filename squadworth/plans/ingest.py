@@ -1,6 +1,7 @@
 """Loading delivered CSV files into typed tables and into the stored profiles.
 
-Every write here is an upsert by key, so a job may be repeated, or run again after a stop, at any point.
+A delivered file never changes, and no table takes the same file or record twice. So a job may be
+repeated, or run again after a stop, at any point.
 """
 
 from __future__ import annotations
@@ -16,11 +17,9 @@ from squadworth.operators.ranking import greatest_per_key
 from squadworth.runtime import materialize, run_together
 from squadworth.schemas import PLAYERS
 from squadworth.sources.deliveries import FILE_KEY, LINE_KEY, SOURCE_FILES, check_records, loaded_rows, refused_rows
-from squadworth.sources.store import Outputs
+from squadworth.sources.store import Outputs, StoredTable
 from squadworth.sources.tables import read_source
 
-REFUSED_KEY = (*FILE_KEY, "line_no")
-
 
 def load_source_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered files of the four sources, and account for every record by file and status.
@@ -29,16 +28,11 @@ def load_source_files(spark: SparkSession, source_dir: str, output_dir: str | No
     that it returns. Files in the report are skipped from then on.
     """
     lines, outputs = read_source(spark, source_dir, "csv_lines"), Outputs(spark, output_dir)
-    report = outputs.table("load_report", (*FILE_KEY, "status"))
-    if report.exists():
-        lines = lookup_join(lines, report.read().select(*FILE_KEY), FILE_KEY, "left_anti")
-    records = materialize(check_records(lines, list(SOURCE_FILES.values())))
-
-    def load(source: str) -> None:
-        outputs.table(f"delivered_{source}", LINE_KEY).upsert(loaded_rows(records, SOURCE_FILES[source]))
-
-    set_aside = partial(outputs.table("refused_records", REFUSED_KEY).upsert, refused_rows(records))
-    run_together(spark, [set_aside, *(partial(load, source) for source in SOURCE_FILES)])
+    report = outputs.table("load_report")
+    records = materialize(check_records(_of_new_files(lines, report), list(SOURCE_FILES.values())))
+    parts = {f"delivered_{source}": loaded_rows(records, kind) for source, kind in SOURCE_FILES.items()}
+    parts["refused_records"] = refused_rows(records)
+    run_together(spark, (partial(_append_files, outputs.table(name), rows) for name, rows in parts.items()))
     report.upsert(records.groupBy(*FILE_KEY, "status").agg(F.expr("count(*) AS record_count")))
     return report.read()
 
@@ -62,17 +56,35 @@ def upsert_player_profiles(spark: SparkSession, source_dir: str, output_dir: str
 
     def copy_players() -> None:
         if not current.exists():
-            current.replace(players.selectExpr(*(f"bigint(NULL) AS {name}" for name in LINE_KEY), "*"))
+            undelivered = (f"bigint(NULL) AS {name}" for name in LINE_KEY)
+            current.replace(players.selectExpr("*", "'kept' AS change_type", *undelivered))
 
     def check() -> DataFrame:
         return materialize(check_records(read_source(spark, source_dir, "csv_lines"), [kind]))
 
     records, _ = run_together(spark, [check, copy_players])
     winners = greatest_per_key(loaded_rows(records, kind).where("player_id IS NOT NULL"), ["player_id"], LINE_KEY)
-    set_aside = partial(outputs.table("refused_profiles", REFUSED_KEY).upsert, refused_rows(records))
-    run_together(spark, [partial(current.upsert, winners), set_aside])
+    merge = partial(current.upsert, _with_change_type(winners, players))
+    set_aside = partial(_append_files, outputs.table("refused_profiles"), refused_rows(records))
+    run_together(spark, [merge, set_aside])
+    return current.read().drop(*LINE_KEY)
+
 
+def _with_change_type(incoming: DataFrame, players: DataFrame) -> DataFrame:
     profile = f"struct({', '.join(PLAYERS)})"
     change_type = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before <=> {profile} THEN 'kept' ELSE 'updated' END"
-    merged = current.read().join(players.selectExpr("player_id", f"{profile} AS before"), "player_id", "left")
-    return merged.selectExpr(*PLAYERS, f"{change_type} AS change_type")
+    compared = incoming.join(players.selectExpr("player_id", f"{profile} AS before"), "player_id", "left")
+    return compared.withColumn("change_type", F.expr(change_type)).drop("before")
+
+
+def _append_files(table: StoredTable, rows: DataFrame) -> None:
+    table.upsert(_of_new_files(rows, table))
+
+
+def _of_new_files(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """The rows of those files from which ``table`` holds nothing yet."""
+    if not table.exists():
+        return rows
+    file_key = [name for name in FILE_KEY if name in rows.columns]
+    held = materialize(table.read().select(*file_key).distinct())
+    return lookup_join(rows, held, file_key, "left_anti")

@@ -83,7 +83,7 @@ def _added_to(stored: DataFrame, new_sums: DataFrame) -> DataFrame:
 
 def _is_new_to(table: StoredTable) -> Column:
     """Whether a row was loaded after everything in ``table``, as a comparison that reaches the scan."""
-    latest = table.read().selectExpr("string(max(loaded_at))").first()[0] if table.exists() else None
+    latest = table.read_unmerged().selectExpr("string(max(loaded_at))").first()[0] if table.exists() else None
     return F.lit(True) if latest is None else F.col("loaded_at") > F.lit(latest).cast("timestamp_ntz")
 
 

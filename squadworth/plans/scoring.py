@@ -15,7 +15,7 @@ from squadworth.operators.ranking import first_per_key
 from squadworth.operators.splits import IS_TEST
 from squadworth.plans.inputs import read_matrix, read_study
 from squadworth.runtime import materialize, run_together
-from squadworth.sources.deliveries import LINE_KEY, LOADED, SCORING_FILE, check_records, typed_values
+from squadworth.sources.deliveries import LINE_KEY, LOADED, SCORING_FILE, check_records
 from squadworth.sources.store import Outputs, StoredTable
 from squadworth.sources.tables import read_source
 
@@ -72,20 +72,15 @@ def score_delivered_files(spark: SparkSession, source_dir: str, output_dir: str
     Writes every line's result as ``line_predictions``, and the text of the unusable ones as ``refused_lines``.
     """
     outputs = Outputs(spark, output_dir)
-    model, records = run_together(
-        spark,
-        [
-            lambda: ValuationModel.train(read_matrix(spark, source_dir)),
-            lambda: materialize(check_records(read_source(spark, source_dir, "csv_lines"), [SCORING_FILE])),
-        ],
-    )
-    lines = records.selectExpr(*LINE_KEY, "line_text", "status AS checked", *typed_values(SCORING_FILE))
-    passed = F.col("checked") == LOADED
-    scored = (
-        model.score(lines)
-        .withColumn("status", F.when(passed, F.col("status")).otherwise(F.col("checked")))
-        .withColumn(PREDICTION, F.when(passed, F.col(PREDICTION)))
-    )
+
+    def check() -> DataFrame:
+        records = check_records(read_source(spark, source_dir, "csv_lines"), [SCORING_FILE])
+        numbers = f"if(status = '{LOADED}', try_cast(values AS array<double>), NULL) AS numbers"
+        return materialize(records.selectExpr(*LINE_KEY, "line_text", f"nullif(status, '{LOADED}') AS fault", numbers))
+
+    model, lines = run_together(spark, [lambda: ValuationModel.train(read_matrix(spark, source_dir)), check])
+    encoded = lines.selectExpr("*", *(f"get(numbers, {at}) AS {name}" for at, name in enumerate(SCORING_FILE.schema)))
+    scored = model.score(encoded).withColumn("status", F.coalesce("fault", "status"))
     outputs.publish(
         line_predictions=scored.select(*LINE_KEY, "status", PREDICTION),
         refused_lines=scored.where(f"status != '{SCORED}'").select(*LINE_KEY, "status", "line_text"),

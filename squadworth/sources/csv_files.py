@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadworth.functions.csv_fields import MISSING_MARKS, typed_field_sql
+from squadworth.functions.csv_fields import null_if_missing, typed_field_sql
 from squadworth.functions.sql_text import quoted, string
 from squadworth.layout import FEATURES
 from squadworth.operators.columns import require_columns
@@ -51,8 +51,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     # A declared schema would bind by position, and Spark knows only one mark for a missing value.
     text = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **DIALECT)
-    marks = ", ".join(map(string, MISSING_MARKS))
-    return text.selectExpr(*(f"if({name} IN ({marks}), NULL, {name}) AS {name}" for name in map(quoted, text.columns)))
+    return text.withColumns({name: null_if_missing(F.expr(quoted(name))) for name in text.columns})
 
 
 def _value_sql(name: str, sql_type: str) -> str:

@@ -65,18 +65,13 @@ def check_records(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
     )
 
 
-def typed_values(kind: FileKind) -> list[str]:
-    """SQL for the typed columns of a record that has passed the checks."""
-    return [
-        f"{cast_field_sql(f'values[{at}]', sql_type)} AS {quoted(name)}"
-        for at, (name, sql_type) in enumerate(kind.schema.items())
-    ]
-
-
 def loaded_rows(records: DataFrame, kind: FileKind) -> DataFrame:
     """The loaded records of one kind as typed rows, with the delivery and line that they came from."""
-    wanted = f"file_name = {string(kind.file_name)} AND status = '{LOADED}'"
-    return records.where(wanted).selectExpr(*LINE_KEY, *typed_values(kind))
+    typed = (
+        f"{cast_field_sql(f'values[{at}]', sql_type)} AS {quoted(name)}"
+        for at, (name, sql_type) in enumerate(kind.schema.items())
+    )
+    return records.where(f"file_name = {string(kind.file_name)} AND status = '{LOADED}'").selectExpr(*LINE_KEY, *typed)
 
 
 def refused_rows(records: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ class StoredTable:
         _, manifest = self._current()
         return self._merge(manifest, manifest["folders"])
 
+    def read_unmerged(self) -> DataFrame:
+        """A plain scan that may include superseded rows, for figures that they can't affect."""
+        _, manifest = self._current()
+        return self._merge({**manifest, "key": []}, manifest["folders"])
+
     def folders(self) -> list[str]:
         """The Parquet folders in use. Any other folder under ``data`` may be expired."""
         return [f"{self.path}/{folder}" for folder in self._current()[1]["folders"]]

@@ -288,7 +288,8 @@ def test_nonlinear_model_beats_least_squares_in_training_and_survives_saving(spa
     assert np.sqrt(np.mean(errors**2)) < brute.rmse(matrix.models[LINEAR], matrix.x, matrix.y)
 
     reloaded = CurvedModel.load(Outputs(spark, str(tmp_path)).table("curved_model"))
-    assert_same_rows(reloaded.predict(read_matrix(spark, source_dir, split=True)).select(predicted.columns), predicted)
+    again = read_matrix(spark, source_dir, split=True).repartition(5).withColumn(PREDICTION, reloaded.prediction())
+    assert_same_rows(again.select(predicted.columns), predicted, rtol=0, atol=0)
 
 
 def test_challengers_beat_least_squares_on_held_out_rows_given_enough_data(spark):
