@@ -24,9 +24,9 @@ def as_vector(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS {VECTOR}")
 
 
-def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+def as_matrix(rows: pa.RecordBatch | pa.Table, column: str = VECTOR) -> np.ndarray:
     """The vectors of some Arrow rows as a read-only matrix. A null among the numbers is an error."""
-    numbers = pc.list_flatten(rows[VECTOR])
+    numbers = pc.list_flatten(rows[column])
     if numbers.null_count:
         raise ValueError("the columns hold nulls; drop or fill those rows first")
     return numbers.to_numpy().reshape(len(rows), len(numbers) // max(len(rows), 1))

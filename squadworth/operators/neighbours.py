@@ -1,65 +1,37 @@
 """Nearest neighbours between two large tables, without comparing all pairs or broadcasting either.
 
-1. Space is cut into cells of about a thousand points by k-d trees grown from samples. One small tree
-   makes the first cut; cells that stay crowded get trees of their own, level by level, in parallel.
-2. Each query is shuffled to its own cell, where its k-th nearest point gives it a ``reach``.
-3. It is then shuffled to every cell within that reach, and the best of all their answers are kept.
-
-Samples decide only where the cuts lie. No point is out of the running unless its distance rules it out.
+Each query is shuffled to the cell of points in which it lies. The furthest answer found there is its
+``reach``. It then goes to those other cells whose bounding box promises something clearly nearer, and
+the best of all answers are kept. No point is out of the running unless its distance rules it out.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from squadworth.functions.draws import uniform_draw
 from squadworth.functions.vectors import VECTOR, as_matrix, as_vector
-from squadworth.operators.joins import lookup_join
+from squadworth.operators.cell_index import CellIndex, Sizes
 from squadworth.operators.ranking import first_per_key
-from squadworth.operators.space import Space, Tree
+from squadworth.operators.space import Space
 from squadworth.runtime import materialize, spread
 
 SLACK = 0.1
-MAX_LEVELS = 8
-SAMPLED_PER_CELL = 128
-
-# Vectors travel as packed bytes, which Spark copies and compares far faster than arrays.
-PLACEMENT = "vector binary, reach double, cell string"
-
-
-@dataclass(frozen=True)
-class Sizes:
-    """Rows per cell, per sample and per task's share of a cell, and cells per tree. They affect only cost."""
-
-    cell_rows: int = 1_024
-    sample_rows: int = 32_768
-    shard_rows: int = 100_000
-    fan_out: int = 512
-
-    def cells_for(self, rows: int) -> float:
-        """Into how many cells one tree cuts so many rows."""
-        return min(rows / self.cell_rows, self.fan_out)
-
-    def sampling_rate(self, rows: Column) -> Column:
-        """The share of a cell's ``rows`` from which to grow its tree."""
-        return F.least(F.try_divide(F.lit(self.sample_rows), rows), F.lit(SAMPLED_PER_CELL / self.cell_rows))
 
 
 def nearest_neighbours(
     queries: DataFrame,
     query_key: str,
     points: DataFrame,
-    point_columns: Sequence[str],
+    point_key: Sequence[str],
     scale: Mapping[str, float],
     count: int,
+    carry: Sequence[str] = (),
     slack: float = SLACK,
     sizes: Sizes = Sizes(),
 ) -> DataFrame:
@@ -67,125 +39,45 @@ def nearest_neighbours(
 
     Distance is Euclidean over the columns in ``scale``, each times its factor. The point at every rank
     is at most ``1 + slack`` times as far as the best possible, so a slack of 0 is exact. Ties go to the
-    lowest ``point_columns``, which must identify a point. ``points`` are read three times.
+    lowest ``point_key``. The points' ``carry`` columns come along without affecting the choice.
+    ``points`` are read three times.
     """
-    types = [rows.schema[name].dataType for rows in (queries, points) for name in scale]
-    grain = 1.0 if all(isinstance(kind, IntegralType) for kind in types) else 0.0
-    space = Space(tuple(scale), np.array(list(scale.values())), grain, count, slack)
-    index = _Index(points, list(point_columns), space, sizes)
-
-    def measure_reach(asking: pa.Table, cell: pa.Table) -> pa.Table:
-        asker, _, distance = space.nearest(_vectors(asking, space), _vectors(cell, space))
+    point_columns = [*point_key, *carry]
+    space, vector = Space(np.array(list(scale.values())), count), as_vector(list(scale))
+    index = CellIndex(points.select(*point_columns, vector), point_key, space, sizes)
+
+    def search(asking: pa.Table, cell: pa.Table) -> tuple[np.ndarray, pa.Table]:
+        """One row per query and answer, and beside them the number of each row's query."""
+        asker, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+        if len(asking) and len(cell):
+            asker, point, distance = space.nearest(as_matrix(asking), as_matrix(cell))
+        answers = {name: cell[name].take(point) for name in point_columns}
+        return asker, pa.table({query_key: asking[query_key].take(asker), **answers, "distance": distance})
+
+    def search_home(asking: pa.Table, cell: pa.Table) -> pa.Table:
+        """The first answer of each query also carries what the query needs to travel on."""
+        asker, found = search(asking, cell)
         reach = np.zeros(len(asking))
-        np.maximum.at(reach, asker, distance)
-        return asking.select([query_key, "vector"]).append_column("reach", pa.array(reach))
-
-    def answer(asking: pa.Table, cell: pa.Table) -> pa.Table:
-        asker, point, distance = space.nearest(_vectors(asking, space), _vectors(cell, space))
-        wanted = distance <= asking["reach"].to_numpy()[asker] * (1 + 1e-12)
-        found = cell.select(list(point_columns)).take(point[wanted])
-        found = found.append_column(query_key, asking[query_key].take(asker[wanted]))
-        return found.append_column("distance", pa.array(distance[wanted]))
-
-    at_home = index.place(spread(queries, [query_key]).select(query_key, as_vector(space.dimensions)), [query_key])
-    reach_schema = _schema(queries, [query_key], "vector binary, reach double")
-    with_reach = _per_cell(at_home, index.points, measure_reach, reach_schema, sizes)
-    answer_schema = StructType([*_schema(points, point_columns), *_schema(queries, [query_key], "distance double")])
-    answers = _per_cell(index.place(with_reach, [query_key]), index.points, answer, answer_schema, sizes)
-    return first_per_key(answers, [query_key], ["distance", *point_columns], count)
-
-
-class _Index:
-    """The points by cell, and the trees that lead other rows to those cells."""
-
-    def __init__(self, points: DataFrame, columns: list[str], space: Space, sizes: Sizes):
-        self._space, self._sizes = space, sizes
-        total = points.count()
-        sample = points.where(uniform_draw(columns) < sizes.sampling_rate(F.lit(total)))
-        sampled = as_matrix(sample.select(as_vector(space.dimensions)).toArrow())
-        self._root = space.grow_tree(sampled, sizes.cells_for(total))
-        self._levels: list[DataFrame] = []
-
-        # No cut separates identical points, but only the first few of them can ever be an answer.
-        placed = self._from_root(points.select(*columns, as_vector(space.dimensions)), columns)
-        self.points = materialize(first_per_key(placed, ["vector"], columns, space.count).drop("rank"))
-        while len(self._levels) < MAX_LEVELS and (trees := self._trees_for_crowded_cells(columns)) is not None:
-            self._levels.append(trees)
-            self.points = materialize(self._one_level_down(self.points, trees))
-
-    def place(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        """One materialized row per row and cell within its ``reach``; without a reach, in its own cell."""
-        placed = materialize(self._from_root(rows, columns))
-        for trees in self._levels:
-            placed = materialize(self._one_level_down(placed, trees))
-        return placed
-
-    def _from_root(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        space, root = self._space, self._root
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in map(pa.table, batches):
-                if VECTOR in table.column_names:
-                    packed = pa.array([row.tobytes() for row in as_matrix(table)], pa.binary())
-                    table = table.select(columns).append_column("vector", packed)
-                    table = table.append_column("reach", pa.array(np.zeros(len(table))))
-                yield from _route(table, "", root, space).to_batches()
-
-        return rows.mapInArrow(route, _schema(rows, columns, PLACEMENT))
-
-    def _one_level_down(self, placed: DataFrame, trees: DataFrame) -> DataFrame:
-        space, columns = self._space, placed.columns
-
-        def route(rows: pa.Table, cut: pa.Table) -> pa.Table:
-            if len(cut) == 0:
-                return rows.select(columns)
-            return _route(rows.select(columns[:-1]), cut["cell"][0].as_py(), json.loads(cut["tree"][0].as_py()), space)
-
-        return _per_cell(placed, trees, route, placed.schema, self._sizes)
-
-    def _trees_for_crowded_cells(self, columns: list[str]) -> DataFrame | None:
-        space, sizes = self._space, self._sizes
-        crowded = self.points.groupBy("cell").agg(F.expr("count(*) AS _rows")).where(f"_rows > {4 * sizes.cell_rows}")
-        if crowded.isEmpty():
-            return None
-
-        def grow(sample: pa.Table) -> pa.Table:
-            tree = space.grow_tree(_vectors(sample, space), sizes.cells_for(sample["_rows"][0].as_py()))
-            return pa.table({"cell": sample["cell"][:1], "tree": [json.dumps(tree)]})
-
-        in_sample = uniform_draw(columns, seed=len(self._levels)) < sizes.sampling_rate(F.col("_rows"))
-        samples = lookup_join(self.points, crowded, ["cell"]).where(in_sample)
-        return materialize(samples.groupBy("cell").applyInArrow(grow, "cell string, tree string"))
-
-
-def _per_cell(
-    rows: DataFrame, sides: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType, sizes: Sizes
-) -> DataFrame:
-    """Apply ``work`` to each cell's rows and its small side. A busy cell is split, each shard getting the side."""
-    keys = ["cell"]
-    busy = rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {sizes.shard_rows})) AS _shards")).where("_shards > 1")
-    if not busy.isEmpty():
-        keys, busy = ["cell", "_shard"], materialize(busy)
-        one_shard = F.expr("pmod(hash(*), coalesce(_shards, 1))")
-        every_shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
-        rows = lookup_join(rows, busy, ["cell"], "left").withColumn("_shard", one_shard)
-        sides = lookup_join(sides, busy, ["cell"], "left").withColumn("_shard", every_shard)
-    return rows.groupBy(keys).cogroup(sides.groupBy(keys)).applyInArrow(work, schema)
-
-
-def _route(rows: pa.Table, parent: str, tree: Tree, space: Space) -> pa.Table:
-    """Each row once per cell that it visits. A cell is named by the turns that lead to it from the root."""
-    visits = dict(space.cells_within_reach(tree, _vectors(rows, space), rows["reach"].to_numpy()))
-    visitors = np.concatenate([np.empty(0, int), *visits.values()])
-    visited = np.repeat(np.arange(len(visits)), [len(found) for found in visits.values()])
-    cells = pa.array([parent + path for path in visits], pa.string())
-    return rows.take(visitors).append_column("cell", cells.take(visited))
-
-
-def _vectors(rows: pa.Table, space: Space) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["vector"].to_numpy())).reshape(len(rows), len(space.dimensions))
-
-
-def _schema(rows: DataFrame, columns: Sequence[str], more: str = "") -> StructType:
-    added = StructType.fromDDL(more) if more else []
-    return StructType([*(rows.schema[name] for name in columns), *added]).toNullable()
+        np.maximum.at(reach, asker, found["distance"].to_numpy())
+        once = pa.array(asker, mask=np.diff(asker, prepend=-1) == 0)
+        for name, column in (("reach", pa.array(reach)), ("home", asking["cell"]), (VECTOR, asking[VECTOR])):
+            found = found.append_column(name, column.take(once))
+        return found
+
+    def search_away(asking: pa.Table, cell: pa.Table) -> pa.Table:
+        asker, found = search(asking, cell)
+        return found.filter(found["distance"].to_numpy() <= asking["reach"].to_numpy()[asker])
+
+    at_home = index.in_own_cells(spread(queries, [query_key]).select(query_key, vector))
+    answer_fields = [queries.schema[query_key], *(points.schema[name] for name in point_columns)]
+    answer_schema = StructType([*answer_fields, StructField("distance", DoubleType())])
+    home_schema = StructType([*answer_schema, *StructType.fromDDL("reach double, home string")])
+    home_schema.add(VECTOR, at_home.schema[VECTOR].dataType)
+    from_home = materialize(index.per_cell(at_home, index.points, search_home, home_schema))
+
+    radius = (F.col("reach") / (1 + slack)).alias("radius")
+    travellers = from_home.where("reach IS NOT NULL").select(query_key, VECTOR, "reach", "home", radius)
+    away = index.in_cells_within(travellers, "radius").where("cell != home")
+    from_away = index.per_cell(away, index.points, search_away, answer_schema)
+    found = from_home.select(answer_schema.names).unionByName(from_away)
+    return first_per_key(found, [query_key], ["distance", *point_key], count)

@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 # None for an undivided cell, else [dimension, threshold, tree at or below it, tree above it].
+# A cell's path spells the turns that lead to it: 0 for below and 1 for above.
 Tree = list | None
 
+# Cell paths, each with the numbers of the rows that go there.
+Visits = Iterator[tuple[str, np.ndarray]]
+
 QUERIES_PER_BLOCK = 256
+TOLERANCE = 1e-9
+
+
+def own_cells(tree: Tree, vectors: np.ndarray) -> Visits:
+    """The one cell in which each row lies."""
+    pending = [(tree, "", np.arange(len(vectors)))]
+    while pending:
+        node, path, rows = pending.pop()
+        if node is None:
+            yield path, rows
+        elif len(rows):
+            dimension, threshold, below, above = node
+            is_low = vectors[rows, dimension] <= threshold
+            pending += [(below, f"{path}0", rows[is_low]), (above, f"{path}1", rows[~is_low])]
 
 
 @dataclass(frozen=True)
 class Space:
-    """Weighted Euclidean space in which ``count`` neighbours are sought.
+    """Euclidean space, each dimension times its ``scale``, in which ``count`` neighbours are sought."""
 
-    ``grain`` is the least gap between unequal coordinates: 1 for whole numbers, else 0. It tells the
-    search that everything beyond a cut through an indicator is a whole step away.
-    """
-
-    dimensions: tuple[str, ...]
     scale: np.ndarray
-    grain: float
     count: int
-    slack: float
 
     def grow_tree(self, sample: np.ndarray, cells: float) -> Tree:
-        """Median cuts into at least about ``cells`` cells, each holding ``count`` or more sampled points."""
+        """Median cuts into at least about ``cells`` cells, each holding ``count`` or more sampled points.
+
+        Each cut takes the dimension whose two halves lie furthest apart, which puts indicators first.
+        """
         size = len(sample)
         if cells <= 1 or size < 2 * self.count:
             return None
@@ -45,35 +59,24 @@ class Space:
         halves = (sample[is_low[:, best]], sample[~is_low[:, best]])
         return [best, float(thresholds[best]), *(self.grow_tree(half, cells * len(half) / size) for half in halves)]
 
-    def cells_within_reach(
-        self, tree: Tree, vectors: np.ndarray, reach: np.ndarray
-    ) -> Iterator[tuple[str, np.ndarray]]:
-        """Each cell's path, with the rows that lie in it or could find a clearly nearer point there."""
-        limit = (reach / (1 + self.slack)) ** 2 * (1 + 1e-9)
-        everywhere = (-np.inf, np.inf)
-        pending = [(tree, "", {}, np.arange(len(vectors)), np.zeros(len(vectors)))]
+    def cells_within(
+        self, radius: np.ndarray, vectors: np.ndarray, paths: Sequence[str], lows: np.ndarray, highs: np.ndarray
+    ) -> Visits:
+        """The cells of one tree whose bounding box lies within each row's ``radius``."""
+        pending = [(0, list(range(len(paths))), np.arange(len(vectors)))]
         while pending:
-            node, path, box, rows, squared_gap = pending.pop()
-            if node is None:
-                yield path, rows
-                continue
-            dimension, threshold, below, above = node
-            values, (low, high) = vectors[rows, dimension], box.get(dimension, everywhere)
-            elsewhere = squared_gap - ((values - values.clip(low, high)) * self.scale[dimension]) ** 2
-            for child, turn, span, is_own_side in (
-                (below, "0", (low, threshold), values <= threshold),
-                (above, "1", (threshold + self.grain, high), values > threshold),
-            ):
-                gap = elsewhere + ((values - values.clip(*span)) * self.scale[dimension]) ** 2
-                enters = is_own_side | (gap < limit[rows])
-                if enters.any():
-                    pending.append((child, path + turn, box | {dimension: span}, rows[enters], gap[enters]))
+            depth, cells, rows = pending.pop()
+            outside = vectors[rows]
+            outside -= outside.clip(lows[cells].min(axis=0), highs[cells].max(axis=0))
+            rows = rows[outside**2 @ self.scale**2 <= radius[rows] ** 2 * (1 + TOLERANCE)]
+            if len(cells) == 1:
+                yield paths[cells[0]], rows
+            elif len(rows):
+                pending += [(depth + 1, [cell for cell in cells if paths[cell][depth] == turn], rows) for turn in "01"]
 
     def nearest(self, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query numbers, point numbers and distances of each query's ``count`` nearest points, ties included."""
-        if len(points) == 0 or len(queries) == 0:
-            return np.empty(0, int), np.empty(0, int), np.empty(0)
-        centre, last = points.mean(axis=0), min(self.count, len(points)) - 1
+        """Query numbers (ascending), point numbers and distances of each query's nearest points, ties included."""
+        centre, last = np.median(points, axis=0), min(self.count, len(points)) - 1
         scaled = (points - centre) * self.scale
         half_norms = (scaled**2).sum(axis=1) / 2
         pairs = []
@@ -81,6 +84,6 @@ class Space:
             # A matrix product orders the points quickly; the distances of the winners are then taken exactly.
             order = half_norms - (queries[start : start + QUERIES_PER_BLOCK] - centre) * self.scale @ scaled.T
             cutoff = np.partition(order, last, axis=1)[:, [last]]
-            pairs.append(np.flatnonzero(order <= cutoff + 1e-9 * (1 + abs(cutoff))) + start * len(points))
+            pairs.append(np.flatnonzero(order <= cutoff + TOLERANCE * (1 + abs(cutoff))) + start * len(points))
         asker, point = np.divmod(np.concatenate(pairs), len(points))
         return asker, point, np.linalg.norm((queries[asker] - points[point]) * self.scale, axis=1)

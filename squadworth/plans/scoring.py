@@ -128,7 +128,7 @@ def comparable_players(spark: SparkSession, source_dir: str, count: int = COMPAR
     """For each complete request, the most similar known player-years and their values, as a check on its own."""
     requests, matrix = _complete_requests(spark, source_dir), read_matrix(spark, source_dir, reread=True)
     scale = dict(zip(FEATURES, Scaler.of(total_moments(matrix, [*FEATURES, LABEL])).factor))
-    found = nearest_neighbours(requests, "request_id", matrix, [*KEY, LABEL], scale, count)
+    found = nearest_neighbours(requests, "request_id", matrix, KEY, scale, count, carry=[LABEL])
     return found.selectExpr("request_id", "bigint(rank) AS neighbour_rank", *KEY, "distance", LABEL)
 
 

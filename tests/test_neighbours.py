@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
-from squadworth.operators.neighbours import Sizes, nearest_neighbours
+from squadworth.functions.vectors import VECTOR
+from squadworth.operators.cell_index import CellIndex, Sizes
+from squadworth.operators.neighbours import nearest_neighbours
+from squadworth.operators.space import Space
 from squadworth.runtime import small_table
 from tests.compare import assert_same_rows
 
@@ -46,3 +49,13 @@ def test_without_slack_the_search_is_exact_including_ties(spark, kind, sizes):
 def test_few_rows_on_either_side(spark, query_count, point_count):
     queries, points = vectors(3, query_count, "bigint"), vectors(4, point_count, "bigint")
     assert_same_rows(search(spark, queries, points, "bigint", Sizes()), all_pairs(queries, points))
+
+
+def test_cells_stay_small_and_a_far_outlier_visits_none(spark):
+    points = small_table(spark, enumerate(vectors(5, 900, "double").tolist()), f"point bigint, {VECTOR} array<double>")
+    index = CellIndex(points, ["point"], Space(np.array(list(SCALE.values())), 3), TINY)
+    assert max(size for _, size in index.points.groupBy("cell").count().collect()) <= 4 * TINY.cell_rows
+
+    clearly_nearer = (2001 - 30) * SCALE["a"] / 1.1
+    outlier = small_table(spark, [([2001.0, 5, 0, 0], clearly_nearer)], f"{VECTOR} array<double>, radius double")
+    assert index.in_cells_within(outlier, "radius").isEmpty()
