@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from squadworth.models.linear import LinearModel, Scaler, spectrum
+from squadworth.models.linear import LinearModel, spectrum
 from squadworth.models.study import Study
 from squadworth.operators.moments import sum_over_rows
 from squadworth.operators.splits import IS_TRAIN
@@ -27,7 +26,7 @@ DAMPINGS = (1.0, 0.1, 0.01, 1e-4)
 
 
 class _Probe(NamedTuple):
-    """The summed loss and its derivatives at some coefficients (the weights, then the intercept)."""
+    """The summed loss and its derivatives at some coefficients of the whitened features and the constant."""
 
     coefficients: np.ndarray
     count: float
@@ -46,30 +45,39 @@ def fit_huber(study: Study, threshold: float = THRESHOLD) -> tuple[LinearModel,
 
     It starts from least squares. The study's rows are read once per step, so materialize them.
     """
-    rows, columns = study.rows.where(IS_TRAIN), [*study.features, study.label]
-    scaler, start = study.train_scaler, study.linear
-    best = _best_probe(rows, columns, scaler, threshold, [np.append(start.weights, start.intercept)])
+    whitening = _whitening(study.train)
+    start = np.append(np.linalg.solve(whitening, study.linear.weights), study.linear.intercept)
+    best = _best_probe(study, whitening, threshold, [start])
     for _ in range(MAX_PASSES):
         steps = [best.step(damping) for damping in DAMPINGS]
         if best.descent @ steps[-1] <= TOLERANCE * best.loss:
             break
-        tried = _best_probe(rows, columns, scaler, threshold, [best.coefficients + step for step in steps])
+        tried = _best_probe(study, whitening, threshold, [best.coefficients + step for step in steps])
         if tried.loss >= best.loss:
             break
         best = tried
     else:
         raise ArithmeticError(f"the robust fit did not converge in {MAX_PASSES} passes")
-    return LinearModel(float(best.coefficients[-1]), best.coefficients[:-1]), best.loss / best.count
+    return LinearModel(float(best.coefficients[-1]), whitening @ best.coefficients[:-1]), best.loss / best.count
 
 
-def _best_probe(
-    rows: DataFrame, columns: Sequence[str], scaler: Scaler, threshold: float, candidates: Sequence[np.ndarray]
-) -> _Probe:
+def _whitening(train: Moments) -> np.ndarray:
+    """A map from scaled features to uncorrelated ones of equal variance.
+
+    One player with a vast number of appearances makes the five statistics nearly collinear. Without
+    this, a step would mistake the differences between them for rounding noise.
+    """
+    variances, axes = np.linalg.eigh(train.scatter[:-1, :-1] / max(train.count, 1))
+    return axes / np.sqrt(variances.clip(1e-14))
+
+
+def _best_probe(study: Study, whitening: np.ndarray, threshold: float, candidates: Sequence[np.ndarray]) -> _Probe:
     """Evaluate all candidate coefficients in one Spark pass, and return the one of least loss."""
-    width = len(columns)
+    columns = [*study.features, study.label]
+    width, mean, mapping = len(columns), study.train_scaler.mean, study.train_scaler.factor[:, None] * whitening
 
     def measure(block: np.ndarray) -> np.ndarray:
-        design = np.column_stack([(block[:, :-1] - scaler.mean) * scaler.factor, np.ones(len(block))])
+        design = np.column_stack([(block[:, :-1] - mean) @ mapping, np.ones(len(block))])
         gram = design.T @ design
         figures = []
         for coefficients in candidates:
@@ -82,7 +90,7 @@ def _best_probe(
             figures += [[len(block), loss], clipped @ design, (gram - far.T @ far).ravel(), far_curvature.ravel()]
         return np.concatenate(figures)
 
-    sums = sum_over_rows(rows, columns, measure).reshape(len(candidates), -1)
+    sums = sum_over_rows(study.rows.where(IS_TRAIN), columns, measure).reshape(len(candidates), -1)
     winner = sums[:, 1].argmin()
     (count, loss), descent, curvatures = np.split(sums[winner], [2, 2 + width])
     return _Probe(candidates[winner], float(count), float(loss), descent, *curvatures.reshape(2, width, width))

@@ -101,6 +101,20 @@ def tuned_lasso(x, y, inner):
     return lasso_path(x, y, [alpha])[0], alpha
 
 
+def huber_loss(model, x, y, threshold):
+    size = abs(predict(model, x) - y)
+    return np.where(size <= threshold, size**2 / 2, threshold * (size - threshold / 2)).mean()
+
+
+def huber(x, y, threshold):
+    """Least squares, reweighted many times over."""
+    design, model = np.column_stack([np.ones(len(y)), x]), least_squares(x, y)
+    for _ in range(1000):
+        root = np.sqrt(threshold / np.maximum(abs(design @ model - y), threshold))
+        model = np.linalg.lstsq(design * root[:, None], y * root, rcond=1e-12)[0]
+    return model
+
+
 def assert_lasso_optimal(model, x, y, alpha, tolerance):
     """The conditions that hold at a minimiser of the lasso objective, and only there."""
     residuals = y - predict(model, x)

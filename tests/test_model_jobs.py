@@ -8,9 +8,12 @@ import pytest
 
 from squadworth.layout import ATTRIBUTES, FEATURES, KEY, LABEL, PREDICTION
 from squadworth.models.curved import CurvedModel
+from squadworth.models.huber import fit_huber
+from squadworth.models.study import Study
 from squadworth.plans import challengers, diagnostics, evaluation, exploration_sql, history, training
 from squadworth.plans.history_sql import CLUB_OF_YEAR_FEATURES, OPPONENT_STRENGTH_FEATURES, PREVIOUS_YEAR_FEATURES
 from squadworth.plans.inputs import read_matrix
+from squadworth.runtime import small_table
 from squadworth.sources.store import Outputs
 from tests import brute_force as brute
 from tests.brute_force import LASSO, LINEAR, PCR, RIDGE
@@ -263,20 +266,23 @@ def test_log_value_model_skips_negative_labels(spark, source_dir, matrix):
 
 @pytest.mark.parametrize("threshold", [1e6, 2e4])
 def test_robust_model_reaches_the_least_huber_loss(spark, source_dir, matrix, threshold):
-    design = np.column_stack([np.ones(len(matrix.y)), matrix.x])
-
     def loss(model):
-        size = abs(design @ model - matrix.y)
-        return np.where(size <= threshold, size**2 / 2, threshold * (size - threshold / 2)).mean()
-
-    best = matrix.models[LINEAR]
-    for _ in range(1000):
-        weighted = design.T * (threshold / np.maximum(abs(design @ best - matrix.y), threshold))
-        best = np.linalg.lstsq(weighted @ design, weighted @ matrix.y, rcond=1e-12)[0]
+        return brute.huber_loss(model, matrix.x, matrix.y, threshold)
 
     found = challengers.robust_value_model(spark, source_dir, threshold).toPandas().set_index("term").loc[TERMS]
     np.testing.assert_allclose(found.mean_loss, loss(found.coefficient.to_numpy()), rtol=1e-10)
-    assert found.mean_loss.iloc[0] <= loss(best) * (1 + 1e-7)
+    assert found.mean_loss.iloc[0] <= loss(brute.huber(matrix.x, matrix.y, threshold)) * (1 + 1e-7)
+
+
+def test_robust_model_still_converges_when_one_row_dwarfs_the_rest(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 20, (300, 2)).astype(float)
+    y = x @ [3, -1] + rng.standard_t(2, 300)
+    x[0] = 1e8
+    schema = "split string, goals double, assists double, value double"
+    rows = small_table(spark, (("train", *row) for row in np.column_stack([x, y])), schema)
+    _, loss = fit_huber(Study(rows, ["goals", "assists"], "value"), threshold=1.0)
+    assert loss == pytest.approx(brute.huber_loss(brute.huber(brute.scaled(x), y, 1.0), brute.scaled(x), y, 1.0))
 
 
 def test_nonlinear_model_beats_least_squares_in_training_and_survives_saving(spark, source_dir, matrix, tmp_path):
