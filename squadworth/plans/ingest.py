@@ -16,7 +16,16 @@ from squadworth.operators.joins import lookup_join
 from squadworth.operators.ranking import greatest_per_key
 from squadworth.runtime import materialize, run_together
 from squadworth.schemas import PLAYERS
-from squadworth.sources.deliveries import FILE_KEY, LINE_KEY, SOURCE_FILES, check_records, loaded_rows, refused_rows
+from squadworth.sources.deliveries import (
+    FILE_KEY,
+    LINE_KEY,
+    LOADED,
+    SOURCE_FILES,
+    FileKind,
+    check_records,
+    loaded_rows,
+    refused_rows,
+)
 from squadworth.sources.store import Outputs, StoredTable
 from squadworth.sources.tables import read_source
 
@@ -29,11 +38,11 @@ def load_source_files(spark: SparkSession, source_dir: str, output_dir: str | No
     """
     lines, outputs = read_source(spark, source_dir, "csv_lines"), Outputs(spark, output_dir)
     report = outputs.table("load_report")
-    records = materialize(check_records(_of_new_files(lines, report), list(SOURCE_FILES.values())))
+    records = _check_once(_of_new_files(lines, report), *SOURCE_FILES.values())
     parts = {f"delivered_{source}": loaded_rows(records, kind) for source, kind in SOURCE_FILES.items()}
     parts["refused_records"] = refused_rows(records)
     run_together(spark, (partial(_append_files, outputs.table(name), rows) for name, rows in parts.items()))
-    report.upsert(records.groupBy(*FILE_KEY, "status").agg(F.expr("count(*) AS record_count")))
+    report.append(records.groupBy(*FILE_KEY, "status").agg(F.expr("count(*) AS record_count")))
     return report.read()
 
 
@@ -59,10 +68,8 @@ def upsert_player_profiles(spark: SparkSession, source_dir: str, output_dir: str
             undelivered = (f"bigint(NULL) AS {name}" for name in LINE_KEY)
             current.replace(players.selectExpr("*", "'kept' AS change_type", *undelivered))
 
-    def check() -> DataFrame:
-        return materialize(check_records(read_source(spark, source_dir, "csv_lines"), [kind]))
-
-    records, _ = run_together(spark, [check, copy_players])
+    lines = read_source(spark, source_dir, "csv_lines")
+    records, _ = run_together(spark, [lambda: _check_once(lines, kind), copy_players])
     winners = greatest_per_key(loaded_rows(records, kind).where("player_id IS NOT NULL"), ["player_id"], LINE_KEY)
     merge = partial(current.upsert, _with_change_type(winners, players))
     set_aside = partial(_append_files, outputs.table("refused_profiles"), refused_rows(records))
@@ -70,6 +77,12 @@ def upsert_player_profiles(spark: SparkSession, source_dir: str, output_dir: str
     return current.read().drop(*LINE_KEY)
 
 
+def _check_once(lines: DataFrame, *kinds: FileKind) -> DataFrame:
+    """The checked records, materialized for several writes. Only refused ones still need their text."""
+    refused_text = F.when(F.col("status") != LOADED, F.col("line_text"))
+    return materialize(check_records(lines, kinds).withColumn("line_text", refused_text))
+
+
 def _with_change_type(incoming: DataFrame, players: DataFrame) -> DataFrame:
     profile = f"struct({', '.join(PLAYERS)})"
     change_type = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before <=> {profile} THEN 'kept' ELSE 'updated' END"
@@ -78,7 +91,7 @@ def _with_change_type(incoming: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def _append_files(table: StoredTable, rows: DataFrame) -> None:
-    table.upsert(_of_new_files(rows, table))
+    table.append(_of_new_files(rows, table))
 
 
 def _of_new_files(rows: DataFrame, table: StoredTable) -> DataFrame:

@@ -26,7 +26,7 @@ MAX_FOLDERS = 12
 
 
 class StoredTable:
-    """A Parquet table that is replaced or upserted atomically.
+    """A Parquet table that is replaced, upserted or appended to atomically.
 
     Among rows with the same non-null ``key``, the greatest by ``precedence`` wins and then the one
     written last. Both are recorded with the table, so a reader needs only the path. A table without
@@ -54,7 +54,7 @@ class StoredTable:
         return self._merge({**manifest, "key": []}, manifest["folders"])
 
     def folders(self) -> list[str]:
-        """The Parquet folders in use. Any other folder under ``data`` may be expired."""
+        """The Parquet folders in use. Once no job is using the table, the others under ``data`` may go."""
         return [f"{self.path}/{folder}" for folder in self._current()[1]["folders"]]
 
     def replace(self, rows: DataFrame) -> None:
@@ -74,6 +74,12 @@ class StoredTable:
             folders = self._compact(manifest, folders)
         self._publish(version + 1, {**manifest, "folders": folders})
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to a table without a key."""
+        if self._rules["key"]:
+            raise ValueError(f"{self.path} has a key, so rows must be upserted")
+        self.upsert(rows)
+
     def _compact(self, manifest: dict, folders: list[str]) -> list[str]:
         """Rewrite the newer folders as one, sparing old ones that outweigh everything after them."""
         sizes = [self._files.size(folder) for folder in folders]

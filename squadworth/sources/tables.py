@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from squadworth.functions.dates import utc_wall_clock
@@ -14,22 +15,19 @@ from squadworth.sources.csv_files import read_csv, read_scoring_csv
 from squadworth.sources.files import Folder
 
 FILES_PER_BATCH = 10_000
+# By default a stream ignores a file that was written a week before the newest one, as a late delivery may be.
+ANY_AGE = "36500d"
 
 # An unknown column among encoded features means that the rows were encoded for another model.
 ENCODED_SOURCE = "new_players"
 
 
 def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A source with every column that it stores, after checking that the declared ones are there.
-
-    The check reads a file footer: given a schema, Spark would fill a missing column with nulls.
-    """
+    """A source with every column that it stores, after checking that the declared ones are there."""
     folder = Folder(spark, source_dir)
     if not folder.has(f"{name}.parquet") and folder.has(csv_name(name)):
         return _read_export(spark, f"{source_dir}/{csv_name(name)}", name)
-    stored = spark.read.parquet(f"{source_dir}/{name}.parquet")
-    require_columns(stored, SCHEMAS[name], name, exact=name == ENCODED_SOURCE)
-    return stored
+    return _read_parquet(spark, f"{source_dir}/{name}.parquet", name)
 
 
 def as_declared(stored: DataFrame, name: str) -> DataFrame:
@@ -61,15 +59,28 @@ def read_sources(spark: SparkSession, source_dir: str) -> Sources:
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files of one source as a stream in its declared schema, including files added later."""
-    stored = read_stored(spark, source_dir, name)
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
     path = f"{source_dir}/{name}.parquet"
+    checked_schema = _read_parquet(spark, path, name).schema
+    reader = spark.readStream.schema(checked_schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
     if Folder(spark, source_dir).is_file(f"{name}.parquet"):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = f"{source_dir}/{{{name}.parquet}}"
     return as_declared(reader.parquet(path), name)
 
 
+def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Checks the columns in a file's footer. Given a schema instead, Spark would fill a missing one with nulls."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The folder exists, but no file has arrived yet.
+        return spark.read.schema(", ".join(map(" ".join, SCHEMAS[name].items()))).parquet(path)
+    require_columns(stored, SCHEMAS[name], name, exact=name == ENCODED_SOURCE)
+    return stored
+
+
 def _read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A source from CSV, with the columns that are given on receipt and so aren't in the file."""
     if name == ENCODED_SOURCE:

@@ -1,6 +1,7 @@
 """Jobs that write are stopped part-way, run again and fed in pieces; the result must be that of one clean run."""
 
 import itertools
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime
@@ -135,6 +136,22 @@ def test_order_batches_and_restarts_do_not_change_a_stream(spark, configure, tab
     assert_same_rows(run(), run_sql(made_up_dir, getattr(jobs_sql, name.upper())))
 
 
+def test_a_stream_starts_on_an_empty_folder_and_takes_files_of_any_age(spark, tmp_path):
+    def run():
+        return rows_of(jobs.stream_yearly_mean_value(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+
+    valuation = {"player_id": 1, "datetime": "2020-01-01"}
+    arrive(tmp_path / "in", "player_valuations", [], files=0)
+    assert run() == []
+    arrive(tmp_path / "in", "player_valuations", [valuation | {LABEL: 10.0}])
+    assert run() == [(1, 2020, 1, 10.0)]
+    arrive(tmp_path / "in", "player_valuations", [valuation | {LABEL: 20.0}])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(tmp_path / "in" / "player_valuations.parquet" / "1.parquet", (long_ago, long_ago))
+    assert run() == [(1, 2020, 2, 15.0)]
+    assert list((tmp_path / "out").rglob("*.changelog")), "the state should be kept in RocksDB"
+
+
 def test_a_resumed_scoring_stream_keeps_its_model(spark, tables, made_up_dir, tmp_path):
     folder, requests = tmp_path / "in", tables["new_players"]
     for source in ("players", "clubs", *FACTS):
