@@ -24,6 +24,9 @@ from squadworth.operators.ranking import first_per_key
 from squadworth.operators.space import Space, Visits, own_cells
 from squadworth.runtime import materialize
 
+# A cell is named by its parent's name, a slash and its path in the parent's tree.
+ROOT = ""
+
 MAX_LEVELS = 8
 SAMPLED_PER_CELL = 128
 
@@ -58,9 +61,8 @@ class CellIndex:
 
     def __init__(self, points: DataFrame, key: Sequence[str], space: Space, sizes: Sizes):
         self._key, self._space, self._sizes = list(key), space, sizes
-        total = points.count()
-        sample = points.where(uniform_draw(key) < sizes.sampling_rate(F.lit(total))).select(VECTOR).toArrow()
-        self._root_tree = pa.table({"tree": [json.dumps(space.grow_tree(as_matrix(sample), sizes.cells_for(total)))]})
+        as_one_cell = points.withColumns({"cell": F.lit(ROOT), "_rows": F.lit(points.count())})
+        self._root_tree = self._grow_trees(as_one_cell, seed=0).toArrow()
 
         placed = _from_root(points, self._root_tree, _to_own_cells).withColumn("_same", F.xxhash64(VECTOR))
         self.points = materialize(first_per_key(placed, ["_same", "cell"], key, space.count).drop("rank", "_same"))
@@ -113,18 +115,22 @@ class CellIndex:
 
     def _subdivide(self, crowded: DataFrame) -> DataFrame:
         """Add a level that cuts the ``crowded`` cells further, and return the boxes of all cells."""
+        trees = self._grow_trees(lookup_join(self.points, crowded, ["cell"]), seed=len(self._trees) + 1)
+        self._trees.append(materialize(trees))
+        self.points = materialize(self.per_cell(self.points, self._trees[-1], _to_own_cells, self.points.schema))
+        self._boxes.append(materialize(self._bounding_boxes()))
+        return self._boxes[-1]
+
+    def _grow_trees(self, points: DataFrame, seed: int) -> DataFrame:
+        """One ``tree`` per cell, from a bounded sample of its points, which carry their cell's size in ``_rows``."""
         space, sizes = self._space, self._sizes
 
         def grow(sample: pa.Table) -> pa.Table:
             tree = space.grow_tree(as_matrix(sample), sizes.cells_for(sample["_rows"][0].as_py()))
             return pa.table({"cell": sample["cell"][:1], "tree": [json.dumps(tree)]})
 
-        is_sampled = uniform_draw(self._key, seed=len(self._trees)) < sizes.sampling_rate(F.col("_rows"))
-        samples = lookup_join(self.points, crowded, ["cell"]).where(is_sampled)
-        self._trees.append(materialize(samples.groupBy("cell").applyInArrow(grow, "cell string, tree string")))
-        self.points = materialize(self.per_cell(self.points, self._trees[-1], _to_own_cells, self.points.schema))
-        self._boxes.append(materialize(self._bounding_boxes()))
-        return self._boxes[-1]
+        samples = points.where(uniform_draw(self._key, seed) < sizes.sampling_rate(F.col("_rows")))
+        return samples.groupBy("cell").applyInArrow(grow, "cell string, tree string")
 
     def _bounding_boxes(self) -> DataFrame:
         """Each current cell, as a ``child`` of its parent ``cell``, with its row count and corners."""
@@ -147,7 +153,7 @@ def _from_root(rows: DataFrame, root: pa.Table, step: CellWork) -> DataFrame:
         for batch in batches:
             yield from step(pa.table(batch), root).to_batches()
 
-    rooted = rows.withColumn("cell", F.lit(""))
+    rooted = rows.withColumn("cell", F.lit(ROOT))
     return rooted.mapInArrow(route, rooted.schema)
 
 
