@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from squadworth.functions.numbers import is_finite
 from squadworth.layout import CLUB_FEATURES, FEATURES, KEY, LABEL
 from squadworth.models.selection import attribute_error
 from squadworth.models.study import Study
@@ -84,6 +86,7 @@ def history_feature_gain(spark: SparkSession, source_dir: str) -> DataFrame:
         complete_rows(panel)
         .join(club_then, list(KEY), "left")
         .join(opposition_faced(appearances, clubs), list(KEY), "left")
+        .withColumn("previous_value", F.when(is_finite("previous_value"), F.col("previous_value")))
         .selectExpr("*", "int(previous_value IS NOT NULL) AS was_valued")
         .fillna(0, added)
     )

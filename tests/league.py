@@ -137,7 +137,7 @@ def _valuations(rng, players):
                     {
                         "player_id": player,
                         "datetime": _mostly(rng, str(day), ODD_DATES, 0.08),
-                        LABEL: _mostly(rng, value, [None, math.nan, 0.0, -2.5e6, 2e6, 4e7, 4e7 + 1], 0.08),
+                        LABEL: _mostly(rng, value, [None, math.nan, math.inf, 0.0, -2.5e6, 2e6, 4e7, 4e7 + 1], 0.08),
                         "player_club_domestic_competition_id": rng.choice(["GB1", "GB1", "L1", "l1", "", None]),
                         "loaded_at": _received(rng, day),
                     }

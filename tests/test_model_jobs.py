@@ -313,6 +313,7 @@ def test_history_features_are_compared_on_the_same_rows_and_folds(spark, source_
     rows = matrix.train[list(KEY)]
     for sql in (PREVIOUS_YEAR_FEATURES, CLUB_OF_YEAR_FEATURES, OPPONENT_STRENGTH_FEATURES):
         rows = rows.merge(run_sql(source_dir, sql).to_pandas(), how="left")
+    rows = rows.replace([np.inf, -np.inf], np.nan)
     rows = rows.assign(was_valued=rows.previous_value.notna()).fillna(0)
     groups = {name: [one.removeprefix("then_") for one in names] for name, names in history.CANDIDATE_FEATURES.items()}
     errors = {
