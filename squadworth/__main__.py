@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. One that writes no tables itself has its result stored under its own name."""
     options = vars(build_parser().parse_args(arguments))
     name, output_dir, show = (options.pop(key) for key in ("job", "output_dir", "show"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("squadworth").setLevel(logging.INFO)
     spark, job = SparkSession.builder.appName(f"squadworth {name}").getOrCreate(), JOBS[name]
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, output_dir=output_dir, **options)

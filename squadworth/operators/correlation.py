@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from squadworth.functions.sql_text import quoted
@@ -18,7 +19,7 @@ MAX_COLUMNS = 16
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per ordered pair of numeric columns; the correlation is null where a column is constant.
+    """One row per ordered pair of numeric columns; null where a column is constant or holds an infinity.
 
     Rows are aggregated once by their pattern of nulls, and a pair pools the patterns that have both
     columns. ``corr`` would need an aggregate per pair and fails on a constant column in ANSI mode.
@@ -31,6 +32,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str] | None = None)
     filled = without_nan(rows).selectExpr(f"{pattern} AS _nulls", *(f"coalesce({name}, 0) AS {name}" for name in names))
     by_pattern = collect_moments(filled, columns, ["_nulls"])
 
+    @np.errstate(invalid="ignore")
     def pair_row(first: int, second: int) -> tuple:
         either = 1 << first | 1 << second
         pair = sorted((first, second))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ MAX_HOT_KEYS = 1_000
 SAMPLED_PER_HOT_KEY = 100
 SALTS_PER_PARTITION = 4
 
+logger = logging.getLogger(__name__)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, max_bytes: int = BROADCAST_BYTES
@@ -44,6 +47,7 @@ def salted_join(
         return rows.join(lookup, list(keys), how)
     is_hot = f"{fingerprint} IN ({', '.join(f'{value}L' for value in hot)})"
     salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    logger.info("spreading %d hot values of %s over %d salts", len(hot), ", ".join(keys), salts)
     # The partition number separates exact copies of a row, and unlike rand() it repeats on a retry.
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")

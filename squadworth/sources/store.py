@@ -8,6 +8,7 @@ is ever overwritten or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ from squadworth.sources.files import Folder
 
 MAX_FOLDERS = 12
 
+logger = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A Parquet table that is replaced, upserted or appended to atomically.
@@ -111,6 +114,7 @@ class StoredTable:
 
     def _publish(self, version: int, manifest: dict) -> None:
         self._files.create_text(_manifest_name(version), json.dumps(manifest))
+        logger.info("published version %d of %s", version, self.path)
 
     def _current(self) -> tuple[int, dict]:
         version = self._latest_version()
