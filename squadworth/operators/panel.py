@@ -86,7 +86,8 @@ def feature_rows(totals: DataFrame, players: DataFrame, clubs: DataFrame, keep:
     """
     profiles = fill_profiles(clean_profiles(players)).where("date_of_birth IS NOT NULL")
     yearly = totals.where(f"{PLAYED} AND {VALUED}").withColumn(LABEL, F.expr(MEAN_VALUE))
-    return join_profiles(yearly, join_clubs(profiles, clubs, "current_club_id")).selectExpr(*PANEL_COLUMNS, *keep)
+    # Each table is joined on its own, so Spark knows its size when it decides whether to broadcast.
+    return join_clubs(join_profiles(yearly, profiles), clubs, "current_club_id").selectExpr(*PANEL_COLUMNS, *keep)
 
 
 def build_panel(sources: Sources) -> DataFrame:

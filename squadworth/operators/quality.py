@@ -122,7 +122,7 @@ def player_year_outcomes(sources: Sources) -> DataFrame:
     """Every player and year in the facts, with the step at which it misses the training matrix, or ``kept``."""
     totals = yearly_totals(sources.appearances, sources.player_valuations).withColumn(LABEL, F.expr(MEAN_VALUE))
     profiles = fill_profiles(clean_profiles(sources.players)).withColumn("has_profile", F.lit(True))
-    profiles = profiles.join(sources.clubs, F.expr("current_club_id = club_id"), "left")
+    joined = join_profiles(totals, profiles, "left").join(sources.clubs, F.expr("current_club_id = club_id"), "left")
     lost_at = F.expr(
         f"""CASE WHEN has_profile IS NULL THEN 'no_profile'
                  WHEN NOT {PLAYED} THEN 'no_appearance'
@@ -131,7 +131,7 @@ def player_year_outcomes(sources: Sources) -> DataFrame:
                  WHEN date_of_birth IS NULL THEN 'no_birth_date' END"""
     )
     outcome = F.coalesce(lost_at, F.when(is_complete(), "kept"), F.lit("incomplete"))
-    return join_profiles(totals, profiles, "left").select("player_id", "year", outcome.alias("outcome"))
+    return joined.select("player_id", "year", outcome.alias("outcome"))
 
 
 def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
