@@ -24,6 +24,7 @@ def refresh_player_year_features(
 
     If ``refreshed_features`` doesn't exist yet, it is first built from the facts loaded before ``since``.
     ``change_type`` says whether the facts loaded from then on ``inserted``, ``updated`` or ``kept`` a row.
+    A changed profile or club shows only in rows that new facts touch; ``player_year_features`` rebuilds all.
     """
     sources, outputs = read_sources(spark, source_dir), Outputs(spark, output_dir)
     start = F.lit(since).cast("timestamp_ntz")
