@@ -42,7 +42,7 @@ def salted_join(
     lookup rows of hot keys are copied. Which keys count as hot affects the balance, never the result.
     """
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = _hot_fingerprints(rows, fingerprint, hot_rows)
+    hot = hot_values(rows, fingerprint, hot_rows)
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot = f"{fingerprint} IN ({', '.join(f'{value}L' for value in hot)})"
@@ -54,9 +54,9 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_fingerprints(rows: DataFrame, fingerprint: str, hot_rows: int) -> list[int]:
-    """The most frequent keys of about ``hot_rows`` rows or more. Any other holds under 1/MAX_HOT_KEYS of all."""
+def hot_values(rows: DataFrame, expression: str, hot_rows: int) -> list[int]:
+    """The commonest values of about ``hot_rows`` rows or more. Any other holds under 1/MAX_HOT_KEYS of all."""
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_rows)
-    counts = rows.selectExpr(f"{fingerprint} AS key").sample(fraction, SEED).groupBy("key").count()
+    counts = rows.selectExpr(f"{expression} AS key").sample(fraction, SEED).groupBy("key").count()
     hottest = counts.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return [row.key for row in hottest.collect()]
