@@ -3,6 +3,9 @@
 Every write goes to a new Parquet folder and then publishes a small numbered manifest that lists the
 table's folders. Readers follow the newest manifest, so they see a write whole or not at all. Nothing
 is ever overwritten or deleted. A table has one writer at a time.
+
+The files of a table with a key are sorted by a hash bucket of it. Parquet's statistics then let a read
+skip other buckets, and only the buckets that later writes have touched need merging.
 """
 
 from __future__ import annotations
@@ -11,10 +14,10 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +27,8 @@ from squadworth.runtime import run_together, shared_folder
 from squadworth.sources.files import Folder
 
 MAX_FOLDERS = 12
+BUCKETS = 256
+BUCKET, DELETED = "_bucket", "_deleted"
 
 logger = logging.getLogger(__name__)
 
@@ -46,42 +51,57 @@ class StoredTable:
         """Whether any write has been completed."""
         return self._files.has(_manifest_name(1))
 
-    def read(self) -> DataFrame:
-        """The table as of its last completed write. Later writes don't change the returned rows."""
-        _, manifest = self._current()
-        return self._merge(manifest, manifest["folders"])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of its last completed write, or of an earlier one from 1. Later writes don't change the rows."""
+        return self._visible(self._current()[1] if version is None else self._manifest(version))
 
-    def read_unmerged(self) -> DataFrame:
-        """A plain scan that may include superseded rows, for figures that they can't affect."""
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, read from those keys' buckets alone. ``keys`` is read twice."""
         _, manifest = self._current()
-        return self._merge({**manifest, "key": []}, manifest["folders"])
+        buckets = _distinct_values(keys, _bucket_of(manifest["key"]))
+        return self._visible(manifest, buckets).join(keys, manifest["key"], "left_semi")
+
+    def progress(self) -> dict:
+        """What the writer noted with its last write, which takes effect together with that write."""
+        return self._current()[1].get("progress", {}) if self.exists() else {}
 
     def folders(self) -> list[str]:
         """The Parquet folders in use. Once no job is using the table, the others under ``data`` may go."""
         return [f"{self.path}/{folder}" for folder in self._current()[1]["folders"]]
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
         version = self._latest_version() + 1
-        self._publish(version, {**self._rules, "schema": rows.schema.jsonValue(), "folders": [self._write(rows)]})
+        layout = {"schema": rows.schema.jsonValue(), "folders": [self._write(rows, self._rules["key"])], "touched": []}
+        self._publish(version, {**self._rules, **layout, "progress": progress or {}})
+
+    def upsert(self, rows: DataFrame, progress: Mapping | None = None, *, deleted: DataFrame | None = None) -> None:
+        """Merge in ``rows`` and remove the keys in ``deleted``, at a cost that follows their size, not the table's.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge in ``rows``, which hold each key once, at a cost that follows their size and not the table's."""
+        Together they hold each key once.
+        """
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, progress)
             return
         version, manifest = self._current()
-        columns = StructType.fromJson(manifest["schema"]).names
-        folders = [*manifest["folders"], self._write(rows.select(*columns))]
+        rows, key = rows.select(*StructType.fromJson(manifest["schema"]).names), manifest["key"]
+        if deleted is not None:
+            rows = stack([rows, deleted.select(*key, *manifest["precedence"], F.lit(True).alias(DELETED))])
+        folders = [*manifest["folders"], self._write(rows, key)]
+        if key and "touched" in manifest:
+            written = _distinct_values(self._scan(manifest, folders[-1:]), F.col(BUCKET))
+            manifest["touched"] = sorted({*manifest["touched"], *written})
         if len(folders) > MAX_FOLDERS:
             folders = self._compact(manifest, folders)
-        self._publish(version + 1, {**manifest, "folders": folders})
+        if len(folders) == 1:
+            manifest["touched"] = []
+        self._publish(version + 1, {**manifest, "folders": folders, "progress": progress or {}})
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add ``rows`` to a table without a key."""
         if self._rules["key"]:
             raise ValueError(f"{self.path} has a key, so rows must be upserted")
-        self.upsert(rows)
+        self.upsert(rows, progress)
 
     def _compact(self, manifest: dict, folders: list[str]) -> list[str]:
         """Rewrite the newer folders as one, sparing old ones that outweigh everything after them."""
@@ -89,27 +109,40 @@ class StoredTable:
         spared = 0
         while spared < len(folders) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
             spared += 1
-        return [*folders[:spared], self._write(self._merge(manifest, folders[spared:]))]
-
-    def _merge(self, manifest: dict, folders: list[str]) -> DataFrame:
-        schema, key, precedence = StructType.fromJson(manifest["schema"]), manifest["key"], manifest["precedence"]
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(schema)
-        if len(paths) < 2 or not key:
-            return reader.parquet(*paths)
+        return [*folders[:spared], self._write(self._merge(manifest, folders[spared:]), manifest["key"])]
+
+    def _visible(self, manifest: dict, buckets: Sequence[int] = range(BUCKETS)) -> DataFrame:
+        rows = self._merge(manifest, manifest["folders"], buckets)
+        return rows.where(F.isnull(DELETED)).drop(BUCKET, DELETED) if manifest["key"] else rows
+
+    def _merge(self, manifest: dict, folders: list[str], buckets: Sequence[int] = range(BUCKETS)) -> DataFrame:
+        key, precedence, wanted = manifest["key"], manifest["precedence"], _is_in(manifest, buckets)
+        if len(folders) < 2 or not key:
+            return self._scan(manifest, folders).where(wanted)
         # The oldest folder is usually most of the table; only its contested rows need ranking.
-        oldest, *later = (reader.parquet(path).withColumn("_write", F.lit(at)) for at, path in enumerate(paths))
-        contenders = stack(later)
+        scans = (self._scan(manifest, [folder]).where(wanted) for folder in folders)
+        oldest, *later = (scan.withColumn("_write", F.lit(at)) for at, scan in enumerate(scans))
+        is_touched = _is_in(manifest, manifest.get("touched", ()))
+        touched, contenders = oldest.where(is_touched), stack(later)
         contested = contenders.select(*key)
         if precedence:
-            contenders = contenders.unionByName(oldest.join(contested, key, "left_semi"))
+            contenders = contenders.unionByName(touched.join(contested, key, "left_semi"))
         winners = greatest_per_key(contenders, key, [*precedence, "_write"])
-        return oldest.join(contested, key, "left_anti").unionByName(winners).select(*schema.names)
+        return stack([oldest.where(~is_touched), touched.join(contested, key, "left_anti"), winners]).drop("_write")
+
+    def _scan(self, manifest: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        if manifest["key"]:
+            schema.add(BUCKET, "integer").add(DELETED, "boolean")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, key: Sequence[str]) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         # A table of a few local figures would otherwise be spread over one file per core.
-        (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(f"{self.path}/{folder}")
+        rows = rows.coalesce(1) if rows.isLocal() else rows
+        if key:
+            rows = rows.withColumn(BUCKET, _bucket_of(key)).sortWithinPartitions(BUCKET)
+        rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
     def _publish(self, version: int, manifest: dict) -> None:
@@ -120,7 +153,10 @@ class StoredTable:
         version = self._latest_version()
         if version == 0:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return version, json.loads(self._files.read_text(_manifest_name(version)))
+        return version, self._manifest(version)
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(self._files.read_text(_manifest_name(version)))
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a stream's whole history."""
@@ -135,6 +171,21 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
+def _bucket_of(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), BUCKETS).cast("int")
+
+
+def _is_in(manifest: dict, buckets: Sequence[int]) -> Column:
+    """Whether a row may lie in one of the buckets. A manifest without ``touched`` describes files that have none."""
+    if "touched" not in manifest or len(buckets) == BUCKETS:
+        return F.lit(True)
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+
+
+def _distinct_values(rows: DataFrame, bucket: Column) -> list[int]:
+    return [value for (value,) in rows.select(bucket).distinct().collect()]
+
+
 class Outputs:
     """A job's output folder, holding one stored table per name.
 
