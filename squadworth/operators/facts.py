@@ -66,17 +66,22 @@ def daily_values(valuations: DataFrame) -> DataFrame:
     return usable_valuations(valuations).groupBy("player_id", "day").agg(F.expr(f"avg({LABEL}) AS {LABEL}"))
 
 
-def yearly_totals(appearances: DataFrame, valuations: DataFrame, *further: Column) -> DataFrame:
-    """The ``TOTALS`` of every player and year found in either table, and ``further`` aggregates of ``loaded_at``.
-
-    Both tables go through one aggregation, which pairs them by player and year without a join.
-    """
-    played = dated_appearances(appearances).selectExpr(*KEY, "loaded_at", "1L AS appearance_count", *STATS)
+def contributions(appearances: DataFrame, valuations: DataFrame, *keep: str) -> DataFrame:
+    """A row per fact that counts: its player and year, what it adds to the ``TOTALS``, and the columns ``keep``."""
+    played = dated_appearances(appearances).selectExpr(*KEY, *keep, "1L AS appearance_count", *STATS)
     valued = dated_valuations(valuations.where("player_id IS NOT NULL")).selectExpr(
         *KEY,
-        "loaded_at",
+        *keep,
         "1L AS valuation_rows",
         f"if({LABEL} IS NULL, 0L, 1L) AS valuation_count",
         f"{LABEL} AS value_sum",
     )
-    return stack([played, valued]).groupBy(*KEY).agg(*summed(*TOTALS), *further)
+    return stack([played, valued])
+
+
+def yearly_totals(appearances: DataFrame, valuations: DataFrame) -> DataFrame:
+    """The ``TOTALS`` of every player and year found in either table.
+
+    Both tables go through one aggregation, which pairs them by player and year without a join.
+    """
+    return contributions(appearances, valuations).groupBy(*KEY).agg(*summed(*TOTALS))

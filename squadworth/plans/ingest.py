@@ -1,7 +1,7 @@
 """Loading delivered CSV files into typed tables and into the stored profiles.
 
-A delivered file never changes, and no table takes the same file or record twice. So a job may be
-repeated, or run again after a stop, at any point.
+A file may arrive in parts, but a delivered line never changes, and no table takes the same line twice. So a
+job may be repeated, or run again after a stop, at any point.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadworth.operators.columns import without_nan
+from squadworth.operators.columns import stack, without_nan
 from squadworth.operators.joins import lookup_join
 from squadworth.operators.ranking import greatest_per_key
 from squadworth.runtime import materialize, run_together
 from squadworth.schemas import PLAYERS
 from squadworth.sources.deliveries import (
     FILE_KEY,
+    IS_RECORD,
     LINE_KEY,
     LOADED,
     SOURCE_FILES,
@@ -29,21 +30,33 @@ from squadworth.sources.deliveries import (
 from squadworth.sources.store import Outputs, StoredTable
 from squadworth.sources.tables import read_source
 
+RECORD_KEY = (*FILE_KEY, "line_no")
+TALLY = ("count(*) AS record_count", "bit_xor(xxhash64(line_no)) AS lines_digest")
+PROFILE = f"struct({', '.join(PLAYERS)})"
+UNDELIVERED = tuple(f"bigint(NULL) AS {name}" for name in LINE_KEY)
+
 
 def load_source_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered files of the four sources, and account for every record by file and status.
 
     Writes ``delivered_<source>`` for each source, ``refused_records`` and, last, the ``load_report``
-    that it returns. Files in the report are skipped from then on.
+    that it returns. A file is skipped for as long as the report covers just the lines that it has.
     """
     lines, outputs = read_source(spark, source_dir, "csv_lines"), Outputs(spark, output_dir)
-    report = outputs.table("load_report")
-    records = _check_once(_of_new_files(lines, report), *SOURCE_FILES.values())
-    parts = {f"delivered_{source}": loaded_rows(records, kind) for source, kind in SOURCE_FILES.items()}
-    parts["refused_records"] = refused_rows(records)
-    run_together(spark, (partial(_append_files, outputs.table(name), rows) for name, rows in parts.items()))
-    report.append(records.groupBy(*FILE_KEY, "status").agg(F.expr("count(*) AS record_count")))
-    return report.read()
+    report, refused = outputs.table("load_report"), outputs.table("refused_records", RECORD_KEY)
+    if report.exists():
+        lines = lookup_join(lines, materialize(_settled_files(lines, report.read())), FILE_KEY, "left_anti")
+    records = _check_once(lines, *SOURCE_FILES.values())
+    tables = [(outputs.table(f"delivered_{source}"), kind) for source, kind in SOURCE_FILES.items()]
+    loads = [partial(_append_lines, table, loaded_rows(records, kind)) for table, kind in tables]
+    run_together(spark, [*loads, partial(_set_aside, refused, records)])
+
+    def loaded_lines(table: StoredTable, kind: FileKind) -> DataFrame:
+        return table.read().select(*LINE_KEY, F.lit(kind.file_name).alias("file_name"), F.lit(LOADED).alias("status"))
+
+    stored = stack([refused.read().select(*RECORD_KEY, "status"), *(loaded_lines(*pair) for pair in tables)])
+    report.replace(stored.groupBy(*FILE_KEY, "status").agg(*map(F.expr, TALLY)))
+    return report.read().drop("lines_digest")
 
 
 def read_player_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,27 +69,36 @@ def upsert_player_profiles(spark: SparkSession, source_dir: str, output_dir: str
     """Merge the delivered profile files into ``current_players``, a stored copy of the profiles.
 
     The latest record of a player replaces their row as a whole. The copy remembers each row's delivery
-    and line, so an old delivery sent again never undoes a newer one. Unusable records go to
-    ``refused_profiles``. ``change_type`` compares each merged row with the ``players`` source.
+    and line, so an old delivery sent again never undoes a newer one. Players without a record follow the
+    ``players`` source, with which ``change_type`` compares each merged row. Unusable records go to
+    ``refused_profiles``.
     """
     kind, outputs = SOURCE_FILES["players"], Outputs(spark, output_dir)
     players = without_nan(read_source(spark, source_dir, "players"))
     current = outputs.table("current_players", ["player_id"], precedence=LINE_KEY)
 
     def copy_players() -> None:
-        if not current.exists():
-            undelivered = (f"bigint(NULL) AS {name}" for name in LINE_KEY)
-            current.replace(players.selectExpr("*", "'kept' AS change_type", *undelivered))
+        current.upsert(_not_yet_in(current, players).selectExpr("*", "'kept' AS change_type", *UNDELIVERED))
 
     lines = read_source(spark, source_dir, "csv_lines")
     records, _ = run_together(spark, [lambda: _check_once(lines, kind), copy_players])
     winners = greatest_per_key(loaded_rows(records, kind).where("player_id IS NOT NULL"), ["player_id"], LINE_KEY)
     merge = partial(current.upsert, _with_change_type(winners, players))
-    set_aside = partial(_append_files, outputs.table("refused_profiles"), refused_rows(records))
+    set_aside = partial(_set_aside, outputs.table("refused_profiles", RECORD_KEY), records)
     run_together(spark, [merge, set_aside])
     return current.read().drop(*LINE_KEY)
 
 
+def _append_lines(table: StoredTable, rows: DataFrame) -> None:
+    """Append the rows whose delivery and line ``table`` doesn't hold yet. Older deliveries aren't read."""
+    if table.exists():
+        (oldest,) = rows.agg(F.min("delivery_id")).first()
+        if oldest is None:
+            return
+        rows = rows.join(table.read().where(F.col("delivery_id") >= oldest), list(LINE_KEY), "left_anti")
+    table.append(rows)
+
+
 def _check_once(lines: DataFrame, *kinds: FileKind) -> DataFrame:
     """The checked records, materialized for several writes. Only refused ones still need their text."""
     refused_text = F.when(F.col("status") != LOADED, F.col("line_text"))
@@ -84,20 +106,35 @@ def _check_once(lines: DataFrame, *kinds: FileKind) -> DataFrame:
 
 
 def _with_change_type(incoming: DataFrame, players: DataFrame) -> DataFrame:
-    profile = f"struct({', '.join(PLAYERS)})"
-    change_type = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before <=> {profile} THEN 'kept' ELSE 'updated' END"
-    compared = incoming.join(players.selectExpr("player_id", f"{profile} AS before"), "player_id", "left")
+    change_type = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before <=> {PROFILE} THEN 'kept' ELSE 'updated' END"
+    compared = incoming.join(players.selectExpr("player_id", f"{PROFILE} AS before"), "player_id", "left")
     return compared.withColumn("change_type", F.expr(change_type)).drop("before")
 
 
-def _append_files(table: StoredTable, rows: DataFrame) -> None:
-    table.append(_of_new_files(rows, table))
-
-
-def _of_new_files(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """The rows of those files from which ``table`` holds nothing yet."""
-    if not table.exists():
-        return rows
-    file_key = [name for name in FILE_KEY if name in rows.columns]
-    held = materialize(table.read().select(*file_key).distinct())
-    return lookup_join(rows, held, file_key, "left_anti")
+def _not_yet_in(current: StoredTable, players: DataFrame) -> DataFrame:
+    """The profiles that the stored copy neither holds as they are nor has replaced by a delivered record."""
+    if not current.exists():
+        return players
+    held = current.read().selectExpr(f"{PROFILE} AS held", "delivery_id IS NOT NULL AS is_delivered")
+    is_covered = f"player_id = held.player_id AND (is_delivered OR held <=> {PROFILE})"
+    return players.join(held, F.expr(is_covered), "left_anti")
+
+
+def _set_aside(refused: StoredTable, records: DataFrame) -> None:
+    """Store the refused records. Those that were refused while their file had no header may have been loaded now."""
+    redeemed = None
+    if refused.exists():
+        loaded = records.where(F.col("status") == LOADED)
+        redeemed = refused.read().where("status = 'bad_header'").join(loaded, list(RECORD_KEY), "left_semi")
+    refused.upsert(refused_rows(records), deleted=redeemed)
+
+
+def _settled_files(lines: DataFrame, report: DataFrame) -> DataFrame:
+    """The files with a usable header whose records are exactly those that the report covers."""
+    reported = (
+        report.where("status != 'bad_header'")
+        .groupBy(*FILE_KEY)
+        .agg(F.expr("sum(record_count) AS record_count"), F.expr("bit_xor(lines_digest) AS lines_digest"))
+    )
+    delivered = lines.where(IS_RECORD).groupBy(*FILE_KEY).agg(*map(F.expr, TALLY))
+    return delivered.join(reported, delivered.columns, "left_semi").select(*FILE_KEY)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadworth.layout import KEY, PANEL_COLUMNS
-from squadworth.operators.facts import PLAYED, TOTALS, VALUED, summed, yearly_totals
+from squadworth.operators.facts import PLAYED, TOTALS, VALUED, summed
 from squadworth.operators.panel import feature_rows
-from squadworth.runtime import materialize, run_together
+from squadworth.runtime import materialize
 from squadworth.schemas import Sources
-from squadworth.sources.store import Outputs, StoredTable
+from squadworth.sources.fact_log import FactLog
+from squadworth.sources.store import Outputs
 from squadworth.sources.tables import read_sources
 
 NEW_LOAD_START = "2022-07-01 00:00:00"
-FEATURE_TABLE, TOTALS_TABLE = "refreshed_features", "running_totals"
+FEATURE_TABLE, TOTALS_TABLE, LOG_TABLE = "refreshed_features", "running_totals", "fact_log"
 
 
 def refresh_player_year_features(
@@ -28,67 +29,50 @@ def refresh_player_year_features(
     """
     sources, outputs = read_sources(spark, source_dir), Outputs(spark, output_dir)
     start = F.lit(since).cast("timestamp_ntz")
-    if not outputs.table(FEATURE_TABLE).exists():
-        merge_new_facts(outputs, _with_facts(sources, F.col("loaded_at") < start))
-    merge_new_facts(outputs, sources)
+    log = FactLog(outputs.table(LOG_TABLE))
+    log.take(sources.appearances, sources.player_valuations, is_history=F.col("loaded_at") < start)
+    for load in (1, log.last_load()):
+        merge_loads(outputs, log, load, sources)
     change_type = (
         F.when(F.col("complete_at") >= start, "inserted").when(F.col("loaded_at") >= start, "updated").otherwise("kept")
     )
     return outputs.read(FEATURE_TABLE).select(*PANEL_COLUMNS, change_type.alias("change_type"))
 
 
-def merge_new_facts(outputs: Outputs, sources: Sources) -> None:
-    """Merge the facts loaded since the last call into the stored feature table.
+def merge_loads(outputs: Outputs, log: FactLog, through: int, sources: Sources) -> None:
+    """Merge the logged loads up to number ``through`` into the stored feature table.
 
     ``running_totals`` holds the sums of every player and year, also those still waiting for an
-    appearance or a valuation. Only the feature rows whose totals changed are rebuilt. Each table takes
-    just what is newer than its own latest ``loaded_at``, so a repeated or stopped call counts nothing
-    twice. Facts must therefore become visible in load order, and those of one ``loaded_at`` together.
+    appearance or a valuation. Only the buckets of the touched keys are read, and only those feature rows rebuilt.
+    Each table notes its last load together with its rows, so a repeated or stopped call counts nothing twice.
     """
     totals, features = outputs.table(TOTALS_TABLE, KEY), outputs.table(FEATURE_TABLE, KEY)
-    new_to_totals, new_to_features = run_together(
-        outputs.spark, [lambda: _is_new_to(totals), lambda: _is_new_to(features)]
-    )
-    new_sums = _sums_of(_with_facts(sources, new_to_totals))
-    totals.upsert(_added_to(totals.read(), materialize(new_sums)) if totals.exists() else new_sums)
-
-    changed = totals.read().where(new_to_features).withColumn("complete_at", F.greatest("played_at", "valued_at"))
-    features.upsert(feature_rows(changed, sources.players, sources.clubs, keep=("complete_at", "loaded_at")))
-
-
-def _sums_of(load: Sources) -> DataFrame:
-    """A load's yearly totals, with when the first appearance, the first valuation and the last fact came."""
-    return yearly_totals(
-        load.appearances,
-        load.player_valuations,
-        F.expr(f"min(loaded_at) FILTER (WHERE {PLAYED}) AS played_at"),
-        F.expr(f"min(loaded_at) FILTER (WHERE {VALUED}) AS valued_at"),
+    in_totals, in_features = (table.progress().get("load", 0) for table in (totals, features))
+    if in_totals < through:
+        sums = _sums_of(log.between(in_totals, through))
+        if in_totals:
+            sums = materialize(sums)
+            sums = _added_up(totals.read_keys(sums).unionByName(sums))
+        totals.upsert(sums, {"load": through})
+    if in_features < through:
+        changed = totals.read()
+        if in_features:
+            changed = totals.read_keys(log.between(in_features, through).select(*KEY).distinct())
+        changed = changed.withColumn("complete_at", F.greatest("played_at", "valued_at"))
+        rebuilt = feature_rows(changed, sources.players, sources.clubs, keep=("complete_at", "loaded_at"))
+        features.upsert(rebuilt, {"load": through})
+
+
+def _sums_of(facts: DataFrame) -> DataFrame:
+    """Yearly totals, with when the first appearance, the first valuation and the last fact came."""
+    first_loads = f"if({PLAYED}, loaded_at, NULL) AS played_at", f"if({VALUED}, loaded_at, NULL) AS valued_at"
+    return _added_up(facts.selectExpr("*", *first_loads))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*KEY).agg(
+        *summed(*TOTALS),
+        F.expr("min(played_at) AS played_at"),
+        F.expr("min(valued_at) AS valued_at"),
         F.expr("max(loaded_at) AS loaded_at"),
     )
-
-
-def _added_to(stored: DataFrame, new_sums: DataFrame) -> DataFrame:
-    """The revised totals of the players and years that ``new_sums`` touches."""
-    return (
-        stored.join(new_sums, list(KEY), "left_semi")
-        .unionByName(new_sums)
-        .groupBy(*KEY)
-        .agg(
-            *summed(*TOTALS),
-            F.expr("min(played_at) AS played_at"),
-            F.expr("min(valued_at) AS valued_at"),
-            F.expr("max(loaded_at) AS loaded_at"),
-        )
-    )
-
-
-def _is_new_to(table: StoredTable) -> Column:
-    """Whether a row was loaded after everything in ``table``, as a comparison that reaches the scan."""
-    latest = table.read_unmerged().selectExpr("string(max(loaded_at))").first()[0] if table.exists() else None
-    return F.lit(True) if latest is None else F.col("loaded_at") > F.lit(latest).cast("timestamp_ntz")
-
-
-def _with_facts(sources: Sources, condition: Column) -> Sources:
-    return sources._replace(
-        appearances=sources.appearances.where(condition), player_valuations=sources.player_valuations.where(condition)
-    )

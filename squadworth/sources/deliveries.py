@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from squadworth.functions.csv_fields import cast_field_sql, null_if_missing, split_fields, typed_field_sql
 from squadworth.functions.dates import is_unreadable_day
 from squadworth.functions.sql_text import quoted, string
-from squadworth.layout import FEATURES
+from squadworth.layout import FEATURES, LEVELS, indicator_name
 from squadworth.operators.joins import lookup_join
 from squadworth.runtime import spread
 from squadworth.schemas import DATE_COLUMNS, Schema, Sources, csv_name, file_schema
@@ -23,6 +23,7 @@ from squadworth.schemas import DATE_COLUMNS, Schema, Sources, csv_name, file_sch
 FILE_KEY = ("delivery_id", "file_name")
 LINE_KEY = ("delivery_id", "line_no")
 LOADED = "loaded"
+IS_RECORD = "line_no > 1 AND line_text != ''"
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,18 @@ class FileKind:
     schema: Schema
     date_columns: Mapping[str, bool] = field(default_factory=dict)
     allow_extra_columns: bool = True
+    other_spellings: Mapping[str, str] = field(default_factory=dict)
 
 
 SOURCE_FILES = {
     name: FileKind(csv_name(name), file_schema(name), DATE_COLUMNS.get(name, {})) for name in Sources._fields
 }
-SCORING_FILE = FileKind(csv_name("new_players"), dict.fromkeys(FEATURES, "double"), allow_extra_columns=False)
+SCORING_FILE = FileKind(
+    csv_name("new_players"),
+    dict.fromkeys(FEATURES, "double"),
+    allow_extra_columns=False,
+    other_spellings={f"{name}_{level}": indicator_name(name, level) for name in LEVELS for level in LEVELS[name]},
+)
 
 
 def check_records(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
@@ -48,7 +55,7 @@ def check_records(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
     and ``loaded``. A loaded record has its fields in ``values``, in the order of its kind's schema.
     """
     lines = lines.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
-    bodies = spread(lines.where("line_no > 1 AND line_text != ''"), LINE_KEY)
+    bodies = spread(lines.where(IS_RECORD), LINE_KEY)
     records = bodies.withColumn("fields", split_fields("line_text"))
     values = F.transform("places", lambda place: null_if_missing(F.get("fields", place)))
     status = F.coalesce(
@@ -83,9 +90,16 @@ def _usable_headers(lines: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
     """Per file whose header names each needed column once: its field count and those columns' places."""
     needed = ", ".join(f"{string(kind.file_name)}, array({', '.join(map(string, kind.schema))})" for kind in kinds)
     lenient = F.col("file_name").isin([kind.file_name for kind in kinds if kind.allow_extra_columns])
+    respelled = (
+        f"{string(f'{kind.file_name}/{other}')}, {string(name)}"
+        for kind in kinds
+        for other, name in kind.other_spellings.items()
+    )
+    usual_name = f"coalesce(CAST(map({', '.join(respelled)}) AS map<string, string>)[file_name || '/' || name], name)"
     return (
         lines.where("line_no = 1")
         .withColumns({"names": split_fields("line_text"), "needed": F.expr(f"map({needed})[file_name]")})
+        .withColumn("names", F.expr(f"transform(names, name -> {usual_name})"))
         .where("array_sort(filter(names, name -> array_contains(needed, name))) = array_sort(needed)")
         .where(lenient | F.expr("array_size(names) = array_size(needed)"))
         .selectExpr(

@@ -1,0 +1,81 @@
+"""A log that takes each appearance and valuation from the source files exactly once.
+
+A fact is new if its file is. Its ``loaded_at`` plays no part in that, so stamps may repeat and a feed may lag.
+Files may also be archived, moved or rewritten: a row that was counted in a file which is gone doesn't count
+again where it turns up unchanged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Set
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from squadworth.operators.columns import stack
+from squadworth.operators.facts import contributions
+from squadworth.runtime import materialize
+from squadworth.sources.store import StoredTable
+
+# Spark applies a filter on this to its list of files, so the others are never opened.
+FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+class FactLog:
+    """What each fact adds to the yearly totals, in numbered loads."""
+
+    def __init__(self, table: StoredTable):
+        self._table = table
+
+    def last_load(self) -> int:
+        """The number of the latest load, 0 before the first."""
+        return self._table.progress().get("load", 0)
+
+    def between(self, after: int, through: int) -> DataFrame:
+        """The facts that count in the loads above ``after``, up to ``through``."""
+        return self._table.read().where(f"counts AND load > {after} AND load <= {through}")
+
+    def take(self, appearances: DataFrame, valuations: DataFrame, is_history: Column) -> None:
+        """Add the facts of unseen files as a load. The first call makes two: those that are history, and the rest."""
+        progress = self._table.progress()
+        listing = stack(facts.selectExpr(f"{FILE_ID} AS file") for facts in (appearances, valuations))
+        present, seen = {file for (file,) in listing.distinct().collect()}, set(progress.get("files", ()))
+        if progress and present <= seen:
+            return
+        unseen = (_identified(facts.where(_among(FILE_ID, present - seen))) for facts in (appearances, valuations))
+        arrived = contributions(*unseen, "loaded_at", "file", "digest")
+        any_gone = progress.get("any_gone", False) or not seen <= present
+        arrived = self._without_returners(arrived, present & seen) if any_gone else _counting(arrived)
+        load = progress.get("load", 1) + 1
+        number = F.lit(load) if progress else F.when(is_history, 1).otherwise(load)
+        progress = {"load": load, "files": sorted(present), "any_gone": any_gone}
+        self._table.append(arrived.withColumn("load", number), progress)
+
+    def _without_returners(self, arrived: DataFrame, remaining: Set[int]) -> DataFrame:
+        """Of each arrived row, as many copies don't count as were counted beyond those in the ``remaining`` files."""
+        arrived, row = materialize(arrived), ["loaded_at", "digest"]
+        earliest = F.lit(arrived.selectExpr("string(min(loaded_at))").first()[0]).cast("timestamp_ntz")
+        # A file that went and came back is in the log twice, but holds its rows once.
+        in_files = (
+            self._table.read()
+            .where(F.col("loaded_at") >= earliest)
+            .groupBy(*row, "file")
+            .agg(F.expr("count_if(counts) AS counted"), F.expr("count(*) DIV size(collect_set(load)) AS held"))
+        )
+        surplus = F.sum(F.col("counted") - F.when(_among("file", remaining), F.col("held")).otherwise(0))
+        missed = materialize(in_files.groupBy(*row).agg(surplus.alias("missed")).where("missed > 0"))
+        is_further_copy = F.row_number().over(Window.partitionBy(*row).orderBy("file")) > F.col("missed")
+        returned = arrived.join(missed, row).withColumn("counts", is_further_copy).drop("missed")
+        return stack([_counting(arrived.join(missed, row, "left_anti")), returned])
+
+
+def _identified(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("*", f"{FILE_ID} AS file", "xxhash64(to_json(struct(*))) AS digest")
+
+
+def _counting(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("counts", F.lit(True))
+
+
+def _among(file: str, files: Set[int]) -> Column:
+    return F.expr(f"{file} IN ({', '.join(f'{one}L' for one in files)})") if files else F.lit(False)

@@ -96,6 +96,46 @@ def test_a_refresh_needs_only_the_new_facts(spark, tables, made_up_dir, tmp_path
     assert_same_rows(refreshed, run_sql(made_up_dir, refresh_sql.REFRESH_PLAYER_YEAR_FEATURES))
 
 
+def test_equal_stamps_lagging_feeds_and_moved_files_count_each_fact_once(spark, tmp_path):
+    def run(folder):
+        refreshed = refresh.refresh_player_year_features(spark, str(folder), str(tmp_path / "out"))
+        return rows_of(refreshed, "goals", LABEL)
+
+    played = {"player_id": 1, "date": "2020-01-01", "loaded_at": datetime(2023, 1, 2)}
+    valued = {"player_id": 1, "datetime": "2020-01-01", "loaded_at": datetime(2023, 1, 1)}
+    sources = {
+        "players": [{"player_id": 1, "current_club_id": 1, "date_of_birth": "2000-01-01"}],
+        "clubs": [{"club_id": 1}],
+        "appearances": [played | {"goals": 2}, played | {"goals": 3}, played | {"goals": 2}],
+        "player_valuations": [valued | {LABEL: 10.0}, valued | {LABEL: 30.0}],
+    }
+    for name, rows in sources.items():
+        arrive(tmp_path / "in", name, rows[:1])
+    assert run(tmp_path / "in") == [(2, 10)]
+    for name in FACTS:
+        arrive(tmp_path / "in", name, sources[name][1:])
+    for commit in (1, 2, 2):
+        with stopped_at(commit):
+            run(tmp_path / "in")
+    assert run(tmp_path / "in") == [(7, 20)]
+    sources["appearances"].append(played | {"goals": 2})
+    assert run(league.write_sources(tmp_path / "rewritten", **sources)) == [(9, 20)]
+
+
+def test_a_file_that_arrives_in_parts_is_fully_accounted_for(spark, tables, made_up_dir, tmp_path):
+    # Every other file also comes without its header at first.
+    part = [row for row in tables["csv_lines"] if (row["line_no"] + row["delivery_id"]) % 2]
+    first = league.write_sources(tmp_path / "in", players=tables["players"][::2], csv_lines=part)
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    for job in (ingest.load_source_files, ingest.upsert_player_profiles):
+        job(spark, first, outputs.path)
+        expected = run_sql(made_up_dir, getattr(ingest_sql, job.__name__.upper()))
+        assert_same_rows(job(spark, made_up_dir, outputs.path), expected)
+    assert_same_rows(outputs.read("delivered_players"), run_sql(made_up_dir, ingest_sql.READ_PLAYER_FILES))
+    refused_players = outputs.read("refused_records").where("file_name = 'players.csv'")
+    assert_same_rows(outputs.read("refused_profiles"), refused_players)
+
+
 def test_a_saved_model_scores_without_the_training_tables(spark, tables, made_up_dir, tmp_path):
     scoring.lasso_fit(spark, made_up_dir, str(tmp_path / "out"))
     pq.write_table(league.table("prospects", tables["prospects"]), tmp_path / "prospects.parquet")
