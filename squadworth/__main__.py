@@ -5,19 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from squadworth.catalog import JOBS
+from squadworth.catalog import JOBS, Job
 from squadworth.sources.store import Outputs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job; a job's keyword parameters become its options."""
     parser = argparse.ArgumentParser(prog="squadworth", description="Estimate what football players are worth.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -27,18 +27,20 @@ def build_parser() -> argparse.ArgumentParser:
         for option in inspect.signature(job).parameters.values():
             if option.default not in (option.empty, None):
                 flag = f"--{option.name.replace('_', '-')}"
-                default = option.default
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+                kind = type(option.default)
+                reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+                command.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. One that writes no tables itself has its result stored under its own name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, output_dir, show = (options.pop(key) for key in ("job", "output_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("squadworth").setLevel(logging.INFO)
-    spark, job = SparkSession.builder.appName(f"squadworth {name}").getOrCreate(), JOBS[name]
+    session = SparkSession.builder.appName(f"squadworth {name}")
+    spark, job = session.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate(), jobs[name]
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, output_dir=output_dir, **options)
     else:

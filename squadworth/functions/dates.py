@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 TIME = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
+# ISO 8601 calendar dates and times, and how their compact forms are spelled out.
+ISO_FORM = r"\A\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[T ].*)?)?)?\s*\z"
+COMPACT_FORMS = {
+    r"\A(\s*\d{4})(\d\d)(\d\d)(?!\d)": "$1-$2-$3",
+    r"(?<=\d[T ])(\d\d)(\d\d)(\d\d)(?!\d)": "$1:$2:$3",
+    r"(?<=\d[T ])(\d\d):?(\d\d)(?![\d:])": "$1:$2:00",
+}
+
 
 def _has_day_shape(text: Column | str, allow_time: bool) -> Column:
     return F.rlike(text, F.lit(rf"\A{DAY}(?:{TIME})?\z" if allow_time else rf"\A{DAY}\z"))
@@ -33,13 +41,18 @@ def utc_wall_clock(instant: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str, pattern: str | None = None, *, strict: bool = True) -> Column:
-    """Text as a timestamp without zone, by ``pattern`` or else in any ISO form.
+    """Text as a timestamp without zone, by ``pattern`` or else as an ISO 8601 calendar date.
 
+    That is a year from 0001, a month or a day (``2020``, ``2020-01``, ``2020-01-05``, ``20200105``). After a day may
+    come ``T`` or a space, a time (``10:30``, ``10:30:15.5``, ``103015``) and a zone, which is ignored.
     Null stays null. Unreadable text fails the job if ``strict``, and becomes null otherwise.
     """
     text = F.col(text) if isinstance(text, str) else text
     if pattern is None:
-        parsed = text.try_cast("timestamp_ntz")
+        spelled_out = text
+        for compact, full in COMPACT_FORMS.items():
+            spelled_out = F.regexp_replace(spelled_out, compact, full)
+        parsed = F.regexp_extract(spelled_out, ISO_FORM, 0).try_cast("timestamp_ntz")
     else:
         # Spark has no try_to_timestamp_ntz; naming UTC on the way in and out keeps the wall-clock time.
         parsed = utc_wall_clock(F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X")))

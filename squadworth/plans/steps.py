@@ -34,16 +34,18 @@ def select_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "appearances").select("player_id", "date", *STATS)
 
 
-def parse_date_format(spark: SparkSession, source_dir: str, pattern: str = "yyyy-MM-dd") -> DataFrame:
-    """Each valuation's date text beside its reading by ``pattern``, null where that fails."""
+def parse_date_format(
+    spark: SparkSession, source_dir: str, pattern: str = "yyyy-MM-dd", strict: bool = False
+) -> DataFrame:
+    """Each valuation's date text beside its reading by ``pattern``. Bad text is null, or an error if ``strict``."""
     valuations = read_source(spark, source_dir, "player_valuations")
-    valued_at = parse_timestamp("datetime", pattern, strict=False)
+    valued_at = parse_timestamp("datetime", pattern, strict=strict)
     return valuations.select("player_id", "datetime", valued_at.alias("valued_at"))
 
 
-def parse_date_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The profiles' birth and contract dates read in any ISO form, keeping a time of day."""
-    parsed = (parse_timestamp(name, strict=False).alias(name) for name in DATE_COLUMNS["players"])
+def parse_date_inferred(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The profiles' birth and contract dates as ISO dates and times. Bad text is null, or an error if ``strict``."""
+    parsed = (parse_timestamp(name, strict=strict).alias(name) for name in DATE_COLUMNS["players"])
     return read_source(spark, source_dir, "players").select("player_id", *parsed)
 
 

@@ -17,13 +17,19 @@ from squadworth.schemas import Schema
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema | None = None, *, multi_line: bool | None = None, marks: bool = True
+) -> DataFrame:
     """Read a file, or a folder of files with one header, into typed columns.
 
     With a ``schema``, columns may stand in any order, extra ones are ignored, and a missing column or
     a bad number is an error. Without one, an extra pass finds the narrowest type of each column.
+    An empty field is null, and with ``marks`` so are ``NA`` and its like.
+
+    ``multi_line`` says whether quoted fields may hold line breaks, in which case a file can't be split over tasks.
+    If it isn't given, an extra pass finds out.
     """
-    text = _read_text_columns(spark, path)
+    text = _read_text_columns(spark, path, multi_line, marks)
     schema = schema or _infer_schema(text)
     require_columns(text, schema, path)
     return _convert(text, schema)
@@ -45,13 +51,17 @@ def read_scoring_csv(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files, one per partition, that ``read_csv`` reads back."""
-    rows.write.csv(path, **DIALECT)
+    # Left to itself, Spark wouldn't quote a field for holding a carriage return.
+    rows.write.csv(path, quoteAll=True, **DIALECT)
 
 
-def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+def _read_text_columns(spark: SparkSession, path: str, multi_line: bool | None = None, marks: bool = True) -> DataFrame:
+    if multi_line is None:
+        ends_inside_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+        multi_line = not spark.read.text(path).where(ends_inside_quotes).isEmpty()
     # A declared schema would bind by position, and Spark knows only one mark for a missing value.
-    text = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **DIALECT)
-    return text.withColumns({name: null_if_missing(F.expr(quoted(name))) for name in text.columns})
+    text = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, **DIALECT)
+    return text.withColumns({name: null_if_missing(F.expr(quoted(name))) for name in text.columns}) if marks else text
 
 
 def _value_sql(name: str, sql_type: str) -> str:

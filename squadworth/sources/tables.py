@@ -1,4 +1,4 @@
-"""A source folder: one ``NAME.parquet`` or ``NAME.csv`` per table, each a file or a folder of files."""
+"""A source folder: a ``NAME.parquet`` or ``NAME.csv``, each a file or folder, or a stored table ``NAME``."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from squadworth.functions.dates import utc_wall_clock
-from squadworth.operators.columns import require_columns
+from squadworth.layout import FEATURES
+from squadworth.operators.columns import numeric_columns, require_columns
 from squadworth.runtime import run_together
 from squadworth.schemas import LOADED_AT, SCHEMAS, Sources, csv_name, file_schema
 from squadworth.sources.csv_files import read_csv, read_scoring_csv
 from squadworth.sources.files import Folder
+from squadworth.sources.footers import failing_on_marks, marked_schema, require_in_every_file
+from squadworth.sources.store import StoredTable
 
 FILES_PER_BATCH = 10_000
 # By default a stream ignores a file that was written a week before the newest one, as a late delivery may be.
@@ -25,16 +28,37 @@ ENCODED_SOURCE = "new_players"
 def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source with every column that it stores, after checking that the declared ones are there."""
     folder = Folder(spark, source_dir)
-    if not folder.has(f"{name}.parquet") and folder.has(csv_name(name)):
-        return _read_export(spark, f"{source_dir}/{csv_name(name)}", name)
-    return _read_parquet(spark, f"{source_dir}/{name}.parquet", name)
+    if not folder.has(f"{name}.parquet"):
+        if folder.has(csv_name(name)):
+            return _read_export(spark, f"{source_dir}/{csv_name(name)}", name)
+        if folder.has(name):
+            stored = StoredTable(spark, f"{source_dir}/{name}").read()
+            require_columns(stored, SCHEMAS[name], name)
+            return stored
+    return _read_parquet(spark, source_dir, name)
 
 
 def as_declared(stored: DataFrame, name: str) -> DataFrame:
-    """Exactly the declared columns of source ``name``, with the declared types."""
+    """Exactly the declared columns of source ``name``, with the declared types. A value that doesn't fit is an error.
+
+    Encoded features that are stored as fractions stay fractions.
+    """
     if stored.dtypes == list(SCHEMAS[name].items()):
         return stored
-    return stored.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+    kinds, numeric = dict(stored.dtypes), numeric_columns(stored)
+
+    def converted(column: str, kind: str) -> str:
+        value = column
+        if kinds[column] in ("float", "double") and kind == "bigint":
+            value, kind = f"nanvl({column}, NULL)", "double" if name == ENCODED_SOURCE and column in FEATURES else kind
+        if kinds[column] == kind:
+            return value
+        cast = f"try_cast({value} AS {kind})"
+        fits = f"try_cast({cast} AS {kinds[column]}) = {value}" if column in numeric else f"{cast} IS NOT NULL"
+        failure = f"raise_error('{name}.{column} holds a value that is no {kind}: ' || string({column}))"
+        return f"if({value} IS NULL OR {fits}, {cast}, {failure})"
+
+    return stored.selectExpr(*(f"{converted(column, kind)} AS {column}" for column, kind in SCHEMAS[name].items()))
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -58,18 +82,22 @@ def read_sources(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files of one source as a stream in its declared schema, including files added later."""
+    """The Parquet files of one source as a stream in its declared schema, including files added later.
+
+    The files that are there at the start are checked for missing columns at once, and later ones as they are read.
+    """
     path = f"{source_dir}/{name}.parquet"
-    checked_schema = _read_parquet(spark, path, name).schema
-    reader = spark.readStream.schema(checked_schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    schema = marked_schema(_read_parquet(spark, source_dir, name).schema, SCHEMAS[name])
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
     if Folder(spark, source_dir).is_file(f"{name}.parquet"):
         # The file source takes a folder or a pattern, but not the name of one file.
         path = f"{source_dir}/{{{name}.parquet}}"
-    return as_declared(reader.parquet(path), name)
+    return as_declared(failing_on_marks(reader.parquet(path), SCHEMAS[name]), name)
 
 
-def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Checks the columns in a file's footer. Given a schema instead, Spark would fill a missing one with nulls."""
+def _read_parquet(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Checks the columns of every file. Spark takes them from one, and fills in nulls where another lacks any."""
+    path = f"{source_dir}/{name}.parquet"
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
@@ -78,6 +106,8 @@ def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
         # The folder exists, but no file has arrived yet.
         return spark.read.schema(", ".join(map(" ".join, SCHEMAS[name].items()))).parquet(path)
     require_columns(stored, SCHEMAS[name], name, exact=name == ENCODED_SOURCE)
+    if not Folder(spark, source_dir).is_file(f"{name}.parquet"):
+        require_in_every_file(spark, path, stored.schema, SCHEMAS[name])
     return stored
 
 

@@ -42,6 +42,18 @@ def test_timestamps_keep_a_wall_clock_time_that_the_session_zone_skips(evaluate)
     assert evaluate(dates.parse_timestamp("x", "dd.MM.yyyy HH:mm"), ["27.09.2020 02:30", None]) == [skipped, None]
 
 
+def test_compact_iso_forms_are_read_and_impossible_years_are_not(evaluate):
+    expected = {
+        "20200105": datetime(2020, 1, 5),
+        "20200105T103015Z": datetime(2020, 1, 5, 10, 30, 15),
+        "20200105T1030+0100": datetime(2020, 1, 5, 10, 30),
+        "2020-01-05T10:30:15.5": datetime(2020, 1, 5, 10, 30, 15, 500_000),
+        "2020-01": datetime(2020, 1, 1),
+        **dict.fromkeys(["0000-01-01", "00000101", "20200230", "202001", "-2020-01-01", "10:30:00"]),
+    }
+    assert evaluate(dates.parse_timestamp("x", strict=False), list(expected)) == list(expected.values())
+
+
 def test_lenient_parsing_by_pattern_gives_null_for_any_other_form(evaluate):
     texts = ["2020-01-02 00:00:00", "x", "2020-1-2", "2019-02-30", ""]
     assert set(evaluate(dates.parse_timestamp("x", "yyyy-MM-dd", strict=False), texts)) == {None}

@@ -5,11 +5,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from squadworth.layout import FEATURES
 from squadworth.operators.columns import SchemaError
-from squadworth.plans import features, scoring
+from squadworth.plans import features, scoring, steps
 from squadworth.runtime import small_table
 from squadworth.schemas import CLUBS, Sources, csv_name
 from squadworth.sources.csv_files import read_csv, read_scoring_csv, write_csv
@@ -49,6 +49,7 @@ def test_a_missing_csv_column_or_bad_number_is_an_error(spark, csv_file):
 
 def test_written_csv_reads_back_exactly(spark, tmp_path):
     values = [(2**63 - 1, 1.6e8, ' "a", b\\'), (-1, 1e-7, "Жуков "), (0, None, None)]
+    values += [(1, 0.5, 'two\nlines, "quoted"\n'), (2, 0.5, "old\rand\r\nnew")]
     write_csv(small_table(spark, values, "id bigint, value double, text string"), str(tmp_path / "out"))
     assert rows_of(read_csv(spark, str(tmp_path / "out"))) == sorted(values)
 
@@ -65,7 +66,7 @@ def test_scoring_files_must_hold_exactly_the_features(spark, csv_file):
 def test_a_folder_of_csv_exports_gives_the_same_features_and_values(spark, made_up_dir, tmp_path):
     for name in (*Sources._fields, "new_players"):
         rows = read_source(spark, made_up_dir, name).drop("loaded_at", "request_id")
-        write_csv(rows.replace("2020-01-01\n", "unknown"), str(tmp_path / csv_name(name)))
+        write_csv(rows, str(tmp_path / csv_name(name)))
     from_csv, from_parquet = (features.training_matrix(spark, str(folder)) for folder in (tmp_path, made_up_dir))
     assert_same_rows(from_csv, from_parquet)
     from_csv, from_parquet = (scoring.score_new_players(spark, str(folder)) for folder in (tmp_path, made_up_dir))
@@ -94,3 +95,46 @@ def test_requests_encoded_for_another_model_are_refused(spark, tmp_path):
         pq.write_table(other, Path(folder, "new_players.parquet"))
         with pytest.raises(SchemaError):
             scoring.score_new_players(spark, folder)
+
+
+def write_appearance_files(folder, *misnamed):
+    """A file per flag, in which ``goals`` is called ``goal`` if the flag is set."""
+    target, rows = folder / "appearances.parquet", league.table("appearances", [{"player_id": 1, "goals": 4}])
+    target.mkdir(parents=True, exist_ok=True)
+    for flag in misnamed:
+        file = target / f"part {len(list(target.iterdir()))}.parquet"
+        pq.write_table(rows.rename_columns({"goals": "goal"}) if flag else rows, file)
+    return str(folder)
+
+
+@pytest.mark.parametrize("bad", [0, 1, 2])
+def test_a_column_missing_from_any_one_file_is_an_error(spark, tmp_path, bad):
+    folder = write_appearance_files(tmp_path, *(at == bad for at in range(3)))
+    for read in (read_source, stream_source):
+        with pytest.raises(SchemaError, match=rf"(appearances|{bad}\.parquet) lacks the columns \['goals'\]"):
+            read(spark, folder, "appearances")
+
+
+def test_a_stream_fails_on_a_file_that_arrives_without_a_column(spark, tmp_path):
+    stream = stream_source(spark, write_appearance_files(tmp_path / "in", False), "appearances")
+    write_appearance_files(tmp_path / "in", True)
+    writer = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "progress"))
+    with pytest.raises(StreamingQueryException, match=r"1\.parquet lacks the column goals"):
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def test_a_stored_value_that_does_not_fit_its_declared_type_is_an_error(spark, tmp_path):
+    def seats(*values):
+        clubs = league.table("clubs", [{}] * len(values)).set_column(3, "stadium_seats", pa.array(values))
+        pq.write_table(clubs, tmp_path / "clubs.parquet")
+        return rows_of(read_source(spark, str(tmp_path), "clubs"), "stadium_seats")
+
+    assert seats(500.0, float("nan")) == [(None,), (500,)]
+    with pytest.raises(PySparkException, match="clubs.stadium_seats holds a value that is no bigint: 500.5"):
+        seats(500.5)
+
+
+@pytest.mark.parametrize("job", [steps.parse_date_format, steps.parse_date_inferred])
+def test_date_jobs_can_fail_on_a_bad_date(spark, made_up_dir, job):
+    with pytest.raises(PySparkException, match="unreadable date"):
+        job(spark, made_up_dir, strict=True).collect()
