@@ -9,8 +9,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,9 @@ from squadworth.layout import indicator_name
 from squadworth.models.lasso import lasso
 from squadworth.models.linear import LinearModel, PrincipalAxes, Scaler, ridge, unscaled_least_squares
 from squadworth.models.projection import with_scores
-from squadworth.operators.encoding import distinct_levels, with_indicators
+from squadworth.operators.encoding import learn_levels, with_slots
 from squadworth.operators.moments import Moments, total_moments
+from squadworth.runtime import materialize
 
 
 def _param(name: str, meaning: str) -> Param:
@@ -38,37 +39,62 @@ class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
         return total_moments(rows.withColumn("_no_label", F.lit(0)), [*self.getInputCols(), "_no_label"])
 
 
-class IndicatorEncoder(_Stage, Estimator):
-    """Replaces text columns by one named 0/1 column per value seen, in alphabetical order, none dropped.
+class IndicatorEncoder(_Stage, HasOutputCol, Estimator):
+    """Replaces text columns by indicators for every value seen, in alphabetical order, none dropped.
 
-    More than ``maxLevels`` values, or two that differ only in case, can't be columns and are an error;
-    ``sparse_indicators`` has neither limit.
+    There may be any number of levels: they stay a table, and ``outputCol`` lists the slots of a row's indicators.
+    For the stages that take columns, the first ``namedLevels`` indicators are also added as named 0/1 columns.
     """
 
-    maxLevels = _param("maxLevels", "most indicator columns that may be created")
+    namedLevels = _param("namedLevels", "how many indicators also get a column of their own")
 
-    def __init__(self, maxLevels: int = 1_000, **parameters):
-        super().__init__(maxLevels=maxLevels, **parameters)
+    def __init__(self, outputCol: str = "indicator_slots", namedLevels: int = 100, **parameters):
+        super().__init__(outputCol=outputCol, namedLevels=namedLevels, **parameters)
 
     def _fit(self, dataset: DataFrame) -> IndicatorEncoderModel:
-        columns, limit = self.getInputCols(), self.getOrDefault(self.maxLevels)
-        found = sorted(distinct_levels(dataset, columns).take(limit + 1))
-        if len(found) > limit:
-            raise ValueError(f"{columns} have more than {limit} levels")
-        if len({indicator_name(*row) for row in found}) < len(found):
-            raise ValueError(f"{columns} have levels that differ only in case")
-        levels = [[level for source, level in found if source == column] for column in columns]
-        return IndicatorEncoderModel(inputCols=columns, levels=levels)
+        levels, named = materialize(learn_levels(dataset, self.getInputCols())), {}
+        for column, level, slot in levels.orderBy("slot").take(self.getOrDefault(self.namedLevels)):
+            name = indicator_name(column, level)
+            # Spark can't tell column names apart by case.
+            named[f"{name}#{slot}" if name in named else name] = slot
+        model = self._copyValues(IndicatorEncoderModel(namedSlots=named))
+        model.levels = levels
+        return model
 
 
-class IndicatorEncoderModel(_Stage, Model):
-    """Null and unseen text give zeros across their group."""
+class IndicatorEncoderModel(_Stage, HasOutputCol, Model):
+    """Null and unseen text give no slot, and zeros across their group."""
 
-    levels = _param("levels", "the levels of each input column")
+    namedSlots = _param("namedSlots", "the slot behind each named column")
+    levels: DataFrame
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        levels = dict(zip(self.getInputCols(), self.getOrDefault(self.levels)))
-        return with_indicators(dataset, levels).drop(*levels)
+        columns, slots = self.getInputCols(), self.getOutputCol()
+        named = self.getOrDefault(self.namedSlots)
+        indicators = {name: F.array_contains(slots, slot).cast("bigint") for name, slot in named.items()}
+        return with_slots(dataset, columns, self.levels, slots).withColumns(indicators).drop(*columns)
+
+    def write(self) -> DefaultParamsWriter:
+        """A writer that saves the levels as Parquet beside the parameters."""
+        return _LevelsWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """A reader of what ``write`` saves."""
+        return _LevelsReader(cls)
+
+
+class _LevelsWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.levels.write.parquet(f"{path}/levels")
+
+
+class _LevelsReader(DefaultParamsReader):
+    def load(self, path: str) -> IndicatorEncoderModel:
+        model = super().load(path)
+        model.levels = self.sparkSession.read.parquet(f"{path}/levels")
+        return model
 
 
 class PopulationScaler(_Stage, Estimator):

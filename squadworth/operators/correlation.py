@@ -4,39 +4,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from squadworth.functions.sql_text import quoted
-from squadworth.operators.columns import numeric_columns, without_nan
-from squadworth.operators.moments import Moments, collect_moments
+from squadworth.functions.vectors import VECTOR, as_vector
+from squadworth.operators.columns import numeric_columns
+from squadworth.operators.moments import KeyedMoments, Moments, add_up_in_tasks, pool_moments, read_moments
 from squadworth.runtime import small_table
 
-# One set of moments is collected per pattern of nulls, and n columns allow 2**n patterns.
-MAX_COLUMNS = 16
+PAIR = ["first", "second"]
+# A sum of squares that centring shrinks below this share has lost too many digits, and is taken anew from the rows.
+CANCELLATION = 1e-6
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ordered pair of numeric columns; null where a column is constant or holds an infinity.
 
-    Rows are aggregated once by their pattern of nulls, and a pair pools the patterns that have both
-    columns. ``corr`` would need an aggregate per pair and fails on a constant column in ANSI mode.
+    One pass gives a few numbers per pair, for any number of columns and pattern of nulls. ``corr`` would
+    need an aggregate per pair and fails on a constant column in ANSI mode.
     """
     columns = list(columns or numeric_columns(rows))
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"correlate at most {MAX_COLUMNS} columns at a time")
-    names = [quoted(name) for name in columns]
-    pattern = " + ".join(f"if({name} IS NULL, {1 << at}, 0)" for at, name in enumerate(names))
-    filled = without_nan(rows).selectExpr(f"{pattern} AS _nulls", *(f"coalesce({name}, 0) AS {name}" for name in names))
-    by_pattern = collect_moments(filled, columns, ["_nulls"])
-
-    @np.errstate(invalid="ignore")
+    vectors = rows.select(as_vector(columns), *(F.lit(0).alias(name) for name in PAIR))
+    by_pair = dict(read_moments(pool_moments(add_up_in_tasks(vectors, PAIR, _pair_moments), PAIR).toArrow(), PAIR))
+
     def pair_row(first: int, second: int) -> tuple:
-        either = 1 << first | 1 << second
-        pair = sorted((first, second))
-        both = sum((part.select(pair) for (nulls,), part in by_pattern.items() if not nulls & either), Moments.empty(2))
+        both = by_pair.get((min(first, second), max(first, second)), Moments.empty(2))
         return columns[first], columns[second], both.count, _correlation(both)
 
     pairs = (pair_row(*pair) for pair in product(range(len(columns)), repeat=2))
@@ -44,6 +41,25 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str] | None = None)
     return small_table(rows.sparkSession, pairs, schema)
 
 
+def _pair_moments(batch: pa.RecordBatch) -> KeyedMoments:
+    """The moments of each pair over the rows that have both, from four products of masked matrices."""
+    block = pc.list_flatten(batch[VECTOR]).to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+    present, finite = ~np.isnan(block), np.isfinite(block)
+    centre = np.where(finite, block, 0).sum(axis=0) / finite.sum(axis=0).clip(1)
+    centred, mask = np.where(finite, block - centre, 0), present.astype(float)
+    counts, sums, squares, products = mask.T @ mask, centred.T @ mask, (centred**2).T @ mask, centred.T @ centred
+    spread, shared = squares - sums**2 / counts.clip(1), products - sums * sums.T / counts.clip(1)
+    is_sound = (spread > CANCELLATION * squares) & (present == finite).all(axis=0)[:, None]
+
+    def moments(a: int, b: int) -> Moments:
+        if not (is_sound[a, b] and is_sound[b, a]):
+            return Moments.of(block[:, [a, b]][present[:, a] & present[:, b]])
+        mean = centre[[a, b]] + sums[[a, b], [b, a]] / counts[a, b]
+        return Moments(int(counts[a, b]), mean, np.array([[spread[a, b], shared[a, b]], [shared[a, b], spread[b, a]]]))
+
+    return [(pair, moments(*pair)) for pair in combinations_with_replacement(range(len(counts)), 2) if counts[pair]]
+
+
 def _correlation(pair: Moments) -> float | None:
     (first, shared), (_, second) = pair.scatter
     if not (0 < first < math.inf and 0 < second < math.inf):

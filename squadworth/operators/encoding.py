@@ -78,3 +78,12 @@ def sparse_indicators(rows: DataFrame, key: Sequence[str], columns: Sequence[str
     return lookup_join(cells, levels, ["source_column", "level"]).selectExpr(
         *key, "source_column", "concat(source_column, '_', level) AS indicator_name", "slot"
     )
+
+
+def with_slots(rows: DataFrame, columns: Sequence[str], levels: DataFrame, name: str = "slots") -> DataFrame:
+    """Add an array of the slots, among learned ``levels``, of the indicators that are 1 in each row."""
+    for at, column in enumerate(columns):
+        known = levels.where(F.col("source_column") == column).selectExpr("level AS _level", f"slot AS _slot_{at}")
+        rows = lookup_join(rows.withColumn("_level", F.expr(quoted(column))), known, ["_level"], "left").drop("_level")
+    slots = [f"_slot_{at}" for at in range(len(columns))]
+    return rows.withColumn(name, F.array_compact(F.array(*slots).cast("array<bigint>"))).drop(*slots)

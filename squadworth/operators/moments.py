@@ -8,18 +8,22 @@ expressions, and shuffle one small matrix per group however many rows the group
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from squadworth.functions.vectors import as_matrix, as_vector
 
 # A task hands on its running moments when it holds this many groups, which bounds its memory.
 MAX_OPEN_GROUPS = 4_096
+# With more shuffle partitions than this, a group's partial moments are pooled in two levels.
+MAX_FAN_IN = 256
 
 MOMENT_FIELDS = (
     StructField("row_count", LongType()),
@@ -86,15 +90,23 @@ def grouped_moments(
         groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
         return zip(_keys(groups, by), (Moments.of(block[part.values.to_numpy()]) for part in groups["_row_list"]))
 
-    return pool_moments(_add_up_in_tasks(rows.select(*by, as_vector(columns)), by, per_batch), by)
+    return pool_moments(add_up_in_tasks(rows.select(*by, as_vector(columns)), by, per_batch), by)
 
 
 def pool_moments(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up rows of moments into one per group. They are streamed, never held together."""
     by = list(by)
+    partitions = int(moments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > MAX_FAN_IN:
+        salted = moments.withColumn("_pool", F.spark_partition_id() % math.isqrt(partitions))
+        moments = _pooled(salted, [*by, "_pool"]).drop("_pool")
+    return _pooled(moments, by)
+
+
+def _pooled(moments: DataFrame, by: list[str]) -> DataFrame:
     # Sorted input means that a task has finished every group that it hands on.
     shuffled = moments.repartition(*by).sortWithinPartitions(*by) if by else moments.repartition(1)
-    return _add_up_in_tasks(shuffled, by, lambda batch: read_moments(batch, by))
+    return add_up_in_tasks(shuffled, by, lambda batch: read_moments(batch, by))
 
 
 def read_moments(table: pa.RecordBatch | pa.Table, by: Sequence[str] = ()) -> KeyedMoments:
@@ -132,7 +144,9 @@ def _keys(table: pa.RecordBatch | pa.Table, by: Sequence[str]) -> Iterable[tuple
     return zip(*(table[name].to_pylist() for name in by)) if by else [()] * table.num_rows
 
 
-def _add_up_in_tasks(rows: DataFrame, by: list[str], per_batch: Callable[[pa.RecordBatch], KeyedMoments]) -> DataFrame:
+def add_up_in_tasks(rows: DataFrame, by: list[str], per_batch: Callable[[pa.RecordBatch], KeyedMoments]) -> DataFrame:
+    """Each task's sums of the moments that ``per_batch`` gives under keys of the types of the columns ``by``."""
+
     def as_batch(groups: dict[tuple, Moments], source: pa.Schema) -> pa.RecordBatch:
         keys = {name: pa.array([key[at] for key in groups], source.field(name).type) for at, name in enumerate(by)}
         figures = {

@@ -6,10 +6,13 @@ import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from squadworth.operators import moments
 from squadworth.operators import moments
 from squadworth.operators.columns import SchemaError, drop_columns
 from squadworth.operators.correlation import pairwise_correlations
@@ -129,6 +132,19 @@ def test_correlations_use_the_rows_that_have_both_columns(spark):
     assert found["a", "empty"] == (0, None)
 
 
+def test_forty_columns_with_scattered_nulls_match_pandas_when_pooled_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(moments, "MAX_FAN_IN", 4)
+    rng = np.random.default_rng(3)
+    block = rng.normal(size=(300, 40)) @ rng.normal(size=(40, 40)) + 1e6
+    block[rng.random(block.shape) < 0.3] = np.nan
+    block[:, 0], block[:, 1] = 7, np.where(np.isnan(block[:, 2]), block[:, 1], 3)
+    frame = pd.DataFrame(block).add_prefix("c")
+    found = pairwise_correlations(spark.createDataFrame(pa.table(frame)).repartition(5)).toArrow().to_pandas()
+    found = found.pivot(index="column_a", columns="column_b", values="correlation").loc[frame.columns, frame.columns]
+    np.testing.assert_allclose(found, frame.corr(), atol=1e-9)
+    assert found.c0.isna().all() and np.isnan(found.c1.c2)
+
+
 def test_learned_levels_encode_other_rows(spark, table):
     levels = learn_levels(table, ["group"])
     others = small_table(spark, [(1, "hot"), (2, ""), (3, "Hot"), (4, None)], "id int, group string")

@@ -64,8 +64,13 @@ def test_encoder_keeps_every_level_in_order_and_gives_zeros_for_others(spark):
 
     encoder = IndicatorEncoder(inputCols=["foot"]).fit(feet("Right", "Right", "Left", None))
     encoded = encoder.transform(feet("Left", "Both", None))
-    assert (encoded.columns, rows_of(encoded)) == (["id", "foot_left", "foot_right"], [(0, 1, 0), (1, 0, 0), (2, 0, 0)])
-    with pytest.raises(ValueError, match="more than 1 levels"):
-        IndicatorEncoder(inputCols=["foot"], maxLevels=1).fit(feet("Right", "Left"))
-    with pytest.raises(ValueError, match="only in case"):
-        IndicatorEncoder(inputCols=["foot"]).fit(feet("Left", "left"))
+    assert encoded.columns == ["id", "indicator_slots", "foot_left", "foot_right"]
+    assert rows_of(encoded) == [(0, [1], 1, 0), (1, [], 0, 0), (2, [], 0, 0)]
+    by_case = IndicatorEncoder(inputCols=["foot"]).fit(feet("Left", "left")).transform(feet("left"))
+    assert rows_of(by_case, "foot_left", "foot_left#2") == [(0, 1)]
+
+
+def test_a_saved_encoder_keeps_thousands_of_levels(spark, tmp_path):
+    agents = spark.range(5000).selectExpr("id", "format_string('agent %04d', id) AS agent")
+    Pipeline(stages=[IndicatorEncoder(inputCols=["agent"], namedLevels=0)]).fit(agents).save(str(tmp_path / "model"))
+    assert rows_of(PipelineModel.load(str(tmp_path / "model")).transform(agents)) == [(n, [n + 1]) for n in range(5000)]
