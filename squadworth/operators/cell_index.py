@@ -81,8 +81,11 @@ class CellIndex:
         """``rows``, materialized, each with the ``cell`` in which its vector lies."""
         return self._descend(rows, self._root_tree, self._trees, _to_own_cells)
 
-    def in_cells_within(self, rows: DataFrame, radius: str) -> DataFrame:
-        """``rows``, materialized, each once per ``cell`` that may hold a point within its ``radius``."""
+    def in_cells_within(self, rows: DataFrame, radius: str, where: str = "true") -> DataFrame:
+        """``rows``, materialized, each once per ``cell`` that may hold a point within its ``radius``.
+
+        Visits that fail the condition ``where`` are dropped on each level, before they are stored.
+        """
         space = self._space
 
         def to_near_cells(inside: pa.Table, boxes: pa.Table) -> pa.Table:
@@ -92,7 +95,7 @@ class CellIndex:
             corners = as_matrix(boxes, "low"), as_matrix(boxes, "high")
             return _moved(inside, space.cells_within(inside[radius].to_numpy(), as_matrix(inside), paths, *corners))
 
-        return self._descend(rows, self._root_boxes, self._boxes, to_near_cells)
+        return self._descend(rows, self._root_boxes, self._boxes, to_near_cells, where)
 
     def per_cell(self, rows: DataFrame, sides: DataFrame, work: CellWork, schema: StructType) -> DataFrame:
         """Apply ``work`` to each cell's rows and its small side. A busy cell is split, each shard getting the side."""
@@ -107,10 +110,12 @@ class CellIndex:
         paired = rows.groupBy(keys).cogroup(sides.groupBy(keys))
         return paired.applyInArrow(lambda left, right: work(left, right).select(schema.names), schema)
 
-    def _descend(self, rows: DataFrame, root: pa.Table, levels: list[DataFrame], step: CellWork) -> DataFrame:
-        rows = materialize(_from_root(rows, root, step))
+    def _descend(
+        self, rows: DataFrame, root: pa.Table, levels: list[DataFrame], step: CellWork, where: str = "true"
+    ) -> DataFrame:
+        rows = materialize(_from_root(rows, root, step).where(where))
         for level in levels:
-            rows = materialize(self.per_cell(rows, level, step, rows.schema))
+            rows = materialize(self.per_cell(rows, level, step, rows.schema).where(where))
         return rows
 
     def _subdivide(self, crowded: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Nearest neighbours between two large tables, without comparing all pairs or broadcasting either.
 
 Each query is shuffled to the cell of points in which it lies. The furthest answer found there is its
-``reach``. It then goes to those other cells whose bounding box promises something clearly nearer, and
+``reach``. It then goes to those other cells whose bounding box could clearly lower its mean distance, and
 the best of all answers are kept. No point is out of the running unless its distance rules it out.
 """
 
@@ -12,13 +12,12 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from squadworth.functions.vectors import VECTOR, as_matrix, as_vector
 from squadworth.operators.cell_index import CellIndex, Sizes
 from squadworth.operators.ranking import first_per_key
-from squadworth.operators.space import Space
+from squadworth.operators.space import Space, reach_and_radius
 from squadworth.runtime import materialize, spread
 
 SLACK = 0.1
@@ -37,8 +36,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query, ``count`` near points with their true ``distance`` and ``rank`` from 1.
 
-    Distance is Euclidean over the columns in ``scale``, each times its factor. The point at every rank
-    is at most ``1 + slack`` times as far as the best possible, so a slack of 0 is exact. Ties go to the
+    Distance is Euclidean over the columns in ``scale``, each times its factor. Every query's mean
+    distance is at most ``1 + slack`` times the best possible, so a slack of 0 is exact. Ties go to the
     lowest ``point_key``. The points' ``carry`` columns come along without affecting the choice.
     ``points`` are read three times.
     """
@@ -57,10 +56,9 @@ def nearest_neighbours(
     def search_home(asking: pa.Table, cell: pa.Table) -> pa.Table:
         """The first answer of each query also carries what the query needs to travel on."""
         asker, found = search(asking, cell)
-        reach = np.zeros(len(asking))
-        np.maximum.at(reach, asker, found["distance"].to_numpy())
+        reach, radius = map(pa.array, reach_and_radius(asker, found["distance"].to_numpy(), len(asking), count, slack))
         once = pa.array(asker, mask=np.diff(asker, prepend=-1) == 0)
-        for name, column in (("reach", pa.array(reach)), ("home", asking["cell"]), (VECTOR, asking[VECTOR])):
+        for name, column in (("reach", reach), ("radius", radius), ("home", asking["cell"]), (VECTOR, asking[VECTOR])):
             found = found.append_column(name, column.take(once))
         return found
 
@@ -71,13 +69,12 @@ def nearest_neighbours(
     at_home = index.in_own_cells(spread(queries, [query_key]).select(query_key, vector))
     answer_fields = [queries.schema[query_key], *(points.schema[name] for name in point_columns)]
     answer_schema = StructType([*answer_fields, StructField("distance", DoubleType())])
-    home_schema = StructType([*answer_schema, *StructType.fromDDL("reach double, home string")])
+    home_schema = StructType([*answer_schema, *StructType.fromDDL("reach double, radius double, home string")])
     home_schema.add(VECTOR, at_home.schema[VECTOR].dataType)
     from_home = materialize(index.per_cell(at_home, index.points, search_home, home_schema))
 
-    radius = (F.col("reach") / (1 + slack)).alias("radius")
-    travellers = from_home.where("reach IS NOT NULL").select(query_key, VECTOR, "reach", "home", radius)
-    away = index.in_cells_within(travellers, "radius").where("cell != home")
+    travellers = from_home.where("reach IS NOT NULL").select(query_key, VECTOR, "reach", "home", "radius")
+    away = index.in_cells_within(travellers, "radius", where="cell != home")
     from_away = index.per_cell(away, index.points, search_away, answer_schema)
     found = from_home.select(answer_schema.names).unionByName(from_away)
     return first_per_key(found, [query_key], ["distance", *point_key], count)

@@ -31,6 +31,23 @@ def own_cells(tree: Tree, vectors: np.ndarray) -> Visits:
             pending += [(below, f"{path}0", rows[is_low]), (above, f"{path}1", rows[~is_low])]
 
 
+def reach_and_radius(
+    asker: np.ndarray, distance: np.ndarray, queries: int, count: int, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, its furthest answer, and how far it must look to prove their mean within ``slack`` of the best.
+
+    Once all points within a radius are known, each true distance is at least the lesser of the radius and the answer
+    of the same rank. Nearer points may yet displace the last answers, so the proof must hold for any leading few.
+    """
+    rank = np.arange(len(asker)) - np.searchsorted(asker, asker)
+    nearest = np.zeros((queries, count))
+    nearest[asker[rank < count], rank[rank < count]] = distance[np.lexsort((distance, asker))][rank < count]
+    through = nearest.cumsum(axis=1)
+    first, last = np.triu_indices(count)
+    radii = (through[:, last] / (1 + slack) - (through - nearest)[:, first]) / (last - first + 1)
+    return nearest.max(axis=1), radii.max(axis=1)
+
+
 @dataclass(frozen=True)
 class Space:
     """Euclidean space, each dimension times its ``scale``, in which ``count`` neighbours are sought."""

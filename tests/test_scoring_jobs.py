@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from squadworth.layout import ATTRIBUTES, FEATURES, LABEL, LEVELS
@@ -15,6 +16,8 @@ from tests import league
 from tests import brute_force as brute
 from tests.compare import assert_same_rows, rows_of, run_sql
 
+AS_LISTED = {f"{name}_{level}": f"{name}_{level.lower()}" for name in LEVELS for level in LEVELS[name]}
+
 
 @pytest.fixture(scope="session")
 def fitted(spark, source_dir):
@@ -67,6 +70,7 @@ def test_delivered_scoring_lines(spark, source_dir, model, tmp_path):
 
     def outcome(header, line):
         fields = [None if field in ("", "NA", "N/A", "null", "NaN") else field for field in fields_of(line)]
+        header = [AS_LISTED.get(name, name) for name in header]
         if sorted(header) != sorted(FEATURES):
             return "bad_header", None
         if len(fields) != len(FEATURES):
@@ -89,6 +93,22 @@ def test_delivered_scoring_lines(spark, source_dir, model, tmp_path):
     assert_same_rows(Outputs(spark, str(tmp_path)).read("refused_lines"), refused)
 
 
+def test_fractions_and_listed_spellings_get_one_price_from_both_jobs(spark, tmp_path):
+    tables = league.odd_league()
+    request = dict.fromkeys(FEATURES, 0) | {"contract_expiration_year": 2025, "age": 22.9, "foot_left": 0.5}
+    listed = {lower: name for name, lower in AS_LISTED.items()}
+    header = ",".join(listed.get(name, name) for name in FEATURES)
+    lines = [header, league.csv_line(request.values()), league.csv_line(map(int, request.values()))]
+    other_case = [header.replace(",age", ",Age"), lines[1]]
+    files = league.delivered(1, "new_player.csv", lines) + league.delivered(2, "new_player.csv", other_case)
+    for name in ("players", "player_valuations", "appearances", "clubs", "csv_lines"):
+        pq.write_table(league.table(name, (tables | {"csv_lines": files})[name]), tmp_path / f"{name}.parquet")
+    (tmp_path / "new_player.csv").write_text("\n".join(lines))
+    (_, _, price), (_, _, truncated_price) = rows_of(scoring.score_new_players(spark, str(tmp_path)))
+    expected = [(1, 2, "scored", price), (1, 3, "scored", truncated_price), (2, 2, "bad_header", None)]
+    assert price != truncated_price and rows_of(scoring.score_delivered_files(spark, str(tmp_path))) == expected
+
+
 def test_known_players_are_predicted_and_the_most_undervalued_listed(spark, source_dir, model, matrix):
     rows = matrix.rows.assign(value=brute.predict(model, matrix.features))
     predicted = rows[["player_id", "year", "league", LABEL, "value"]].itertuples(index=False)
@@ -138,4 +158,4 @@ def test_comparable_players_are_nearly_the_nearest(spark, source_dir, matrix, re
     for query, chosen, reported in zip(queries, places.reshape(-1, 5), found.distance.to_numpy().reshape(-1, 5)):
         distances = np.linalg.norm(points - query, axis=1)
         np.testing.assert_allclose(reported, distances[chosen], atol=1e-9)
-        assert (reported <= 1.1 * np.sort(distances)[:5] + 1e-9).all()
+        assert reported.mean() <= 1.1 * np.partition(distances, 4)[:5].mean() + 1e-9
