@@ -9,6 +9,7 @@ from squadworth.layout import ATTRIBUTES, FEATURES, KEY, LABEL, LEAGUE, PREDICTI
 from squadworth.models.linear import Scaler, explained_share
 from squadworth.models.segments import backtest_by_year, compare_split_schemes
 from squadworth.models.selection import attribute_error, errors_without_each, forward_steps
+from squadworth.models.study import COMPONENTS
 from squadworth.operators.moments import total_moments
 from squadworth.operators.ranking import with_place
 from squadworth.operators.splits import IS_TEST
@@ -19,9 +20,10 @@ from squadworth.runtime import small_table
 REDUNDANCY_LIMIT = 1e-8
 
 
-def errors_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+def errors_by_segment(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """Each model's test error by position, league and year; a positive ``bias`` means that it overvalues."""
-    predictions = read_study(spark, source_dir, folds=True, reread=True).test_predictions(["position", LEAGUE, "year"])
+    study = read_study(spark, source_dir, folds=True, reread=True, components=components)
+    predictions = study.test_predictions(["position", LEAGUE, "year"])
     errors = predictions.selectExpr(
         "model", f"{PREDICTION} - {LABEL} AS error", "position", f"{LEAGUE} AS league", "string(year) AS year"
     )

@@ -19,9 +19,9 @@ from squadworth.operators.correlation import pairwise_correlations
 from squadworth.operators.encoding import complete_rows, with_indicators
 from squadworth.operators.panel import build_panel
 from squadworth.operators.splits import with_folds, with_split
-from squadworth.plans.inputs import read_study
+from squadworth.plans.inputs import read_panel, read_study
 from squadworth.runtime import materialize, run_together, small_table
-from squadworth.sources.store import Outputs
+from squadworth.sources.store import Outputs, StoredTable
 from squadworth.sources.tables import read_sources
 
 REPORTED_DECIMALS = 2
@@ -39,11 +39,15 @@ def model_comparison(
 
     Also writes ``valuation_timeline``, ``correlation_matrix``, ``training_r2``, ``fold_errors``,
     ``pcr_curve``, ``cv_errors`` and ``test_errors``. Its nearly 6,000 fits take two passes over the
-    feature table.
+    feature table. Given a stored feature table as ``source_dir``, it reads no source and writes no timeline.
     """
-    sources, outputs = read_sources(spark, source_dir), Outputs(spark, output_dir)
-    write_timeline = partial(outputs.publish, valuation_timeline=market.timeline(sources.player_valuations))
-    panel, _ = run_together(spark, [lambda: materialize(build_panel(sources)), write_timeline])
+    outputs = Outputs(spark, output_dir)
+    if StoredTable(spark, source_dir).exists():
+        panel = read_panel(spark, source_dir)
+    else:
+        sources = read_sources(spark, source_dir)
+        write_timeline = partial(outputs.publish, valuation_timeline=market.timeline(sources.player_valuations))
+        panel, _ = run_together(spark, [lambda: materialize(build_panel(sources)), write_timeline])
 
     def compare() -> DataFrame:
         matrix = with_indicators(with_folds(with_split(complete_rows(panel), seed=seed), seed=seed))
@@ -65,21 +69,21 @@ def model_comparison(
     return run_together(spark, [compare, lambda: outputs.publish(correlation_matrix=pairwise_correlations(panel))])[0]
 
 
-def training_r2(spark: SparkSession, source_dir: str) -> DataFrame:
+def training_r2(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """The share of the variation in value that each model explains on its training rows."""
-    return _r2_table(read_study(spark, source_dir, folds=True, reread=True))
+    return _r2_table(read_study(spark, source_dir, folds=True, reread=True, components=components))
 
 
-def r2_score(spark: SparkSession, source_dir: str) -> DataFrame:
+def r2_score(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """Each model's R squared on the training and on the test rows; a wide gap is a sign of overfitting."""
-    study = read_study(spark, source_dir, folds=True, reread=True)
+    study = read_study(spark, source_dir, folds=True, reread=True, components=components)
     rows = ((name, model.r2(study.train), model.r2(study.test)) for name, model in study.models().items())
     return small_table(spark, rows, "model string, train_r2 double, test_r2 double")
 
 
-def cv_fold_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+def cv_fold_rmse(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """The ten fold errors of least squares and of principal-component regression."""
-    study = read_study(spark, source_dir, folds=True)
+    study = read_study(spark, source_dir, folds=True, components=components)
     return _fold_table(study, study.untuned_fold_errors())
 
 
@@ -89,9 +93,9 @@ def nested_cv_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _fold_table(study, study.nested_fold_errors())
 
 
-def cv_mean_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+def cv_mean_rmse(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """Each model's mean fold error with the best and worst fold, to see whether models really differ."""
-    errors = read_study(spark, source_dir, folds=True, reread=True).fold_errors()
+    errors = read_study(spark, source_dir, folds=True, reread=True, components=components).fold_errors()
     rows = ((name, fmean(folds), min(folds), max(folds)) for name, folds in errors.items())
     return small_table(spark, rows, "model string, cv_rmse double, lowest_fold_rmse double, highest_fold_rmse double")
 
@@ -113,15 +117,15 @@ def pcr_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return _curve_table(read_study(spark, source_dir, folds=True))
 
 
-def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+def holdout_predictions(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """Every test row's value as predicted by each of the four models."""
-    predictions = read_study(spark, source_dir, folds=True, reread=True).test_predictions(KEY)
+    predictions = read_study(spark, source_dir, folds=True, reread=True, components=components).test_predictions(KEY)
     return predictions.select(*KEY, "model", LABEL, PREDICTION)
 
 
-def holdout_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+def holdout_rmse(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """Each model's root mean squared error and mean error on the test rows."""
-    study = read_study(spark, source_dir, folds=True, reread=True)
+    study = read_study(spark, source_dir, folds=True, reread=True, components=components)
     test = study.test
     rows = (
         (name, test.count, model.rmse(test), model.mean_prediction(test) - test.mean[-1] if test.count else None)
@@ -130,9 +134,9 @@ def holdout_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
     return small_table(spark, rows, "model string, test_rows bigint, rmse double, bias double")
 
 
-def scaling_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+def scaling_comparison(spark: SparkSession, source_dir: str, components: int = COMPONENTS) -> DataFrame:
     """Each model's test error with the test rows scaled by their own statistics, and by the training rows'."""
-    study = read_study(spark, source_dir, folds=True, reread=True)
+    study = read_study(spark, source_dir, folds=True, reread=True, components=components)
     train_scaled = study.train_scaler.scale(study.unscaled_test)
     rows = ((name, model.rmse(study.test), model.rmse(train_scaled)) for name, model in study.models().items())
     return small_table(spark, rows, "model string, own_rmse double, train_scaled_rmse double")

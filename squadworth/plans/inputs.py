@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadworth.models.study import Study
+from squadworth.layout import PANEL_COLUMNS
+from squadworth.models.study import COMPONENTS, Study
+from squadworth.operators.columns import require_columns
 from squadworth.operators.encoding import complete_rows, with_indicators
 from squadworth.operators.panel import build_panel
 from squadworth.operators.splits import with_folds, with_split
 from squadworth.runtime import materialize
+from squadworth.sources.store import StoredTable
 from squadworth.sources.tables import read_sources
 
 
 def read_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feature table of a source folder."""
-    return build_panel(read_sources(spark, source_dir))
+    """The feature table of a source folder or, given the path of a stored feature table instead, that table."""
+    stored = StoredTable(spark, source_dir)
+    if not stored.exists():
+        return build_panel(read_sources(spark, source_dir))
+    panel = stored.read()
+    require_columns(panel, PANEL_COLUMNS, source_dir)
+    return panel.select(*PANEL_COLUMNS)
 
 
 def read_matrix(
@@ -33,6 +41,8 @@ def read_matrix(
     return with_indicators(materialize(rows) if reread else rows)
 
 
-def read_study(spark: SparkSession, source_dir: str, *, folds: bool = False, reread: bool = False) -> Study:
+def read_study(
+    spark: SparkSession, source_dir: str, *, folds: bool = False, reread: bool = False, components: int = COMPONENTS
+) -> Study:
     """The model study of a source folder, on the standard split."""
-    return Study(read_matrix(spark, source_dir, split=True, folds=folds, reread=reread))
+    return Study(read_matrix(spark, source_dir, split=True, folds=folds, reread=reread), components=components)

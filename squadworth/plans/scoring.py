@@ -39,14 +39,16 @@ def lasso_fit(spark: SparkSession, source_dir: str, output_dir: str | None = Non
     return model.to_table(spark).select("term", "coefficient", "objective")
 
 
-def score_new_players(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_new_players(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, feature_table: str = ""
+) -> DataFrame:
     """The whole predictor: build the features, train the model and value every encoded row of ``new_players``.
 
     Writes ``predictions``, and the rows that lack a feature as ``refused_requests``. An input with missing
-    or extra columns is refused before any training.
+    or extra columns is refused before any training. ``feature_table`` may name stored features to train on.
     """
     requests, outputs = read_source(spark, source_dir, "new_players"), Outputs(spark, output_dir)
-    scored = ValuationModel.train(read_matrix(spark, source_dir)).score(requests)
+    scored = ValuationModel.train(read_matrix(spark, feature_table or source_dir)).score(requests)
     outputs.publish(
         predictions=scored.select("request_id", "status", PREDICTION),
         refused_requests=scored.where(f"status != '{SCORED}'").drop(PREDICTION),
