@@ -1,7 +1,7 @@
 """Removing lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join.
 
-1. Tokens are counted over the corpus, and each line's tokens are ordered from rare to common.
-2. Lines with the same tokens fold into the first of them.
+1. Lines with the same tokens fold into the first of them, which is stored with a short code for each token.
+2. The codes are counted over all these lines, and each line's are ordered from rare to common.
 3. Two similar lines share a token early in that order. Only these prefixes are shuffled, and a semi-join keeps
    the entries that have a partner passing the length, positional and bitmap filters.
 4. The few lines that are left get their tokens back, and candidates are verified on them: first against the
@@ -11,19 +11,21 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadworth.llm.expressions import fingerprint, has_word, named, word_hashes
+from squadworth.llm.expressions import has_word, named, word_hashes
 from squadworth.llm.scratch import written
-from squadworth.operators.joins import hot_values
 from squadworth.operators.ranking import first_per_key
 
-COUNT_BUCKETS = 2**20
-LEVELS_PER_DOUBLING, LEVEL_BITS = 3, 7
+COUNT_BUCKETS, BUCKETS_PER_ROW = 2**18, 2**9
+LEVELS, LEVELS_PER_DOUBLING = 128, 3
+CODE_BITS = 32
 SCREENING_BITMAPS, PAIRING_BITMAPS = 2, 4
 EARLIEST_HOLDERS = 2
 # A long line fills its bitmaps. Instead, its prefix has one more token per this many, and must share as many more.
@@ -52,7 +54,7 @@ class Similarity:
         by_position = self.reached_by(f"least(x.size - x.position, y.size - y.position) + {self.extra_matches()}")
         differing = " + ".join(f"bit_count(x.bitmap_{at} ^ y.bitmap_{at})" for at in range(bitmaps))
         by_bitmap = self.reached_by(f"shiftright(x.size + y.size - ({differing}), 1)")
-        return f"x.token = y.token AND {by_length} AND {by_position} AND {by_bitmap}"
+        return f"{by_length} AND {by_position} AND {by_bitmap}"
 
     @staticmethod
     def extra_matches() -> str:
@@ -77,7 +79,7 @@ def dedup_lines(
     Rows get ``n_lines`` (before) and ``n_removed``, in place of any columns of those names. All stay, unless
     ``drop_wordless`` drops those that are left without a word. A null text stays null and has no lines. A null id
     comes first. Repeated rows are one document and get the same result; different texts of one id are ordered by a
-    hash. An empty table gives an empty result. A token in the prefixes of about ``hot_lines`` lines skips step 3,
+    hash. An empty table gives an empty result. A token that ``hot_lines`` lines hold may skip step 3,
     which affects the balance of the work but never the result.
     """
     if not 0.1 <= threshold <= 1:
@@ -90,62 +92,72 @@ def dedup_lines(
     )
     split = F.split(F.col("row")[text_column], "\n")
     lines = keyed.select("document", F.posexplode(split).alias("line_no", "text")).where(has_word(F.col("text")))
-    firsts = written(_first_of_equal_lines(lines, similarity))
+    firsts = written(_first_of_equal_lines(lines))
     screened = written(_screen(firsts, similarity, hot_lines))
     suspects = written(_fetch_tokens(firsts.join(screened, "line", "left_semi"), keyed, split))
     entries = written(screened.join(suspects.drop("tokens"), "line"))
 
     earliest = written(first_per_key(entries, ["token"], ["place"], EARLIEST_HOLDERS))
     settled = written(_matched(entries, earliest, suspects, similarity))
-    others = written(_matched(entries.join(settled, "line", "left_anti"), entries, suspects, similarity))
+    others = _matched(entries.join(settled, "line", "left_anti"), entries, suspects, similarity)
     survivors = firsts.join(settled.union(others), "line", "left_anti")
     return _rewritten(keyed, survivors, text_column, "inner" if drop_wordless else "left")
 
 
-def _first_of_equal_lines(lines: DataFrame, similarity: Similarity) -> DataFrame:
-    """A numbered ``line`` per different set of tokens, with its first place, ``size``, ``prefix`` and bitmaps."""
-    levels = F.lit(_frequency_levels(lines))
+def _first_of_equal_lines(lines: DataFrame) -> DataFrame:
+    """A numbered ``line`` per different set of tokens, with its first place and its tokens' ``codes``.
 
-    def rank(token: Column) -> Column:
-        level = F.ascii(F.substring(levels, _bucket(token) + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 63 - LEVEL_BITS).bitwiseOR(F.shiftrightunsigned(token, LEVEL_BITS + 1))
-
-    ranked = lines.withColumn("tokens", F.sort_array(F.transform(_tokens(F.col("text")), rank)))
-    summaries = ranked.withColumn("size", F.size("tokens")).select(
-        "document",
-        "line_no",
-        "size",
-        fingerprint(F.col("tokens")).alias("token_set"),
-        F.expr(f"slice(tokens, 1, {similarity.prefix_length()}) AS prefix"),
-        *_bitmaps(SCREENING_BITMAPS),
-    )
-    firsts = first_per_key(summaries, ["token_set"], ["document", "line_no"]).drop("token_set", "rank")
-    return firsts.withColumn("line", F.monotonically_increasing_id())
+    Two tokens may share a code. That can add a candidate but never hides one.
+    """
+    token_set = {
+        "parity": F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ token)"),
+        "extremes": F.expr("xxhash64(size(tokens), array_min(tokens), array_max(tokens))"),
+    }
+    codes = F.expr(f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))")
+    coded = lines.withColumn("tokens", _tokens(F.col("text"))).withColumns({**token_set, "codes": codes})
+    firsts = first_per_key(coded.drop("text", "tokens"), list(token_set), ["document", "line_no"])
+    return firsts.select("document", "line_no", "codes", F.monotonically_increasing_id().alias("line"))
 
 
-def _frequency_levels(lines: DataFrame) -> bytes:
-    """A byte per bucket of tokens that grows with the logarithm of their count in the whole corpus.
+def _frequency_levels(firsts: DataFrame) -> bytes:
+    """A byte per bucket of codes that grows with the logarithm of the number of lines that hold them.
 
     The join is exact under any one order of the tokens, so a table of fixed size can stand in for the vocabulary.
     """
-    tokens = lines.select(F.explode(word_hashes(F.col("text"))).alias("token"))
-    counted = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count()
-    level = F.expr(f"least(int({LEVELS_PER_DOUBLING} * log2(count)), {2**LEVEL_BITS - 1}) AS level")
+    counted = firsts.select(F.explode("codes").alias("code")).groupBy(_bucket(F.col("code")).alias("bucket")).count()
+    packed = f"bucket * {LEVELS} + least(int({LEVELS_PER_DOUBLING} * log2(count)), {LEVELS - 1})"
+    parts = counted.groupBy(F.expr(f"bucket DIV {BUCKETS_PER_ROW}")).agg(F.expr(f"collect_list({packed}) AS entries"))
     levels = bytearray(COUNT_BUCKETS)
-    for value, buckets in counted.groupBy(level).agg(F.collect_list("bucket")).collect():
-        for bucket in buckets:
-            levels[bucket] = value
+    for part in parts.collect():
+        for entry in part.entries:
+            levels[entry // LEVELS] = entry % LEVELS
     return bytes(levels)
 
 
 def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFrame:
-    """The prefix entries that have a plausible partner. Those of a hot token are all taken to have one."""
-    entries = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    is_hot = F.col("token").isin(hot_values(entries, "token", hot_lines))
-    usual = entries.where(~is_hot)
-    has_partner = F.expr(f"{similarity.plausible(SCREENING_BITMAPS)} AND x.line != y.line")
-    partnered = usual.alias("x").join(usual.alias("y").hint("merge"), has_partner, "left_semi")
-    return partnered.union(entries.where(is_hot)).select("line", "position", "token")
+    """The prefix entries that have a plausible partner. An entry's ``token`` is its code, led by its level.
+
+    Entries of a hot token are keyed by their line instead and meet themselves, so they all pass and never crowd a task.
+    """
+    levels = _frequency_levels(firsts)
+
+    def ranked(code: Column) -> Column:
+        level = F.ascii(F.substring(F.lit(levels), _bucket(code) + 1, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), CODE_BITS) + code.bitwiseAND(2**CODE_BITS - 1)
+
+    prefix = F.slice(F.sort_array(F.transform("codes", ranked)), 1, F.expr(similarity.prefix_length()))
+    entries = (
+        firsts.select("line", "codes", F.size("codes").alias("size"), *_bitmaps("codes", SCREENING_BITMAPS))
+        .select("*", F.posexplode(prefix).alias("position", "token"))
+        .drop("codes")
+    )
+    hot_level = max(int(LEVELS_PER_DOUBLING * math.log2(hot_lines)), median_low(levels) + 2 * LEVELS_PER_DOUBLING)
+    first_hot = hot_level << CODE_BITS
+    x_key, y_key = (f"if({side}.token < {first_hot}, {side}.token, ~{side}.line)" for side in "xy")
+    is_partner = f"({similarity.plausible(SCREENING_BITMAPS)} AND x.line != y.line OR x.token >= {first_hot})"
+    partners = entries.alias("y").hint("merge")
+    partnered = entries.alias("x").join(partners, F.expr(f"{x_key} = {y_key} AND {is_partner}"), "left_semi")
+    return partnered.select("line", "position", "token")
 
 
 def _fetch_tokens(wanted: DataFrame, keyed: DataFrame, split: Column) -> DataFrame:
@@ -158,12 +170,12 @@ def _fetch_tokens(wanted: DataFrame, keyed: DataFrame, split: Column) -> DataFra
         .selectExpr("line", "struct(document, line_no) AS place", "lines[line_no] AS text")
     )
     tokens = texts.dropDuplicates(["line"]).select("line", "place", _tokens(F.col("text")).alias("tokens"))
-    return tokens.select("*", F.size("tokens").alias("size"), *_bitmaps(PAIRING_BITMAPS))
+    return tokens.select("*", F.size("tokens").alias("size"), *_bitmaps("tokens", PAIRING_BITMAPS))
 
 
 def _matched(probes: DataFrame, index: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``line`` of the entries in ``probes`` that is similar to an earlier line of those in ``index``."""
-    is_candidate = F.expr(f"{similarity.plausible(PAIRING_BITMAPS)} AND y.place < x.place")
+    is_candidate = F.expr(f"x.token = y.token AND {similarity.plausible(PAIRING_BITMAPS)} AND y.place < x.place")
     pairs = (
         probes.alias("x")
         .join(index.alias("y"), is_candidate)
@@ -202,14 +214,13 @@ def _tokens(line: Column) -> Column:
     return F.array_distinct(word_hashes(line))
 
 
-def _bucket(token: Column) -> Column:
-    return token.bitwiseAND(COUNT_BUCKETS - 1).cast("int")
+def _bucket(code: Column) -> Column:
+    return code.bitwiseAND(COUNT_BUCKETS - 1)
 
 
-def _bitmaps(count: int) -> list[Column]:
+def _bitmaps(hashes: str, count: int) -> list[Column]:
     """Each token flips one bit, so two lines differ in at least as many tokens as bits. ``count`` is a power of two."""
-    flip = "bits ^ if(token & {mask} = {at}, shiftleft(1L, int(shiftright(token, 8) & 63)), 0L)"
-    return [
-        F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flip.format(mask=count - 1, at=at)}) AS bitmap_{at}")
-        for at in range(count)
-    ]
+    flip = "bits ^ if(one & {mask} = {at}, shiftleft(1L, int(shiftright(one, 20) & 63)), 0L)"
+    bitmaps = (f"aggregate({hashes}, 0L, (bits, one) -> {flip.format(mask=count - 1, at=at)})" for at in range(count))
+    # Known not to be null, a bitmap isn't computed a second time for a join's null check.
+    return [F.expr(f"coalesce({bitmap}, 0L) AS bitmap_{at}") for at, bitmap in enumerate(bitmaps)]
