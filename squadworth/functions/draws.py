@@ -24,5 +24,9 @@ def portable_draw(purpose: str, keys: Sequence[str], seed: int = SEED) -> Column
 
 def uniform_draw(keys: Sequence[str], seed: int = SEED) -> Column:
     """A double strictly between 0 and 1; finer and much cheaper than ``portable_draw``."""
-    digest = f"xxhash64({int(seed)}L, {', '.join(map(quoted, keys))})"
-    return F.expr(f"(shiftrightunsigned({digest}, 12) + 0.5D) / {2**52}D")
+    return uniform_of(F.expr(f"xxhash64({int(seed)}L, {', '.join(map(quoted, keys))})"))
+
+
+def uniform_of(digest: Column) -> Column:
+    """A 64-bit hash as a double strictly between 0 and 1."""
+    return (F.shiftrightunsigned(digest, 12) + 0.5) / float(2**52)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from squadworth.layout import CLUB_FEATURES, KEY, LABEL, STATS
 from squadworth.operators.columns import stack
-from squadworth.operators.facts import MEAN_VALUE, PLAYED, daily_values, dated_appearances, summed
+from squadworth.operators.facts import MEAN_VALUE, PLAYED, daily_values, dated_appearances, dated_valuations, summed
 from squadworth.operators.joins import salted_join
 from squadworth.operators.panel import join_clubs
+from squadworth.runtime import materialize
 
 FORM_DAYS = 365
 HISTORY_COLUMNS = ("previous_value", "previous_goals", "previous_minutes", "career_goals", "career_minutes")
@@ -87,21 +88,50 @@ def main_club(appearances: DataFrame, clubs: DataFrame) -> DataFrame:
     return join_clubs(chosen, clubs, "club_id", "left").select(*chosen.columns, *CLUB_FEATURES)
 
 
+def spells(appearances: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Each player's runs of sighted days with one club. A day's club is that of most facts, then the lowest id."""
+    sightings = stack(
+        [
+            dated_appearances(appearances).selectExpr("player_id", "day", "player_club_id AS club_id"),
+            dated_valuations(valuations).selectExpr("player_id", "day", "current_club_id AS club_id"),
+        ]
+    )
+    counted = sightings.dropna(subset=["player_id", "club_id"]).groupBy("player_id", "day", "club_id").count()
+    days = counted.groupBy("player_id", "day").agg(F.expr("min(struct(-count, club_id)).club_id AS club_id"))
+    in_time = "OVER (PARTITION BY player_id ORDER BY day)"
+    return (
+        days.selectExpr(
+            "*",
+            f"lag(club_id) {in_time} AS club_before",
+            f"lag(day) {in_time} AS day_before",
+            "max(day) OVER (PARTITION BY player_id) AS last_day",
+        )
+        .where("NOT club_id <=> club_before")
+        .selectExpr(
+            "player_id",
+            f"bigint(row_number() {in_time}) AS spell_no",
+            "club_id",
+            "day AS valid_from",
+            f"coalesce(lead(day_before) {in_time}, last_day) AS last_seen_on",
+            f"lead(day) {in_time} AS valid_until",
+        )
+    )
+
+
 def fixtures(appearances: DataFrame, clubs: DataFrame) -> DataFrame:
-    """Per game with exactly two clubs of known strength (their internationals): both ids and strengths."""
-    sides = appearances.select("game_id", "player_club_id").dropna().distinct()
+    """Per game: its ``count`` of lines and, if it is ``usable``, both clubs' ids and strengths (internationals)."""
+    sides = appearances.select("game_id", "player_club_id").dropna().groupBy("game_id", "player_club_id").count()
     return (
         join_clubs(sides, clubs, "player_club_id", "left")
         .groupBy("game_id")
         .agg(
+            F.expr("sum(count) AS count"),
             F.expr("count(*) = 2 AND count(national_team_players) = 2 AS usable"),
             F.expr("min(player_club_id) AS first_club"),
             F.expr("max(player_club_id) AS second_club"),
             F.expr("min_by(national_team_players, player_club_id) AS first_strength"),
             F.expr("max_by(national_team_players, player_club_id) AS second_strength"),
         )
-        .where("usable")
-        .drop("usable")
     )
 
 
@@ -113,7 +143,8 @@ def opposition_faced(appearances: DataFrame, clubs: DataFrame) -> DataFrame:
     lines = appearances.where("game_id IS NOT NULL AND player_club_id IS NOT NULL").select(
         "game_id", "player_club_id", "player_id", "date", "goals"
     )
-    met = dated_appearances(salted_join(lines, fixtures(lines, clubs), ["game_id"])).selectExpr(
+    games = materialize(fixtures(lines, clubs))
+    met = dated_appearances(salted_join(lines, games.where("usable"), ["game_id"], key_counts=games)).selectExpr(
         *KEY,
         "goals",
         "if(player_club_id = first_club, second_club, first_club) AS opponent",

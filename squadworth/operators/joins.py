@@ -34,15 +34,25 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_rows: int = HOT_KEY_ROWS,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join that spreads each hot key of ``rows`` over many tasks.
 
     Spark's own skew handling doesn't apply when a side comes straight from an aggregation. Only the
     lookup rows of hot keys are copied. Which keys count as hot affects the balance, never the result.
+    They are found in ``key_counts``, the ``count`` of rows per key, or else in a sample of the rows.
     """
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = hot_values(rows, fingerprint, hot_rows)
+    if key_counts is None:
+        fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_rows)
+        key_counts, hot_rows = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).count(), hot_rows * fraction
+    hot = _hot_fingerprints(key_counts, fingerprint, hot_rows)
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot = f"{fingerprint} IN ({', '.join(f'{value}L' for value in hot)})"
@@ -54,9 +64,7 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_values(rows: DataFrame, expression: str, hot_rows: int) -> list[int]:
-    """The commonest values of about ``hot_rows`` rows or more. Any other holds under 1/MAX_HOT_KEYS of all."""
-    fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_rows)
-    counts = rows.selectExpr(f"{expression} AS key").sample(fraction, SEED).groupBy("key").count()
-    hottest = counts.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key for row in hottest.collect()]
+def _hot_fingerprints(key_counts: DataFrame, fingerprint: str, hot_rows: float) -> list[int]:
+    """The most frequent keys of ``hot_rows`` rows or more. Any other holds under 1/MAX_HOT_KEYS of all."""
+    hottest = key_counts.where(f"count >= {hot_rows}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [key for (key,) in hottest.selectExpr(fingerprint).collect()]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from squadworth.functions.numbers import in_millions, is_finite
 from squadworth.layout import LABEL
+from squadworth.operators.columns import stack
 from squadworth.operators.facts import dated_valuations, usable_valuations
 
 # The charts cover the years strictly between these two; a valuation above HIGH_VALUE euros marks a star.
@@ -94,10 +95,14 @@ def player_coverage(valuations: DataFrame) -> DataFrame:
         .groupBy("league", "year")
         .agg(F.expr("count(*) AS valuations"), F.hll_sketch_agg("player_id", SKETCH_BITS).alias("players"))
     )
-    return cells.cube("league", "year").agg(
+    # A cube of no rows has no total. An empty cell brings it about, and is itself left out again.
+    with_empty_cell = stack([cells, valuations.sparkSession.sql("SELECT 0L AS valuations")])
+    totals = with_empty_cell.cube("league", "year").agg(
         F.expr("sum(valuations) AS valuation_count"),
-        F.expr("hll_sketch_estimate(hll_union_agg(players)) AS approx_players"),
+        F.expr("coalesce(hll_sketch_estimate(hll_union_agg(players, true)), 0) AS approx_players"),
+        F.expr("grouping(league) + grouping(year) = 2 AS is_total"),
     )
+    return totals.where("valuation_count > 0 OR is_total").drop("is_total")
 
 
 def _in_a_league(valuations: DataFrame) -> DataFrame:

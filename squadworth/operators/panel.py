@@ -84,7 +84,16 @@ def feature_rows(totals: DataFrame, players: DataFrame, clubs: DataFrame, keep:
     Players without a birth date or a known current club are left out. ``keep`` names further columns
     of ``totals`` to carry along.
     """
-    profiles = fill_profiles(clean_profiles(players)).where("date_of_birth IS NOT NULL")
+    return join_features(totals, usable_profiles(players), clubs, keep)
+
+
+def usable_profiles(players: DataFrame) -> DataFrame:
+    """The cleaned and filled profiles of the players who can have feature rows."""
+    return fill_profiles(clean_profiles(players)).where("date_of_birth IS NOT NULL")
+
+
+def join_features(totals: DataFrame, profiles: DataFrame, clubs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``feature_rows`` from ``usable_profiles`` that have been prepared beforehand."""
     yearly = totals.where(f"{PLAYED} AND {VALUED}").withColumn(LABEL, F.expr(MEAN_VALUE))
     # Each table is joined on its own, so Spark knows its size when it decides whether to broadcast.
     return join_clubs(join_profiles(yearly, profiles), clubs, "current_club_id").selectExpr(*PANEL_COLUMNS, *keep)

@@ -17,6 +17,7 @@ from squadworth.layout import LABEL
 from squadworth.operators.columns import stack, without_nan
 from squadworth.operators.encoding import is_complete
 from squadworth.operators.facts import MEAN_VALUE, PLAYED, VALUED, yearly_totals
+from squadworth.operators.joins import lookup_join
 from squadworth.operators.panel import clean_profiles, fill_profiles, join_profiles
 from squadworth.runtime import materialize, small_table
 from squadworth.schemas import DATE_COLUMNS, Sources
@@ -102,9 +103,14 @@ def orphans(rows: DataFrame, column: str, targets: DataFrame, target_key: str) -
 
 
 def repeats(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per non-null key held by several rows: ``copies``, distinct ``versions``, and first and last load."""
+    """Per non-null key held by several rows: ``copies``, distinct ``versions``, and first and last load.
+
+    The repeated keys are found from the key columns alone, and only their rows are compared at full width.
+    """
+    facts = facts.dropna(subset=list(key))
+    repeated = materialize(facts.groupBy(*key).count().where("count > 1").drop("count"))
     content = [name for name in facts.columns if name != "loaded_at"]
-    versions = without_nan(facts.dropna(subset=list(key))).groupBy(*content)
+    versions = without_nan(lookup_join(facts, repeated, key, "left_semi")).groupBy(*content)
     return (
         versions.agg(F.expr("count(*) AS copies"), F.expr("min(loaded_at) AS first"), F.expr("max(loaded_at) AS last"))
         .groupBy(*key)
@@ -114,7 +120,6 @@ def repeats(facts: DataFrame, key: Sequence[str]) -> DataFrame:
             F.expr("min(first) AS first_loaded_at"),
             F.expr("max(last) AS last_loaded_at"),
         )
-        .where("copies > 1")
     )
 
 

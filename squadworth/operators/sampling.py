@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadworth.functions.draws import SEED, uniform_draw
+from squadworth.functions.draws import SEED, uniform_of
 from squadworth.operators.ranking import top_per_group
 
 
@@ -19,13 +19,18 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     Every row gets an exponential waiting time, and the earliest are taken. Copies of a row are
     separate candidates, but at most ``size`` of them can win. So only their ``size`` earliest times
     are generated, directly as order statistics (Renyi, 1953), and a billion copies cost no more.
+    Counting the copies is the only shuffle of all rows: after it, a task hands on just its own earliest.
     """
     columns = rows.columns
     counted = rows.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
-    spacing = -F.log(uniform_draw([*columns, "_copy"], seed)) / F.expr("_copies - _copy + 1")
-    earlier_copies = Window.partitionBy(*columns).orderBy("_copy").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = counted.selectExpr("*", f"explode(sequence(1, least(_copies, {size}))) AS _copy").withColumn(
-        "_time", F.sum(spacing).over(earlier_copies)
+
+    def after_next(time: Column, copy: Column) -> Column:
+        return time - F.log(uniform_of(F.xxhash64("_row", copy))) / (F.col("_copies") - copy + 1)
+
+    candidates = (
+        counted.withColumn("_row", F.xxhash64(F.lit(seed), *columns))
+        .selectExpr("*", f"explode(sequence(1, least(_copies, {size}))) AS _copy")
+        .withColumn("_time", F.aggregate(F.expr("sequence(1, _copy)"), F.lit(0.0), after_next))
     )
     weights = rows.groupBy(*group).agg(F.expr(f"count(*) / least(count(*), {size}) AS weight"))
     drawn = top_per_group(candidates, group, ["_time", *columns], size)

@@ -115,13 +115,13 @@ def exploration_report(spark: SparkSession, source_dir: str, output_dir: str | N
             top_valued_player=_top_valued(sources.players),
         )
 
-    def from_totals() -> list[DataFrame]:
+    def from_totals(totals: DataFrame) -> list[DataFrame]:
         return publish(
             yearly_mean_value=totals.where(VALUED).selectExpr(*KEY, f"{MEAN_VALUE} AS {LABEL}"),
             yearly_stat_totals=totals.where(PLAYED).select(*KEY, *STATS),
         )
 
-    def from_panel() -> list[DataFrame]:
+    def from_panel(totals: DataFrame) -> list[DataFrame]:
         panel = materialize(feature_rows(totals, sources.players, sources.clubs))
         return publish(
             preview_rows=first_rows(panel, KEY, PREVIEW_ROWS),
@@ -129,9 +129,12 @@ def exploration_report(spark: SparkSession, source_dir: str, output_dir: str | N
             table_shapes=_shapes(stored, panel),
         )
 
-    # Five of the tables come from one aggregation of the facts.
-    totals = materialize(yearly_totals(sources.appearances, sources.player_valuations))
-    return stack(chain.from_iterable(run_together(spark, [from_panel, from_totals, from_sources])))
+    def from_facts() -> list[DataFrame]:
+        """Five of the tables come from one aggregation of the facts."""
+        totals = materialize(yearly_totals(sources.appearances, sources.player_valuations))
+        return list(chain.from_iterable(run_together(spark, [lambda: from_panel(totals), lambda: from_totals(totals)])))
+
+    return stack(chain.from_iterable(run_together(spark, [from_facts, from_sources])))
 
 
 def _positions(players: DataFrame) -> DataFrame:

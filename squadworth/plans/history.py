@@ -17,6 +17,7 @@ from squadworth.operators.history import (
     form_before,
     main_club,
     opposition_faced,
+    spells,
     value_at_year_end,
     with_history,
 )
@@ -68,6 +69,14 @@ def club_of_year_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return main_club(read_source(spark, source_dir, "appearances"), read_source(spark, source_dir, "clubs"))
 
 
+def club_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's dated club history, from the clubs named in their appearances and valuations.
+
+    A spell holds from ``valid_from`` until the next one begins, so every later day has exactly one club.
+    """
+    return spells(*(read_source(spark, source_dir, name) for name in ("appearances", "player_valuations")))
+
+
 def opponent_strength_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whom each player faced in a year, and what they scored against stronger clubs."""
     return opposition_faced(read_source(spark, source_dir, "appearances"), read_source(spark, source_dir, "clubs"))

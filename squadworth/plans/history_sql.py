@@ -2,6 +2,7 @@
 
 from squadworth.plans.features_sql import (
     DATED_APPEARANCES,
+    DATED_VALUATIONS,
     PLAYER_YEAR_FEATURES,
     STAT_SUMS,
     USABLE_VALUATIONS,
@@ -68,3 +69,22 @@ JOIN sides other ON other.game_id = a.game_id AND other.side <> a.player_club_id
 WHERE a.game_id IN (SELECT game_id FROM sides GROUP BY game_id HAVING count(*) = 2 AND count(strength) = 2)
 GROUP BY player_id, year
 """
+
+CLUB_SPELLS = f"""
+WITH sightings AS (
+    SELECT player_id, played_on AS seen_on, player_club_id AS club_id FROM ({DATED_APPEARANCES})
+    UNION ALL
+    SELECT player_id, valued_on, current_club_id FROM ({DATED_VALUATIONS})
+), days AS (
+    SELECT player_id, seen_on, club_id FROM sightings WHERE player_id IS NOT NULL AND club_id IS NOT NULL
+    GROUP BY player_id, seen_on, club_id
+    QUALIFY row_number() OVER (PARTITION BY player_id, seen_on ORDER BY count(*) DESC, club_id) = 1
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY seen_on)
+              - row_number() OVER (PARTITION BY player_id, club_id ORDER BY seen_on) AS run
+    FROM days
+)
+SELECT player_id, row_number() OVER career AS spell_no, club_id, min(seen_on) AS valid_from,
+       max(seen_on) AS last_seen_on, lead(min(seen_on)) OVER career AS valid_until
+FROM runs GROUP BY player_id, club_id, run WINDOW career AS (PARTITION BY player_id ORDER BY min(seen_on))
+"""

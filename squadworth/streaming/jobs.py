@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from squadworth.layout import KEY, LABEL, PREDICTION
 from squadworth.operators.facts import usable_valuations, yearly_stats, yearly_totals, yearly_values
 from squadworth.operators.market import HIGH_VALUE, above_value
-from squadworth.operators.panel import feature_rows
+from squadworth.operators.panel import join_features, usable_profiles
 from squadworth.operators.versions import APPEARANCE_KEY, APPEARANCE_PRECEDENCE, current_appearances
 from squadworth.plans.scoring import saved_model
+from squadworth.runtime import materialize
 from squadworth.schemas import LOADED_AT
 from squadworth.sources.store import Outputs
 from squadworth.sources.tables import FILES_PER_BATCH, read_source, stream_source
@@ -47,12 +48,13 @@ def stream_player_year_features(
     would have to keep every fact instead, since either side may be arbitrarily late.
     """
     players, clubs = (read_source(spark, source_dir, name) for name in ("players", "clubs"))
+    profiles = materialize(usable_profiles(players))
     totals = yearly_totals(
         stream_source(spark, source_dir, "appearances", files_per_batch),
         stream_source(spark, source_dir, "player_valuations", files_per_batch),
     )
     table = Outputs(spark, output_dir).table("live_player_year_features", KEY)
-    return catch_up(totals, table, lambda changed: feature_rows(changed, players, clubs))
+    return catch_up(totals, table, lambda changed: join_features(changed, profiles, clubs))
 
 
 def stream_latest_valuation(

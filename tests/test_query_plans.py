@@ -72,6 +72,12 @@ def test_rank_limits_apply_before_the_shuffle(spark, made_up_dir, plan_of, job):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(job(spark, made_up_dir)))
 
 
+def test_the_timeline_sample_shuffles_all_rows_only_once(spark, made_up_dir, plan_of):
+    shuffles = re.findall(r"\bExchange .*\n.*", plan_of(exploration.timeline_sample(spark, made_up_dir)))
+    bounded = r"WindowGroupLimit.*Partial|HashAggregate\(keys=\[year#\w+\],"
+    assert len([shuffle for shuffle in shuffles if not re.search(bounded, shuffle)]) == 1
+
+
 def test_scoring_needs_no_shuffle(spark, made_up_dir, plan_of):
     model = ValuationModel.train(read_matrix(spark, made_up_dir))
     assert not re.search("Exchange|Python", plan_of(model.score(read_source(spark, made_up_dir, "new_players"))))
