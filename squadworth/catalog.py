@@ -16,8 +16,11 @@ from squadworth.plans import (
     features,
     history,
     ingest,
+    intake,
+    publishing,
     quality,
     refresh,
+    retraining,
     scoring,
     steps,
     training,
@@ -28,6 +31,7 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     ingest,
+    intake,
     quality,
     exploration,
     features,
@@ -37,7 +41,9 @@ JOB_MODULES = (
     evaluation,
     diagnostics,
     challengers,
+    retraining,
     scoring,
+    publishing,
     streams,
     steps,
 )

@@ -38,3 +38,9 @@ def forward_steps(study: Study, attributes: Attributes = ATTRIBUTES) -> Iterator
         errors = {name: attribute_error(study, [*chosen, name], attributes) for name in remaining}
         chosen.append(first_near_best(errors, ATTRIBUTE_TOLERANCE))
         yield chosen[-1], errors[chosen[-1]]
+
+
+def useful_attributes(study: Study, tolerance: float = COMPONENT_TOLERANCE) -> tuple[str, ...]:
+    """The fewest leading attributes of the forward steps whose error is within ``tolerance`` of the lowest."""
+    names, errors = zip(*forward_steps(study))
+    return first_near_best({names[:count]: error for count, error in enumerate(errors, 1)}, tolerance)

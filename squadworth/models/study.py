@@ -53,7 +53,6 @@ class Study:
         if scale_test_by not in (OWN, TRAIN):
             raise ValueError(f"scale_test_by must be {OWN!r} or {TRAIN!r}, not {scale_test_by!r}")
         self.rows, self.features, self.label, self.components = rows, tuple(features), label, components
-        self.pcr_name = f"PCR ({components} components)"
 
         fold_columns = tuple(name for name in FOLD_COUNTS if name in rows.columns)
         cells = collect_moments(rows, [*features, label], ["split", *fold_columns])
@@ -68,6 +67,11 @@ class Study:
         self.train = self.folded.total
         self.test = self.test_scaler.scale(self.unscaled_test)
 
+    @property
+    def pcr_name(self) -> str:
+        """The name of principal-component regression with the current ``components``."""
+        return f"PCR ({self.components} components)"
+
     @cached_property
     def folds(self) -> list[Fold]:
         """The ten folds that all models share."""

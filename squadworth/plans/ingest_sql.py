@@ -2,7 +2,7 @@
 
 from squadworth.plans.exploration_sql import PLAYERS_WITHOUT_NAN
 from squadworth.plans.features_sql import day
-from squadworth.schemas import DATE_COLUMNS, PLAYERS, file_schema
+from squadworth.schemas import DATE_COLUMNS, file_schema
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _NUMBERS = {"bigint": r"-?[0-9]+(\.0)?", "double": r"-?[0-9]+(\.[0-9]+)?"}
@@ -49,15 +49,18 @@ def _checked(source: str) -> str:
         FROM ({_RECORDS}) WHERE file_name = '{source}.csv'"""
 
 
+def loaded_records(source: str) -> str:
+    """SQL for the loaded records of one source as typed rows."""
+    typed = ", ".join(f'{_typed(column, kind)} AS "{column}"' for column, kind in file_schema(source).items())
+    return f"SELECT delivery_id, line_no, {typed} FROM ({_checked(source)}) WHERE status = 'loaded'"
+
+
 LOAD_SOURCE_FILES = " UNION ALL ".join(
     f"SELECT delivery_id, file_name, status, count(*) AS record_count FROM ({_checked(source)}) GROUP BY ALL"
     for source in ("players", "player_valuations", "appearances", "clubs")
 )
 
-READ_PLAYER_FILES = f"""
-SELECT delivery_id, line_no, {", ".join(f"{_typed(column, kind)} AS {column}" for column, kind in PLAYERS.items())}
-FROM ({_checked("players")}) WHERE status = 'loaded'
-"""
+READ_PLAYER_FILES = loaded_records("players")
 
 UPSERT_PLAYER_PROFILES = f"""
 WITH stored AS ({PLAYERS_WITHOUT_NAN}), winners AS (
