@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from functools import lru_cache
 from itertools import pairwise
 
@@ -42,9 +43,9 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        for texts in batches:
-            yield from map(encoder.encode, _slices(texts, pc.binary_length(texts).to_numpy()))
+        with closing(Encoder(model)) as encoder:
+            for texts in batches:
+                yield from map(encoder.encode, _slices(texts, pc.binary_length(texts).to_numpy()))
 
     # Spark never repeats a nondeterministic call, as it otherwise would for a Python function of the ids.
     return documents.withColumn(output_column, encode.asNondeterministic()(text_of(text_column)))
@@ -109,6 +110,11 @@ class Encoder:
         ids = pa.array(distinct_ids, pa.list_(pa.int32())).take(segments.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_starts)), ids.values)
 
+    def close(self) -> None:
+        """Free the caches now, since the worker process lives on for other tasks."""
+        self._compatible.cache_clear()
+        self._short_segment_ids.cache_clear()
+
     def _segment_ids(self, segment: str) -> tuple[int, ...]:
         # last[k] is the last piece of the prefix that ends at character k. It stays empty for a character that
         # the model lacks, and in the spare entry, which as last[-1] stands for the empty prefix.
