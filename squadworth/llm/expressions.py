@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from squadworth.functions.sql_text import quoted
 
+OTHER_SPACES = "\n\t\r\v\f"
+
 
 def named(name: str) -> Column:
     """The column of that name, even if the name holds dots."""
@@ -27,7 +29,7 @@ def text_of(name: str) -> Column:
 
 def has_word(text: Column) -> Column:
     """Whether a text holds anything but white space."""
-    return text.rlike(r"\S")
+    return F.ltrim(text, F.lit(f" {OTHER_SPACES}")) != ""
 
 
 def word_count(text: Column) -> Column:
@@ -52,5 +54,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _words(text: Column, fold: Callable[[Column], Column] = lambda text: text) -> Column:
     """Splitting at one plain character is three times as fast as by pattern, and serves most single lines."""
-    has_other_space = reduce(or_, (text.contains(space) for space in "\n\t\r\v\f"))
+    has_other_space = reduce(or_, (text.contains(space) for space in OTHER_SPACES))
     return F.array_remove(F.when(has_other_space, F.split(fold(text), r"\s")).otherwise(F.split(fold(text), " ")), "")

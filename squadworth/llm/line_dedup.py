@@ -26,7 +26,11 @@ from squadworth.operators.ranking import first_per_key
 COUNT_BUCKETS, BUCKETS_PER_ROW = 2**18, 2**9
 LEVELS, LEVELS_PER_DOUBLING = 128, 3
 CODE_BITS = 32
-SCREENING_BITMAPS, PAIRING_BITMAPS = 2, 4
+CODES = f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))"
+# Each code flips one bit of a bitmap, so two lines differ in at least as many tokens as bits. Screening has 64 bits
+# for all codes and, in lines too long for that, 64 for the lower half of them. Pairing has 64 for each quarter.
+SHORT_LINE_TOKENS = 80
+QUARTERS = range(4)
 EARLIEST_HOLDERS = 2
 # A long line fills its bitmaps. Instead, its prefix has one more token per this many, and must share as many more.
 TOKENS_PER_EXTRA_MATCH = 128
@@ -48,12 +52,15 @@ class Similarity:
         """Whether so many common tokens make the lines similar."""
         return f"({overlap}) * {self.p + self.q}L >= (x.size + y.size) * {self.p}L"
 
-    def plausible(self, bitmaps: int) -> str:
+    def tolerates(self, differing_bits: str) -> str:
+        """Whether any line that is similar to ``x`` can differ from it in so many tokens."""
+        return f"{differing_bits} * {self.p}L <= x.size * {self.q - self.p}L"
+
+    def plausible(self, differing_bits: str) -> str:
         """What two entries for the same token satisfy if it is among the first that two similar lines share."""
         by_length = self.reached_by("least(x.size, y.size)")
         by_position = self.reached_by(f"least(x.size - x.position, y.size - y.position) + {self.extra_matches()}")
-        differing = " + ".join(f"bit_count(x.bitmap_{at} ^ y.bitmap_{at})" for at in range(bitmaps))
-        by_bitmap = self.reached_by(f"shiftright(x.size + y.size - ({differing}), 1)")
+        by_bitmap = self.reached_by(f"shiftright(x.size + y.size - ({differing_bits}), 1)")
         return f"{by_length} AND {by_position} AND {by_bitmap}"
 
     @staticmethod
@@ -99,7 +106,7 @@ def dedup_lines(
 
     earliest = written(first_per_key(entries, ["token"], ["place"], EARLIEST_HOLDERS))
     settled = written(_matched(entries, earliest, suspects, similarity))
-    others = _matched(entries.join(settled, "line", "left_anti"), entries, suspects, similarity)
+    others = written(_matched(entries.join(settled, "line", "left_anti"), entries, suspects, similarity))
     survivors = firsts.join(settled.union(others), "line", "left_anti")
     return _rewritten(keyed, survivors, text_column, "inner" if drop_wordless else "left")
 
@@ -113,8 +120,7 @@ def _first_of_equal_lines(lines: DataFrame) -> DataFrame:
         "parity": F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ token)"),
         "extremes": F.expr("xxhash64(size(tokens), array_min(tokens), array_max(tokens))"),
     }
-    codes = F.expr(f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))")
-    coded = lines.withColumn("tokens", _tokens(F.col("text"))).withColumns({**token_set, "codes": codes})
+    coded = lines.withColumn("tokens", _tokens(F.col("text"))).withColumns({**token_set, "codes": F.expr(CODES)})
     firsts = first_per_key(coded.drop("text", "tokens"), list(token_set), ["document", "line_no"])
     return firsts.select("document", "line_no", "codes", F.monotonically_increasing_id().alias("line"))
 
@@ -143,20 +149,26 @@ def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFr
 
     def ranked(code: Column) -> Column:
         level = F.ascii(F.substring(F.lit(levels), _bucket(code) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), CODE_BITS) + code.bitwiseAND(2**CODE_BITS - 1)
+        return F.shiftleft(level.cast("long"), CODE_BITS) + code
 
     prefix = F.slice(F.sort_array(F.transform("codes", ranked)), 1, F.expr(similarity.prefix_length()))
+    lower_half = f"if(size(codes) > {SHORT_LINE_TOKENS}, {_bitmap('code < 0')}, 0L) AS lower_half"
     entries = (
-        firsts.select("line", "codes", F.size("codes").alias("size"), *_bitmaps("codes", SCREENING_BITMAPS))
+        firsts.selectExpr("line", "codes", "size(codes) AS size", f"{_bitmap('true')} AS bitmap", lower_half)
         .select("*", F.posexplode(prefix).alias("position", "token"))
         .drop("codes")
     )
     hot_level = max(int(LEVELS_PER_DOUBLING * math.log2(hot_lines)), median_low(levels) + 2 * LEVELS_PER_DOUBLING)
-    first_hot = hot_level << CODE_BITS
+    first_hot = (hot_level << CODE_BITS) - 2 ** (CODE_BITS - 1)
     x_key, y_key = (f"if({side}.token < {first_hot}, {side}.token, ~{side}.line)" for side in "xy")
-    is_partner = f"({similarity.plausible(SCREENING_BITMAPS)} AND x.line != y.line OR x.token >= {first_hot})"
-    partners = entries.alias("y").hint("merge")
-    partnered = entries.alias("x").join(partners, F.expr(f"{x_key} = {y_key} AND {is_partner}"), "left_semi")
+    in_all, in_lower = "x.bitmap ^ y.bitmap", "x.lower_half ^ y.lower_half"
+    by_halves = f"bit_count({in_lower}) + bit_count({in_all} ^ {in_lower})"
+    differing = f"if(least(x.size, y.size) > {SHORT_LINE_TOKENS}, {by_halves}, bit_count({in_all}))"
+    plausible = similarity.plausible(differing)
+    # Nearly all pairs fail the first and cheapest test.
+    is_partner = f"{similarity.tolerates(f'bit_count({in_all})')} AND {plausible} AND x.line != y.line"
+    condition = F.expr(f"{x_key} = {y_key} AND ({is_partner} OR x.token >= {first_hot})")
+    partnered = entries.alias("x").join(entries.alias("y").hint("merge"), condition, "left_semi")
     return partnered.select("line", "position", "token")
 
 
@@ -170,12 +182,14 @@ def _fetch_tokens(wanted: DataFrame, keyed: DataFrame, split: Column) -> DataFra
         .selectExpr("line", "struct(document, line_no) AS place", "lines[line_no] AS text")
     )
     tokens = texts.dropDuplicates(["line"]).select("line", "place", _tokens(F.col("text")).alias("tokens"))
-    return tokens.select("*", F.size("tokens").alias("size"), *_bitmaps("tokens", PAIRING_BITMAPS))
+    quarters = (f"{_bitmap(f'shiftrightunsigned(code, {CODE_BITS - 2}) = {at}')} AS quarter_{at}" for at in QUARTERS)
+    return tokens.withColumn("codes", F.expr(CODES)).selectExpr("* EXCEPT (codes)", "size(tokens) AS size", *quarters)
 
 
 def _matched(probes: DataFrame, index: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``line`` of the entries in ``probes`` that is similar to an earlier line of those in ``index``."""
-    is_candidate = F.expr(f"x.token = y.token AND {similarity.plausible(PAIRING_BITMAPS)} AND y.place < x.place")
+    differing = " + ".join(f"bit_count(x.quarter_{at} ^ y.quarter_{at})" for at in QUARTERS)
+    is_candidate = F.expr(f"x.token = y.token AND {similarity.plausible(differing)} AND y.place < x.place")
     pairs = (
         probes.alias("x")
         .join(index.alias("y"), is_candidate)
@@ -218,9 +232,7 @@ def _bucket(code: Column) -> Column:
     return code.bitwiseAND(COUNT_BUCKETS - 1)
 
 
-def _bitmaps(hashes: str, count: int) -> list[Column]:
-    """Each token flips one bit, so two lines differ in at least as many tokens as bits. ``count`` is a power of two."""
-    flip = "bits ^ if(one & {mask} = {at}, shiftleft(1L, int(shiftright(one, 20) & 63)), 0L)"
-    bitmaps = (f"aggregate({hashes}, 0L, (bits, one) -> {flip.format(mask=count - 1, at=at)})" for at in range(count))
-    # Known not to be null, a bitmap isn't computed a second time for a join's null check.
-    return [F.expr(f"coalesce({bitmap}, 0L) AS bitmap_{at}") for at, bitmap in enumerate(bitmaps)]
+def _bitmap(condition: str) -> str:
+    """SQL for the bitmap of the ``codes`` that meet the condition. A shift uses only a code's lowest six bits."""
+    # Known not to be null, the bitmap isn't computed a second time for a join's null check.
+    return f"coalesce(aggregate(codes, 0L, (bits, code) -> if({condition}, bits ^ shiftleft(1L, code), bits)), 0L)"
