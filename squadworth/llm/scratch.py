@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from squadworth.runtime import shared_folder
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark describes a plan anew at each stage, and a lookup table among its constants makes megabytes of that.
+    "spark.sql.maxPlanStringLength": "100000",
+}
 
 
 def written(rows: DataFrame) -> DataFrame:
@@ -20,10 +24,15 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in WHILE_WRITING}
+    _configure(spark, WHILE_WRITING)
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        _configure(spark, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
