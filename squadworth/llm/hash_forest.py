@@ -25,6 +25,8 @@ from squadworth.operators.ranking import first_per_key
 HASH_BITS = 32
 ROWS_PER_SLICE = 512
 MIN_BLOCK_ROWS = 256
+# Scoring a few rows costs less than a step of the ascent, so none is scored until the prefixes cover this many.
+MIN_ENTRIES_PER_TREE = 3
 
 
 def nearest_neighbours(
@@ -97,6 +99,8 @@ class Forest:
         for depth in range(longest_match, -1, -1):
             free_bits = (1 << (HASH_BITS - depth)) - 1
             wider_low, wider_high = np.searchsorted(self._strings, [strings & ~free_bits, (strings | free_bits) + 1])
+            if depth and (wider_high - wider_low).sum() < MIN_ENTRIES_PER_TREE * self.trees:
+                continue
             seen_before = seen.copy()
             seen[self._rows[_ranges(np.append(wider_low, high), np.append(low, wider_high))]] = True
             low, high, fresh = wider_low, wider_high, np.flatnonzero(seen != seen_before)
