@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from squadworth.llm.expressions import named, text_of
 from squadworth.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, Piece, PieceModel
 
-SLICE_BYTES = 2**22
-CACHE_ENTRIES = 2**18
+SLICE_BYTES = 2**21
+CACHE_ENTRIES = 2**17
 LONGEST_CACHED_SEGMENT = 64
 
 # Bytes that never occur in UTF-8. While decoding, they stand for any such byte, a space mark and a control piece.
@@ -65,6 +65,7 @@ def decode_ids(
         decoder = Decoder(model)
         for lists in batches:
             yield from map(decoder.decode, _slices(lists, 4 * lists.value_lengths().to_numpy()))
+        pa.default_memory_pool().release_unused()
 
     return documents.withColumn(output_column, decode(F.coalesce(named(ids_column), F.array())))
 
@@ -114,6 +115,7 @@ class Encoder:
         """Free the caches now, since the worker process lives on for other tasks."""
         self._compatible.cache_clear()
         self._short_segment_ids.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     def _segment_ids(self, segment: str) -> tuple[int, ...]:
         # last[k] is the last piece of the prefix that ends at character k. It stays empty for a character that
