@@ -26,7 +26,7 @@ HASH_BITS = 32
 ROWS_PER_SLICE = 512
 MIN_BLOCK_ROWS = 256
 # Scoring a few rows costs less than a step of the ascent, so none is scored until the prefixes cover this many.
-MIN_ENTRIES_PER_TREE = 4
+MIN_ENTRIES_PER_TREE = 6
 
 
 def nearest_neighbours(
