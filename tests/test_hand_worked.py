@@ -145,3 +145,7 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, career_dir, name):
 def test_sorted_features_come_in_key_order(spark, made_up_dir):
     keys = [(row.player_id, row.year) for row in JOBS["sort_by_key"](spark, made_up_dir).collect()]
     assert len(keys) > 100 and keys == sorted(keys)
+
+
+def test_coverage_of_no_valuations_is_a_total_of_zero(spark, tmp_path):
+    assert rows_of(JOBS["approx_valued_players"](spark, league.write_sources(tmp_path))) == [(None, None, 0, 0)]
