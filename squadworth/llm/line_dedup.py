@@ -140,24 +140,30 @@ def _frequency_levels(firsts: DataFrame) -> bytes:
     return bytes(levels)
 
 
-def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFrame:
-    """The prefix entries that have a plausible partner. An entry's ``token`` is its code, led by its level.
-
-    Entries of a hot token are keyed by their line instead and meet themselves, so they all pass and never crowd a task.
-    """
-    levels = _frequency_levels(firsts)
+def _prefix_entries(firsts: DataFrame, similarity: Similarity, levels: bytes) -> DataFrame:
+    """An entry per line and ``position`` in its prefix. The entry's ``token`` is its code, led by its level."""
+    # Spark folds this into one constant array, where a list would become an expression per element.
+    level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
     def ranked(code: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(levels), _bucket(code) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), CODE_BITS) + code
+        """Known not to be null, the tokens are sorted as plain numbers."""
+        return F.coalesce(F.shiftleft(level_of[_bucket(code)].cast("long"), CODE_BITS) + code, F.lit(0))
 
     prefix = F.slice(F.sort_array(F.transform("codes", ranked)), 1, F.expr(similarity.prefix_length()))
     lower_half = f"if(size(codes) > {SHORT_LINE_TOKENS}, {_bitmap('code < 0')}, 0L) AS lower_half"
-    entries = (
-        firsts.selectExpr("line", "codes", "size(codes) AS size", f"{_bitmap('true')} AS bitmap", lower_half)
-        .select("*", F.posexplode(prefix).alias("position", "token"))
-        .drop("codes")
-    )
+    lines = firsts.selectExpr("line", "codes", "size(codes) AS size", f"{_bitmap('true')} AS bitmap", lower_half)
+    # No prefix is empty. The outer form only keeps Spark from computing each once more to find that out.
+    each_token = F.posexplode_outer("prefix").alias("position", "token")
+    return lines.withColumn("prefix", prefix).select("line", "size", "bitmap", "lower_half", each_token)
+
+
+def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFrame:
+    """The prefix entries that have a plausible partner.
+
+    Entries of a hot token are keyed by their line instead and meet themselves, so they all pass and never crowd a task.
+    """
+    levels = _frequency_levels(firsts)
+    entries = _prefix_entries(firsts, similarity, levels)
     hot_level = max(int(LEVELS_PER_DOUBLING * math.log2(hot_lines)), median_low(levels) + 2 * LEVELS_PER_DOUBLING)
     first_hot = (hot_level << CODE_BITS) - 2 ** (CODE_BITS - 1)
     x_key, y_key = (f"if({side}.token < {first_hot}, {side}.token, ~{side}.line)" for side in "xy")
