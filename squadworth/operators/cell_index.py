@@ -1,4 +1,4 @@
-"""A table of points cut into compact cells of about a thousand rows, however large it is.
+"""A table of points cut into compact cells of a few megabytes, however large it is.
 
 One small k-d tree, grown from a sample, makes the first cut. Cells that stay crowded get trees of
 their own, level by level and in parallel, and those trees stay in Spark tables. Samples decide only
@@ -28,7 +28,7 @@ from squadworth.runtime import materialize
 ROOT = ""
 
 MAX_LEVELS = 8
-SAMPLED_PER_CELL = 128
+SAMPLED_PER_CELL = 1_024
 
 # Takes the rows that are in one cell and what is known about that cell.
 CellWork = Callable[[pa.Table, pa.Table], pa.Table]
@@ -36,9 +36,10 @@ CellWork = Callable[[pa.Table, pa.Table], pa.Table]
 
 @dataclass(frozen=True)
 class Sizes:
-    """Rows per cell, per sample and per task's share of a cell, and cells per tree. They affect only cost."""
+    """Rows per cell, leaf, sample and task's share of a cell, and cells per tree. They affect only cost."""
 
-    cell_rows: int = 1_024
+    cell_rows: int = 32_768
+    leaf_rows: int = 512
     sample_rows: int = 32_768
     shard_rows: int = 100_000
     fan_out: int = 512

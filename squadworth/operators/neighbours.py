@@ -1,13 +1,14 @@
 """Nearest neighbours between two large tables, without comparing all pairs or broadcasting either.
 
-Each query is shuffled to the cell of points in which it lies. The furthest answer found there is its
-``reach``. It then goes to those other cells whose bounding box could clearly lower its mean distance, and
-the best of all answers are kept. No point is out of the running unless its distance rules it out.
+A query looks outwards in three steps, and the answers of each narrow the next. It is shuffled to the cell of
+points in which it lies, where it searches its own leaf and then the leaves around it. The furthest answer so
+far is its ``reach``. Only then does it go to those other cells whose bounding box could clearly lower its mean
+distance, and the best of all answers are kept. No point is out of the running unless its distance rules it out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from squadworth.functions.vectors import VECTOR, as_matrix, as_vector
 from squadworth.operators.cell_index import CellIndex, Sizes
 from squadworth.operators.ranking import first_per_key
-from squadworth.operators.space import Space, reach_and_radius
+from squadworth.operators.space import NO_ANSWERS, Answers, Leaves, Space, reach_and_radius
 from squadworth.runtime import materialize, spread
 
 SLACK = 0.1
@@ -45,17 +46,18 @@ def nearest_neighbours(
     space, vector = Space(np.array(list(scale.values())), count), as_vector(list(scale))
     index = CellIndex(points.select(*point_columns, vector), point_key, space, sizes)
 
-    def search(asking: pa.Table, cell: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    def search(asking: pa.Table, cell: pa.Table, look: Callable[[Leaves], Answers]) -> tuple[np.ndarray, pa.Table]:
         """One row per query and answer, and beside them the number of each row's query."""
-        asker, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+        asker, point, distance = NO_ANSWERS
         if len(asking) and len(cell):
-            asker, point, distance = space.nearest(as_matrix(asking), as_matrix(cell))
+            cell = cell.sort_by([(name, "ascending") for name in point_key], null_placement="at_start")
+            asker, point, distance = look(Leaves(space, as_matrix(cell), sizes.leaf_rows))
         answers = {name: cell[name].take(point) for name in point_columns}
         return asker, pa.table({query_key: asking[query_key].take(asker), **answers, "distance": distance})
 
     def search_home(asking: pa.Table, cell: pa.Table) -> pa.Table:
         """The first answer of each query also carries what the query needs to travel on."""
-        asker, found = search(asking, cell)
+        asker, found = search(asking, cell, lambda leaves: leaves.nearest(as_matrix(asking), slack))
         reach, radius = map(pa.array, reach_and_radius(asker, found["distance"].to_numpy(), len(asking), count, slack))
         once = pa.array(asker, mask=np.diff(asker, prepend=-1) == 0)
         for name, column in (("reach", reach), ("radius", radius), ("home", asking["cell"]), (VECTOR, asking[VECTOR])):
@@ -63,7 +65,8 @@ def nearest_neighbours(
         return found
 
     def search_away(asking: pa.Table, cell: pa.Table) -> pa.Table:
-        asker, found = search(asking, cell)
+        radius = asking["radius"].to_numpy()
+        asker, found = search(asking, cell, lambda leaves: leaves.nearest_within(as_matrix(asking), radius))
         return found.filter(found["distance"].to_numpy() <= asking["reach"].to_numpy()[asker])
 
     at_home = index.in_own_cells(spread(queries, [query_key]).select(query_key, vector))

@@ -14,7 +14,12 @@ Tree = list | None
 # Cell paths, each with the numbers of the rows that go there.
 Visits = Iterator[tuple[str, np.ndarray]]
 
+# Query numbers in ascending order, and beside them point numbers and distances.
+Answers = tuple[np.ndarray, np.ndarray, np.ndarray]
+NO_ANSWERS: Answers = (np.empty(0, int), np.empty(0, int), np.empty(0))
+
 QUERIES_PER_BLOCK = 256
+SAMPLED_PER_LEAF = 64
 TOLERANCE = 1e-9
 
 
@@ -39,7 +44,7 @@ def reach_and_radius(
     Once all points within a radius are known, each true distance is at least the lesser of the radius and the answer
     of the same rank. Nearer points may yet displace the last answers, so the proof must hold for any leading few.
     """
-    rank = np.arange(len(asker)) - np.searchsorted(asker, asker)
+    rank = _rank_in_query(asker)
     nearest = np.zeros((queries, count))
     nearest[asker[rank < count], rank[rank < count]] = distance[np.lexsort((distance, asker))][rank < count]
     through = nearest.cumsum(axis=1)
@@ -91,8 +96,8 @@ class Space:
             elif len(rows):
                 pending += [(depth + 1, [cell for cell in cells if paths[cell][depth] == turn], rows) for turn in "01"]
 
-    def nearest(self, queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query numbers (ascending), point numbers and distances of each query's nearest points, ties included."""
+    def nearest(self, queries: np.ndarray, points: np.ndarray) -> Answers:
+        """Each query's nearest among all the points, ties included."""
         centre, last = np.median(points, axis=0), min(self.count, len(points)) - 1
         scaled = (points - centre) * self.scale
         half_norms = (scaled**2).sum(axis=1) / 2
@@ -104,3 +109,49 @@ class Space:
             pairs.append(np.flatnonzero(order <= cutoff + TOLERANCE * (1 + abs(cutoff))) + start * len(points))
         asker, point = np.divmod(np.concatenate(pairs), len(points))
         return asker, point, np.linalg.norm((queries[asker] - points[point]) * self.scale, axis=1)
+
+
+class Leaves:
+    """One cell's points, cut further inside the task, where a visit to the next leaf costs no shuffle.
+
+    Answers are ordered by distance within each query, and ties go to the earlier point.
+    """
+
+    def __init__(self, space: Space, points: np.ndarray, leaf_rows: int):
+        self._space, self._points = space, points
+        self._tree = space.grow_tree(points[:: max(1, leaf_rows // SAMPLED_PER_LEAF)], len(points) / leaf_rows)
+        self._members = dict(own_cells(self._tree, points))
+        self._lows = np.array([points[rows].min(axis=0) for rows in self._members.values()])
+        self._highs = np.array([points[rows].max(axis=0) for rows in self._members.values()])
+
+    def nearest(self, queries: np.ndarray, slack: float) -> Answers:
+        """Search each query's own leaf, and then those that could lower its mean distance by more than ``slack``."""
+        homes = dict(own_cells(self._tree, queries))
+        asker, _, distance = at_home = self._search(queries, iter(homes.items()), NO_ANSWERS)
+        _, radius = reach_and_radius(asker, distance, len(queries), self._space.count, slack)
+        near = self._visits(queries, radius)
+        others = ((path, np.setdiff1d(rows, homes.get(path, rows[:0]), assume_unique=True)) for path, rows in near)
+        return self._search(queries, others, at_home)
+
+    def nearest_within(self, queries: np.ndarray, radius: np.ndarray) -> Answers:
+        """Search the leaves that may hold a point within each query's ``radius``."""
+        return self._search(queries, self._visits(queries, radius), NO_ANSWERS)
+
+    def _visits(self, queries: np.ndarray, radius: np.ndarray) -> Visits:
+        return self._space.cells_within(radius, queries, list(self._members), self._lows, self._highs)
+
+    def _search(self, queries: np.ndarray, visits: Visits, known: Answers) -> Answers:
+        found = [known]
+        for path, rows in visits:
+            if len(rows):
+                members = self._members[path]
+                asker, point, distance = self._space.nearest(queries[rows], self._points[members])
+                found.append((rows[asker], members[point], distance))
+        asker, point, distance = map(np.concatenate, zip(*found))
+        order = np.lexsort((point, distance, asker))
+        best = order[_rank_in_query(asker[order]) < self._space.count]
+        return asker[best], point[best], distance[best]
+
+
+def _rank_in_query(asker: np.ndarray) -> np.ndarray:
+    return np.arange(len(asker)) - np.searchsorted(asker, asker)

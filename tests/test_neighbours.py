@@ -1,13 +1,20 @@
 """The neighbour search against all pairs, with cells so small that every path of a large run is taken."""
 
+import os
+from pathlib import Path
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from squadworth.functions.vectors import VECTOR
+from squadworth.layout import FEATURES
 from squadworth.operators.cell_index import CellIndex, Sizes
 from squadworth.operators.neighbours import nearest_neighbours
-from squadworth.operators.space import Space
+from squadworth.operators.space import Leaves, Space
+from squadworth.plans.scoring import comparable_players
 from squadworth.runtime import small_table
+from tests.brute_force import Matrix, scaled
 from tests.compare import assert_same_rows
 
 SCALE = {"a": 0.5, "b": 0.25, "flag": 4.0, "ignored": 0.0}
@@ -38,7 +45,7 @@ def all_pairs(queries, points):
             yield at, rank, point, distances[point]
 
 
-@pytest.mark.parametrize("kind, sizes", [("bigint", TINY), ("double", Sizes(cell_rows=16))])
+@pytest.mark.parametrize("kind, sizes", [("bigint", TINY), ("double", Sizes(cell_rows=64, leaf_rows=8))])
 def test_without_slack_the_search_is_exact_including_ties(spark, kind, sizes):
     points = vectors(1, 600, kind)
     queries = np.vstack([vectors(2, 150, kind), [[2001, 0, 0, 0], [5, 5, 2, 0], [-9, -9, -1, 0]]])
@@ -51,6 +58,29 @@ def test_few_rows_on_either_side(spark, query_count, point_count):
     assert_same_rows(search(spark, queries, points, "bigint", Sizes()), all_pairs(queries, points))
 
 
+@pytest.mark.parametrize("slack", [0.0, 0.1, 1.0])
+def test_leaves_keep_every_mean_within_the_slack(slack):
+    points, queries = vectors(6, 3000, "double"), vectors(7, 600, "double")
+    _, _, distances = Leaves(Space(np.array(list(SCALE.values())), 3), points, leaf_rows=16).nearest(queries, slack)
+    found = distances.reshape(-1, 3).mean(axis=1)
+    best = np.reshape([row[-1] for row in all_pairs(queries, points)], (-1, 3)).mean(axis=1)
+    assert (found <= (1 + slack) * best + 1e-9).all()
+    assert (found > best + 1e-9).any() == (slack > 0)
+
+
+def test_comparable_players_stay_near_the_best_in_a_league_of_many_cells(spark):
+    source_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    known = Matrix(source_dir).features
+    requests = pd.read_parquet(f"{source_dir}/new_players.parquet").set_index("request_id")[list(FEATURES)].dropna()
+    found = comparable_players(spark, source_dir).toArrow().to_pandas().groupby("request_id").distance
+    assert found.size().to_dict() == dict.fromkeys(requests.index, 5)
+
+    checked, points = requests[::100], scaled(known)
+    for query, mean in zip(scaled(checked.to_numpy(), known), found.mean()[checked.index]):
+        best = np.partition(np.linalg.norm(points - query, axis=1), 4)[:5].mean()
+        assert best - 1e-9 <= mean <= 1.1 * best + 1e-9
+
+
 def test_cells_stay_small_and_a_far_outlier_visits_none(spark):
     points = small_table(spark, enumerate(vectors(5, 900, "double").tolist()), f"point bigint, {VECTOR} array<double>")
     index = CellIndex(points, ["point"], Space(np.array(list(SCALE.values())), 3), TINY)
