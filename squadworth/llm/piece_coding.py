@@ -27,7 +27,9 @@ from squadworth.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, Piece,
 
 SLICE_BYTES = 2**21
 CACHE_ENTRIES = 2**17
+CACHED_PAIRS = 2**19
 LONGEST_CACHED_SEGMENT = 64
+NO_MERGE = -math.inf
 
 # Bytes that never occur in UTF-8. While decoding, they stand for any such byte, a space mark and a control piece.
 INVALID, MARK, BREAK = b"\xfd", b"\xfe", b"\xff"
@@ -83,15 +85,18 @@ class Encoder:
         self._ids = {piece.text.replace(SPACE_MARK, " "): at for at, piece in numbered if piece.kind == NORMAL}
         self._scores = {text: model.pieces[at].score for text, at in self._ids.items()}
         self._byte_ids = {piece.byte: at for at, piece in numbered if piece.kind == BYTE}
+        # Per piece, whether it may follow each piece that it has met. The automaton hands this out with each match.
+        self._follows: dict[str, dict[str, bool]] = {text: {} for text in self._ids}
+        self._pairs_known = 0
         self._automaton = ahocorasick.Automaton()
-        for text in self._ids:
-            self._automaton.add_word(text, text)
+        for text, follows in self._follows.items():
+            self._automaton.add_word(text, (text, len(text), follows))
         self._automaton.make_automaton()
         self._apart = np.ones((256, 256), bool)
         self._apart[:, 0x80:0xC0] = False
         for pair in {pair for text in self._ids for pair in pairwise(text.encode())}:
             self._apart[pair] = False
-        self._compatible = lru_cache(CACHE_ENTRIES)(self._merges_into)
+        self._merges_of = lru_cache(CACHE_ENTRIES)(self._own_merges)
         self._short_segment_ids = lru_cache(CACHE_ENTRIES)(self._segment_ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -113,17 +118,20 @@ class Encoder:
 
     def close(self) -> None:
         """Free the caches now, since the worker process lives on for other tasks."""
-        self._compatible.cache_clear()
+        self._merges_of.cache_clear()
+        self._forget_pairs()
         self._short_segment_ids.cache_clear()
         pa.default_memory_pool().release_unused()
 
     def _segment_ids(self, segment: str) -> tuple[int, ...]:
         # last[k] is the last piece of the prefix that ends at character k. It stays empty for a character that
         # the model lacks, and in the spare entry, which as last[-1] stands for the empty prefix.
-        last, compatible = [""] * (len(segment) + 1), self._compatible
-        for end, piece in self._automaton.iter(segment):
-            if not last[end] and compatible(last[end - len(piece)], piece):
-                last[end] = piece
+        last = [""] * (len(segment) + 1)
+        for end, (piece, length, follows) in self._automaton.iter(segment):
+            if not last[end]:
+                compatible = follows.get(last[end - length])
+                if compatible or (compatible is None and self._test_pair(last[end - length], piece)):
+                    last[end] = piece
         backwards, end = [], len(segment) - 1
         while end >= 0:
             if piece := last[end]:
@@ -133,19 +141,49 @@ class Encoder:
             end -= len(piece) or 1
         return tuple(backwards[::-1])
 
+    def _test_pair(self, left: str, right: str) -> bool:
+        if self._pairs_known == CACHED_PAIRS:
+            self._forget_pairs()
+        self._pairs_known += 1
+        compatible = self._follows[right][left] = self._merges_into(left, right)
+        return compatible
+
+    def _forget_pairs(self) -> None:
+        self._pairs_known = 0
+        for follows in self._follows.values():
+            follows.clear()
+
     def _merges_into(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces gives these two pieces. ``left`` may be empty."""
-        parts, boundary = [*left, *right], len(left)
-        while len(parts) > 1:
-            scores = [self._scores.get(one + other, -math.inf) for one, other in pairwise(parts)]
-            if (best := max(scores)) == -math.inf:
-                break
+        """Whether merging the characters of two pieces gives these two. ``left`` is empty or known to come about.
+
+        Each side repeats its own merges, the best first and the leftmost of equals, unless one across them wins.
+        """
+        right_merges = self._merges_of(right)
+        comes_about = right_merges[-1][1] == right
+        if not (left and comes_about):
+            return comes_about
+        lefts, rights, score_of = iter(self._merges_of(left)), iter(right_merges), self._scores.get
+        (in_left, _, before), (in_right, after, _) = next(lefts), next(rights)
+        while (across := score_of(before + after, NO_MERGE)) <= in_left or across < in_right:
+            if in_right > in_left:
+                in_right, after, _ = next(rights)
+            elif in_left > NO_MERGE:
+                in_left, _, before = next(lefts)
+            else:
+                return True
+        return False
+
+    def _own_merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """Each state of merging a piece's characters: the next merge's score, and the first and last part."""
+        parts, states = [*piece], []
+        while True:
+            scores = [self._scores.get(one + other, NO_MERGE) for one, other in pairwise(parts)]
+            best = max(scores, default=NO_MERGE)
+            states.append((best, parts[0], parts[-1]))
+            if best == NO_MERGE:
+                return states
             at = scores.index(best)
-            if at + 1 == boundary:
-                return False
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            boundary -= at < boundary
-        return len(parts) == 1 + bool(left)
 
 
 class Decoder:
