@@ -2,8 +2,8 @@
 
 1. Lines with the same tokens fold into the first of them, which is stored with a short code for each token.
 2. The codes are counted over all these lines, and each line's are ordered from rare to common.
-3. Two similar lines share a token early in that order. Only these prefixes are shuffled, and a semi-join keeps
-   the entries that have a partner passing the length, positional and bitmap filters.
+3. Two similar lines share a token early in that order. Only these prefixes are shuffled, by token and size class,
+   and a semi-join keeps the entries that have a partner passing the length, positional and bitmap filters.
 4. The few lines that are left get their tokens back, and candidates are verified on them: first against the
    earliest holders of each token, which settles most of a large group of near copies without pairing it up,
    and then, for the lines still unmatched, against all.
@@ -25,7 +25,7 @@ from squadworth.operators.ranking import first_per_key
 
 COUNT_BUCKETS, BUCKETS_PER_ROW = 2**18, 2**9
 LEVELS, LEVELS_PER_DOUBLING = 128, 3
-CODE_BITS = 32
+CODE_BITS, CLASS_BITS = 32, 5
 CODES = f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))"
 # Each code flips one bit of a bitmap, so two lines differ in at least as many tokens as bits. Screening has 64 bits
 # for all codes and, in lines too long for that, 64 for the lower half of them. Pairing has 64 for each quarter.
@@ -43,9 +43,18 @@ class Similarity:
     p: int
     q: int
 
+    def smallest_partner(self) -> str:
+        """The fewest tokens that a line similar to one of ``size`` tokens can have."""
+        return f"({self.p}L * size + {self.q - 1}) DIV {self.q}"
+
+    def size_classes(self) -> str:
+        """The classes in which a line must appear. Two lines meet in the class of the smaller one."""
+        return f"sequence({_size_class(self.smallest_partner())}, {_size_class('size')})"
+
     def prefix_length(self) -> str:
-        """How many of its rarest tokens a line must show so that every similar line meets it."""
-        least_overlap = f"({self.p}L * size + {self.q - 1}) DIV {self.q}"
+        """How many of its rarest tokens a line must show in a ``size_class`` to meet every similar line there."""
+        partner = f"greatest({self.smallest_partner()}, shiftleft(1L, size_class - 1))"
+        least_overlap = f"((size + {partner}) * {self.p} + {self.p + self.q - 1}) DIV {self.p + self.q}"
         return f"int(size - {least_overlap} + 1 + size DIV {TOKENS_PER_EXTRA_MATCH})"
 
     def reached_by(self, overlap: str) -> str:
@@ -141,7 +150,7 @@ def _frequency_levels(firsts: DataFrame) -> bytes:
 
 
 def _prefix_entries(firsts: DataFrame, similarity: Similarity, levels: bytes) -> DataFrame:
-    """An entry per line and ``position`` in its prefix. The entry's ``token`` is its code, led by its level."""
+    """An entry per line, size class and ``position`` in the prefix. Its ``token`` packs level, code and class."""
     # Spark folds this into one constant array, where a list would become an expression per element.
     level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
@@ -149,12 +158,16 @@ def _prefix_entries(firsts: DataFrame, similarity: Similarity, levels: bytes) ->
         """Known not to be null, the tokens are sorted as plain numbers."""
         return F.coalesce(F.shiftleft(level_of[_bucket(code)].cast("long"), CODE_BITS) + code, F.lit(0))
 
-    prefix = F.slice(F.sort_array(F.transform("codes", ranked)), 1, F.expr(similarity.prefix_length()))
     lower_half = f"if(size(codes) > {SHORT_LINE_TOKENS}, {_bitmap('code < 0')}, 0L) AS lower_half"
     lines = firsts.selectExpr("line", "codes", "size(codes) AS size", f"{_bitmap('true')} AS bitmap", lower_half)
-    # No prefix is empty. The outer form only keeps Spark from computing each once more to find that out.
-    each_token = F.posexplode_outer("prefix").alias("position", "token")
-    return lines.withColumn("prefix", prefix).select("line", "size", "bitmap", "lower_half", each_token)
+    prefix = f"slice(by_rarity, 1, {similarity.prefix_length()})"
+    token = f"shiftleft(ranked_code, {CLASS_BITS}) + size_class AS token"
+    return (
+        lines.withColumn("by_rarity", F.sort_array(F.transform("codes", ranked)))
+        .selectExpr("*", f"explode({similarity.size_classes()}) AS size_class")
+        .selectExpr("*", f"posexplode({prefix}) AS (position, ranked_code)")
+        .selectExpr("line", "size", "bitmap", "lower_half", "position", token)
+    )
 
 
 def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFrame:
@@ -165,14 +178,15 @@ def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFr
     levels = _frequency_levels(firsts)
     entries = _prefix_entries(firsts, similarity, levels)
     hot_level = max(int(LEVELS_PER_DOUBLING * math.log2(hot_lines)), median_low(levels) + 2 * LEVELS_PER_DOUBLING)
-    first_hot = (hot_level << CODE_BITS) - 2 ** (CODE_BITS - 1)
+    first_hot = ((hot_level << CODE_BITS) - 2 ** (CODE_BITS - 1)) << CLASS_BITS
     x_key, y_key = (f"if({side}.token < {first_hot}, {side}.token, ~{side}.line)" for side in "xy")
     in_all, in_lower = "x.bitmap ^ y.bitmap", "x.lower_half ^ y.lower_half"
     by_halves = f"bit_count({in_lower}) + bit_count({in_all} ^ {in_lower})"
     differing = f"if(least(x.size, y.size) > {SHORT_LINE_TOKENS}, {by_halves}, bit_count({in_all}))"
-    plausible = similarity.plausible(differing)
+    in_own_class = f"x.token & {2**CLASS_BITS - 1} = {_size_class('least(x.size, y.size)')}"
+    plausible = f"x.line != y.line AND {similarity.plausible(differing)} AND {in_own_class}"
     # Nearly all pairs fail the first and cheapest test.
-    is_partner = f"{similarity.tolerates(f'bit_count({in_all})')} AND {plausible} AND x.line != y.line"
+    is_partner = f"{similarity.tolerates(f'bit_count({in_all})')} AND {plausible}"
     condition = F.expr(f"{x_key} = {y_key} AND ({is_partner} OR x.token >= {first_hot})")
     partnered = entries.alias("x").join(entries.alias("y").hint("merge"), condition, "left_semi")
     return partnered.select("line", "position", "token")
@@ -238,6 +252,11 @@ def _bucket(code: Column) -> Column:
     return code.bitwiseAND(COUNT_BUCKETS - 1)
 
 
+def _size_class(size: str) -> str:
+    """SQL for the number of binary digits in a size."""
+    return f"length(bin({size}))"
+
+
 def _bitmap(condition: str) -> str:
     """SQL for the bitmap of the ``codes`` that meet the condition. A shift uses only a code's lowest six bits."""
     # Known not to be null, the bitmap isn't computed a second time for a join's null check.

@@ -1,8 +1,10 @@
 """The filtered join removes exactly the lines that comparing each with all earlier ones removes."""
 
+import math
 import random
 from collections import defaultdict
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -50,6 +52,18 @@ def test_no_filter_loses_a_match(spark, many_partitions, threshold, hot_lines):
     assert rows_of(found) == brute_force(rows, threshold)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.2, 1])
+def test_lines_meet_across_size_classes(spark, threshold):
+    """Each line is paired with its smallest similar part and with one a word smaller, in either order."""
+    rows = []
+    for size in [*range(2, 42), 63, 64, 65, 79, 80, 81, 128, 159, 160, 161, 256, 319, 320, 321]:
+        least = math.ceil(size * Fraction(str(threshold)))
+        for part, order in product((least, least - 1), (1, -1)):
+            words = [f"d{len(rows)}_{at}" for at in range(size)]
+            rows.append((len(rows), "\n".join([" ".join(words), " ".join(words[:part][::-1])][::order])))
+    assert rows_of(dedup_lines(spark.createDataFrame(rows, SCHEMA), threshold)) == brute_force(rows, threshold)
+
+
 def test_job_matches_brute_force(spark, tmp_path, sample_documents):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents[:400]]
     folder = write_documents(tmp_path, [(*row, None, None) for row in rows])
