@@ -34,12 +34,14 @@ def has_word(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of words in a text; 0 for null."""
-    return F.coalesce(F.array_size(_words(text)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(F.array_remove(_between_spaces(text), "")), F.lit(0)).cast("long")
 
 
 def word_hashes(text: Column) -> Column:
     """A 64-bit hash of each word of a text, in order, whatever its case."""
-    return F.transform(_words(text, F.lower), lambda word: F.xxhash64(word))
+    # Spark interprets whatever feeds a lambda, but compiles what follows it, so empty parts are removed afterwards.
+    hashes = F.transform(_between_spaces(text, F.lower), lambda part: F.xxhash64(part))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def fingerprint(*values: Column) -> Column:
@@ -52,7 +54,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _words(text: Column, fold: Callable[[Column], Column] = lambda text: text) -> Column:
+def _between_spaces(text: Column, fold: Callable[[Column], Column] = lambda text: text) -> Column:
     """Splitting at one plain character is three times as fast as by pattern, and serves most single lines."""
     has_other_space = reduce(or_, (text.contains(space) for space in OTHER_SPACES))
-    return F.array_remove(F.when(has_other_space, F.split(fold(text), r"\s")).otherwise(F.split(fold(text), " ")), "")
+    return F.when(has_other_space, F.split(fold(text), r"\s")).otherwise(F.split(fold(text), " "))

@@ -1,6 +1,6 @@
 """Removing lines that nearly repeat an earlier line of the corpus, by an exact set-similarity join.
 
-1. Lines with the same tokens fold into the first of them, which is stored with a short code for each token.
+1. Lines with the same list of tokens fold into the first of them, which is stored with a short code for each token.
 2. The codes are counted over all these lines, and each line's are ordered from rare to common.
 3. Two similar lines share a token early in that order. Only these prefixes are shuffled, by token and size class,
    and a semi-join keeps the entries that have a partner passing the length, positional and bitmap filters.
@@ -19,7 +19,7 @@ from statistics import median_low
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadworth.llm.expressions import has_word, named, word_hashes
+from squadworth.llm.expressions import fingerprint, has_word, named, word_hashes
 from squadworth.llm.scratch import written
 from squadworth.operators.ranking import first_per_key
 
@@ -121,16 +121,13 @@ def dedup_lines(
 
 
 def _first_of_equal_lines(lines: DataFrame) -> DataFrame:
-    """A numbered ``line`` per different set of tokens, with its first place and its tokens' ``codes``.
+    """A numbered ``line`` per different list of tokens, with its first place and its tokens' ``codes``.
 
     Two tokens may share a code. That can add a candidate but never hides one.
     """
-    token_set = {
-        "parity": F.expr("aggregate(tokens, 0L, (bits, token) -> bits ^ token)"),
-        "extremes": F.expr("xxhash64(size(tokens), array_min(tokens), array_max(tokens))"),
-    }
-    coded = lines.withColumn("tokens", _tokens(F.col("text"))).withColumns({**token_set, "codes": F.expr(CODES)})
-    firsts = first_per_key(coded.drop("text", "tokens"), list(token_set), ["document", "line_no"])
+    tokenized = lines.withColumn("tokens", _tokens(F.col("text"))).withColumn("key", fingerprint(F.col("tokens")))
+    coded = tokenized.selectExpr("document", "line_no", "key.*", f"{CODES} AS codes")
+    firsts = first_per_key(coded, ["high", "low"], ["document", "line_no"])
     return firsts.select("document", "line_no", "codes", F.monotonically_increasing_id().alias("line"))
 
 
