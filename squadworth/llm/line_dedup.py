@@ -108,7 +108,7 @@ def dedup_lines(
     )
     split = F.split(F.col("row")[text_column], "\n")
     lines = keyed.select("document", F.posexplode(split).alias("line_no", "text")).where(has_word(F.col("text")))
-    firsts = written(_first_of_equal_lines(lines))
+    firsts = written(_first_of_equal_lines(lines), compressible=False)
     screened = written(_screen(firsts, similarity, hot_lines))
     suspects = written(_fetch_tokens(firsts.join(screened, "line", "left_semi"), keyed, split))
     entries = written(screened.join(suspects.drop("tokens"), "line"))

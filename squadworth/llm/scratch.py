@@ -12,22 +12,26 @@ WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Spark describes a plan anew at each stage, and a lookup table among its constants makes megabytes of that.
     "spark.sql.maxPlanStringLength": "100000",
+    # This layout stores the elements of an array without a group around each.
+    "spark.sql.parquet.writeLegacyFormat": "true",
 }
+AS_IT_IS = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, *, compressible: bool = True) -> DataFrame:
     """Write ``rows`` as a new Parquet table under ``spark.checkpoint.dir`` and read it back.
 
     The table survives the loss of any executor. Unlike a checkpoint it is read by column and has a known
     size, on which Spark bases its choice of joins. The shuffles behind it are released as soon as it is
-    complete, so a job of many steps needs local disk only for its largest step.
+    complete, so a job of many steps needs local disk only for its largest step. A table that consists of
+    hashes isn't ``compressible``, and is written faster without the attempt.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     before = {name: spark.conf.get(name) for name in WHILE_WRITING}
     _configure(spark, WHILE_WRITING)
     try:
-        rows.write.parquet(path)
+        rows.write.options(**({} if compressible else AS_IT_IS)).parquet(path)
     finally:
         _configure(spark, before)
     return spark.read.schema(rows.schema).parquet(path)
