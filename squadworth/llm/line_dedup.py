@@ -20,10 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadworth.llm.expressions import fingerprint, has_word, named, word_hashes
-from squadworth.llm.scratch import written
+from squadworth.llm.scratch import configured, written
 from squadworth.operators.ranking import first_per_key
 
 COUNT_BUCKETS, BUCKETS_PER_ROW = 2**18, 2**9
+# Gives every bucket room in Spark's compact first-level aggregation table.
+WHILE_COUNTING = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(COUNT_BUCKETS.bit_length()),
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 LEVELS, LEVELS_PER_DOUBLING = 128, 3
 CODE_BITS, CLASS_BITS = 32, 5
 CODES = f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))"
@@ -140,9 +145,10 @@ def _frequency_levels(firsts: DataFrame) -> bytes:
     packed = f"bucket * {LEVELS} + least(int({LEVELS_PER_DOUBLING} * log2(count)), {LEVELS - 1})"
     parts = counted.groupBy(F.expr(f"bucket DIV {BUCKETS_PER_ROW}")).agg(F.expr(f"collect_list({packed}) AS entries"))
     levels = bytearray(COUNT_BUCKETS)
-    for part in parts.collect():
-        for entry in part.entries:
-            levels[entry // LEVELS] = entry % LEVELS
+    with configured(firsts.sparkSession, WHILE_COUNTING):
+        for part in parts.collect():
+            for entry in part.entries:
+                levels[entry // LEVELS] = entry % LEVELS
     return bytes(levels)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +30,20 @@ def written(rows: DataFrame, *, compressible: bool = True) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    before = {name: spark.conf.get(name) for name in WHILE_WRITING}
-    _configure(spark, WHILE_WRITING)
-    try:
+    with configured(spark, WHILE_WRITING):
         rows.write.options(**({} if compressible else AS_IT_IS)).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings to the actions inside the block, and restore the former ones after it."""
+    before = {name: spark.conf.get(name) for name in settings}
+    _configure(spark, settings)
+    try:
+        yield
     finally:
         _configure(spark, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
