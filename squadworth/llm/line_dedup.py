@@ -5,7 +5,7 @@
 3. Two similar lines share a token early in that order. Only these prefixes are shuffled, by token and size class,
    and a semi-join keeps the entries that have a partner passing the length, positional and bitmap filters.
 4. The few lines that are left get their tokens back, and candidates are verified on them: first against the
-   earliest holders of each token, which settles most of a large group of near copies without pairing it up,
+   earliest holders of each crowded token, which settles most of a large group of near copies without pairing it up,
    and then, for the lines still unmatched, against all.
 """
 
@@ -36,7 +36,10 @@ CODES = f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))"
 # for all codes and, in lines too long for that, 64 for the lower half of them. Pairing has 64 for each quarter.
 SHORT_LINE_TOKENS = 80
 QUARTERS = range(4)
-EARLIEST_HOLDERS = 2
+# The holders of a token first meet the earliest of them, unless they are so few that all may meet at once.
+EARLIEST_HOLDERS, FEW_HOLDERS = 2, 16
+# Spark joins without sorting where it has measured that each partition of one side is this small.
+WHILE_VERIFYING = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 # A long line fills its bitmaps. Instead, its prefix has one more token per this many, and must share as many more.
 TOKENS_PER_EXTRA_MATCH = 128
 
@@ -115,13 +118,10 @@ def dedup_lines(
     lines = keyed.select("document", F.posexplode(split).alias("line_no", "text")).where(has_word(F.col("text")))
     firsts = written(_first_of_equal_lines(lines), compressible=False)
     screened = written(_screen(firsts, similarity, hot_lines))
-    suspects = written(_fetch_tokens(firsts.join(screened, "line", "left_semi"), keyed, split))
-    entries = written(screened.join(suspects.drop("tokens"), "line"))
-
-    earliest = written(first_per_key(entries, ["token"], ["place"], EARLIEST_HOLDERS))
-    settled = written(_matched(entries, earliest, suspects, similarity))
-    others = written(_matched(entries.join(settled, "line", "left_anti"), entries, suspects, similarity))
-    survivors = firsts.join(settled.union(others), "line", "left_anti")
+    with configured(documents.sparkSession, WHILE_VERIFYING):
+        suspects = written(_fetch_tokens(firsts.join(screened, "line", "left_semi"), keyed, split), compressible=False)
+        repeats = _verified_repeats(screened, suspects, similarity)
+    survivors = firsts.join(repeats, "line", "left_anti")
     return _rewritten(keyed, survivors, text_column, "inner" if drop_wordless else "left")
 
 
@@ -209,6 +209,17 @@ def _fetch_tokens(wanted: DataFrame, keyed: DataFrame, split: Column) -> DataFra
     return tokens.withColumn("codes", F.expr(CODES)).selectExpr("* EXCEPT (codes)", "size(tokens) AS size", *quarters)
 
 
+def _verified_repeats(screened: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``line`` that is similar to an earlier one. The first pass only spares the second one work."""
+    entries = written(screened.join(suspects.drop("tokens"), "line"), compressible=False)
+    crowded_tokens = entries.groupBy("token").count().where(f"count > {FEW_HOLDERS}")
+    crowded = written(entries.join(crowded_tokens, "token", "left_semi"), compressible=False)
+    earliest = written(first_per_key(crowded, ["token"], ["place"], EARLIEST_HOLDERS))
+    settled = written(_matched(crowded, earliest, suspects, similarity))
+    others = written(_matched(entries.join(settled, "line", "left_anti"), entries, suspects, similarity))
+    return settled.union(others)
+
+
 def _matched(probes: DataFrame, index: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``line`` of the entries in ``probes`` that is similar to an earlier line of those in ``index``."""
     differing = " + ".join(f"bit_count(x.quarter_{at} ^ y.quarter_{at})" for at in QUARTERS)
