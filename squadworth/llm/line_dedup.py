@@ -24,8 +24,10 @@ from squadworth.llm.scratch import configured, written
 from squadworth.operators.ranking import first_per_key
 
 COUNT_BUCKETS, BUCKETS_PER_ROW = 2**18, 2**9
-# Gives every bucket room in Spark's compact first-level aggregation table.
+# Every bucket gets room in Spark's compact first-level aggregation table. A task sends a row per bucket however
+# little it has read, so its split is large.
 WHILE_COUNTING = {
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(COUNT_BUCKETS.bit_length()),
     "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
 }
