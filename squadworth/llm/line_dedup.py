@@ -123,7 +123,7 @@ def dedup_lines(
     with configured(documents.sparkSession, WHILE_VERIFYING):
         suspects = written(_fetch_tokens(firsts.join(screened, "line", "left_semi"), keyed, split), compressible=False)
         repeats = _verified_repeats(screened, suspects, similarity)
-    survivors = firsts.join(repeats, "line", "left_anti")
+    survivors = firsts.join(repeats.hint("shuffle_hash"), "line", "left_anti")
     return _rewritten(keyed, survivors, text_column, "inner" if drop_wordless else "left")
 
 
@@ -245,16 +245,20 @@ def _matched(probes: DataFrame, index: DataFrame, suspects: DataFrame, similarit
 
 def _rewritten(keyed: DataFrame, survivors: DataFrame, text_column: str, how: str) -> DataFrame:
     """The input rows with only the surviving lines, and those without a word, left in their texts."""
-    by_document = survivors.groupBy("document").agg(F.collect_list("line_no").alias("surviving"))
+    # A document's lines lie in different tasks, so partial lists would cost more than they save.
+    by_document = survivors.repartition("document").groupBy("document").agg(F.expr("collect_list(line_no) surviving"))
     blank = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~has_word(line), line_no)))
+    in_order = F.sort_array(F.concat(F.coalesce("surviving", F.array()), blank))
+    is_whole = F.expr("array_size(surviving) = array_size(lines)")
     rows = (
-        keyed.join(by_document, "document", how)
+        keyed.join(by_document.hint("shuffle_hash"), "document", how)
         .withColumn("lines", F.split(F.col("row")[text_column], "\n"))
-        .withColumn("kept", F.sort_array(F.concat(F.coalesce("surviving", F.array()), blank)))
+        .withColumn("kept", F.when(is_whole, F.col("surviving")).otherwise(in_order))
     )
     names = keyed.schema["row"].dataType.names
     columns = {name: F.col("row")[name] for name in names if name.lower() not in ("n_lines", "n_removed")}
-    columns[text_column] = F.array_join(F.transform("kept", lambda line_no: F.col("lines")[line_no]), "\n")
+    shortened = F.array_join(F.transform("kept", lambda line_no: F.col("lines")[line_no]), "\n")
+    columns[text_column] = F.when(is_whole, F.col("row")[text_column]).otherwise(shortened)
     columns["n_lines"] = F.expr("bigint(coalesce(array_size(lines), 0))")
     columns["n_removed"] = F.expr("bigint(coalesce(array_size(lines) - array_size(kept), 0))")
     return rows.select(*(column.alias(name) for name, column in columns.items()))
