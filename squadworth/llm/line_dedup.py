@@ -157,14 +157,16 @@ def _frequency_levels(firsts: DataFrame) -> bytes:
 def _prefix_entries(firsts: DataFrame, similarity: Similarity, levels: bytes) -> DataFrame:
     """An entry per line, size class and ``position`` in the prefix. Its ``token`` packs level, code and class."""
     # Spark folds this into one constant array, where a list would become an expression per element.
-    level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
+    level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
     def ranked(code: Column) -> Column:
         """Known not to be null, the tokens are sorted as plain numbers."""
-        return F.coalesce(F.shiftleft(level_of[_bucket(code)].cast("long"), CODE_BITS) + code, F.lit(0))
+        return F.coalesce(F.shiftleft(level_of[_bucket(code)], CODE_BITS) + code, F.lit(0))
 
     lower_half = f"if(size(codes) > {SHORT_LINE_TOKENS}, {_bitmap('code < 0')}, 0L) AS lower_half"
-    lines = firsts.selectExpr("line", "codes", "size(codes) AS size", f"{_bitmap('true')} AS bitmap", lower_half)
+    # Columns that are known not to be null spare the screening a check for each pair.
+    filled = ("coalesce(line, 0L) AS line", "coalesce(size(codes), 0) AS size")
+    lines = firsts.selectExpr(*filled, "codes", f"{_bitmap('true')} AS bitmap", lower_half)
     prefix = f"slice(by_rarity, 1, {similarity.prefix_length()})"
     token = f"shiftleft(ranked_code, {CLASS_BITS}) + size_class AS token"
     return (
