@@ -37,11 +37,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.array_size(F.array_remove(_between_spaces(text), "")), F.lit(0)).cast("long")
 
 
-def word_hashes(text: Column) -> Column:
-    """A 64-bit hash of each word of a text, in order, whatever its case."""
+def word_hashes(text: Column, *, single_line: bool = False) -> Column:
+    """A 64-bit hash of each word of a text, in order, whatever its case. A ``single_line`` holds no line feed."""
+    parts = _between_spaces(text, F.lower, OTHER_SPACES.replace("\n", "") if single_line else OTHER_SPACES)
     # Spark interprets whatever feeds a lambda, but compiles what follows it, so empty parts are removed afterwards.
-    hashes = F.transform(_between_spaces(text, F.lower), lambda part: F.xxhash64(part))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+    return F.array_remove(F.transform(parts, lambda part: F.xxhash64(part)), F.xxhash64(F.lit("")))
 
 
 def fingerprint(*values: Column) -> Column:
@@ -54,7 +54,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _between_spaces(text: Column, fold: Callable[[Column], Column] = lambda text: text) -> Column:
+def _between_spaces(
+    text: Column, fold: Callable[[Column], Column] = lambda text: text, other_spaces: str = OTHER_SPACES
+) -> Column:
     """Splitting at one plain character is three times as fast as by pattern, and serves most single lines."""
-    has_other_space = reduce(or_, (text.contains(space) for space in OTHER_SPACES))
+    has_other_space = reduce(or_, (text.contains(space) for space in other_spaces))
     return F.when(has_other_space, F.split(fold(text), r"\s")).otherwise(F.split(fold(text), " "))

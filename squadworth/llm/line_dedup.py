@@ -267,7 +267,7 @@ def _rewritten(keyed: DataFrame, survivors: DataFrame, text_column: str, how: st
 
 
 def _tokens(line: Column) -> Column:
-    return F.array_distinct(word_hashes(line))
+    return F.array_distinct(word_hashes(line, single_line=True))
 
 
 def _bucket(code: Column) -> Column:
