@@ -1,7 +1,7 @@
 """Hashed words and character n-grams of a batch of texts, as sparse count matrices.
 
-Texts are laid end to end in windows of bounded size, and a long text spans several. So NumPy works on
-large arrays, and its memory doesn't depend on the length of a text.
+Texts are laid end to end in windows of bounded size, and a long text spans several that overlap. So NumPy works
+on large arrays, and its memory doesn't depend on the length of a text or a word.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-WINDOW_CHARACTERS = 2**16
+WINDOW_CHARACTERS = 2**17
 SPACE = ord(" ")
 # 2^32 divided by the golden ratio, the usual multiplier for hashing into the high bits.
 MULTIPLIER = np.uint32(0x9E3779B1)
@@ -43,7 +44,7 @@ class Featurizer:
 
     With ``letters_only``, words are runs of letters, taken in lower case; otherwise they end at white space.
     ``whole_words`` adds a feature for each word, and one that all doubled words share, since a bag of words can't
-    show repetition. A run without a space that is longer than a window counts as several words.
+    show repetition.
     """
 
     bits: int
@@ -58,69 +59,83 @@ class Featurizer:
 
     def counts(self, texts: Iterable[str]) -> Iterator[Counts]:
         """The features of the texts, in parts that add up to the whole matrix. A text without a word has none."""
-        every_code = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-        characters = every_code.view("U1")
-        in_word = np.strings.isalpha(characters) if self.letters_only else ~np.strings.isspace(characters)
-        blanked = np.where(in_word, every_code, SPACE)
-        for rows, starts, codes in _windows(map(str.lower, texts) if self.letters_only else texts):
-            for places, hashes in self._hashes(blanked.take(codes), starts):
+        blanked, words = _blanked_codes(self.letters_only), _WordReader()
+        for rows, starts, codes in _windows(map(str.lower, texts) if self.letters_only else texts, self.longest_gram):
+            codes = blanked.take(codes)
+            whole = words.read(codes[:WINDOW_CHARACTERS], rows, starts) if self.whole_words else ()
+            for places, hashes in (*self._grams(codes), *whole):
                 bounds = np.searchsorted(places, starts)
                 filled = np.diff(bounds, append=len(places)) > 0
                 if filled.any():
                     yield Counts(rows[filled], bounds[filled], (hashes >> (32 - self.bits)).astype(np.intp))
 
-    def _hashes(self, codes: np.ndarray, piece_starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of feature, the places where one starts and its hashes."""
+    def _grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the places before the overlap where an n-gram starts, and its hashes."""
         in_word = codes != SPACE
         hashes, wanted = (codes + MULTIPLIER) * MULTIPLIER, in_word
         for length in range(1, self.longest_gram + 1):
             if length > 1:
                 hashes = (hashes[:-1] + codes[length - 1 :]) * MULTIPLIER
                 wanted = in_word[:-1] | in_word[1:] if length == 2 else wanted[:-1] & in_word[length - 2 : -1]
-            places = np.flatnonzero(wanted)
+            places = np.flatnonzero(wanted[:WINDOW_CHARACTERS])
             yield places, hashes.take(places)
-        if self.whole_words:
-            places, hashes = _word_hashes(codes, in_word)
-            yield places, hashes
-            doubled = places[1:][(np.diff(hashes) == 0) & (np.diff(np.searchsorted(piece_starts, places)) == 0)]
-            yield doubled, np.zeros(len(doubled), np.uint32)
-
-
-def _word_hashes(codes: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A word's hash is the sum of its characters, each times a power of the multiplier by its place in the word."""
-    starts, stops = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
-    powers = np.cumprod(np.full(len(codes), MULTIPLIER), dtype=np.uint32)
-    inverses = np.cumprod(np.full(len(codes), pow(int(MULTIPLIER), -1, 2**32), np.uint32), dtype=np.uint32)
-    running = np.cumsum(codes * powers, dtype=np.uint32)
-    return starts, (running[stops - 1] - running[starts - 1]) * inverses[starts - 1]
-
-
-def _windows(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per window: each piece's text number, the place of the space before it, and all code points."""
-    rows, pieces, size = [], [], 0
-    for row, text in enumerate(texts):
-        for piece in _pieces(text):
-            rows.append(row)
-            pieces.append(piece)
-            size += len(piece)
-            if size >= WINDOW_CHARACTERS:
-                yield _window(rows, pieces)
-                rows, pieces, size = [], [], 0
-    if pieces:
-        yield _window(rows, pieces)
-
-
-def _window(rows: list[int], pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts = np.cumsum([0, *(len(piece) + 1 for piece in pieces[:-1])])
-    return np.array(rows), starts, np.frombuffer(f" {' '.join(pieces)} ".encode("utf-32-le"), "<u4")
-
-
-def _pieces(text: str) -> Iterator[str]:
-    """A text in pieces that fit into a window, cut at spaces where there are any."""
-    start = 0
-    while start < len(text):
-        stop = start + WINDOW_CHARACTERS
-        if stop < len(text) and (space := text.rfind(" ", start + 1, stop + 1)) > 0:
-            stop = space
-        yield text[start:stop]
-        start = stop
+
+
+class _WordReader:
+    """Hashes the words of successive windows. A word counts in the window that holds the space after it.
+
+    Its hash is a polynomial in its characters, so the part in earlier windows acts like a single character.
+    """
+
+    def __init__(self):
+        self._begun, self._last_word = None, -1
+
+    def read(self, codes: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The places where words end with their hashes, and the same for words that repeat the one before."""
+        values = np.append(np.uint32(self._begun or 0), codes)
+        in_word = np.append(self._begun is not None, codes != SPACE)
+        firsts, stops = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+        powers = np.cumprod(np.full(len(values), MULTIPLIER), dtype=np.uint32)
+        inverses = np.cumprod(np.full(len(values), pow(int(MULTIPLIER), -1, 2**32), np.uint32), dtype=np.uint32)
+        running = np.append(np.uint32(0), np.cumsum(values * inverses, dtype=np.uint32))
+        sums = (running[stops] - running[firsts]) * powers[stops - 1]
+        self._begun = sums[-1] if in_word[-1] else None
+        ended = stops < len(values)
+        places, hashes = stops[ended] - 2, sums[ended] * MULTIPLIER
+        in_text = np.append(self._last_word, rows[np.searchsorted(starts, places) - 1] << 32 | hashes)
+        self._last_word, doubled = in_text[-1], places[np.diff(in_text) == 0]
+        return [(places, hashes), (doubled, np.zeros(len(doubled), np.uint32))]
+
+
+@cache
+def _blanked_codes(letters_only: bool) -> np.ndarray:
+    """Every code point, with a space in place of those that end a word."""
+    every_code = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    characters = every_code.view("U1")
+    in_word = np.strings.isalpha(characters) if letters_only else ~np.strings.isspace(characters)
+    return np.where(in_word, every_code, SPACE)
+
+
+def _windows(texts: Iterable[str], overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per window: some text numbers, the place of the space before each such text, and the code points."""
+    first_row = 0
+    for group in _groups(texts):
+        rows, joined = first_row + np.arange(len(group)), f" {' '.join(group)} "
+        starts = np.cumsum([0, *(len(text) + 1 for text in group[:-1])])
+        for offset in range(0, len(joined), WINDOW_CHARACTERS):
+            window = joined[offset : offset + WINDOW_CHARACTERS + overlap]
+            yield rows, starts - offset, np.frombuffer(window.encode("utf-32-le"), "<u4")
+        first_row += len(group)
+
+
+def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Consecutive texts that fill at least half a window together, and then the rest."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text) + 1
+        if 2 * size >= WINDOW_CHARACTERS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
