@@ -14,22 +14,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadworth.llm.batches import in_small_batches
 from squadworth.llm.expressions import named, text_of
 from squadworth.llm.text_features import Featurizer
 
 UNDETERMINED = "und"
-# Bounds the broadcast matrix to 64 MB. With many languages, there are fewer buckets.
-MAX_MODEL_CELLS = 2**24
-MIN_BITS = 10
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, its log-prior and a row of log-probabilities, one for each bucket of n-grams."""
+    """Per language, its log-prior and a row of log-probabilities, one for each bucket of n-grams.
+
+    ``seen`` marks the buckets that some training text fills. An n-gram's surprise is its negative log-probability;
+    ``usual_surprise`` and ``surprise_spread`` are its mean and deviation in each language's own texts.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    seen: np.ndarray
+    usual_surprise: np.ndarray
+    surprise_spread: np.ndarray
     featurizer: Featurizer
 
 
@@ -39,6 +44,7 @@ def fit_language_model(
     longest_gram: int = 4,
     bits: int = 18,
     smoothing: float = 0.1,
+    max_model_bytes: int = 2**28,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
@@ -46,32 +52,36 @@ def fit_language_model(
 
     Repeated rows all count. Without any such row the model knows no language, and calls every text ``und``.
     A bucket that no training text fills is no evidence for any language.
+
+    The broadcast matrix takes four bytes for each language and each of ``2**bits`` buckets, and a counting task twice
+    that. One above ``max_model_bytes`` is an error, raised before any text is read: raise the bound or lower ``bits``.
     """
-    label = named(label_column).cast("string")
+    label, featurizer = named(label_column).cast("string"), Featurizer(bits, longest_gram, letters_only=True)
     labelled = documents.where(label.isNotNull() & named(text_column).isNotNull())
     labelled = labelled.select(label.alias("language"), text_of(text_column).alias("text"))
-    most_languages = MAX_MODEL_CELLS >> MIN_BITS
-    sizes = dict(labelled.groupBy("language").count().take(most_languages + 1))
-    if len(sizes) > most_languages:
-        raise ValueError(f"{label_column} has over {most_languages} values, so it can't be a language")
+    room = max_model_bytes // (4 * featurizer.buckets)
+    sizes = dict(labelled.groupBy("language").count().take(room + 1))
+    if len(sizes) > room:
+        raise ValueError(f"max_model_bytes has room for {room} languages of {bits} bits, but {label_column} has more")
     languages = tuple(sorted(sizes))
-    bits = min(bits, (MAX_MODEL_CELLS // max(1, len(languages))).bit_length() - 1)
-    featurizer = Featurizer(bits, longest_gram, letters_only=True)
 
     counts = _count_grams(labelled, languages, featurizer)
     seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    log_probabilities, calibration = np.empty(counts.shape, np.float32), np.empty((2, len(languages)))
+    for at, own in enumerate(counts):
+        total = own.sum() + smoothing * max(1, seen.sum())
+        log_probabilities[at] = np.log((own + smoothing) / total)
+        calibration[:, at] = _own_surprise(own[own > 0], smoothing, total)
     log_priors = np.log([sizes[language] / sum(sizes.values()) for language in languages])
-    return LanguageModel(languages, log_priors, log_probabilities, featurizer)
+    return LanguageModel(languages, log_priors, log_probabilities, seen, *calibration, featurizer)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
     A text that is null or has no letter gets ``und`` and 0. A tie goes to the first language in code point order.
-    Every row is scored on its own and stays; columns that already have one of the two names are replaced.
+    Every row is scored on its own and stays, so an empty table gives an empty result. Columns that already have one
+    of the two names are replaced.
     """
     prediction = _prediction(documents.sparkSession, model, text_of(text_column))
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
@@ -82,39 +92,64 @@ def keep_identified(
     model: LanguageModel,
     *,
     min_score: float = 0.65,
+    max_strangeness: float = 1.25,
     languages: Sequence[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
-    """The unchanged rows whose text is in one of ``languages``, by default the model's, with ``min_score`` or more."""
+    """The unchanged rows whose text is in one of ``languages``, by default the model's, with ``min_score`` or more.
+
+    The score only compares known languages, so a long text in any other gets a high one too. A text must therefore
+    also look like its language: the mean surprise of its n-grams may exceed that of the training texts by at most
+    ``max_strangeness`` deviations. Odd rows are scored as by ``identify_language``.
+    """
     wanted = [language for language in languages or model.languages if language != UNDETERMINED]
-    prediction = _prediction(documents.sparkSession, model, text_of(text_column))
-    return documents.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+    found = _prediction(documents.sparkSession, model, text_of(text_column))
+    is_sure = (found["score"] >= min_score) & (found["strangeness"] <= max_strangeness)
+    return documents.where(found["lang_pred"].isin(wanted) & is_sure)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    matrix = spark.sparkContext.broadcast(model.log_probabilities)
+    # One more row counts a text's unseen n-grams, which tell nothing about its language but add to its surprise.
+    matrix = spark.sparkContext.broadcast(np.vstack([model.log_probabilities * model.seen, ~model.seen]))
+    of_unseen = model.log_probabilities[:, model.seen.argmin()].copy()
     names, log_priors, featurizer = pa.array([*model.languages, UNDETERMINED]), model.log_priors, model.featurizer
+    usual, spread = model.usual_surprise, np.maximum(model.surprise_spread, np.finfo(np.float32).resolution)
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        joint, has_letter = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
+    def predict_batch(texts: pa.Array) -> pa.Array:
+        sums, sizes = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         for counts in featurizer.counts(one.as_py() for one in texts):
-            counts.add_product(matrix.value, joint)
-            has_letter[counts.rows] = True
-        best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
+            counts.add_product(matrix.value, sums)
+            np.add.at(sizes, counts.rows, counts.lengths())
+        best, score, strangeness = np.full(len(texts), len(log_priors)), np.zeros(len(texts)), np.zeros(len(texts))
         if len(log_priors):
-            joint = joint[has_letter]
-            best[has_letter] = joint.argmax(axis=1)
-            score[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([names.take(best), pa.array(score)], ["lang_pred", "score"])
+            rows = np.flatnonzero(sizes)
+            joint = sums[rows, :-1] + log_priors
+            best[rows] = chosen = joint.argmax(axis=1)
+            score[rows] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            surprise = -(sums[rows, chosen] + sums[rows, -1] * of_unseen[chosen]) / sizes[rows]
+            strangeness[rows] = (surprise - usual[chosen]) / spread[chosen]
+        return pa.StructArray.from_arrays([names.take(best), score, strangeness], ["lang_pred", "score", "strangeness"])
+
+    @F.arrow_udf("lang_pred string, score double, strangeness double")
+    @in_small_batches(spark)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(predict_batch, batches)
 
     return predict(text)
 
 
+def _own_surprise(counts: np.ndarray, smoothing: float, total: float) -> tuple[float, float]:
+    """The mean and deviation over a language's training n-grams, each priced as if it alone had been held out."""
+    surprises, shares = -np.log((counts - 1 + smoothing) / total), counts / max(1, counts.sum())
+    mean = shares @ surprises
+    return mean, np.sqrt(shares @ (surprises - mean) ** 2)
+
+
 def _count_grams(labelled: DataFrame, languages: tuple[str, ...], featurizer: Featurizer) -> np.ndarray:
     """How often each bucket occurs in each language."""
     shape, numbers = (len(languages), featurizer.buckets), {language: at for at, language in enumerate(languages)}
 
+    @in_small_batches(labelled.sparkSession)
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape, np.int64).ravel()
         for batch in batches:
