@@ -1,8 +1,8 @@
 """A supervised quality classifier on subword embeddings.
 
 A document is the mean of the learned vectors of its hashed words and character n-grams, and a softmax
-layer turns that into the chance of each label. The fit runs in one task on a bounded sample. Scoring
-covers every document and shuffles nothing.
+layer turns that into the chance of each label. A bounded sample is turned into bags of features in parallel,
+and one task descends on those. Scoring covers every document and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -10,13 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadworth.functions.draws import SEED
+from squadworth.llm.batches import in_small_batches
 from squadworth.llm.expressions import named, text_of
 from squadworth.llm.text_features import Featurizer
 from squadworth.operators.ranking import first_per_key
@@ -24,6 +26,7 @@ from squadworth.operators.ranking import first_per_key
 LABELS = (0, 1)
 # The output layer sees every document at full weight, and a vector only its share, so the layer takes smaller steps.
 DENSE_RATE = 0.01
+PARTS_PER_MERGE = 32
 
 # A document's different buckets, and the share of its features that falls into each.
 Bag = tuple[np.ndarray, np.ndarray]
@@ -33,12 +36,11 @@ Bag = tuple[np.ndarray, np.ndarray]
 class Training:
     """The settings of a fit.
 
-    It uses a random sample of at most ``sample_rows`` labelled documents, whole, with at most ``sample_characters``
-    between them. It passes over the sample as often as it takes to make ``updates`` steps.
+    It uses a random sample of at most ``sample_rows`` labelled documents. Each counts whole, and however long it is
+    takes at most one entry per bucket. The fit passes over them as often as it takes to make ``updates`` steps.
     """
 
     sample_rows: int = 10_000
-    sample_characters: int = 20_000_000
     updates: int = 20_000
     learning_rate: float = 32.0
     dimensions: int = 8
@@ -73,13 +75,15 @@ def fit_quality_model(
     texts = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     marks = labels.select(named(id_column).alias("id"), named(label_column).cast("double").alias("label"))
 
+    @in_small_batches(documents.sparkSession)
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
-        bags = _bags([row["text"] for row in rows], training.featurizer)
+        bags = [(np.frombuffer(row["buckets"], np.uint32), np.frombuffer(row["shares"], np.float32)) for row in rows]
         layers = _descend(bags, [LABELS.index(row["label"]) for row in rows], training)
         yield pa.record_batch({"layer": [layer.tobytes() for layer in layers]})
 
-    layers = _sample(texts, marks, training).mapInArrow(fit, "layer binary").collect()
+    in_order = training_bags(texts, marks, training).repartition(1).sortWithinPartitions("draw", "id")
+    layers = in_order.mapInArrow(fit, "layer binary").collect()
     embeddings, output, bias = [np.frombuffer(row.layer, np.float32) for row in layers] or _descend([], [], training)
     shape = (-1, training.dimensions)
     return QualityModel(embeddings.reshape(shape), output.reshape(shape), bias, training.featurizer)
@@ -89,51 +93,60 @@ def score_quality(documents: DataFrame, model: QualityModel, *, text_column: str
     """Add ``score``, the chance that the whole text has label 1, and ``predicted``, 1 if that is at least a half.
 
     A text that is null or has no word is the zero vector, so the bias alone decides. Every row is scored on its
-    own and stays; columns that already have one of the two names are replaced.
+    own and stays, so an empty table gives an empty result. Columns that already have one of the names are replaced.
     """
     # The output layer is linear, so applying it before the averaging gives the same logits for less work.
     bucket_logits = documents.sparkSession.sparkContext.broadcast(model.output @ model.embeddings.T)
     bias, featurizer = model.bias, model.featurizer
 
     @F.arrow_udf("double")
-    def chance_of_one(texts: pa.Array) -> pa.Array:
-        logits, sizes = np.zeros((len(texts), len(LABELS))), np.zeros(len(texts))
-        for counts in featurizer.counts(text.as_py() for text in texts):
-            counts.add_product(bucket_logits.value, logits)
-            np.add.at(sizes, counts.rows, counts.lengths())
-        return pa.array(_softmax(logits / np.maximum(sizes, 1)[:, None] + bias)[:, 1])
+    @in_small_batches(documents.sparkSession)
+    def chance_of_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            logits, sizes = np.zeros((len(texts), len(LABELS))), np.zeros(len(texts))
+            for counts in featurizer.counts(text.as_py() for text in texts):
+                counts.add_product(bucket_logits.value, logits)
+                np.add.at(sizes, counts.rows, counts.lengths())
+            yield pa.array(_softmax(logits / np.maximum(sizes, 1)[:, None] + bias)[:, 1])
 
     scored = documents.withColumn("score", chance_of_one(text_of(text_column)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _sample(texts: DataFrame, marks: DataFrame, training: Training) -> DataFrame:
-    """The training rows in one partition, in random order. Ids are drawn first, so no other text is shuffled."""
+def training_bags(texts: DataFrame, marks: DataFrame, training: Training) -> DataFrame:
+    """The sample of ``texts`` (``id``, ``text``) by ``marks`` (``id``, ``label``), with a random ``draw`` and its bag.
+
+    Ids are drawn first, so no other text is shuffled, and no text's length has a say in the choice.
+    """
     marks = marks.where(F.isnotnull("id") & F.col("label").isin(*LABELS))
     marks = marks.groupBy("id").agg(F.min("label").alias("label"))
     marks = marks.withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
     thinned = marks.where(F.pmod("draw", F.lit(max(1, marks.count()))) < 2 * training.sample_rows)
     drawn = thinned.orderBy("draw", "id").limit(training.sample_rows)
-    fitting = texts.join(F.broadcast(drawn), "id").where(F.length("text") <= training.sample_characters)
-    in_order = Window.orderBy("draw", "id")
-    return (
-        first_per_key(fitting, ["id"], [F.xxhash64("text")])
-        .withColumn("characters", F.sum(F.length("text")).over(in_order))
-        .where(F.col("characters") <= training.sample_characters)
-        .sortWithinPartitions("draw", "id")
-        .select("text", "label")
-    )
+    sample = first_per_key(texts.join(F.broadcast(drawn), "id"), ["id"], [F.xxhash64("text")])
+
+    @in_small_batches(texts.sparkSession)
+    def to_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = _bags(batch["text"].to_pylist(), training.featurizer)
+            buckets, shares = (pa.array([values.tobytes() for values in part]) for part in zip(*bags))
+            yield batch.drop_columns("text").append_column("buckets", buckets).append_column("shares", shares)
+
+    schema = f"{drawn.schema.toDDL()}, buckets binary, shares binary"
+    return sample.select(*drawn.columns, "text").mapInArrow(to_bags, schema)
 
 
 def _bags(texts: list[str], featurizer: Featurizer) -> list[Bag]:
     """Each text's features, gathered from the parts in which they come."""
-    bags = [(np.empty(0, np.int32), np.empty(0, np.float32))] * len(texts)
-    for counts in featurizer.counts(texts):
-        for row, more in zip(counts.rows, np.split(counts.buckets, counts.starts[1:])):
-            buckets, places = np.unique(np.append(bags[row][0], more), return_inverse=True)
-            totals = np.bincount(places, np.append(bags[row][1], np.ones(len(more))))
-            bags[row] = buckets.astype(np.int32), totals.astype(np.float32)
-    return [(buckets, totals / max(1, totals.sum())) for buckets, totals in bags]
+    cells, totals = np.empty(0, np.int64), np.empty(0)
+    for parts in batched(featurizer.counts(texts), PARTS_PER_MERGE):
+        found = [np.repeat(part.rows, part.lengths()) * featurizer.buckets + part.buckets for part in parts]
+        more, more_totals = np.unique(np.concatenate(found), return_counts=True)
+        cells, places = np.unique(np.append(cells, more), return_inverse=True)
+        totals = np.bincount(places, np.append(totals, more_totals))
+    rows, buckets = np.divmod(cells, featurizer.buckets)
+    shares, bounds = totals / np.bincount(rows, totals)[rows], np.searchsorted(rows, np.arange(1, len(texts)))
+    return list(zip(np.split(buckets.astype(np.uint32), bounds), np.split(shares.astype(np.float32), bounds)))
 
 
 def _descend(bags: list[Bag], targets: list[int], training: Training) -> Iterable[np.ndarray]:

@@ -1,19 +1,21 @@
 """Hashed features against plain counting, and both classifiers by their held-out accuracy."""
 
+import math
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from squadworth.llm import jobs
 from squadworth.llm.language_id import fit_language_model, identify_language, keep_identified
-from squadworth.llm.quality_classifier import Training, fit_quality_model, score_quality
-from squadworth.llm.text_features import Featurizer
+from squadworth.llm.quality_classifier import DENSE_RATE, Training, fit_quality_model, score_quality, training_bags
+from squadworth.llm.text_features import WINDOW_CHARACTERS, Featurizer
 from tests.compare import rows_of
-from tests.llm.support import made_up_words, physical_plan
+from tests.llm.support import made_up_words, physical_plan, write_documents
 
 SCHEMA = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
@@ -44,6 +46,16 @@ def test_features_are_those_of_each_whole_text_alone():
         assert sorted(bag.values()) == sorted(expected)
 
 
+@pytest.mark.parametrize("shift", range(-4, 3))
+def test_a_word_longer_than_a_window_is_one_word(shift):
+    run = "".join(made_up_words(WINDOW_CHARACTERS, 1, vocabulary=10))[: 2 * WINDOW_CHARACTERS + shift]
+    words = [run, run, "x", run[::-1]]
+    before, bag, after = bags_of(Featurizer(bits=32, longest_gram=4, whole_words=True), ["", "\n".join(words), "y"])
+    doubled = 1
+    assert sorted(bag.values()) == sorted([*grams_of(words, 4).values(), *Counter(words).values(), doubled])
+    assert not before and after.total() == 5
+
+
 def test_language_posteriors_match_naive_bayes_on_plain_counts(spark, many_partitions):
     training = [("the cat sat", "en"), ("the cat sat", "en"), ("Der Hund, der!", "de"), ("le chat été", "fr")]
     texts = ["at", "der 12 chat", "ÉTÉ", "het"]
@@ -92,6 +104,78 @@ def test_language_job_is_accurate_on_held_out_documents(spark, corpus_dir, sampl
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
 
 
+def test_unknown_languages_and_gibberish_are_rejected(spark, corpus_dir):
+    documents = jobs.read_table(spark, corpus_dir, "documents")
+    model, held_out = fit_language_model(documents.where("doc_id % 2 = 0")), documents.where("doc_id % 2 = 1")
+    assert keep_identified(held_out, model).count() >= 0.99 * held_out.count()
+    strangers = [
+        "Это совсем другой язык, которого модель никогда не видела. ",
+        "Tämä on aivan toinen kieli, jota malli ei ole koskaan nähnyt. ",
+        "هذه لغة أخرى تماما ",
+        "qwxz jkqv ",
+    ]
+    rows = spark.createDataFrame([(0, text * times, "en") for text in strangers for times in (1, 50)], SCHEMA)
+    assert keep_identified(rows, model).isEmpty()
+    assert not keep_identified(rows, model, max_strangeness=math.inf).isEmpty()
+
+
+def test_many_languages_keep_their_buckets_or_are_refused(spark):
+    documents = spark.createDataFrame([(at, chr(0x4E00 + at) * 9, f"l{at:03}") for at in range(100)], SCHEMA)
+    model = fit_language_model(documents.coalesce(1), bits=18)
+    assert model.log_probabilities.shape == (100, 2**18)
+    assert identify_language(documents.coalesce(1), model).where("lang_pred != lang").isEmpty()
+    with pytest.raises(ValueError, match="room for 64 languages"):
+        fit_language_model(documents, max_model_bytes=2**26)
+
+
+def test_held_out_labels_change_no_result(spark, tmp_path, sample_documents):
+    def results(name, other_label):
+        def label(doc_id, fold, of, own):
+            return other_label if zlib.crc32(b"%d" % doc_id) % of == fold else own
+
+        (tmp_path / name).mkdir()
+        rows = [(row["doc_id"], row["text"][:200], row["lang"]) for row in sample_documents[:60]]
+        marks = [{"doc_id": at, "quality": label(at, 1, 3, at % 2)} for at, *_ in rows]
+        pq.write_table(pa.Table.from_pylist(marks), tmp_path / name / "labels.parquet")
+        folder = write_documents(tmp_path / name, [(at, text, str(label(at, 2, 4, own)), name) for at, text, own in rows])
+        return rows_of(jobs.language_id(spark, folder)), rows_of(jobs.quality_scores(spark, folder))
+
+    assert results("one", 0) == results("other", 1)
+
+
+def test_quality_scores_match_a_plain_descent(spark):
+    training = Training(updates=36, learning_rate=8.0, dimensions=3, featurizer=Featurizer(10, 2, whole_words=True))
+    texts = [" ".join(made_up_words(4 + at, at, vocabulary=5 + 500 * (at % 2))) for at in range(12)]
+    documents = spark.createDataFrame([(at, text, None) for at, text in enumerate(texts)], SCHEMA)
+    drawn = [at for _, at in rows_of(documents.selectExpr(f"xxhash64({training.seed}, doc_id)", "doc_id"))]
+    features = [list(bag.elements()) for bag in bags_of(training.featurizer, texts)]
+    random = np.random.default_rng(training.seed)
+    vectors, output, bias = np.zeros((2**10, 3)), random.standard_normal((2, 3), np.float32).astype(float), np.zeros(2)
+
+    def forward(at):
+        mean = np.mean([vectors[bucket] for bucket in features[at]], axis=0)
+        odds = np.exp(output @ mean + bias)
+        return mean, odds / odds.sum()
+
+    for step, at in enumerate([drawn[place] for _ in range(3) for place in random.permutation(12)]):
+        mean, chances = forward(at)
+        error = (chances - np.eye(2)[at % 2]) * training.learning_rate * (1 - step / 36)
+        for bucket in features[at]:
+            vectors[bucket] -= error @ output / len(features[at])
+        output, bias = output - DENSE_RATE * np.outer(error, mean), bias - DENSE_RATE * error
+    model = fit_quality_model(documents, documents.selectExpr("doc_id", "doc_id % 2 AS quality"), training)
+    expected = [(at, pytest.approx(forward(at)[1][1], abs=1e-4)) for at in range(12)]
+    assert rows_of(score_quality(documents, model), "doc_id", "score") == expected
+
+
+def test_a_very_long_text_pushes_out_no_training_row(spark):
+    marks = spark.range(50).selectExpr("id", "double(id % 2) AS label")
+    (first,) = marks.selectExpr(f"min_by(id, xxhash64({Training.seed}, id))").first()
+    texts = marks.selectExpr("id", f"repeat('some words ', if(id = {first}, 1900000, 1)) AS text")
+    assert rows_of(training_bags(texts, marks, Training()), "id") == [(at,) for at in range(50)]
+    assert training_bags(texts, marks.where(f"id != {first}"), Training(sample_rows=20)).count() == 20
+
+
 def test_quality_job_is_accurate_on_held_out_documents(spark, corpus_dir, sample_documents):
     truth = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()}
     found = jobs.quality_scores(spark, corpus_dir).collect()
