@@ -44,7 +44,8 @@ def allot_words(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     A source's taken words, repeats counted, are its target rounded to a whole word. A null text has size 0, a null
     source is a source, and a null id is an id. Repeated rows all count; should an epoch end among them, they share its
-    last words equally, rounded down. Other columns are ignored, and an empty table gives an empty result.
+    last words equally, rounded down. A very long text counts all its words, and gives only some if the target ends in
+    it. Other columns are ignored, and an empty table gives an empty result.
     """
     sizes = written(documents.select(named(recipe.id_column).alias("id"), *_measures(recipe)))
     allotted = _with_taken(sizes, _plan(sizes, recipe))
@@ -54,8 +55,8 @@ def allot_words(documents: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix that ``allot_words`` describes: each input row once per ``epoch``, from 0, that takes words from it.
 
-    The text in which a source's budget ends is cut after the last word taken. A text without a word is never taken.
-    A column that is already called ``epoch`` is replaced.
+    The text in which a source's budget ends is cut after the last word taken; all others come whole, however long.
+    A text without a word is never taken. A column that is already called ``epoch`` is replaced.
     """
     measured = documents.select(F.struct("*").alias("row"), *_measures(recipe))
     allotted = _with_taken(measured, _plan(measured, recipe))

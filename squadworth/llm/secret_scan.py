@@ -78,8 +78,8 @@ def scan_secrets(
 
     Places count code points from 0. Finds are ordered by start and then by rule, and those of different rules
     may overlap. An entropy find is suppressed if it holds a match of a pattern in ``allow_list``; a pattern find
-    never is. A null or empty text has no finds. Every row is scanned on its own and stays, and a column that is
-    already called ``secrets`` is replaced.
+    never is. A null or empty text has no finds. Every row is scanned on its own and stays, so an empty table
+    gives an empty result. A column that is already called ``secrets`` is replaced.
     """
     text = text_of(text_column)
     finds = [(rule.kind, _pattern_finds(text, rule)) for rule in pattern_rules]

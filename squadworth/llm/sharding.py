@@ -23,8 +23,8 @@ def assign_shards(rows: DataFrame, shards: int, *, key: Sequence[str] = ("doc_id
     """Add each row's ``shard``, from 0, and its ``slot`` there, gapless from 0. Counts differ by at most one.
 
     The result depends on the rows and the seed, not on their order or partitioning. Null keys come first, rows
-    with the same key are ordered by a hash of their content, and repeated rows each get a slot. An empty table gives
-    an empty result. Columns that already have one of the two names are replaced.
+    with the same key are ordered by a hash of their content, and repeated rows each get a slot. A very long text is one
+    row like any other. An empty table gives an empty result. Columns of the two names are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -1,11 +1,14 @@
 """The Feistel shuffle is one-to-one, even and repeatable."""
 
+import math
+import struct
 import zlib
 from collections import Counter
 from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,29 @@ def test_every_count_is_permuted(spark):
     assert rows_of(reduce(DataFrame.union, parts)) == [(count, place) for count in counts for place in range(count)]
 
 
+def test_places_are_those_of_a_plain_feistel_network(spark, many_partitions):
+    count, seed = 130, 7
+    side = math.ceil(math.sqrt(count))
+
+    def encrypted(number):
+        left, right = divmod(number, side)
+        for step in range(1, 7):
+            # Spark hashes each value with the hash so far as its seed, from 42.
+            digest = 42
+            for value in (struct.pack("<i", seed), struct.pack("<i", step), struct.pack("<q", right)):
+                digest = xxhash.xxh64_intdigest(value, digest)
+            left, right = right, (left + digest - 2**64 * (digest >= 2**63)) % side
+        return left * side + right
+
+    def place(number):
+        number = encrypted(number)
+        return number if number < count else place(number)
+
+    found = assign_shards(spark.range(count).selectExpr("-3 * id AS doc_id"), 4, seed=seed)
+    ids = sorted(-3 * at for at in range(count))
+    assert rows_of(found) == [(doc_id, place(at) % 4, place(at) // 4) for at, doc_id in enumerate(ids)]
+
+
 def test_job_fills_all_shards_evenly_without_gaps(spark, tmp_path, many_partitions):
     texts = [None, "", "é😀", "x" * 500_000, *["same"] * 996]
     folder = write_documents(tmp_path, [(*row, None, None) for row in enumerate(texts)])
