@@ -14,7 +14,7 @@ from squadworth.llm.jaccard_join import jaccard_classes
 from squadworth.llm.language_id import fit_language_model, identify_language
 from squadworth.llm.line_dedup import dedup_lines
 from squadworth.llm.mixing import Recipe, allot_words
-from squadworth.llm.piece_coding import decode_ids, encode_texts
+from squadworth.llm.piece_coding import round_trip
 from squadworth.llm.piece_model import PieceModel, read_piece_model
 from squadworth.llm.quality_classifier import fit_quality_model, score_quality
 from squadworth.llm.secret_scan import PATTERN_RULES, scan_secrets
@@ -48,8 +48,7 @@ def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, source_dir: str, model_path: str = "") -> DataFrame:
     """Encode and decode every document with SentencePiece, and return its token count and a digest of each form."""
-    model = vocabulary(model_path)
-    return decode_ids(encode_texts(read_table(spark, source_dir, "documents"), model), model).selectExpr(
+    return round_trip(read_table(spark, source_dir, "documents"), vocabulary(model_path)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

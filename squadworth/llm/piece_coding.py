@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadworth.llm.batches import in_small_batches, segments
 from squadworth.llm.expressions import named, text_of
 from squadworth.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, Piece, PieceModel
 
-SLICE_BYTES = 2**21
 CACHE_ENTRIES = 2**17
 CACHED_PAIRS = 2**19
 LONGEST_CACHED_SEGMENT = 64
@@ -38,16 +38,17 @@ INVALID, MARK, BREAK = b"\xfd", b"\xfe", b"\xff"
 def encode_texts(
     documents: DataFrame, model: PieceModel, *, text_column: str = "text", output_column: str = "token_ids"
 ) -> DataFrame:
-    """Add the ids of each whole text, without begin or end ids. A null or empty text has none.
+    """Add the ids of each whole text, however long, without begin or end ids. A null or empty text has none.
 
-    Every row is encoded on its own and stays; a column that already has the output's name is replaced.
+    Every row is encoded on its own and stays, so an empty table gives an empty result. A column that already has the
+    output's name is replaced.
     """
 
     @F.arrow_udf("array<int>")
+    @in_small_batches(documents.sparkSession)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(Encoder(model)) as encoder:
-            for texts in batches:
-                yield from map(encoder.encode, _slices(texts, pc.binary_length(texts).to_numpy()))
+            yield from map(encoder.encode, batches)
 
     # Spark never repeats a nondeterministic call, as it otherwise would for a Python function of the ids.
     return documents.withColumn(output_column, encode.asNondeterministic()(text_of(text_column)))
@@ -59,19 +60,46 @@ def decode_ids(
     """Add the text that each list of ids stands for. A null or empty list is the empty text.
 
     Control ids add nothing, an id that is null or not in the model shows as the unknown piece, and a byte that
-    is no part of a character as U+FFFD. A column that already has the output's name is replaced.
+    is no part of a character as U+FFFD. Every row is decoded on its own and stays, so an empty table gives an empty
+    result. A column that already has the output's name is replaced.
     """
 
     @F.arrow_udf("string")
+    @in_small_batches(documents.sparkSession)
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(model)
-        for lists in batches:
-            yield from map(decoder.decode, _slices(lists, 4 * lists.value_lengths().to_numpy()))
-        pa.default_memory_pool().release_unused()
+        yield from map(Decoder(model).decode, batches)
 
     return documents.withColumn(output_column, decode(F.coalesce(named(ids_column), F.array())))
 
 
+def round_trip(documents: DataFrame, model: PieceModel, *, text_column: str = "text") -> DataFrame:
+    """Add ``token_ids`` as by ``encode_texts``, their ``decoded`` text, and whether that is the text: ``lossless``.
+
+    Both steps run in one Python worker, which sends a decoded text back only where it differs.
+    """
+
+    @F.arrow_udf("token_ids array<int>, altered string")
+    @in_small_batches(documents.sparkSession)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(model)
+        with closing(Encoder(model)) as encoder:
+            for texts in batches:
+                ids = encoder.encode(texts)
+                decoded = decoder.decode(ids)
+                altered = pc.if_else(pc.equal(decoded, texts), None, decoded)
+                yield pa.StructArray.from_arrays([ids, altered], ["token_ids", "altered"])
+
+    text = text_of(text_column)
+    coded = encode.asNondeterministic()(text)
+    return documents.withColumn("token_ids", coded).withColumns(
+        {
+            "token_ids": F.col("token_ids.token_ids"),
+            "decoded": F.coalesce("token_ids.altered", text),
+            "lossless": F.isnull("token_ids.altered") & F.coalesce(F.is_valid_utf8(named(text_column)), F.lit(True)),
+        }
+    )
+
+
 class Encoder:
     """Encodes batches of texts within one task.
 
@@ -106,15 +134,16 @@ class Encoder:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._apart[data[:-1], data[1:]]
         is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        segments = segments.dictionary_encode()
-        distinct_ids = [
-            self._short_segment_ids(segment) if len(segment) <= LONGEST_CACHED_SEGMENT else self._segment_ids(segment)
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids = pa.array(distinct_ids, pa.list_(pa.int32())).take(segments.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_starts)), ids.values)
+        parts, ids_before = [np.empty(0, np.int32)], np.zeros(len(text_starts), np.int32)
+        for cuts, words in segments(data, is_cut):
+            distinct_ids = [
+                self._short_segment_ids(word) if len(word) <= LONGEST_CACHED_SEGMENT else self._segment_ids(word)
+                for word in words.dictionary.to_numpy(zero_copy_only=False)
+            ]
+            ids = pa.array(distinct_ids, pa.list_(pa.int32())).take(words.indices)
+            parts.append(ids.values.to_numpy())
+            ids_before += ids.offsets.to_numpy().take(np.searchsorted(cuts, text_starts), mode="clip")
+        return pa.ListArray.from_arrays(ids_before, np.concatenate(parts))
 
     def close(self) -> None:
         """Free the caches now, since the worker process lives on for other tasks."""
@@ -218,9 +247,3 @@ def _decode_utf8(data: bytes) -> str:
         return data.decode()
     except UnicodeDecodeError:
         return re.sub(r"[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
-
-
-def _slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
-    """The values in runs of about ``SLICE_BYTES``."""
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
-    return (values[start:stop] for start, stop in pairwise([*starts, len(values)]))

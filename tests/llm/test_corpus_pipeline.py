@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from squadworth.llm.scratch import written
-from tests.llm.support import made_up_words, words_of, write_documents
+from tests.compare import rows_of
+from tests.llm.support import in_order, made_up_words, physical_plan, words_of, write_documents
 
 
 def prose(seed, line_words=40):
@@ -37,5 +40,38 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+@pytest.fixture
+def odd_documents(spark, tmp_path):
+    rows = [(None, prose(0), "en", "a"), (1, None, "en", "a"), (2, "", None, None), (3, " \n", "en", "b")]
+    rows += [(4, " ".join(made_up_words(100_000, 4)), "en", "b"), *[(5, prose(5), None, None)] * 2]
+    rows += [(6, prose(5), "en", "a")]
+    documents = spark.read.parquet(f"{write_documents(tmp_path, rows)}/documents.parquet")
+    clashing = ("score", "n_removed", "kept", "key", "row", "rank", "size", "epoch", "original", "token_ids")
+    return documents.selectExpr("*", *(f"'mine' AS {name}" for name in clashing))
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [("language_id", [None, 4, 5, 5, 6]), ("line_dedup", [None, 4, 5, 5]), ("jaccard_join", [None, 1, 2, 3, 4, 5])],
+)
+def test_each_filter_alone_takes_odd_rows(spark, odd_documents, name, kept):
+    given = {row[0]: row for row in rows_of(odd_documents)}
+    assert rows_of(dict(corpus_pipeline.STAGES)[name](spark, odd_documents, "")) == [given[doc_id] for doc_id in kept]
+
+
+def test_the_mix_alone_takes_odd_rows(spark, odd_documents):
+    mixed = corpus_pipeline.mix_to_weights(spark, odd_documents, "").collect()
+    assert Counter(row.doc_id for row in mixed) == {None: 2, 4: 2, 5: 4, 6: 2}
+    assert sum(len(words_of(row.text)) for row in mixed) == 1.5 * (100_000 + 4 * 120)
+    assert {row[5:] for row in mixed} == {("mine",) * 10}
+
+
+def test_the_tokenizer_alone_takes_odd_rows_in_one_python_step(spark, odd_documents):
+    encoded = corpus_pipeline.tokenize(spark, odd_documents, "")
+    assert physical_plan(encoded).count("ArrowEvalPython") == 1
+    found = in_order((row.doc_id, row.n_tokens > 0, row.lossless) for row in encoded.collect())
+    assert found == [(doc_id, doc_id not in (1, 2), True) for doc_id in (None, 1, 2, 3, 4, 5, 5, 6)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()

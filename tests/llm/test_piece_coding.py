@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from squadworth.llm import jobs
-from squadworth.llm.piece_coding import Decoder, Encoder, decode_ids, encode_texts
+from squadworth.llm.piece_coding import Decoder, Encoder, decode_ids, encode_texts, round_trip
 from squadworth.llm.piece_model import read_piece_model
 from tests.compare import rows_of
 from tests.llm.support import made_up_words, physical_plan, write_documents
@@ -64,7 +64,19 @@ def test_job_matches_the_library_on_sample_and_odd_texts(spark, tmp_path, librar
     texts += [None, "", " ", "▁a", "\0", "\U0010ffff", "ab" * 20_000, " ".join(made_up_words(900_000, 1, 1000)), "end"]
     found = jobs.piece_round_trip(spark, write_documents(tmp_path, [(*row, None, None) for row in enumerate(texts)]))
     assert rows_of(found) == [digests(library, *row) for row in enumerate(texts)]
-    assert physical_plan(found).count("encode(") == 1 and "Exchange" not in physical_plan(found)
+    plan = physical_plan(found)
+    assert plan.count("encode(") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_a_round_trip_tells_which_texts_come_back_changed(spark, library):
+    texts = [None, "", "a b", "a▁b"]
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string").selectExpr("*", "'x' AS lossless")
+    assert rows_of(round_trip(rows, jobs.vocabulary()), "doc_id", "token_ids", "decoded", "lossless") == [
+        (0, [], "", True),
+        (1, [], "", True),
+        (2, library.encode("a b"), "a b", True),
+        (3, library.encode("a b"), "a b", False),
+    ]
 
 
 def test_rows_and_other_columns_stay(spark):
