@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the last return the
-columns of ``documents``. A null in any column is kept as it is, repeated rows leave one, and an empty table passes
-through every stage.
+columns of ``documents``, and any further ones unchanged, even under names that an operator uses itself. In every stage
+a text counts whole however long it is, a null in any column is kept as it is, and an empty table passes through.
 """
 
 from __future__ import annotations
@@ -16,45 +16,48 @@ from squadworth.llm.jobs import STANDARD_RECIPE, read_table, vocabulary
 from squadworth.llm.language_id import fit_language_model, keep_identified
 from squadworth.llm.line_dedup import dedup_lines
 from squadworth.llm.mixing import mix_sources
-from squadworth.llm.piece_coding import decode_ids, encode_texts
+from squadworth.llm.piece_coding import round_trip
 from squadworth.llm.scratch import written
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose text is in none of them for sure.
 
-    That includes every text that is null or has no letter. A missing ``lang`` is no reason to drop a document.
+    That includes texts in other languages, gibberish, exact ties between languages, and every text that is null or has
+    no letter. A missing ``lang`` or id is no reason to drop a document, and repeated rows stay or go together.
     """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and drop the documents that are left without a word."""
+    """Remove the lines that nearly repeat an earlier one, and drop the documents that are left without a word.
+
+    That includes null and empty texts. A null id comes first, and repeated rows get the same text.
+    """
     cleaned = dedup_lines(_packed(docs, "doc_id", "text"), drop_wordless=True)
     return _unpacked(cleaned, docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Texts without a word all stay."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows.
+
+    Null texts and those without a word are in no group. A null id is kept only in a group that has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standard mix, in which a document is absent, or present once or twice under its own id."""
+    """Draw the standard mix, in which a row is absent, or present once or twice under its own id.
+
+    A null source is a source of its own, repeated rows all count, and a text that is null or has no word isn't drawn.
+    """
     return _unpacked(mix_sources(_packed(docs, "doc_id", "text", "source"), STANDARD_RECIPE), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and whether decoding them gives its text back. A null text is empty."""
-    model = vocabulary()
-    return decode_ids(encode_texts(docs, model), model).selectExpr(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        "bigint(size(token_ids)) AS n_tokens",
-        "decoded = coalesce(text, '') AS lossless",
-    )
+    """Every row's ``token_ids``, and whether decoding them gives its text back. A null text is empty."""
+    coded = round_trip(docs.select("doc_id", "lang", "source", "text"), vocabulary())
+    return coded.selectExpr("doc_id", "lang", "source", "token_ids", "bigint(size(token_ids)) AS n_tokens", "lossless")
 
 
 STAGES = [
