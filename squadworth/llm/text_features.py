@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -59,9 +59,9 @@ class Featurizer:
 
     def counts(self, texts: Iterable[str]) -> Iterator[Counts]:
         """The features of the texts, in parts that add up to the whole matrix. A text without a word has none."""
-        blanked, words = _blanked_codes(self.letters_only), _WordReader()
+        words = _WordReader()
         for rows, starts, codes in _windows(map(str.lower, texts) if self.letters_only else texts, self.longest_gram):
-            codes = blanked.take(codes)
+            codes = self._blanked.take(codes)
             whole = words.read(codes[:WINDOW_CHARACTERS], rows, starts) if self.whole_words else ()
             for places, hashes in (*self._grams(codes), *whole):
                 bounds = np.searchsorted(places, starts)
@@ -69,6 +69,14 @@ class Featurizer:
                 if filled.any():
                     yield Counts(rows[filled], bounds[filled], (hashes >> (32 - self.bits)).astype(np.intp))
 
+    @cached_property
+    def _blanked(self) -> np.ndarray:
+        """Every code point, with a space in place of those that end a word."""
+        every_code = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+        characters = every_code.view("U1")
+        in_word = np.strings.isalpha(characters) if self.letters_only else ~np.strings.isspace(characters)
+        return np.where(in_word, every_code, SPACE)
+
     def _grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length, the places before the overlap where an n-gram starts, and its hashes."""
         in_word = codes != SPACE
@@ -107,15 +115,6 @@ class _WordReader:
         return [(places, hashes), (doubled, np.zeros(len(doubled), np.uint32))]
 
 
-@cache
-def _blanked_codes(letters_only: bool) -> np.ndarray:
-    """Every code point, with a space in place of those that end a word."""
-    every_code = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    characters = every_code.view("U1")
-    in_word = np.strings.isalpha(characters) if letters_only else ~np.strings.isspace(characters)
-    return np.where(in_word, every_code, SPACE)
-
-
 def _windows(texts: Iterable[str], overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per window: some text numbers, the place of the space before each such text, and the code points."""
     first_row = 0
