@@ -1,4 +1,4 @@
-"""The corpus operators as jobs on a folder that holds ``documents``, ``labels`` and ``embeddings`` as Parquet."""
+"""The corpus operators as jobs on a folder that holds ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -13,15 +13,20 @@ from squadworth.llm.hash_forest import nearest_neighbours
 from squadworth.llm.jaccard_join import jaccard_classes
 from squadworth.llm.language_id import fit_language_model, identify_language
 from squadworth.llm.line_dedup import dedup_lines
+from squadworth.llm.main_text import extract_main_text
 from squadworth.llm.mixing import Recipe, allot_words
 from squadworth.llm.piece_coding import round_trip
 from squadworth.llm.piece_model import PieceModel, read_piece_model
 from squadworth.llm.quality_classifier import fit_quality_model, score_quality
 from squadworth.llm.secret_scan import PATTERN_RULES, scan_secrets
 from squadworth.llm.sharding import assign_shards
+from squadworth.llm.source_divergence import audit_sources
+from squadworth.llm.token_alignment import align_tokens, score_links
+from squadworth.llm.tokenizer_pair import TokenizerPair, read_tokenizer_pair
 
 STANDARD_RECIPE = Recipe(weights=(3, 1, 2), scale=1.5, max_epochs=2)
 STANDARD_VOCABULARY = "piece_bpe_32k.model"
+BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,6 +39,12 @@ def vocabulary(model_path: str = "") -> PieceModel:
     return read_piece_model(model_path or Path(os.environ["TOKENIZER_DIR"], STANDARD_VOCABULARY))
 
 
+def tokenizer_pair(tokenizer_dir: str = "") -> TokenizerPair:
+    """The standard byte-level and SentencePiece tokenizers of a folder, by default ``TOKENIZER_DIR``."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return read_tokenizer_pair(folder / BYTE_LEVEL_VOCABULARY, folder / STANDARD_VOCABULARY)
+
+
 def embedding_near_dedup(spark: SparkSession, source_dir: str, threshold: float = 0.93) -> DataFrame:
     """Link the near-duplicate embeddings of each label, and mark one of each connected group as kept."""
     return embedding_classes(read_table(spark, source_dir, "embeddings"), threshold, label_column="label")
@@ -120,6 +131,25 @@ def neighbour_search(spark: SparkSession, source_dir: str, count: int = 20, quer
     return nearest_neighbours(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, count)
 
 
+def tokenizer_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and say how usual its links are in the corpus."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(documents, tokenizer_pair(tokenizer_dir))
+    digests = aligned.selectExpr("* EXCEPT (text, groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return score_links(digests).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page, without its menus, adverts and other furniture."""
+    pages = extract_main_text(read_table(spark, source_dir, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from every other's in its language, and its 200 most telling terms."""
+    return audit_sources(read_table(spark, source_dir, "documents"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document falls into one of so many folds, by the CRC-32 of its id as text."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -18,3 +18,37 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reachable.vec_id
        min(other) AS component_id, vec_id = min(other) AS kept
 FROM reachable GROUP BY vec_id
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), occurrences AS MATERIALIZED (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), kept AS (
+    SELECT lang, term,
+           1 + 1000000000::HUGEINT * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM occurrences GROUP BY lang, term HAVING count(DISTINCT row_no) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), rates AS (
+    SELECT lang, source, term, q, n,
+           1 + 1000000000::HUGEINT * (coalesce(n, 0) + 1)
+               // sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM occurrences GROUP BY ALL) USING (lang, source, term)
+), figures AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, 0 AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    UNION ALL
+    SELECT a.lang, a.source, 'pair', b.source, (a.p - b.p) * (a.p - b.p) // b.p
+    FROM rates a JOIN rates b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM rates WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, sum(value)::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY sum(value) DESC, item))::INTEGER AS rank
+FROM figures GROUP BY lang, source, part, item
+QUALIFY part = 'pair' OR rank <= 200
+"""
