@@ -1,32 +1,34 @@
 """Letting new data in: whole loads through a gate, and delivered files through to the feature table.
 
-Both jobs store tables under the names of the sources, so their output folder can be another job's source folder.
+The jobs store tables under the names of the sources and append to the facts, so batch and streaming jobs can take
+their output folder as a source folder. For the same reason, the gate and the deliveries can't share one.
 """
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadworth.functions.dates import is_unreadable_day
-from squadworth.layout import KEY, LABEL, PANEL_COLUMNS
+from squadworth.incremental.ledger import FileLedger, last_load
+from squadworth.incremental.live_features import LiveFeatures, compare_features
+from squadworth.layout import KEY
 from squadworth.operators.columns import stack, without_nan
+from squadworth.operators.facts import yearly_totals
 from squadworth.operators.joins import lookup_join
-from squadworth.operators.panel import build_panel
 from squadworth.operators.ranking import greatest_per_key
 from squadworth.plans.ingest import UNDELIVERED, load_source_files
 from squadworth.runtime import materialize, run_together
-from squadworth.schemas import DATE_COLUMNS, LOADED_AT, Sources
+from squadworth.schemas import DATE_COLUMNS, FACTS, LOADED_AT, SNAPSHOT_KEYS, Sources
 from squadworth.sources.deliveries import LINE_KEY
-from squadworth.sources.store import Outputs
-from squadworth.sources.tables import read_source, read_sources
+from squadworth.sources.files import FILE, FILE_ID
+from squadworth.sources.store import Outputs, StoredTable
+from squadworth.sources.tables import read_source
 
-FACTS = ("appearances", "player_valuations")
-SNAPSHOT_KEYS = {"players": "player_id", "clubs": "club_id"}
-# Mean values that differ by no more than this share differ only by the order in which they were added up.
-SAME_VALUE = 1e-9
+LOAD_KEY = ("table_name", LOADED_AT)
 
 
 class RefusedLoad(ValueError):
@@ -38,89 +40,148 @@ def gate_fact_loads(
 ) -> DataFrame:
     """Admit each load of facts whole, or refuse it whole if any of its dates is unreadable.
 
-    A load is the rows of a table that share a ``loaded_at``. Admitted loads are written as ``appearances`` and
-    ``player_valuations``, the others as ``refused_appearances`` and ``refused_player_valuations``, and the returned
-    verdicts as ``load_verdicts``. With ``strict``, a bad date fails the job before anything is written.
+    A load is the rows of a table that share a ``loaded_at``. Admitted loads are added to ``appearances`` and
+    ``player_valuations``, the others to ``refused_appearances`` and ``refused_player_valuations``, and the returned
+    verdicts to ``load_verdicts``. With ``strict``, a bad date fails the job before anything is written.
+
+    A stored load may leave the source folder. One that has changed there, such as a repaired one, is judged anew.
+    Other jobs read the admitted facts, with the remaining sources, from the source folders ``OUTPUTS,SOURCES``.
     """
     tables = {name: read_source(spark, source_dir, name) for name in FACTS}
     verdicts = materialize(stack(_verdicts(name, facts) for name, facts in tables.items()))
-    refused = verdicts.where("status = 'refused'")
-    if strict and (first := refused.orderBy("table_name", LOADED_AT).first()):
+    if strict and (first := verdicts.where("status = 'refused'").orderBy(*LOAD_KEY).first()):
         (column,) = DATE_COLUMNS[first.table_name]
         raise RefusedLoad(f"{first.table_name}.{column} holds {first.bad_text!r} in the load of {first.loaded_at}")
-    outputs, parts = Outputs(spark, output_dir), {}
-    for name, facts in tables.items():
-        stamps = refused.where(F.col("table_name") == name).selectExpr(LOADED_AT, "true AS is_refused")
-        marked = lookup_join(facts, stamps, [LOADED_AT], "left")
-        parts[name] = marked.where("is_refused IS NULL").select(*facts.columns)
-        parts[f"refused_{name}"] = marked.where("is_refused").select(*facts.columns)
-    outputs.publish(**parts)
-    outputs.publish(load_verdicts=verdicts)
-    return outputs.read("load_verdicts")
+    outputs = Outputs(spark, output_dir)
+    judged = outputs.table("load_verdicts", LOAD_KEY)
+    if judged.exists():
+        verdicts = materialize(verdicts.join(judged.read(), [*LOAD_KEY, "row_count", "digest"], "left_anti"))
+
+    def store(name: str, status: str) -> None:
+        loads = verdicts.where(F.col("table_name") == name).select(LOADED_AT, "status")
+        rows = lookup_join(tables[name], loads.where(F.col("status") == status), [LOADED_AT], "left_semi")
+        table = outputs.table(name if status == "admitted" else f"refused_{name}")
+        _store_loads(table, loads, rows.select(*tables[name].columns))
+
+    if not (judged.exists() and verdicts.isEmpty()):
+        run_together(spark, (partial(store, name, status) for name in FACTS for status in ("admitted", "refused")))
+        judged.upsert(verdicts)
+    return judged.read().drop("digest")
+
+
+def features_from_admitted_loads(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Gate every load, keep ``admitted_features`` current from the admitted ones, and show what refusals withhold.
+
+    Each feature row gets ``withheld_appearances`` and ``withheld_valuations``: the facts of its player and year that
+    wait in refused loads. A run without a new load writes nothing.
+    """
+    outputs = Outputs(spark, output_dir)
+    gate_fact_loads(spark, source_dir, outputs.path)
+    features = LiveFeatures(outputs, "admitted_features").update(f"{outputs.path},{source_dir}")
+    counts = {"appearance_count": "withheld_appearances", "valuation_rows": "withheld_valuations"}
+    withheld = yearly_totals(*(outputs.read(f"refused_{name}") for name in FACTS)).select(*KEY, *counts)
+    return features.join(withheld, list(KEY), "left").fillna(0, list(counts)).withColumnsRenamed(counts)
 
 
 def apply_deliveries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry the delivered files through to the stored ``player_year_features``, revising past years too.
 
-    Records are loaded as by ``load_source_files`` and merged, with those of earlier runs, into stored copies of
-    the four sources. Only the feature rows that change are written. The result compares the feature table with
-    ``features_before``, that of the sources alone: a row was ``inserted``, ``updated``, ``deleted`` or ``kept``.
+    Records are loaded as by ``load_source_files`` and merged into stored copies of the four sources: facts are
+    appended, stamped once with the time in UTC, and profiles and clubs are upserted. Only the feature rows that this
+    touches are rebuilt. The result compares the feature table with ``features_before``, that of the sources alone: a
+    row was ``inserted``, ``updated``, ``deleted`` or ``kept``.
     """
-    sources, outputs = read_sources(spark, source_dir), Outputs(spark, output_dir)
-    write_before = partial(outputs.publish, features_before=build_panel(sources))
-    run_together(spark, [write_before, partial(load_source_files, spark, source_dir, outputs.path)])
-    before, features = outputs.read("features_before"), outputs.table("player_year_features", KEY)
-    if not features.exists():
-        features.replace(before)
-
-    given = sources._asdict()
-    outputs.publish(**{name: _merged(name, given[name], outputs.read(f"delivered_{name}")) for name in given})
-    after = build_panel(Sources(*map(outputs.read, given)))
-    changes = materialize(compare_features(features.read(), after).where("change_type != 'kept'"))
-    if not changes.isEmpty():
-        features.upsert(changes.where("change_type != 'deleted'"), deleted=changes.where("change_type = 'deleted'"))
-    return compare_features(before, features.read())
-
-
-def compare_features(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each row of either feature table with its ``change_type``; a deleted row shows its values before."""
-    values = [name for name in PANEL_COLUMNS if name not in KEY]
-    old, new = (f"{side}.{LABEL}" for side in ("old", "new"))
-    is_same = [f"old.{name} <=> new.{name}" for name in values if name != LABEL]
-    is_same.append(f"({old} <=> {new} OR abs({old} - {new}) <= {SAME_VALUE} * least(abs({old}), abs({new})))")
-    change_type = (
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' "
-        f"WHEN {' AND '.join(is_same)} THEN 'kept' ELSE 'updated' END"
-    )
-    return (
-        before.select(*KEY, F.struct(*values).alias("old"))
-        .join(after.select(*KEY, F.struct(*values).alias("new")), list(KEY), "full")
-        .selectExpr(*KEY, "coalesce(new, old) AS shown", f"{change_type} AS change_type")
-        .select(*KEY, "shown.*", "change_type")
-    )
+    outputs = Outputs(spark, output_dir)
+    update_before = partial(LiveFeatures(outputs, "features_before").update, source_dir)
+    before, _ = run_together(spark, [update_before, partial(_merge_deliveries, outputs, source_dir)])
+    features = LiveFeatures(outputs, "player_year_features")
+    if not features.table.exists():
+        features.table.replace(before)
+    return compare_features(before, features.update(outputs.path))
 
 
 def _verdicts(name: str, facts: DataFrame) -> DataFrame:
+    """Each load's verdict, with a ``digest`` of its rows."""
     ((column, allow_time),) = DATE_COLUMNS[name].items()
     # A load has few different dates, so counting them first leaves little to parse.
-    dates = facts.groupBy(LOADED_AT, column).count()
+    dates = facts.groupBy(LOADED_AT, column).agg(F.count("*").alias("count"), F.sum(F.hash(*facts)).alias("digest"))
     is_bad = is_unreadable_day(column, allow_time=allow_time)
     loads = dates.groupBy(F.lit(name).alias("table_name"), LOADED_AT).agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(is_bad, F.col("count")).otherwise(0)).alias("bad_date_count"),
         F.min(F.when(is_bad, F.col(column))).alias("bad_text"),
+        F.sum("digest").alias("digest"),
     )
     return loads.withColumn("status", F.expr("if(bad_date_count > 0, 'refused', 'admitted')"))
 
 
-def _merged(name: str, given: DataFrame, delivered: DataFrame) -> DataFrame:
-    """A source with its delivered records: the latest replaces a profile or club, and all facts are added.
-
-    Files carry no stamp, so their facts count as loaded with the source's latest, which every rerun repeats.
-    """
-    given = given.selectExpr("*", *UNDELIVERED)
-    if key := SNAPSHOT_KEYS.get(name):
-        winners = greatest_per_key(delivered.where(F.isnotnull(key)), [key], LINE_KEY)
-        return stack([without_nan(given).join(delivered, key, "left_anti"), winners])
-    (latest,) = given.selectExpr(f"coalesce(string(max({LOADED_AT})), '1970-01-01')").first()
-    return stack([given, delivered.withColumn(LOADED_AT, F.lit(latest).cast("timestamp_ntz"))])
+def _store_loads(table: StoredTable, loads: DataFrame, rows: DataFrame) -> None:
+    """Make ``rows`` all that a table holds of the ``loads``. It is rewritten only if it holds any that must go."""
+    if table.exists():
+        stored, (earliest,) = table.read(), loads.selectExpr(f"string(min({LOADED_AT}))").first()
+        recent = stored.where(F.col(LOADED_AT) >= F.lit(earliest).cast("timestamp_ntz"))
+        held = lookup_join(recent, loads, [LOADED_AT], "left_semi").select(*rows.columns)
+        if not held.isEmpty():
+            if not held.exceptAll(rows).isEmpty():
+                table.replace(rows.unionByName(lookup_join(stored, loads, [LOADED_AT], "left_anti")))
+                return
+            rows = materialize(rows.exceptAll(held))
+        if rows.isEmpty():
+            return
+    table.append(rows, compact=False)
+
+
+def _merge_deliveries(outputs: Outputs, source_dir: str) -> None:
+    load_source_files(outputs.spark, source_dir, outputs.path)
+    given = FileLedger(outputs.table("source_files"), source_dir, Sources._fields)
+    names = [f"delivered_{name}" for name in Sources._fields]
+    delivered = FileLedger(outputs.table("delivered_files"), outputs.path, names)
+    copies = (_SourceCopy(outputs, source_dir, name, given, delivered) for name in Sources._fields)
+    run_together(outputs.spark, (copy.update for copy in copies))
+
+
+class _SourceCopy:
+    """The stored copy of a source with its delivered records. It notes the last load that it holds of either."""
+
+    def __init__(self, outputs: Outputs, source_dir: str, name: str, given: FileLedger, delivered: FileLedger):
+        self._outputs, self._source_dir, self._name, self._records_name = outputs, source_dir, name, f"delivered_{name}"
+        self._given, self._delivered, self._key = given, delivered, SNAPSHOT_KEYS.get(name)
+        self._table = outputs.table(name, [self._key], LINE_KEY) if self._key else outputs.table(name)
+
+    def update(self) -> None:
+        """Merge in whatever is new."""
+        copied, merged = last_load(self._table), self._table.progress().get("delivered", 0)
+        if self._given.changed_after(copied, self._name) or self._delivered.changed_after(merged, self._records_name):
+            merge = self._merge_snapshot if self._key else self._merge_facts
+            merge(copied, merged, {"load": self._given.load, "delivered": self._delivered.load})
+
+    def _merge_snapshot(self, copied: int, merged: int, progress: dict) -> None:
+        """The latest record of a player or club replaces the row, also in a new snapshot."""
+        is_new_snapshot = self._given.changed_after(copied, self._name)
+        records = self._records(0 if is_new_snapshot else merged).where(F.isnotnull(self._key))
+        winners = greatest_per_key(records, [self._key], LINE_KEY)
+        if is_new_snapshot:
+            snapshot = without_nan(read_source(self._outputs.spark, self._source_dir, self._name))
+            self._table.replace(stack([snapshot.join(winners, self._key, "left_anti"), winners]), progress)
+        else:
+            self._table.upsert(winners, progress)
+
+    def _merge_facts(self, copied: int, merged: int, progress: dict) -> None:
+        """Facts are added. Only a source that has lost a file is copied afresh, and then delivered facts stay as is."""
+        stamp = F.lit(datetime.now(UTC).isoformat()).cast("timestamp_ntz")
+        records = self._records(merged).withColumn(LOADED_AT, stamp)
+        held = self._table.read().where("delivery_id IS NOT NULL") if copied else records.limit(0)
+        if self._delivered.lost_after(merged, self._records_name):
+            records = records.join(held, list(LINE_KEY), "left_anti")
+        if not copied or self._given.lost_after(copied, self._name):
+            self._table.replace(stack([self._source_facts(0), held, records]), progress)
+        else:
+            self._table.append(stack([self._source_facts(copied), records]), progress, compact=False)
+
+    def _source_facts(self, after: int) -> DataFrame:
+        facts = read_source(self._outputs.spark, self._source_dir, self._name, with_file=True)
+        return self._given.arrivals(self._name, facts, after).drop(FILE, "load").selectExpr("*", *UNDELIVERED)
+
+    def _records(self, after: int) -> DataFrame:
+        records = self._outputs.read(self._records_name).withColumn(FILE, F.expr(FILE_ID))
+        return self._delivered.arrivals(self._records_name, records, after).drop(FILE, "load")

@@ -1,8 +1,9 @@
 """What the intake jobs return, in DuckDB SQL that works from scratch."""
 
 from squadworth.layout import KEY, LABEL, PANEL_COLUMNS
-from squadworth.plans.features_sql import PLAYER_YEAR_FEATURES, day
+from squadworth.plans.features_sql import DATED_APPEARANCES, DATED_VALUATIONS, PLAYER_YEAR_FEATURES, day
 from squadworth.plans.ingest_sql import UPSERT_PLAYER_PROFILES, loaded_records
+from squadworth.schemas import FACTS
 
 GATE_FACT_LOADS = " UNION ALL ".join(
     f"""
@@ -13,6 +14,25 @@ GATE_FACT_LOADS = " UNION ALL ".join(
     for table, column, allow_time in (("appearances", "date", True), ("player_valuations", "datetime", False))
 )
 
+
+def _facts_of_loads(status: str) -> str:
+    """Common table expressions that narrow the fact tables to their loads of one status."""
+    stamps = f"SELECT loaded_at FROM verdicts WHERE status = '{status}' AND table_name"
+    return ", ".join(f"{name} AS (FROM {name} WHERE loaded_at IN ({stamps} = '{name}'))" for name in FACTS)
+
+
+FEATURES_FROM_ADMITTED_LOADS = f"""
+WITH verdicts AS ({GATE_FACT_LOADS}), features AS (
+    WITH {_facts_of_loads("admitted")} {PLAYER_YEAR_FEATURES}
+), withheld AS (
+    WITH {_facts_of_loads("refused")}
+    FROM (SELECT player_id, year, count(*) AS played FROM ({DATED_APPEARANCES}) GROUP BY ALL)
+    FULL JOIN (SELECT player_id, year, count(*) AS valued FROM ({DATED_VALUATIONS}) GROUP BY ALL) USING (player_id, year)
+)
+SELECT features.*, coalesce(played, 0) AS withheld_appearances, coalesce(valued, 0) AS withheld_valuations
+FROM features LEFT JOIN withheld USING (player_id, year)
+"""
+
 _VALUES = [name for name in PANEL_COLUMNS if name not in KEY]
 _SHOWN = ", ".join(f"CASE WHEN b.year IS NULL THEN a.{name} ELSE b.{name} END AS {name}" for name in _VALUES)
 _SAME = " AND ".join(f"a.{name} IS NOT DISTINCT FROM b.{name}" for name in _VALUES if name != LABEL)

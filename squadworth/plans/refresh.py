@@ -5,74 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadworth.layout import KEY, PANEL_COLUMNS
-from squadworth.operators.facts import PLAYED, TOTALS, VALUED, summed
-from squadworth.operators.panel import feature_rows
-from squadworth.runtime import materialize
-from squadworth.schemas import Sources
-from squadworth.sources.fact_log import FactLog
+from squadworth.incremental.live_features import LiveFeatures
+from squadworth.layout import PANEL_COLUMNS
+from squadworth.schemas import LOADED_AT
 from squadworth.sources.store import Outputs
-from squadworth.sources.tables import read_sources
 
 NEW_LOAD_START = "2022-07-01 00:00:00"
-FEATURE_TABLE, TOTALS_TABLE, LOG_TABLE = "refreshed_features", "running_totals", "fact_log"
+FEATURE_TABLE = "refreshed_features"
 
 
 def refresh_player_year_features(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, since: str = NEW_LOAD_START
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    since: str = NEW_LOAD_START,
+    follow_deletions: bool = False,
 ) -> DataFrame:
-    """Bring the stored feature table up to date with newly loaded facts, including late ones for past years.
+    """Bring the stored feature table up to date with new facts, however late, and with changed profiles and clubs.
 
     If ``refreshed_features`` doesn't exist yet, it is first built from the facts loaded before ``since``.
     ``change_type`` says whether the facts loaded from then on ``inserted``, ``updated`` or ``kept`` a row.
-    A changed profile or club shows only in rows that new facts touch; ``player_year_features`` rebuilds all.
+    A fact file that is moved or rewritten counts once. One that is just removed counts on as archived, unless
+    ``follow_deletions`` takes its facts back.
     """
-    sources, outputs = read_sources(spark, source_dir), Outputs(spark, output_dir)
-    start = F.lit(since).cast("timestamp_ntz")
-    log = FactLog(outputs.table(LOG_TABLE))
-    log.take(sources.appearances, sources.player_valuations, is_history=F.col("loaded_at") < start)
-    for load in (1, log.last_load()):
-        merge_loads(outputs, log, load, sources)
+    start, stamps = F.lit(since).cast("timestamp_ntz"), ("greatest(played_at, valued_at) AS complete_at", LOADED_AT)
+    features = LiveFeatures(Outputs(spark, output_dir), FEATURE_TABLE, keep=stamps)
+    rows = features.update(source_dir, is_history=F.col(LOADED_AT) < start, follow_deletions=follow_deletions)
     change_type = (
-        F.when(F.col("complete_at") >= start, "inserted").when(F.col("loaded_at") >= start, "updated").otherwise("kept")
-    )
-    return outputs.read(FEATURE_TABLE).select(*PANEL_COLUMNS, change_type.alias("change_type"))
-
-
-def merge_loads(outputs: Outputs, log: FactLog, through: int, sources: Sources) -> None:
-    """Merge the logged loads up to number ``through`` into the stored feature table.
-
-    ``running_totals`` holds the sums of every player and year, also those still waiting for an
-    appearance or a valuation. Only the buckets of the touched keys are read, and only those feature rows rebuilt.
-    Each table notes its last load together with its rows, so a repeated or stopped call counts nothing twice.
-    """
-    totals, features = outputs.table(TOTALS_TABLE, KEY), outputs.table(FEATURE_TABLE, KEY)
-    in_totals, in_features = (table.progress().get("load", 0) for table in (totals, features))
-    if in_totals < through:
-        sums = _sums_of(log.between(in_totals, through))
-        if in_totals:
-            sums = materialize(sums)
-            sums = _added_up(totals.read_keys(sums).unionByName(sums))
-        totals.upsert(sums, {"load": through})
-    if in_features < through:
-        changed = totals.read()
-        if in_features:
-            changed = totals.read_keys(log.between(in_features, through).select(*KEY).distinct())
-        changed = changed.withColumn("complete_at", F.greatest("played_at", "valued_at"))
-        rebuilt = feature_rows(changed, sources.players, sources.clubs, keep=("complete_at", "loaded_at"))
-        features.upsert(rebuilt, {"load": through})
-
-
-def _sums_of(facts: DataFrame) -> DataFrame:
-    """Yearly totals, with when the first appearance, the first valuation and the last fact came."""
-    first_loads = f"if({PLAYED}, loaded_at, NULL) AS played_at", f"if({VALUED}, loaded_at, NULL) AS valued_at"
-    return _added_up(facts.selectExpr("*", *first_loads))
-
-
-def _added_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*KEY).agg(
-        *summed(*TOTALS),
-        F.expr("min(played_at) AS played_at"),
-        F.expr("min(valued_at) AS valued_at"),
-        F.expr("max(loaded_at) AS loaded_at"),
+        F.when(F.col("complete_at") >= start, "inserted").when(F.col(LOADED_AT) >= start, "updated").otherwise("kept")
     )
+    return rows.select(*PANEL_COLUMNS, change_type.alias("change_type"))

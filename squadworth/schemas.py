@@ -77,6 +77,10 @@ SCHEMAS: dict[str, Schema] = {
     "csv_lines": {"delivery_id": "bigint", "file_name": "string", "line_no": "bigint", "line_text": "string"},
 }
 
+# Facts are only ever added, whereas a snapshot has one current row per key.
+FACTS = ("appearances", "player_valuations")
+SNAPSHOT_KEYS = {"players": "player_id", "clubs": "club_id"}
+
 # The date columns that the jobs parse, and whether a time of day may follow the day.
 DATE_COLUMNS: dict[str, dict[str, bool]] = {
     "players": {"date_of_birth": True, "contract_expiration_date": True},

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadworth.functions.csv_fields import null_if_missing, typed_field_sql
 from squadworth.functions.sql_text import quoted, string
 from squadworth.layout import FEATURES
 from squadworth.operators.columns import require_columns
+from squadworth.runtime import materialize
 from squadworth.schemas import Schema
+from squadworth.sources.files import FILE, FILE_ID, may_be_among
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values when writing.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema | None = None, *, multi_line: bool | None = None, marks: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: Schema | None = None,
+    *,
+    multi_line: bool | None = None,
+    marks: bool = True,
+    of_file: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, into typed columns.
 
@@ -27,12 +35,14 @@ def read_csv(
     An empty field is null, and with ``marks`` so are ``NA`` and its like.
 
     ``multi_line`` says whether quoted fields may hold line breaks, in which case a file can't be split over tasks.
-    If it isn't given, an extra pass finds out.
+    If it isn't given, a pass over the raw lines finds out for each file, and all others stay splittable. ``of_file``
+    names further columns, computed from Spark's ``_metadata`` of each row's file.
     """
-    text = _read_text_columns(spark, path, multi_line, marks)
-    schema = schema or _infer_schema(text)
+    of_file = of_file or {}
+    text = _read_text_columns(spark, path, multi_line, marks, of_file)
+    schema = schema or _infer_schema(text.drop(*of_file))
     require_columns(text, schema, path)
-    return _convert(text, schema)
+    return _convert(text, schema, *of_file)
 
 
 def read_scoring_csv(
@@ -42,7 +52,7 @@ def read_scoring_csv(
 
     Header case is ignored, since people write ``position_Attack``. ``keys`` name id columns to keep.
     """
-    text = _read_text_columns(spark, path)
+    text = _read_text_columns(spark, path, multi_line=None, marks=True, of_file={})
     text = text.toDF(*(name.lower() for name in text.columns))
     schema = dict.fromkeys(keys, "bigint") | dict.fromkeys(features, "double")
     require_columns(text, schema, path, exact=True)
@@ -55,13 +65,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, quoteAll=True, **DIALECT)
 
 
-def _read_text_columns(spark: SparkSession, path: str, multi_line: bool | None = None, marks: bool = True) -> DataFrame:
+def _read_text_columns(
+    spark: SparkSession, path: str, multi_line: bool | None, marks: bool, of_file: Mapping[str, Column]
+) -> DataFrame:
+    def scan(whole_files: bool, is_wanted: Column) -> DataFrame:
+        # A declared schema would bind by position, and Spark knows only one mark for a missing value.
+        text = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", multiLine=whole_files, **DIALECT)
+        nulled = {name: null_if_missing(F.expr(quoted(name))) for name in text.columns if marks}
+        return text.where(is_wanted).withColumns({**nulled, **of_file})
+
     if multi_line is None:
         ends_inside_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-        multi_line = not spark.read.text(path).where(ends_inside_quotes).isEmpty()
-    # A declared schema would bind by position, and Spark knows only one mark for a missing value.
-    text = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, **DIALECT)
-    return text.withColumns({name: null_if_missing(F.expr(quoted(name))) for name in text.columns}) if marks else text
+        broken = spark.read.text(path).where(ends_inside_quotes).selectExpr(f"{FILE_ID} AS {FILE}")
+        if not (broken := materialize(broken.distinct())).isEmpty():
+            is_whole = may_be_among(F.expr(FILE_ID), broken)
+            return scan(True, is_whole).union(scan(False, ~is_whole))
+    return scan(bool(multi_line), F.lit(True))
 
 
 def _value_sql(name: str, sql_type: str) -> str:
@@ -81,11 +100,11 @@ def _infer_schema(text: DataFrame) -> Schema:
     return {name: narrowest_first[width] for name, width in zip(text.columns, widths)}
 
 
-def _convert(text: DataFrame, schema: Schema) -> DataFrame:
+def _convert(text: DataFrame, schema: Schema, *keep: str) -> DataFrame:
     def checked(name: str, sql_type: str) -> str:
         if sql_type == "string":
             return quoted(name)
         failure = f"raise_error({string(f'{name} holds a value that is no {sql_type}: ')} || {quoted(name)})"
         return f"if({quoted(name)} IS NULL, NULL, coalesce({_value_sql(name, sql_type)}, {failure})) AS {quoted(name)}"
 
-    return text.selectExpr(*(checked(name, sql_type) for name, sql_type in schema.items()))
+    return text.selectExpr(*(checked(name, sql_type) for name, sql_type in schema.items()), *keep)

@@ -1,10 +1,29 @@
-"""Small file operations on whatever storage Spark itself can reach."""
+"""Telling files apart in a scan, and small file operations on whatever storage Spark itself can reach."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Spark applies a filter on a file's id to its list of files, so the others are never opened.
+FILE, FILE_ID = "_file", "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+FILTER_BITS = 2**18
+
+
+def may_be_among(file_id: Column, files: DataFrame) -> Column:
+    """True for each id in the column ``FILE`` of ``files``, and for one other in ``FILTER_BITS`` per file.
+
+    The test is a bitmap of fixed size, so no list of files is collected.
+    """
+    word, bit = F.pmod(F.shiftright(FILE, 6), FILTER_BITS // 64), F.expr(f"shiftleft(1L, int({FILE} & 63))")
+    words = dict(files.groupBy(word).agg(F.bit_or(bit)).collect())
+    if not words:
+        return F.lit(False)
+    bitmap = F.split(F.lit(",".join(str(words.get(at, 0)) for at in range(FILTER_BITS // 64))), ",").cast("array<long>")
+    own_word = F.get(bitmap, F.pmod(F.shiftright(file_id, 6), FILTER_BITS // 64).cast("int"))
+    return F.bit_get(own_word, file_id.bitwiseAND(63).cast("int")) == 1
 
 
 class Folder:

@@ -69,6 +69,18 @@ class StoredTable:
         """The Parquet folders in use. Once no job is using the table, the others under ``data`` may go."""
         return [f"{self.path}/{folder}" for folder in self._current()[1]["folders"]]
 
+    def appended_files(self) -> str:
+        """A pattern for the table's files, which a stream can follow as long as they have only been added to."""
+        version, manifest = self._current()
+        if manifest["key"] or len(manifest["folders"]) < version:
+            raise ValueError(f"a stream can't follow {self.path}, whose rows have been rewritten; fill a new table")
+        return f"{self.path}/data/{{{','.join(folder.removeprefix('data/') for folder in manifest['folders'])}}}"
+
+    def note(self, progress: Mapping) -> None:
+        """Record progress that has changed no row."""
+        version, manifest = self._current()
+        self._publish(version + 1, {**manifest, "progress": progress})
+
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Make ``rows`` the whole table."""
         version = self._latest_version() + 1
@@ -80,6 +92,15 @@ class StoredTable:
 
         Together they hold each key once.
         """
+        self._add_folder(rows, progress, deleted, compact=True)
+
+    def append(self, rows: DataFrame, progress: Mapping | None = None, *, compact: bool = True) -> None:
+        """Add ``rows`` to a table without a key. Unless it may ``compact``, its earlier files stay as they are."""
+        if self._rules["key"]:
+            raise ValueError(f"{self.path} has a key, so rows must be upserted")
+        self._add_folder(rows, progress, None, compact)
+
+    def _add_folder(self, rows: DataFrame, progress: Mapping | None, deleted: DataFrame | None, compact: bool) -> None:
         if not self.exists():
             self.replace(rows, progress)
             return
@@ -91,18 +112,12 @@ class StoredTable:
         if key and "touched" in manifest:
             written = _distinct_values(self._scan(manifest, folders[-1:]), F.col(BUCKET))
             manifest["touched"] = sorted({*manifest["touched"], *written})
-        if len(folders) > MAX_FOLDERS:
+        if compact and len(folders) > MAX_FOLDERS:
             folders = self._compact(manifest, folders)
         if len(folders) == 1:
             manifest["touched"] = []
         self._publish(version + 1, {**manifest, "folders": folders, "progress": progress or {}})
 
-    def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
-        """Add ``rows`` to a table without a key."""
-        if self._rules["key"]:
-            raise ValueError(f"{self.path} has a key, so rows must be upserted")
-        self.upsert(rows, progress)
-
     def _compact(self, manifest: dict, folders: list[str]) -> list[str]:
         """Rewrite the newer folders as one, sparing old ones that outweigh everything after them."""
         sizes = [self._files.size(folder) for folder in folders]

@@ -1,11 +1,15 @@
-"""A source folder: a ``NAME.parquet`` or ``NAME.csv``, each a file or folder, or a stored table ``NAME``."""
+"""A source folder: a ``NAME.parquet`` or ``NAME.csv``, each a file or folder, or a stored table ``NAME``.
+
+Several folders may be given, separated by commas. Each table then comes from the first that has it.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadworth.functions.dates import utc_wall_clock
 from squadworth.layout import FEATURES
@@ -13,11 +17,12 @@ from squadworth.operators.columns import numeric_columns, require_columns
 from squadworth.runtime import run_together
 from squadworth.schemas import LOADED_AT, SCHEMAS, Sources, csv_name, file_schema
 from squadworth.sources.csv_files import read_csv, read_scoring_csv
-from squadworth.sources.files import Folder
+from squadworth.sources.files import FILE, FILE_ID, Folder
 from squadworth.sources.footers import failing_on_marks, marked_schema, require_in_every_file
 from squadworth.sources.store import StoredTable
 
 FILES_PER_BATCH = 10_000
+LISTING_TASKS = 16
 # By default a stream ignores a file that was written a week before the newest one, as a late delivery may be.
 ANY_AGE = "36500d"
 
@@ -25,21 +30,35 @@ ANY_AGE = "36500d"
 ENCODED_SOURCE = "new_players"
 
 
-def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A source with every column that it stores, after checking that the declared ones are there."""
-    folder = Folder(spark, source_dir)
-    if not folder.has(f"{name}.parquet"):
-        if folder.has(csv_name(name)):
-            return _read_export(spark, f"{source_dir}/{csv_name(name)}", name)
-        if folder.has(name):
-            stored = StoredTable(spark, f"{source_dir}/{name}").read()
-            require_columns(stored, SCHEMAS[name], name)
-            return stored
-    return _read_parquet(spark, source_dir, name)
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a source is stored. If it is nowhere, that is where its Parquet files would first be looked for."""
+    folders, forms = source_dir.split(","), (f"{name}.parquet", csv_name(name), name)
+    found = (f"{folder}/{form}" for folder in folders for form in forms if Folder(spark, folder).has(form))
+    return next(found, f"{folders[0]}/{forms[0]}")
+
+
+def list_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The id of each file of a source, in the column ``FILE``. No file is opened."""
+    path = source_path(spark, source_dir, name)
+    roots = StoredTable(spark, path).folders() if path.endswith(f"/{name}") else [path]
+    return spark.read.format("binaryFile").load(roots).selectExpr(f"{FILE_ID} AS {FILE}").coalesce(LISTING_TASKS)
 
 
-def as_declared(stored: DataFrame, name: str) -> DataFrame:
-    """Exactly the declared columns of source ``name``, with the declared types. A value that doesn't fit is an error.
+def read_stored(spark: SparkSession, source_dir: str, name: str, *, with_file: bool = False) -> DataFrame:
+    """A source with every column that it stores, after checking that the declared ones are there.
+
+    ``with_file`` adds the id of each row's file as the column ``FILE``.
+    """
+    path, of_file = source_path(spark, source_dir, name), {FILE: F.expr(FILE_ID)} if with_file else {}
+    if path.endswith(".csv"):
+        return _read_export(spark, path, name, of_file)
+    stored = _read_parquet(spark, path, name) if path.endswith(".parquet") else StoredTable(spark, path).read()
+    require_columns(stored, SCHEMAS[name], name)
+    return stored.withColumns(of_file) if with_file else stored
+
+
+def as_declared(stored: DataFrame, name: str, *keep: str) -> DataFrame:
+    """The declared columns of source ``name`` in their types, then ``keep``. A value that doesn't fit is an error.
 
     Encoded features that are stored as fractions stay fractions.
     """
@@ -58,12 +77,13 @@ def as_declared(stored: DataFrame, name: str) -> DataFrame:
         failure = f"raise_error('{name}.{column} holds a value that is no {kind}: ' || string({column}))"
         return f"if({value} IS NULL OR {fits}, {cast}, {failure})"
 
-    return stored.selectExpr(*(f"{converted(column, kind)} AS {column}" for column, kind in SCHEMAS[name].items()))
+    declared = (f"{converted(column, kind)} AS {column}" for column, kind in SCHEMAS[name].items())
+    return stored.selectExpr(*declared, *keep)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One source in its declared schema. A missing column is an error."""
-    return as_declared(read_stored(spark, source_dir, name), name)
+def read_source(spark: SparkSession, source_dir: str, name: str, *, with_file: bool = False) -> DataFrame:
+    """One source in its declared schema, on request with each row's ``FILE``. A missing column is an error."""
+    return as_declared(read_stored(spark, source_dir, name, with_file=with_file), name, *[FILE] * with_file)
 
 
 def read_stored_sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -85,19 +105,29 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_bat
     """The Parquet files of one source as a stream in its declared schema, including files added later.
 
     The files that are there at the start are checked for missing columns at once, and later ones as they are read.
+    Of a stored table, the stream takes the writes that are complete when it starts.
     """
-    path = f"{source_dir}/{name}.parquet"
-    schema = marked_schema(_read_parquet(spark, source_dir, name).schema, SCHEMAS[name])
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    if Folder(spark, source_dir).is_file(f"{name}.parquet"):
+    path, reader = source_path(spark, source_dir, name), spark.readStream
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    if path.endswith(".csv"):
+        raise ValueError(f"a stream can't follow the CSV export {path}")
+    if not path.endswith(".parquet"):
+        schema = read_stored(spark, source_dir, name).schema
+        return as_declared(reader.schema(schema).parquet(StoredTable(spark, path).appended_files()), name)
+    reader = reader.schema(marked_schema(_read_parquet(spark, path, name).schema, SCHEMAS[name]))
+    if _is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
-        path = f"{source_dir}/{{{name}.parquet}}"
+        path = f"{path.rpartition('/')[0]}/{{{name}.parquet}}"
     return as_declared(failing_on_marks(reader.parquet(path), SCHEMAS[name]), name)
 
 
-def _read_parquet(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def _is_file(spark: SparkSession, path: str) -> bool:
+    folder, _, name = path.rpartition("/")
+    return Folder(spark, folder).is_file(name)
+
+
+def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Checks the columns of every file. Spark takes them from one, and fills in nulls where another lacks any."""
-    path = f"{source_dir}/{name}.parquet"
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
@@ -106,16 +136,15 @@ def _read_parquet(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
         # The folder exists, but no file has arrived yet.
         return spark.read.schema(", ".join(map(" ".join, SCHEMAS[name].items()))).parquet(path)
     require_columns(stored, SCHEMAS[name], name, exact=name == ENCODED_SOURCE)
-    if not Folder(spark, source_dir).is_file(f"{name}.parquet"):
+    if not _is_file(spark, path):
         require_in_every_file(spark, path, stored.schema, SCHEMAS[name])
     return stored
 
 
-def _read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_export(spark: SparkSession, path: str, name: str, of_file: dict[str, Column]) -> DataFrame:
     """A source from CSV, with the columns that are given on receipt and so aren't in the file."""
     if name == ENCODED_SOURCE:
         return read_scoring_csv(spark, path).selectExpr("monotonically_increasing_id() + 1 AS request_id", "*")
-    rows = read_csv(spark, path, file_schema(name))
     if LOADED_AT in SCHEMAS[name]:
-        return rows.withColumn(LOADED_AT, utc_wall_clock("_metadata.file_modification_time"))
-    return rows
+        of_file = {LOADED_AT: utc_wall_clock("_metadata.file_modification_time"), **of_file}
+    return read_csv(spark, path, file_schema(name), of_file=of_file)

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from squadworth.layout import FEATURES
 from squadworth.operators.columns import SchemaError
@@ -54,6 +55,16 @@ def test_written_csv_reads_back_exactly(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "out"))) == sorted(values)
 
 
+def test_a_file_with_line_breaks_leaves_the_others_splittable(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "10000")
+    (tmp_path / "broken.csv").write_text("id,note\n" + '-1,"two\nlines"\n' * 2000)
+    (tmp_path / "clean.csv").write_text("id,note\n" + "".join(f'{at},"one, line"\n' for at in range(2000)))
+    split_start = {"start": F.col("_metadata.file_block_start")}
+    rows = read_csv(spark, str(tmp_path), {"id": "bigint", "note": "string"}, of_file=split_start).collect()
+    assert sorted(row[:2] for row in rows) == [(-1, "two\nlines")] * 2000 + [(at, "one, line") for at in range(2000)]
+    assert {row.start for row in rows if row.id < 0} == {0} and len({row.start for row in rows}) == 4
+
+
 def test_scoring_files_must_hold_exactly_the_features(spark, csv_file):
     wanted = ["age", "foot_left"]
     assert rows_of(read_scoring_csv(spark, csv_file("foot_Left,age", "1,22"), wanted)) == [(22.0, 1.0)]
