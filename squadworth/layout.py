@@ -16,6 +16,16 @@ LEVELS = {
     LEAGUE: ("BE1", "DK1", "ES1", "FR1", "GB1", "GR1", "IT1", "L1", "NL1", "PO1", "RU1", "SC1", "TR1", "UKR1"),
 }
 
+# Profile columns that the feature table leaves out, and that models with learned levels can take up again.
+OFF_FIELD_COLUMNS = (
+    "current_club_id",
+    "sub_position",
+    "country_of_citizenship",
+    "country_of_birth",
+    "city_of_birth",
+    "agent_name",
+)
+
 PANEL_COLUMNS = (*KEY, *LEVELS, "height_in_cm", *NUMERIC_FEATURES, LABEL)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -147,7 +148,7 @@ def explained_share(scatter: np.ndarray, target: int) -> float | None:
 
 @dataclass(frozen=True)
 class PrincipalAxes:
-    """All principal axes of the features (as columns) by falling sample variance."""
+    """Principal axes of the features (as columns) by falling sample variance."""
 
     mean: np.ndarray
     variances: np.ndarray
@@ -155,12 +156,16 @@ class PrincipalAxes:
 
     @classmethod
     def of(cls, rows: Moments) -> PrincipalAxes:
-        """The axes of ``rows``, each signed so that its first largest loading is positive."""
+        """The axes of ``rows``."""
         values, vectors = np.linalg.eigh(require_rows(rows).scatter[:-1, :-1] / max(rows.count - 1, 1))
-        values, vectors = values[::-1], vectors[:, ::-1]
+        return cls.signed(rows.mean[:-1], values[::-1], vectors[:, ::-1])
+
+    @classmethod
+    def signed(cls, mean: np.ndarray, values: np.ndarray, vectors: np.ndarray) -> PrincipalAxes:
+        """The axes along eigenvectors, each signed so that its first largest loading is positive."""
         leading = np.isclose(abs(vectors), abs(vectors).max(axis=0), rtol=0, atol=1e-9).argmax(axis=0)
         signs = np.sign(vectors[leading, np.arange(len(values))])
-        return cls(rows.mean[:-1], np.where(values > RANK_TOLERANCE * values[0], values, 0.0), vectors * signs + 0.0)
+        return cls(mean, np.where(values > RANK_TOLERANCE * values[0], values, 0.0), vectors * signs + 0.0)
 
     def leading(self, count: int) -> np.ndarray:
         """The first ``count`` axes, with zeros for one without variance, whose scores would be noise."""
@@ -178,3 +183,18 @@ class PrincipalAxes:
     def regression(self, rows: Moments, count: int) -> LinearModel:
         """Least squares on the first ``count`` scores, expressed as weights of the features themselves."""
         return LinearModel.through_mean(rows, self.leading(count) @ least_squares(self.project(rows, count)).weights)
+
+    def regressions(self, rows: Moments) -> list[LinearModel]:
+        """``regression`` for every count from 1. One factorization serves all whose scores are clearly independent."""
+        scatter, rank = self.project(rows, len(self.variances)).scatter, max(1, np.count_nonzero(self.variances))
+
+        def is_nearly_singular(count: int) -> bool:
+            values = np.linalg.eigvalsh(scatter[:count, :count])
+            return values[0] <= 100 * RANK_TOLERANCE * values[-1]
+
+        regular = bisect_left(range(1, rank + 1), True, key=is_nearly_singular)
+        whitening = np.linalg.inv(np.linalg.cholesky(scatter[:regular, :regular]))
+        by_count = np.cumsum(whitening * (whitening @ scatter[:regular, -1])[:, None], axis=0)
+        models = [LinearModel.through_mean(rows, weights) for weights in by_count @ self.axes[:, :regular].T]
+        models += [self.regression(rows, count) for count in range(regular + 1, rank + 1)]
+        return models + models[-1:] * (len(self.variances) - rank)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,13 +13,12 @@ from pyspark.sql import functions as F
 from squadworth.functions.numbers import weighted_sum
 from squadworth.functions.sql_text import quoted
 from squadworth.layout import LABEL, PREDICTION
-from squadworth.models.lasso import lasso
-from squadworth.models.linear import LinearModel, require_rows
-from squadworth.models.sparse import MAX_LOCAL_SUMS, dense_moments, product_sums, sparse_ridge
+from squadworth.models.linear import LinearModel
+from squadworth.models.sparse import MAX_LOCAL_SUMS, SparseMoments
+from squadworth.models.sparse_solvers import sparse_lasso, sparse_ridge
 from squadworth.operators.columns import stack
 from squadworth.operators.encoding import learn_levels, with_slots
 from squadworth.operators.joins import lookup_join
-from squadworth.operators.moments import total_moments
 from squadworth.runtime import small_table
 
 
@@ -57,34 +57,29 @@ class OpenModel:
 class OpenDesign:
     """Training rows as ``numbers`` and an indicator per value of the ``texts`` in ``levels_from``.
 
-    The rows are read twice.
+    There may be any number of levels. Each fit reads the rows twice.
     """
 
     def __init__(self, rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], levels_from: DataFrame):
         self._spark, self._numbers, self._texts = rows.sparkSession, list(numbers), list(texts)
-        self.numeric = require_rows(total_moments(rows, [*numbers, LABEL]))
         no_levels = small_table(self._spark, [], "source_column string, level string, slot bigint")
         self._levels = learn_levels(levels_from, texts) if texts else no_levels
-        self._level_count = self._levels.count()
-        self._variances = np.diag(self.numeric.scatter)[:-1] / self.numeric.count
-        # Whole offsets guard against cancellation, and leave the zeros of rare counts and indicators as they are.
-        self._offsets = np.where(self._variances > 0, self.numeric.mean[:-1].round(), self.numeric.mean[:-1])
-        self._sums = product_sums(with_slots(rows, texts, self._levels), numbers, self._offsets, LABEL)
+        encoded = with_slots(rows, texts, self._levels)
+        self._moments = partial(SparseMoments, encoded, numbers, "slots", LABEL, min_slots=self._levels.count())
 
-    def lasso(self, alpha: float) -> OpenModel:
-        """The exact lasso on the unscaled features. Its solver holds their whole square."""
-        fitted = lasso(dense_moments(self._sums, len(self._numbers) + self._level_count), alpha)
-        return self._model(fitted)
+    def lasso(self, alpha: float, max_local_sums: int = MAX_LOCAL_SUMS) -> OpenModel:
+        """The lasso on the unscaled features."""
+        return self._model(sparse_lasso(self._moments(max_local_sums=max_local_sums), alpha))
 
     def ridge(self, alpha: float, max_local_sums: int = MAX_LOCAL_SUMS) -> OpenModel:
-        """Ridge regression on the numbers' z-scores and the unscaled indicators, for any number of levels."""
-        penalties = alpha * np.append(np.where(self._variances > 0, self._variances, 1), np.ones(self._level_count))
-        solution = sparse_ridge(self._sums, penalties, max_local_sums)
-        return self._model(LinearModel(solution[0], solution[1:]))
+        """Ridge regression on the numbers' z-scores and the unscaled indicators."""
+        rows = self._moments(max_local_sums=max_local_sums)
+        is_number = np.arange(len(rows.variance)) < len(self._numbers)
+        return self._model(sparse_ridge(rows, alpha * np.where(is_number, rows.variance, 1)))
 
     def _model(self, fitted: LinearModel) -> OpenModel:
-        of_numbers, of_levels = np.split(fitted.weights, [len(self._numbers)])
-        terms = LinearModel(float(fitted.intercept - self._offsets @ of_numbers), of_numbers).terms(self._numbers)
+        of_numbers, of_levels = np.split(fitted.weights + 0.0, [len(self._numbers)])
+        terms = LinearModel(fitted.intercept, of_numbers).terms(self._numbers)
         plain = [(place, *term) for place, term in enumerate(terms)] + [(None, name, None) for name in self._texts]
         weights = small_table(self._spark, enumerate(of_levels.tolist(), 1), "slot bigint, coefficient double")
         levels = self._levels.join(weights, "slot").selectExpr(

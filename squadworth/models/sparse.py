@@ -1,104 +1,142 @@
-"""Regressions with very many indicators, from the sums of products of each row's few non-zero entries.
+"""Moments of rows with very many indicators, from the sums of products of each row's few non-zero entries.
 
-Spark aggregates these sums in one pass, and only the combinations that occur take up room.
+Spark aggregates these sums in one pass, and only the combinations that occur take up room. A column of *slots* holds a
+row's sparse features, numbered from 1: an array of those that are 1, or a map from slot to value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from squadworth.functions.sql_text import double, quoted
-from squadworth.operators.moments import Moments
+from squadworth.models.linear import LinearModel, NotEnoughRows
 from squadworth.runtime import materialize
 
-# Up to this many sums (100 MB) are multiplied in one process; more stay in Spark, at a job per iteration.
+# Up to this many sums (100 MB) are multiplied in one process; more stay in Spark, at a job per product.
 MAX_LOCAL_SUMS = 4_000_000
-TOLERANCE = 1e-12
+# A feature whose variance is below this share of its mean square is constant but for rounding.
+CONSTANT_BELOW = 1e-12
 
 
-def product_sums(rows: DataFrame, numbers: Sequence[str], offsets: Sequence[float], label: str) -> DataFrame:
-    """The ``total`` over all rows of entry ``i`` times entry ``j``, for ``i <= j``.
-
-    Entry 0 is the label, entry 1 the constant 1, then come the ``numbers`` less their ``offsets``, and then the
-    indicators, of which each row lists its own in ``slots``, from 1.
-    """
-    dense = [quoted(label), "1D", *(f"{quoted(name)} - {double(offset)}" for name, offset in zip(numbers, offsets))]
-    cells = ", ".join(f"struct({at}L AS place, double({value}) AS value)" for at, value in enumerate(dense))
-    indicators = f"transform(slots, slot -> struct(slot + {len(dense) - 1} AS place, 1D AS value))"
-    return (
-        rows.selectExpr(f"explode(array(concat(filter(array({cells}), cell -> cell.value != 0), {indicators}))) AS row")
-        .selectExpr("row", "posexplode(row) AS (at, first)")
-        .selectExpr("first", "explode(slice(row, at + 1, size(row))) AS second")
-        .groupBy(F.expr("first.place AS i"), F.expr("second.place AS j"))
-        .agg(F.expr("sum(first.value * second.value) AS total"))
-    )
+def slot_cells(rows: DataFrame, slots: str) -> str:
+    """SQL for a column of slots as an array of ``key`` and ``value``."""
+    if isinstance(rows.schema[slots].dataType, MapType):
+        return f"map_entries({quoted(slots)})"
+    return f"transform({quoted(slots)}, slot -> struct(slot AS key, 1D AS value))"
 
 
-def dense_moments(sums: DataFrame, features: int) -> Moments:
-    """The moments of the features and the label, for solvers that need the whole square of them."""
-    i, j, totals = _columns(sums.toArrow())
-    square = np.zeros((features + 2, features + 2))
-    square[i, j] = square[j, i] = totals
-    count, plain_sums = square[1, 1], square[1]
-    centred = Moments(int(count), plain_sums / max(count, 1), square - np.outer(plain_sums, plain_sums) / max(count, 1))
-    return centred.select([*range(2, features + 2), 0])
+def of_slot(figures: Sequence[float], slot: str) -> str:
+    """SQL for the figure of a slot, 0 beyond the last. Spark folds the text into one constant array."""
+    listed = ",".join(map(repr, map(float, [*figures, 0])))
+    return f"coalesce(get(CAST(split('{listed}', ',') AS array<double>), int({slot}) - 1), 0)"
 
 
-def sparse_ridge(sums: DataFrame, penalties: np.ndarray, max_local_sums: int = MAX_LOCAL_SUMS) -> np.ndarray:
-    """The free intercept and the weights that minimise the squared errors plus each squared weight times its penalty.
-
-    Only vectors of the model's own length are held outside Spark, unless the sums are few.
-    """
-    sums, size = materialize(sums), len(penalties) + 1
+def slot_sum(rows: DataFrame, slots: str, weights: Sequence[float]) -> Column:
+    """Each row's sum of its slots' values times their weights."""
+    added = f"total + cell.value * {of_slot(weights, 'cell.key')}"
+    return F.expr(f"aggregate({slot_cells(rows, slots)}, 0D, (total, cell) -> {added})")
 
-    def vector(condition: str) -> np.ndarray:
-        _, j, totals = _columns(sums.where(f"j > 0 AND {condition}").toArrow())
-        return np.bincount(j - 1, totals, size)
 
-    diagonal, above = vector("i = j") + np.append(0, penalties), sums.where("0 < i AND i < j")
-    local = _columns(above.toArrow()) if above.count() <= max_local_sums else None
+class SparseMoments:
+    """The ``mean`` and ``variance`` of some numbers and slots, and their covariances, which are never a dense square.
 
-    def times(weights: np.ndarray) -> np.ndarray:
-        return diagonal * weights + (_mirrored_product(*local, weights) if local else _product_in_tasks(above, weights))
+    ``with_label`` holds each feature's covariance with the label. The rows are read twice. Only vectors with an entry
+    per feature are held outside Spark, unless the sums of products number at most ``max_local_sums``.
+    """
 
-    return _conjugate_gradients(times, vector("i = 0"), diagonal)
+    def __init__(
+        self,
+        rows: DataFrame,
+        numbers: Sequence[str],
+        slots: str,
+        label: str,
+        *,
+        min_slots: int = 0,
+        max_local_sums: int = MAX_LOCAL_SUMS,
+    ):
+        dense, cells = [quoted(name) for name in (label, *numbers)], slot_cells(rows, slots)
+        extent = "count(*)", f"count({', '.join(dense)})", f"max(array_max({cells}.key))"
+        # Whole offsets guard against cancellation, and leave the zeros of rare counts and indicators as they are.
+        centres = (f"double(if(min({name}) = max({name}), min({name}), rint(avg({name}))))" for name in dense)
+        self.count, complete, last_slot, *offsets = rows.selectExpr(*extent, *centres).first()
+        if not self.count:
+            raise NotEnoughRows("the training set has no rows")
+        if complete < self.count:
+            raise ValueError("the columns hold nulls; drop or fill those rows first")
+        shifted = [f"{name} - {double(offset)}" for name, offset in zip(dense, offsets)]
+        sums, size = materialize(_product_sums(rows, shifted, cells)), len(dense) + max(min_slots, last_slot or 0)
+
+        i, j, totals = _columns(sums.where("j >= 0 AND (i <= 0 OR i = j)").toArrow())
+        means, by_label, squares = (np.bincount(j[it], totals[it], size) / self.count for it in (i < 0, i == 0, i == j))
+        variances = np.where(squares - means**2 > CONSTANT_BELOW * squares, squares - means**2, 0.0)
+        centre = means + np.pad(offsets, (0, size - len(offsets)))
+        self.label_mean, self.label_variance, self.mean, self.variance = centre[0], variances[0], centre[1:], variances[1:]
+        self.with_label, self._shifted_mean = (by_label - means * means[0])[1:], means[1:]
+        self._squares, self._above = squares[1:], sums.where("0 < i AND i < j").selectExpr("i - 1", "j - 1", "total")
+        self._local = _Mirrored(self._above.toArrow()) if self._above.count() <= max_local_sums else None
+
+    @property
+    def scale(self) -> np.ndarray:
+        """One over each feature's deviation, or 0 if it is constant."""
+        return np.divide(1, np.sqrt(self.variance), out=np.zeros(len(self.variance)), where=self.variance > 0)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The features' covariance matrix times a vector."""
+        across = self._local.times(vector) if self._local else _product_in_tasks(self._above, vector)
+        return across / self.count + self._squares * vector - self._shifted_mean * (self._shifted_mean * vector).sum()
+
+    def model(self, weights: np.ndarray) -> LinearModel:
+        """The model with these weights and the best unpenalised intercept."""
+        return LinearModel(float(self.label_mean - self.mean @ weights), weights)
+
+
+class _Mirrored:
+    """The symmetric matrix with some sums above its diagonal, sorted by row."""
+
+    def __init__(self, sums: pa.Table | pa.RecordBatch):
+        i, j, totals = _columns(sums)
+        rows, columns = np.append(i, j), np.append(j, i)
+        order = np.lexsort((columns, rows))
+        self._columns, self._totals = columns[order], np.tile(totals, 2)[order]
+        self._rows, self._starts = np.unique(rows[order], return_index=True)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        product, terms = np.zeros(len(vector)), vector.take(self._columns)
+        terms *= self._totals
+        product[self._rows] = np.add.reduceat(terms, self._starts)
+        return product
+
+
+def _product_sums(rows: DataFrame, dense: Sequence[str], cells: str) -> DataFrame:
+    """The ``total`` of entry ``i`` times entry ``j``, for ``i <= j``. The constant 1 is entry -1, and slots come last."""
+    fixed = ", ".join(f"struct({at}L AS key, double({value}) AS value)" for at, value in enumerate(["1", *dense], -1))
+    moved = f"transform({cells}, cell -> struct(cell.key + {len(dense) - 1}L AS key, cell.value AS value))"
+    return (
+        rows.selectExpr(f"explode(array(concat(filter(array({fixed}), cell -> cell.value != 0), {moved}))) AS row")
+        .selectExpr("row", "posexplode(row) AS (at, first)")
+        .selectExpr("first", "explode(slice(row, at + 1, size(row))) AS second")
+        .groupBy(F.expr("least(first.key, second.key) AS i"), F.expr("greatest(first.key, second.key) AS j"))
+        .agg(F.expr("sum(first.value * second.value) AS total"))
+    )
 
 
 def _columns(sums: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    return [sums[name].to_numpy() for name in ("i", "j", "total")]
-
-
-def _mirrored_product(i: np.ndarray, j: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    size = len(weights)
-    return np.bincount(i - 1, totals * weights[j - 1], size) + np.bincount(j - 1, totals * weights[i - 1], size)
+    return [column.to_numpy() for column in sums.columns]
 
 
-def _product_in_tasks(above: DataFrame, weights: np.ndarray) -> np.ndarray:
+def _product_in_tasks(above: DataFrame, vector: np.ndarray) -> np.ndarray:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = sum((_mirrored_product(*_columns(batch), weights) for batch in batches), np.zeros(len(weights)))
+        product = np.zeros(len(vector))
+        for i, j, totals in map(_columns, batches):
+            np.add.at(product, i, totals * vector[j])
+            np.add.at(product, j, totals * vector[i])
         yield pa.record_batch({"place": np.flatnonzero(product), "value": product[product != 0]})
 
     summed = above.mapInArrow(per_task, "place bigint, value double").groupBy("place").sum("value").toArrow()
-    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), len(weights))
-
-
-def _conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solves ``times(x) = target`` for a positive definite matrix, preconditioned by its diagonal."""
-    solution, residual = np.zeros(len(target)), target.copy()
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    while error > TOLERANCE**2 * first_error:
-        change = times(direction)
-        step = error / (direction @ change)
-        solution += step * direction
-        residual -= step * change
-        error, last_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / last_error * direction
-    return solution
+    return np.bincount(*_columns(summed), len(vector))

@@ -2,6 +2,9 @@
 
 They go into a ``Pipeline`` or ``CrossValidator`` beside MLlib's own stages and are saved the same way.
 Each differs from its MLlib counterpart where that one would change the numbers.
+
+Beside numbers, the input columns of the scaler, the principal components and the regressions may include one column of
+slots, as the encoder makes it. That stays sparse, so a pipeline can have any number of indicators.
 """
 
 from __future__ import annotations
@@ -11,17 +14,27 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol, HasPredictionCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
 
 from squadworth.layout import indicator_name
 from squadworth.models.lasso import lasso
 from squadworth.models.linear import LinearModel, PrincipalAxes, Scaler, ridge, unscaled_least_squares
-from squadworth.models.projection import with_scores
+from squadworth.models.projection import score_names, with_scores
+from squadworth.models.sparse import SparseMoments, of_slot, slot_cells, slot_sum
+from squadworth.models.sparse_solvers import sparse_axes, sparse_lasso, sparse_least_squares, sparse_ridge
 from squadworth.operators.encoding import learn_levels, with_slots
 from squadworth.operators.moments import Moments, total_moments
 from squadworth.runtime import materialize
 
+# For each penalty, the solvers without and with a column of slots.
+SOLVERS = {
+    "none": (lambda rows, _: unscaled_least_squares(rows), lambda rows, _: sparse_least_squares(rows)),
+    "ridge": (ridge, sparse_ridge),
+    "lasso": (lasso, sparse_lasso),
+}
+
 
 def _param(name: str, meaning: str) -> Param:
     return Param(Params._dummy(), name, meaning)
@@ -34,26 +47,41 @@ class _Stage(HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(**parameters)
 
-    def _feature_moments(self, rows: DataFrame) -> Moments:
-        """Moments of the input columns, with a constant where the solvers expect the label."""
-        return total_moments(rows.withColumn("_no_label", F.lit(0)), [*self.getInputCols(), "_no_label"])
+    def _inputs(self, rows: DataFrame) -> tuple[list[str], str | None]:
+        """The numeric input columns, and that of slots if there is one. Its features come after theirs."""
+        slots = [name for name in self.getInputCols() if isinstance(rows.schema[name].dataType, ArrayType | MapType)]
+        if len(slots) > 1:
+            raise ValueError(f"only one of {slots} can be an input; encode all text columns in one stage")
+        return [name for name in self.getInputCols() if name not in slots], next(iter(slots), None)
+
+    def _moments(self, rows: DataFrame, label: str | None = None) -> Moments | SparseMoments:
+        """Moments of the input columns and the label, for which a constant stands in if there is none."""
+        (numbers, slots), rows = self._inputs(rows), rows.withColumn("_no_label", F.lit(0))
+        label = label or "_no_label"
+        return SparseMoments(rows, numbers, slots, label) if slots else total_moments(rows, [*numbers, label])
+
+    def _linear(self, rows: DataFrame, constant: float, weights: np.ndarray) -> Column:
+        """``constant`` plus each input feature times its weight."""
+        numbers, slots = self._inputs(rows)
+        of_numbers = LinearModel(constant, weights[: len(numbers)]).prediction(numbers)
+        return of_numbers + slot_sum(rows, slots, weights[len(numbers) :]) if slots else of_numbers
 
 
 class IndicatorEncoder(_Stage, HasOutputCol, Estimator):
     """Replaces text columns by indicators for every value seen, in alphabetical order, none dropped.
 
     There may be any number of levels: they stay a table, and ``outputCol`` lists the slots of a row's indicators.
-    For the stages that take columns, the first ``namedLevels`` indicators are also added as named 0/1 columns.
+    With ``namedColumns``, every indicator also gets a 0/1 column of its own, which suits few levels.
     """
 
-    namedLevels = _param("namedLevels", "how many indicators also get a column of their own")
+    namedColumns = _param("namedColumns", "whether each indicator also gets a column of its own")
 
-    def __init__(self, outputCol: str = "indicator_slots", namedLevels: int = 100, **parameters):
-        super().__init__(outputCol=outputCol, namedLevels=namedLevels, **parameters)
+    def __init__(self, outputCol: str = "indicator_slots", namedColumns: bool = False, **parameters):
+        super().__init__(outputCol=outputCol, namedColumns=namedColumns, **parameters)
 
     def _fit(self, dataset: DataFrame) -> IndicatorEncoderModel:
         levels, named = materialize(learn_levels(dataset, self.getInputCols())), {}
-        for column, level, slot in levels.orderBy("slot").take(self.getOrDefault(self.namedLevels)):
+        for column, level, slot in levels.orderBy("slot").collect() if self.getOrDefault(self.namedColumns) else ():
             name = indicator_name(column, level)
             # Spark can't tell column names apart by case.
             named[f"{name}#{slot}" if name in named else name] = slot
@@ -98,10 +126,15 @@ class _LevelsReader(DefaultParamsReader):
 
 
 class PopulationScaler(_Stage, Estimator):
-    """Replaces numeric columns by their z-scores under the population deviation; a constant one becomes 0."""
+    """Replaces numeric columns by their z-scores under the population deviation; a constant one becomes 0.
+
+    Slots become a map to their scaled values. They aren't centred, which would fill them, and which changes neither
+    a regression's predictions nor component scores.
+    """
 
     def _fit(self, dataset: DataFrame) -> PopulationScalerModel:
-        scaler = Scaler.of(self._feature_moments(dataset))
+        rows = self._moments(dataset)
+        scaler = Scaler.of(rows) if isinstance(rows, Moments) else Scaler(rows.mean, rows.scale)
         means, factors = scaler.mean.tolist(), scaler.factor.tolist()
         return PopulationScalerModel(inputCols=self.getInputCols(), means=means, factors=factors)
 
@@ -109,13 +142,17 @@ class PopulationScaler(_Stage, Estimator):
 class PopulationScalerModel(_Stage, Model):
     """Scales any rows by the statistics of those that it was fitted on."""
 
-    means = _param("means", "the mean of each input column")
-    factors = _param("factors", "one over the deviation of each input column, or 0")
+    means = _param("means", "the mean of each feature")
+    factors = _param("factors", "one over the deviation of each feature, or 0")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaler = Scaler(np.array(self.getOrDefault(self.means)), np.array(self.getOrDefault(self.factors)))
-        columns = self.getInputCols()
-        return dataset.withColumns(dict(zip(columns, map(F.expr, scaler.scaled_sql(columns)))))
+        numbers, slots = self._inputs(dataset)
+        means, factors = (np.array(self.getOrDefault(learned)) for learned in (self.means, self.factors))
+        scaled = dict(zip(numbers, Scaler(means[: len(numbers)], factors[: len(numbers)]).scaled_sql(numbers)))
+        if slots:
+            cell = f"struct(cell.key, cell.value * {of_slot(factors[len(numbers) :], 'cell.key')})"
+            scaled[slots] = f"map_from_entries(transform({slot_cells(dataset, slots)}, cell -> {cell}))"
+        return dataset.withColumns({name: F.expr(value) for name, value in scaled.items()})
 
 
 class PrincipalComponents(_Stage, Estimator):
@@ -124,20 +161,24 @@ class PrincipalComponents(_Stage, Estimator):
     k = _param("k", "number of components")
 
     def _fit(self, dataset: DataFrame) -> PrincipalComponentsModel:
-        found = PrincipalAxes.of(self._feature_moments(dataset))
-        axes = found.leading(self.getOrDefault(self.k))
+        rows, count = self._moments(dataset), self.getOrDefault(self.k)
+        found = PrincipalAxes.of(rows) if isinstance(rows, Moments) else sparse_axes(rows, count)
+        axes = found.leading(count)
         return PrincipalComponentsModel(inputCols=self.getInputCols(), means=found.mean.tolist(), axes=axes.tolist())
 
 
 class PrincipalComponentsModel(_Stage, Model):
     """Projects any rows on the axes of those that it was fitted on."""
 
-    means = _param("means", "the mean of each input column")
-    axes = _param("axes", "one row of loadings per input column")
+    means = _param("means", "the mean of each feature")
+    axes = _param("axes", "one row of loadings per feature")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         means, axes = (np.array(self.getOrDefault(learned)) for learned in (self.means, self.axes))
-        return with_scores(dataset, self.getInputCols(), means, axes)
+        if not self._inputs(dataset)[1]:
+            return with_scores(dataset, self.getInputCols(), means, axes)
+        scores = (self._linear(dataset, -means @ axis, axis) for axis in axes.T)
+        return dataset.withColumns(dict(zip(score_names(axes.shape[1]), scores))).drop(*self.getInputCols())
 
 
 class ExactRegression(_Stage, HasLabelCol, HasPredictionCol, Estimator):
@@ -150,11 +191,10 @@ class ExactRegression(_Stage, HasLabelCol, HasPredictionCol, Estimator):
         super().__init__(penalty=penalty, alpha=alpha, **parameters)
 
     def _fit(self, dataset: DataFrame) -> ExactRegressionModel:
-        solvers = {"none": lambda rows, _: unscaled_least_squares(rows), "ridge": ridge, "lasso": lasso}
-        if (penalty := self.getOrDefault(self.penalty)) not in solvers:
-            raise ValueError(f"penalty must be one of {list(solvers)}, not {penalty!r}")
-        rows = total_moments(dataset, [*self.getInputCols(), self.getLabelCol()])
-        fitted = solvers[penalty](rows, self.getOrDefault(self.alpha))
+        if (penalty := self.getOrDefault(self.penalty)) not in SOLVERS:
+            raise ValueError(f"penalty must be one of {list(SOLVERS)}, not {penalty!r}")
+        rows, (dense, sparse) = self._moments(dataset, self.getLabelCol()), SOLVERS[penalty]
+        fitted = (dense if isinstance(rows, Moments) else sparse)(rows, self.getOrDefault(self.alpha))
         return self._copyValues(ExactRegressionModel(intercept=fitted.intercept, weights=fitted.weights.tolist()))
 
 
@@ -162,8 +202,8 @@ class ExactRegressionModel(_Stage, HasPredictionCol, Model):
     """Adds the prediction as a column expression."""
 
     intercept = _param("intercept", "the prediction where all inputs are 0")
-    weights = _param("weights", "the weight of each input column")
+    weights = _param("weights", "the weight of each feature")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        fitted = LinearModel(self.getOrDefault(self.intercept), np.array(self.getOrDefault(self.weights)))
-        return dataset.withColumn(self.getPredictionCol(), fitted.prediction(self.getInputCols()))
+        intercept, weights = self.getOrDefault(self.intercept), np.array(self.getOrDefault(self.weights))
+        return dataset.withColumn(self.getPredictionCol(), self._linear(dataset, intercept, weights))

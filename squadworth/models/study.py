@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property, partial
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 
@@ -16,7 +17,6 @@ from squadworth.models.validation import (
     Fold,
     FoldedRows,
     Tuned,
-    cross_validate,
     fold_errors,
     tune_lasso,
     tune_ridges,
@@ -28,7 +28,7 @@ from squadworth.operators.splits import IS_TEST, IS_TRAIN, TEST, TRAIN
 COMPONENTS = 27
 
 OWN = "own"
-LINEAR, LASSO, RIDGE = "Linear Regression", "Lasso Regression", "Ridge Regression"
+LINEAR, LASSO, RIDGE, PCR = "Linear Regression", "Lasso Regression", "Ridge Regression", "PCR"
 
 
 class Study:
@@ -70,7 +70,7 @@ class Study:
     @property
     def pcr_name(self) -> str:
         """The name of principal-component regression with the current ``components``."""
-        return f"PCR ({self.components} components)"
+        return f"{PCR} ({self.components} components)"
 
     @cached_property
     def folds(self) -> list[Fold]:
@@ -132,8 +132,8 @@ class Study:
 
     def component_errors(self) -> dict[int, float]:
         """The cross-validated error of principal-component regression for every number of components."""
-        counts = range(1, len(self.features) + 1)
-        return {count: cross_validate(self.folds, partial(self.axes.regression, count=count)) for count in counts}
+        by_fold = ([one.rmse(fold.held_out) for one in self.axes.regressions(fold.rest.total)] for fold in self.folds)
+        return {count: fmean(errors) for count, errors in enumerate(zip(*by_fold), 1)}
 
     def test_prediction(self, model: LinearModel) -> Column:
         """A model's prediction from the unscaled features of test rows."""

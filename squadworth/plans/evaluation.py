@@ -19,9 +19,9 @@ from squadworth.operators.correlation import pairwise_correlations
 from squadworth.operators.encoding import complete_rows, with_indicators
 from squadworth.operators.panel import build_panel
 from squadworth.operators.splits import with_folds, with_split
-from squadworth.plans.inputs import read_panel, read_study
+from squadworth.plans.inputs import is_feature_table, read_panel, read_study
 from squadworth.runtime import materialize, run_together, small_table
-from squadworth.sources.store import Outputs, StoredTable
+from squadworth.sources.store import Outputs
 from squadworth.sources.tables import read_sources
 
 REPORTED_DECIMALS = 2
@@ -42,7 +42,7 @@ def model_comparison(
     feature table. Given a stored feature table as ``source_dir``, it reads no source and writes no timeline.
     """
     outputs = Outputs(spark, output_dir)
-    if StoredTable(spark, source_dir).exists():
+    if is_feature_table(spark, source_dir):
         panel = read_panel(spark, source_dir)
     else:
         sources = read_sources(spark, source_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadworth.layout import PANEL_COLUMNS
+from squadworth.layout import OFF_FIELD_COLUMNS, PANEL_COLUMNS
 from squadworth.models.study import COMPONENTS, Study
 from squadworth.operators.columns import require_columns
 from squadworth.operators.encoding import complete_rows, with_indicators
@@ -12,19 +12,30 @@ from squadworth.operators.panel import build_panel
 from squadworth.operators.splits import with_folds, with_split
 from squadworth.runtime import materialize
 from squadworth.sources.store import StoredTable
-from squadworth.sources.tables import read_sources
+from squadworth.sources.tables import read_source, read_sources
+
+
+def is_feature_table(spark: SparkSession, source_dir: str) -> bool:
+    """Whether a job was given a stored table in place of one or more source folders."""
+    return "," not in source_dir and StoredTable(spark, source_dir).exists()
 
 
 def read_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature table of a source folder or, given the path of a stored feature table instead, that table."""
-    stored = StoredTable(spark, source_dir)
-    if not stored.exists():
+    if not is_feature_table(spark, source_dir):
         return build_panel(read_sources(spark, source_dir))
-    panel = stored.read()
+    panel = StoredTable(spark, source_dir).read()
     require_columns(panel, PANEL_COLUMNS, source_dir)
     return panel.select(*PANEL_COLUMNS)
 
 
+def read_profiled_rows(spark: SparkSession, source_dir: str, feature_table: str = "") -> DataFrame:
+    """The complete feature rows, on request of a stored table, with the profile's ``OFF_FIELD_COLUMNS`` as text."""
+    as_text = (f"string({name}) AS {name}" for name in OFF_FIELD_COLUMNS)
+    profiles = read_source(spark, source_dir, "players").selectExpr("player_id", *as_text)
+    return complete_rows(read_panel(spark, feature_table or source_dir)).join(profiles, "player_id")
+
+
 def read_matrix(
     spark: SparkSession, source_dir: str, *, split: bool = False, folds: bool = False, reread: bool = False
 ) -> DataFrame:

@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadworth.functions.numbers import is_finite, round_half_even
-from squadworth.layout import ATTRIBUTES, FEATURES, KEY, LABEL, LEVELS, NUMERIC_FEATURES, PREDICTION
+from squadworth.layout import ATTRIBUTES, FEATURES, KEY, LABEL, LEVELS, NUMERIC_FEATURES, OFF_FIELD_COLUMNS, PREDICTION
 from squadworth.models.linear import Scaler, ridge
 from squadworth.models.open_layout import OpenDesign, OpenModel
 from squadworth.models.selection import COMPONENT_TOLERANCE, first_near_best, useful_attributes
-from squadworth.models.study import LASSO, LINEAR, RIDGE, Study
+from squadworth.models.study import LASSO, LINEAR, PCR, RIDGE, Study
 from squadworth.models.valuation import PENALTY
 from squadworth.operators.encoding import complete_rows, with_indicators
+from squadworth.operators.moments import total_moments
 from squadworth.operators.panel import fill_foot
 from squadworth.operators.splits import IS_TEST, IS_TRAIN, TRAIN, with_folds, with_split
-from squadworth.plans.inputs import read_panel
+from squadworth.plans.inputs import read_panel, read_profiled_rows
 from squadworth.plans.refresh import FEATURE_TABLE, refresh_player_year_features
 from squadworth.runtime import materialize, run_together, small_table
 from squadworth.sources.store import Outputs
 from squadworth.sources.tables import read_source
 
-PCR = "PCR"
 # Among models of nearly equal error, the more restrained one is kept.
 PREFERENCE = (LASSO, RIDGE, PCR, LINEAR)
 
@@ -35,14 +35,6 @@ COMPARISON_SCHEMA = (
 SELECTED_SCHEMA = "version string, model string, place int, term string, coefficient double, mean double, factor double"
 CHOSEN_MODEL = "chosen_model"
 
-OFF_FIELD_COLUMNS = (
-    "current_club_id",
-    "sub_position",
-    "country_of_citizenship",
-    "country_of_birth",
-    "city_of_birth",
-    "agent_name",
-)
 OFF_FIELD_PENALTY = 10.0
 
 
@@ -123,15 +115,14 @@ def off_field_value_model(
     ``base_value`` without them. Writes that as ``off_field_predictions``, the model as ``off_field_model``, and both
     test errors as ``off_field_errors``. ``feature_table`` may name stored features to train on.
     """
-    as_text = (f"string({name}) AS {name}" for name in OFF_FIELD_COLUMNS)
-    profiles = read_source(spark, source_dir, "players").selectExpr("player_id", *as_text)
-    panel = complete_rows(read_panel(spark, feature_table or source_dir)).join(profiles, "player_id")
+    panel = read_profiled_rows(spark, source_dir, feature_table)
     rows, outputs = with_indicators(materialize(with_split(panel, ["player_id"]))), Outputs(spark, output_dir)
     design = OpenDesign(rows.where(IS_TRAIN), FEATURES, OFF_FIELD_COLUMNS, levels_from=rows.where(IS_TRAIN))
     outputs.publish(off_field_model=design.ridge(alpha).terms)
 
-    scaler = Scaler.of(design.numeric)
-    base_value = scaler.unscale(ridge(scaler.scale(design.numeric), alpha)).prediction(FEATURES).alias("base_value")
+    numeric = total_moments(rows.where(IS_TRAIN), [*FEATURES, LABEL])
+    scaler = Scaler.of(numeric)
+    base_value = scaler.unscale(ridge(scaler.scale(numeric), alpha)).prediction(FEATURES).alias("base_value")
     tested = OpenModel(outputs.read("off_field_model")).predict(rows.where(IS_TEST))
     unseen = F.col("unknown_levels").alias("unseen_levels")
     outputs.publish(off_field_predictions=tested.select(*KEY, LABEL, unseen, PREDICTION, base_value))

@@ -62,15 +62,52 @@ def test_encoder_keeps_every_level_in_order_and_gives_zeros_for_others(spark):
     def feet(*values):
         return small_table(spark, enumerate(values), "id int, foot string")
 
-    encoder = IndicatorEncoder(inputCols=["foot"]).fit(feet("Right", "Right", "Left", None))
+    encoder = IndicatorEncoder(inputCols=["foot"], namedColumns=True).fit(feet("Right", "Right", "Left", None))
     encoded = encoder.transform(feet("Left", "Both", None))
     assert encoded.columns == ["id", "indicator_slots", "foot_left", "foot_right"]
     assert rows_of(encoded) == [(0, [1], 1, 0), (1, [], 0, 0), (2, [], 0, 0)]
-    by_case = IndicatorEncoder(inputCols=["foot"]).fit(feet("Left", "left")).transform(feet("left"))
+    by_case = IndicatorEncoder(inputCols=["foot"], namedColumns=True).fit(feet("Left", "left")).transform(feet("left"))
     assert rows_of(by_case, "foot_left", "foot_left#2") == [(0, 1)]
 
 
 def test_a_saved_encoder_keeps_thousands_of_levels(spark, tmp_path):
     agents = spark.range(5000).selectExpr("id", "format_string('agent %04d', id) AS agent")
-    Pipeline(stages=[IndicatorEncoder(inputCols=["agent"], namedLevels=0)]).fit(agents).save(str(tmp_path / "model"))
+    Pipeline(stages=[IndicatorEncoder(inputCols=["agent"])]).fit(agents).save(str(tmp_path / "model"))
     assert rows_of(PipelineModel.load(str(tmp_path / "model")).transform(agents)) == [(n, [n + 1]) for n in range(5000)]
+
+
+@pytest.fixture(scope="module")
+def many_levels(spark):
+    """Rows with 150 agents, each in one of five countries, and the same as a dense matrix with its labels."""
+    random = np.random.default_rng(5)
+    agents, ages = np.append(np.arange(150), random.zipf(1.3, 750) % 150), random.normal(25, 4, 900)
+    labels = 3 * ages + 40 * random.normal(size=150)[agents] + random.normal(size=900)
+    values = ((at, ages[at], f"{agent:03}", f"{agent % 5}", labels[at]) for at, agent in enumerate(agents))
+    rows = small_table(spark, values, "id int, age double, agent string, country string, label double").coalesce(2)
+    encoder = IndicatorEncoder(inputCols=["agent", "country"], outputCol="slots").fit(rows)
+    return rows, encoder, np.column_stack([ages, np.eye(150)[agents], np.eye(5)[agents % 5]]), labels
+
+
+@pytest.mark.parametrize("penalty", ["none", "ridge", "lasso"])
+def test_every_level_gets_its_weight_in_a_pipeline(many_levels, penalty):
+    rows, encoder, x, y = many_levels
+    regression = ExactRegression(inputCols=["slots", "age"], penalty=penalty, alpha=1e-4)
+    fitted = Pipeline(stages=[encoder, regression]).fit(rows)
+    model = np.append(*(fitted.stages[-1].getOrDefault(name) for name in ("intercept", "weights")))
+    assert np.count_nonzero(model[102:152]) > 45
+    if penalty == "lasso":
+        brute.assert_lasso_optimal(model, x, y, 1e-4, tolerance=1e-8)
+    else:
+        expected = brute.ridge(x, y, 1e-4) if penalty == "ridge" else brute.least_squares(x, y)
+        np.testing.assert_allclose(brute.predict(model, x), brute.predict(expected, x), atol=1e-5)
+    assert_same_rows(fitted.transform(rows).select("id", "prediction"), enumerate(brute.predict(model, x)))
+
+
+def test_slots_are_scaled_and_projected_like_dense_columns(many_levels, tmp_path):
+    rows, encoder, x, y = many_levels
+    inputs, scores = ["age", "slots"], ["pc_1", "pc_2", "pc_3", "pc_4"]
+    stages = [PopulationScaler(inputCols=inputs), PrincipalComponents(inputCols=inputs, k=4)]
+    Pipeline(stages=[encoder, *stages, ExactRegression(inputCols=scores)]).fit(rows).save(str(tmp_path / "model"))
+    dense = brute.scaled(x) @ np.linalg.svd(brute.scaled(x), full_matrices=False).Vh[:4].T
+    predicted = PipelineModel.load(str(tmp_path / "model")).transform(rows).select("id", "prediction")
+    assert_same_rows(predicted, enumerate(brute.predict(brute.least_squares(dense, y), dense)), atol=1e-4)
