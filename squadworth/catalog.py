@@ -13,7 +13,9 @@ from squadworth.plans import (
     diagnostics,
     evaluation,
     exploration,
+    feature_sets,
     features,
+    forecasting,
     history,
     ingest,
     intake,
@@ -42,6 +44,8 @@ JOB_MODULES = (
     diagnostics,
     challengers,
     retraining,
+    feature_sets,
+    forecasting,
     scoring,
     publishing,
     streams,

@@ -27,9 +27,9 @@ def _on_readable_day(facts: DataFrame, text: str, allow_time: bool) -> DataFrame
     return readable.selectExpr("*", f"try_to_date({text}) AS day", f"try_cast(left({text}, 4) AS bigint) AS year")
 
 
-def dated_appearances(appearances: DataFrame) -> DataFrame:
-    """Appearances of a known player on a readable date, with its ``day`` and ``year``."""
-    return _on_readable_day(appearances.where("player_id IS NOT NULL"), "date", allow_time=True)
+def dated_appearances(appearances: DataFrame, known: str = "player_id") -> DataFrame:
+    """Appearances of a known player, or with another column ``known``, on a readable ``day``, with its ``year``."""
+    return _on_readable_day(appearances.where(F.isnotnull(known)), "date", allow_time=True)
 
 
 def dated_valuations(valuations: DataFrame) -> DataFrame:

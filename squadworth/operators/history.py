@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from squadworth.layout import CLUB_FEATURES, KEY, LABEL, STATS
 from squadworth.operators.columns import stack
 from squadworth.operators.facts import MEAN_VALUE, PLAYED, daily_values, dated_appearances, dated_valuations, summed
-from squadworth.operators.joins import salted_join
+from squadworth.operators.joins import lookup_join, salted_join
 from squadworth.operators.panel import join_clubs
 from squadworth.runtime import materialize
 
@@ -157,3 +157,28 @@ def opposition_faced(appearances: DataFrame, clubs: DataFrame) -> DataFrame:
         F.expr("avg(strength) AS mean_opponent_strength"),
         F.expr("coalesce(sum(if(strength > own_strength, goals, 0)), 0) AS goals_against_stronger"),
     )
+
+
+def absences(appearances: DataFrame) -> DataFrame:
+    """Per player and year: the days played, and the absences that ended in it, their total length and the longest.
+
+    An absence is the match days of a player's club between two successive days played for it. Each club's match days
+    are numbered, so its length is a difference of two numbers rather than a range join.
+    """
+    sheets = dated_appearances(appearances, known="player_club_id").withColumnRenamed("player_club_id", "club")
+    number = "row_number() OVER (PARTITION BY club ORDER BY day) AS match_day"
+    calendars = materialize(sheets.select("club", "day").distinct().selectExpr("*", number))
+    played = sheets.where("player_id IS NOT NULL").groupBy(*KEY, "day").agg(F.expr("min(club) AS club"))
+    before = "OVER (PARTITION BY player_id ORDER BY day)"
+    missed = f"if(club = lag(club) {before}, match_day - lag(match_day) {before} - 1L, 0L) AS missed"
+    return (
+        lookup_join(played, calendars, ["club", "day"])
+        .selectExpr(*KEY, missed)
+        .groupBy(*KEY)
+        .agg(
+            F.expr("count(*) AS days_played"),
+            F.expr("count_if(missed > 0) AS absence_count"),
+            F.expr("sum(missed) AS missed_match_days"),
+            F.expr("max(missed) AS longest_absence"),
+        )
+    )

@@ -14,6 +14,7 @@ from squadworth.operators.facts import yearly_totals
 from squadworth.operators.history import (
     FORM_DAYS,
     HISTORY_COLUMNS,
+    absences,
     form_before,
     main_club,
     opposition_faced,
@@ -82,6 +83,15 @@ def opponent_strength_features(spark: SparkSession, source_dir: str) -> DataFram
     return opposition_faced(read_source(spark, source_dir, "appearances"), read_source(spark, source_dir, "clubs"))
 
 
+def absence_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of their club's match days each player missed in a year, and the longest lay-off.
+
+    This is as near as match sheets come to an injury history. An absence counts whole in the year of the return, and
+    the gap around a change of club is none.
+    """
+    return absences(read_source(spark, source_dir, "appearances"))
+
+
 def history_feature_gain(spark: SparkSession, source_dir: str) -> DataFrame:
     """What history features are worth: the cross-validated error with each group, and all, added to the 30.
 

@@ -8,6 +8,7 @@ from squadworth.plans.features_sql import (
     USABLE_VALUATIONS,
     YEARLY_MEAN_VALUE,
     YEARLY_STAT_TOTALS,
+    day,
 )
 
 _DAILY_VALUES = f"""
@@ -88,3 +89,23 @@ SELECT player_id, row_number() OVER career AS spell_no, club_id, min(seen_on) AS
        max(seen_on) AS last_seen_on, lead(min(seen_on)) OVER career AS valid_until
 FROM runs GROUP BY player_id, club_id, run WINDOW career AS (PARTITION BY player_id ORDER BY min(seen_on))
 """
+
+ABSENCE_FEATURES = f"""
+WITH sheets AS (
+    SELECT player_id, player_club_id AS club, {day("date")} AS played_on FROM appearances
+    WHERE club IS NOT NULL AND played_on IS NOT NULL
+), played AS (
+    SELECT player_id, played_on, min(club) AS club, lag(played_on) OVER career AS last_day,
+           lag(min(club)) OVER career AS last_club
+    FROM sheets WHERE player_id IS NOT NULL GROUP BY player_id, played_on
+    WINDOW career AS (PARTITION BY player_id ORDER BY played_on)
+), gaps AS (
+    SELECT p.player_id, p.played_on, count(m.played_on) AS missed
+    FROM played p LEFT JOIN (SELECT DISTINCT club, played_on FROM sheets) m
+        ON m.club = p.club AND m.club = p.last_club AND m.played_on > p.last_day AND m.played_on < p.played_on
+    GROUP BY ALL
+)
+SELECT player_id, year(played_on) AS year, count(*) AS days_played, count(*) FILTER (missed > 0) AS absence_count,
+       sum(missed)::BIGINT AS missed_match_days, max(missed) AS longest_absence
+FROM gaps GROUP BY ALL
+"""
