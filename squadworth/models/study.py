@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from statistics import fmean
 
@@ -23,9 +23,12 @@ from squadworth.models.validation import (
 )
 from squadworth.operators.moments import Moments, collect_moments
 from squadworth.operators.splits import IS_TEST, IS_TRAIN, TEST, TRAIN
+from squadworth.runtime import compute_in_tasks
 
 # Three complete indicator groups leave at most 27 independent directions among the 30 features.
 COMPONENTS = 27
+# With more features than this, a fold's hundreds of fits take longer than starting a task for them.
+FEW_FEATURES = 64
 
 OWN = "own"
 LINEAR, LASSO, RIDGE, PCR = "Linear Regression", "Lasso Regression", "Ridge Regression", "PCR"
@@ -121,10 +124,9 @@ class Study:
 
     def nested_fold_errors(self) -> dict[str, list[float]]:
         """The fold errors of the two self-tuning models."""
-        return {
-            name: [tuned.model.rmse(fold.held_out) for fold, tuned in zip(self.folds, per_fold)]
-            for name, per_fold in ((LASSO, self.nested_lassos), (RIDGE, self.nested_ridges))
-        }
+        lassos = self._per_fold(lambda fold: [tune_lasso(fold.rest).model.rmse(fold.held_out)])
+        ridges = (tuned.model.rmse(fold.held_out) for fold, tuned in zip(self.folds, self.nested_ridges))
+        return {LASSO: [error for (error,) in lassos], RIDGE: list(ridges)}
 
     def fold_errors(self) -> dict[str, list[float]]:
         """The fold errors of all four models."""
@@ -132,7 +134,8 @@ class Study:
 
     def component_errors(self) -> dict[int, float]:
         """The cross-validated error of principal-component regression for every number of components."""
-        by_fold = ([one.rmse(fold.held_out) for one in self.axes.regressions(fold.rest.total)] for fold in self.folds)
+        regressions = self.axes.regressions
+        by_fold = self._per_fold(lambda fold: [model.rmse(fold.held_out) for model in regressions(fold.rest.total)])
         return {count: fmean(errors) for count, errors in enumerate(zip(*by_fold), 1)}
 
     def test_prediction(self, model: LinearModel) -> Column:
@@ -158,5 +161,11 @@ class Study:
         scaled = self.scaled_rows(keep).drop(self.label)
         return with_scores(scaled, self.features, self.axes.mean, self.axes.leading(count))
 
+    def _per_fold(self, figures: Callable[[Fold], list[float]]) -> list[list[float]]:
+        folds = self.folds
+        if len(self.features) <= FEW_FEATURES:
+            return list(map(figures, folds))
+        return compute_in_tasks(self.rows.sparkSession, lambda number: figures(folds[number]), len(folds))
+
     def _tune_ridges(self, subsets: dict[int | None, Moments]) -> dict[int | None, Tuned]:
         return tune_ridges(self.rows.where(IS_TRAIN), [*self.features, self.label], self.train_scaler, subsets)

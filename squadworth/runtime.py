@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -56,6 +56,17 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [future.result() for future in running]
 
 
+def compute_in_tasks(spark: SparkSession, figures: Callable[[int], Sequence[float]], count: int) -> list[list[float]]:
+    """``figures(number)`` for each number below ``count``, in a task each. For slow fits with small results."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("figures", pa.array(map(figures, batch["id"].to_pylist())))
+
+    computed = spark.range(count, numPartitions=count).mapInArrow(compute, "id long, figures array<double>")
+    return [row.figures for row in sorted(computed.collect())]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of a few figures, such as coefficients or fold errors, that takes no job to read."""
     struct = StructType.fromDDL(schema)
