@@ -4,9 +4,12 @@
 2. The codes are counted over all these lines, and each line's are ordered from rare to common.
 3. Two similar lines share a token early in that order. Only these prefixes are shuffled, by token and size class,
    and a semi-join keeps the entries that have a partner passing the length, positional and bitmap filters.
-4. The few lines that are left get their tokens back, and candidates are verified on them: first against the
-   earliest holders of each crowded token, which settles most of a large group of near copies without pairing it up,
-   and then, for the lines still unmatched, against all.
+4. The few lines that are left get their tokens back, and candidates are verified on them.
+
+The holders of a crowded token, such as a word of a template, are never simply paired up. The smaller of two similar
+lines has their first common token in a shorter prefix, its index prefix. Each holder first meets two earlier lines that
+have it there, which settles most near copies. For the rest, the length and positional filters rule out whole groups of
+one size and position, and only the groups that remain are searched, in tiles.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from dataclasses import dataclass
 from fractions import Fraction
 from statistics import median_low
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadworth.llm.expressions import fingerprint, has_word, named, word_hashes
 from squadworth.llm.scratch import configured, written
+from squadworth.operators.joins import salted_join
 from squadworth.operators.ranking import first_per_key
 
 COUNT_BUCKETS, BUCKETS_PER_ROW = 2**18, 2**9
@@ -38,8 +42,10 @@ CODES = f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))"
 # for all codes and, in lines too long for that, 64 for the lower half of them. Pairing has 64 for each quarter.
 SHORT_LINE_TOKENS = 80
 QUARTERS = range(4)
-# The holders of a token first meet the earliest of them, unless they are so few that all may meet at once.
-EARLIEST_HOLDERS, FEW_HOLDERS = 2, 16
+HOLDER = f"struct(place, line, size, position, {', '.join(f'quarter_{at}' for at in QUARTERS)})"
+# A token with more holders than may all meet at once is crowded.
+FEW_HOLDERS = 16
+GROUP = ["token", "size", "position"]
 # Spark joins without sorting where it has measured that each partition of one side is this small.
 WHILE_VERIFYING = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 # A long line fills its bitmaps. Instead, its prefix has one more token per this many, and must share as many more.
@@ -75,12 +81,18 @@ class Similarity:
         """Whether any line that is similar to ``x`` can differ from it in so many tokens."""
         return f"{differing_bits} * {self.p}L <= x.size * {self.q - self.p}L"
 
+    def in_index_prefix(self) -> str:
+        """Whether a ``position`` is early enough in a line of ``size`` tokens to meet lines at least as large."""
+        return f"(size - position + size DIV {TOKENS_PER_EXTRA_MATCH}) * {self.p + self.q}L >= size * {2 * self.p}L"
+
+    def compatible(self) -> str:
+        """The length and positional filters, which depend on nothing but two entries' sizes and positions."""
+        by_position = self.reached_by(f"least(x.size - x.position, y.size - y.position) + {self.extra_matches()}")
+        return f"{self.reached_by('least(x.size, y.size)')} AND {by_position}"
+
     def plausible(self, differing_bits: str) -> str:
         """What two entries for the same token satisfy if it is among the first that two similar lines share."""
-        by_length = self.reached_by("least(x.size, y.size)")
-        by_position = self.reached_by(f"least(x.size - x.position, y.size - y.position) + {self.extra_matches()}")
-        by_bitmap = self.reached_by(f"shiftright(x.size + y.size - ({differing_bits}), 1)")
-        return f"{by_length} AND {by_position} AND {by_bitmap}"
+        return f"{self.compatible()} AND {self.reached_by(f'shiftright(x.size + y.size - ({differing_bits}), 1)')}"
 
     @staticmethod
     def extra_matches() -> str:
@@ -95,7 +107,7 @@ def dedup_lines(
     drop_wordless: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
-    hot_lines: int = 20_000,
+    hot_lines: int = 2048,
 ) -> DataFrame:
     """Remove each line whose tokens have a Jaccard similarity of ``threshold`` or more to an earlier line's.
 
@@ -105,8 +117,8 @@ def dedup_lines(
     Rows get ``n_lines`` (before) and ``n_removed``, in place of any columns of those names. All stay, unless
     ``drop_wordless`` drops those that are left without a word. A null text stays null and has no lines. A null id
     comes first. Repeated rows are one document and get the same result; different texts of one id are ordered by a
-    hash. An empty table gives an empty result. A token that ``hot_lines`` lines hold may skip step 3,
-    which affects the balance of the work but never the result.
+    hash. Texts and lines count whole however long they are, and an empty table gives an empty result. A token that
+    ``hot_lines`` lines hold may skip step 3 and is searched in tiles of that size, which never affects the result.
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError("threshold must lie between 0.1 and 1")
@@ -122,7 +134,7 @@ def dedup_lines(
     screened = written(_screen(firsts, similarity, hot_lines))
     with configured(documents.sparkSession, WHILE_VERIFYING):
         suspects = written(_fetch_tokens(firsts.join(screened, "line", "left_semi"), keyed, split), compressible=False)
-        repeats = _verified_repeats(screened, suspects, similarity)
+        repeats = _verified_repeats(screened, suspects, similarity, hot_lines)
     survivors = firsts.join(repeats.hint("shuffle_hash"), "line", "left_anti")
     return _rewritten(keyed, survivors, text_column, "inner" if drop_wordless else "left")
 
@@ -213,29 +225,61 @@ def _fetch_tokens(wanted: DataFrame, keyed: DataFrame, split: Column) -> DataFra
     return tokens.withColumn("codes", F.expr(CODES)).selectExpr("* EXCEPT (codes)", "size(tokens) AS size", *quarters)
 
 
-def _verified_repeats(screened: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_repeats(screened: DataFrame, suspects: DataFrame, similarity: Similarity, tile_lines: int) -> DataFrame:
     """Each ``line`` that is similar to an earlier one. The first pass only spares the second one work."""
-    entries = written(screened.join(suspects.drop("tokens"), "line"), compressible=False)
-    crowded_tokens = entries.groupBy("token").count().where(f"count > {FEW_HOLDERS}")
-    crowded = written(entries.join(crowded_tokens, "token", "left_semi"), compressible=False)
-    earliest = written(first_per_key(crowded, ["token"], ["place"], EARLIEST_HOLDERS))
-    settled = written(_matched(crowded, earliest, suspects, similarity))
-    others = written(_matched(entries.join(settled, "line", "left_anti"), entries, suspects, similarity))
-    return settled.union(others)
+    crowds = written(screened.groupBy("token").count().where(f"count > {FEW_HOLDERS}"))
+    counted = salted_join(screened, crowds, ["token"], "left", key_counts=crowds)
+    entries = written(counted.join(suspects.drop("tokens"), "line"), compressible=False)
+    scarce, crowded = entries.where("count IS NULL"), entries.where("count IS NOT NULL")
+    likely = _plausible(_likely_partners(crowded, similarity, tile_lines), similarity)
+    settled = written(_verified(likely.distinct(), suspects, similarity))
+
+    def probes(rows: DataFrame) -> DataFrame:
+        return rows.join(settled, "line", "left_anti").selectExpr("token", f"{HOLDER} AS x")
+
+    met = probes(scarce).join(scarce.selectExpr("token", f"{HOLDER} AS y"), "token").select("x", "y")
+    met = met.union(_meet_in_groups(probes(crowded), crowded, crowds, similarity, tile_lines))
+    pairs = _plausible(met, similarity).groupBy("later", "earlier", "extra").count().where("count > extra")
+    return settled.union(written(_verified(pairs, suspects, similarity)))
+
+
+def _likely_partners(crowded: DataFrame, similarity: Similarity, tile_lines: int) -> DataFrame:
+    """Each holder ``x`` with two, ``y``, that index its token: the first of all, and the last before it in its tile."""
+    tiles = f"ceil(count / {tile_lines})"
+    openers = first_per_key(crowded.where(f"{tiles} > 1 AND {similarity.in_index_prefix()}"), ["token"], ["place"])
+    dealt = crowded.selectExpr("*", f"pmod(xxhash64(line), {tiles}) AS tile").union(
+        openers.drop("rank").selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    )
+    before = Window.partitionBy("token", "tile").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    indexed = F.expr(f"if({similarity.in_index_prefix()}, {HOLDER}, NULL)")
+    partners = F.array(*(pick(indexed, ignorenulls=True).over(before) for pick in (F.first, F.last)))
+    return dealt.withColumn("partners", partners).selectExpr(f"{HOLDER} AS x", "explode(partners) AS y")
 
 
-def _matched(probes: DataFrame, index: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``line`` of the entries in ``probes`` that is similar to an earlier line of those in ``index``."""
+def _meet_in_groups(
+    probes: DataFrame, crowded: DataFrame, crowds: DataFrame, similarity: Similarity, tile_lines: int
+) -> DataFrame:
+    """Each probe ``x`` with the holders ``y`` of its token whose size and position fit, if any such comes before it."""
+    groups = written(crowded.groupBy(*GROUP).agg(F.expr("count(*) AS count"), F.expr("min(place) AS place")))
+    tiles = f"ceil(count / {tile_lines})"
+    outlines = groups.selectExpr("token", "count", "struct(size, position, place) AS y")
+    fitting = salted_join(probes, outlines, ["token"], key_counts=crowds).where(similarity.compatible())
+    visits = written(fitting.where("y.place < x.place").select("token", "y.size", "y.position", "count", "x"))
+    visits = visits.selectExpr(*GROUP, f"explode(sequence(0, {tiles} - 1)) AS tile", "x")
+    members = salted_join(crowded.selectExpr(*GROUP, f"{HOLDER} AS y"), groups, GROUP, key_counts=groups)
+    members = members.selectExpr(*GROUP, f"pmod(xxhash64(y.line), {tiles}) AS tile", "y")
+    return salted_join(visits, members, [*GROUP, "tile"]).select("x", "y")
+
+
+def _plausible(met: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``later`` and ``earlier`` line of each meeting that passes the filters, and the ``extra`` ones it needs."""
     differing = " + ".join(f"bit_count(x.quarter_{at} ^ y.quarter_{at})" for at in QUARTERS)
-    is_candidate = F.expr(f"x.token = y.token AND {similarity.plausible(differing)} AND y.place < x.place")
-    pairs = (
-        probes.alias("x")
-        .join(index.alias("y"), is_candidate)
-        .selectExpr("x.line AS later", "y.line AS earlier", f"{similarity.extra_matches()} AS extra")
-        .groupBy("later", "earlier", "extra")
-        .count()
-        .where("count > extra")
-    )
+    passed = met.where(f"{similarity.plausible(differing)} AND y.place < x.place")
+    return passed.selectExpr("x.line AS later", "y.line AS earlier", f"{similarity.extra_matches()} AS extra")
+
+
+def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each later ``line`` of the pairs that really is similar to its earlier one."""
     return (
         pairs.join(suspects.alias("y"), F.expr("y.line = earlier"))
         .join(suspects.alias("x"), F.expr("x.line = later"))

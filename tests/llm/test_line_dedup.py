@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from squadworth.llm import jobs
+from squadworth.llm import jobs, line_dedup
 from squadworth.llm.line_dedup import dedup_lines
 from tests.compare import rows_of
 from tests.llm.support import edited, made_up_words, words_of, write_documents
@@ -64,6 +64,27 @@ def test_lines_meet_across_size_classes(spark, threshold):
     assert rows_of(dedup_lines(spark.createDataFrame(rows, SCHEMA), threshold)) == brute_force(rows, threshold)
 
 
+def templated(count, own_words):
+    """Lines like those of a log: 40 words that all share, and ``own_words(line)`` of their own."""
+    shared = made_up_words(40, 1)
+    return [(at, " ".join(shared + [f"own{at}_{word}" for word in range(own_words(at))])) for at in range(count)]
+
+
+def test_templated_lines_match_brute_force_in_small_tiles(spark, many_partitions):
+    rows = templated(500, lambda at: 6 if at < 150 else 5 + at % 3 if at < 400 else 2 + at % 7)
+    rows += [(500 + at, " ".join(edited(text.split(), 2, at))) for at, text in rows[::3]]
+    assert rows_of(dedup_lines(spark.createDataFrame(rows, SCHEMA), hot_lines=16)) == brute_force(rows, 0.8)
+
+
+def test_templated_lines_are_not_paired_up(spark, monkeypatch):
+    meetings, plausible = [], line_dedup._plausible
+    monkeypatch.setattr(line_dedup, "_plausible", lambda met, rule: meetings.append(met) or plausible(met, rule))
+    rows = templated(6000, lambda at: 6 if at < 3000 else 5 + at % 2)
+    found = dedup_lines(spark.createDataFrame(rows, SCHEMA))
+    assert rows_of(found.where("n_removed = 1"), "doc_id") == [(at,) for at in range(3002, 6000, 2)]
+    assert sum(met.count() for met in meetings) < 20 * len(rows)
+
+
 def test_job_matches_brute_force(spark, tmp_path, sample_documents):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents[:400]]
     folder = write_documents(tmp_path, [(*row, None, None) for row in rows])
