@@ -58,7 +58,7 @@ class Counts:
         self.link_tags += inner.link_tags
 
     def density(self, body: Counts) -> float:
-        """The composite text density. The base of its logarithm would be 1 in a page without links, so is at least 2."""
+        """The composite text density. Its logarithm's base would be 1 in a page without links, so is at least 2."""
         if self.characters == self.link_characters:
             return 0.0
         own_links = self.characters / (self.characters - self.link_characters) * self.link_characters

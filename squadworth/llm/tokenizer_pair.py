@@ -56,10 +56,11 @@ class PairEncoder:
 
     def __init__(self, pair: TokenizerPair):
         self._spellings = pair.spellings
-        self._a, self._b = Tokenizer.from_str(pair.byte_level_json), SentencePieceProcessor(model_proto=pair.piece_model)
+        self._a = Tokenizer.from_str(pair.byte_level_json)
         self._a.encode_special_tokens = True
         self._a.no_truncation()
         self._a.no_padding()
+        self._b = SentencePieceProcessor(model_proto=pair.piece_model)
         spaces = np.flatnonzero(np.strings.isspace(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")))
         self._may_end_space = np.isin(np.arange(256), [chr(code).encode()[-1] for code in spaces])
         self._known = self._encode_words(pa.array([], pa.string()))

@@ -137,7 +137,8 @@ def test_held_out_labels_change_no_result(spark, tmp_path, sample_documents):
         rows = [(row["doc_id"], row["text"][:200], row["lang"]) for row in sample_documents[:60]]
         marks = [{"doc_id": at, "quality": label(at, 1, 3, at % 2)} for at, *_ in rows]
         pq.write_table(pa.Table.from_pylist(marks), tmp_path / name / "labels.parquet")
-        folder = write_documents(tmp_path / name, [(at, text, str(label(at, 2, 4, own)), name) for at, text, own in rows])
+        rows = [(at, text, str(label(at, 2, 4, own)), name) for at, text, own in rows]
+        folder = write_documents(tmp_path / name, rows)
         return rows_of(jobs.language_id(spark, folder)), rows_of(jobs.quality_scores(spark, folder))
 
     assert results("one", 0) == results("other", 1)

@@ -103,7 +103,8 @@ def test_job_matches_brute_force_on_sample_and_odd_texts(spark, tmp_path, tokens
 def test_pairs_beyond_the_broadcast_are_joined(spark, many_partitions, tokens_of, sample_documents):
     rows = list(enumerate([*(row["text"][:300] for row in sample_documents[:60]), None]))
     documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
-    aligned = align_tokens(documents.selectExpr("*", "'x' AS links", "'x' AS n_best", "7 AS row"), jobs.tokenizer_pair())
+    documents = documents.selectExpr("*", "'x' AS links", "'x' AS n_best", "7 AS row")
+    aligned = align_tokens(documents, jobs.tokenizer_pair())
     assert physical_plan(aligned).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(aligned)
     found = rows_of(score_links(aligned, broadcast_pairs=50), "doc_id", "n_links", "n_best", "count_sum", "row")
     assert found == [(row[0], *row[4:7], 7) for row in brute_force(rows, tokens_of)]
