@@ -76,7 +76,8 @@ class SparseMoments:
         means, by_label, squares = (np.bincount(j[it], totals[it], size) / self.count for it in (i < 0, i == 0, i == j))
         variances = np.where(squares - means**2 > CONSTANT_BELOW * squares, squares - means**2, 0.0)
         centre = means + np.pad(offsets, (0, size - len(offsets)))
-        self.label_mean, self.label_variance, self.mean, self.variance = centre[0], variances[0], centre[1:], variances[1:]
+        self.label_mean, self.mean = centre[0], centre[1:]
+        self.label_variance, self.variance = variances[0], variances[1:]
         self.with_label, self._shifted_mean = (by_label - means * means[0])[1:], means[1:]
         self._squares, self._above = squares[1:], sums.where("0 < i AND i < j").selectExpr("i - 1", "j - 1", "total")
         self._local = _Mirrored(self._above.toArrow()) if self._above.count() <= max_local_sums else None
@@ -114,7 +115,7 @@ class _Mirrored:
 
 
 def _product_sums(rows: DataFrame, dense: Sequence[str], cells: str) -> DataFrame:
-    """The ``total`` of entry ``i`` times entry ``j``, for ``i <= j``. The constant 1 is entry -1, and slots come last."""
+    """The ``total`` of entry ``i`` times entry ``j``, for ``i <= j``. Entry -1 is a constant 1, and slots come last."""
     fixed = ", ".join(f"struct({at}L AS key, double({value}) AS value)" for at, value in enumerate(["1", *dense], -1))
     moved = f"transform({cells}, cell -> struct(cell.key + {len(dense) - 1}L AS key, cell.value AS value))"
     return (

@@ -63,7 +63,8 @@ def sparse_axes(rows: SparseMoments, count: int) -> PrincipalAxes:
         axes = basis @ mixes
         residuals = images @ mixes - axes * values
         if abs(residuals[:, :count]).max() <= AXIS_TOLERANCE * values[0]:
-            return PrincipalAxes.signed(rows.mean, values[:count] * rows.count / max(rows.count - 1, 1), axes[:, :count])
+            sample_variances = values[:count] * rows.count / max(rows.count - 1, 1)
+            return PrincipalAxes.signed(rows.mean, sample_variances, axes[:, :count])
         space = np.hstack([axes, residuals, basis[:, block:] @ mixes[block:]])
     raise ArithmeticError("the principal axes did not converge")
 
@@ -129,8 +130,8 @@ class _Lasso:
 
 def _solved(rows: SparseMoments, scale: np.ndarray, times: Product, tolerance: float) -> LinearModel:
     """The model whose weights ``times`` maps to their covariances with the label, found in units of ``scale``."""
-    solution, steps = np.zeros(len(scale)), 0
-    for solution in _conjugate_gradients(lambda scaled: scale * times(scale * scaled), scale * rows.with_label, tolerance):
+    solution, target, steps = np.zeros(len(scale)), scale * rows.with_label, 0
+    for solution in _conjugate_gradients(lambda scaled: scale * times(scale * scaled), target, tolerance):
         if (steps := steps + 1) > MAX_STEPS:
             raise ArithmeticError("the regression did not converge")
     return rows.model(scale * solution)

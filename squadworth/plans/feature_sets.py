@@ -116,7 +116,7 @@ def _report(rows: DataFrame, numbers: list[str], texts: list[str]) -> dict[str,
     study = Study(rows, list(features))
     curve = study.component_errors()
     study.components = first_near_best(curve, COMPONENT_TOLERANCE)
-    errors, models = study.fold_errors(), study.models()
+    errors, models, components = study.fold_errors(), study.models(), {PCR: study.components}
     errors[PCR], models[PCR] = errors.pop(study.pcr_name), models.pop(study.pcr_name)
     return {
         "feature_set_features": [(place, *feature) for place, feature in enumerate(features.values(), 1)],
@@ -124,7 +124,7 @@ def _report(rows: DataFrame, numbers: list[str], texts: list[str]) -> dict[str,
         "feature_set_fold_errors": [(name, *fold) for name in models for fold in enumerate(errors[name])],
         "feature_set_pcr_curve": list(curve.items()),
         "feature_set_comparison": [
-            (name, len(features), study.components if name == PCR else None, fmean(errors[name]), model.rmse(study.test))
+            (name, len(features), components.get(name), fmean(errors[name]), model.rmse(study.test))
             for name, model in models.items()
         ],
     }

@@ -27,7 +27,8 @@ WITH verdicts AS ({GATE_FACT_LOADS}), features AS (
 ), withheld AS (
     WITH {_facts_of_loads("refused")}
     FROM (SELECT player_id, year, count(*) AS played FROM ({DATED_APPEARANCES}) GROUP BY ALL)
-    FULL JOIN (SELECT player_id, year, count(*) AS valued FROM ({DATED_VALUATIONS}) GROUP BY ALL) USING (player_id, year)
+    FULL JOIN (SELECT player_id, year, count(*) AS valued FROM ({DATED_VALUATIONS}) GROUP BY ALL)
+        USING (player_id, year)
 )
 SELECT features.*, coalesce(played, 0) AS withheld_appearances, coalesce(valued, 0) AS withheld_valuations
 FROM features LEFT JOIN withheld USING (player_id, year)
