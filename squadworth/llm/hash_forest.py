@@ -1,32 +1,44 @@
-"""Approximate nearest neighbours by inner product, from forests of sorted hash strings.
+"""Approximate nearest neighbours by inner product, from a forest of sorted hash strings (Bawa et al., 2005).
 
-The candidates are dealt by id into shards of bounded size, and the queries visit every shard in blocks.
-A shard's forest holds, per tree, a sorted array of long random-hyperplane hash strings, so the rows that share
-a prefix are one range. A query descends to its longest match and then ascends all trees in step, scoring the
-rows that each shorter prefix adds. It stops once a better row is unlikely to have been missed: early in
-clustered data, late where all rows are about equally far.
+Each tree is the sorted array of all rows' long random-hyperplane hash strings, so the rows that share a prefix are one
+range of it. The arrays are cut by range into shards across the cluster, and a query travels only to the shards that
+hold its prefixes. In the first round it descends every tree to the longest prefix that a few rows share with it. In
+later rounds it ascends all trees in step, until a row better than the last of its best is unlikely to have been
+missed: soon in clustered data, late where all rows are about equally far.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadworth.functions.draws import SEED
-from squadworth.llm.expressions import named
+from squadworth.llm.batches import in_small_batches, runs
+from squadworth.llm.expressions import fingerprint, named
 from squadworth.llm.scratch import written
 from squadworth.llm.vectors import as_matrix, is_usable, row_norms, unit_rows
 from squadworth.operators.ranking import first_per_key
 
-HASH_BITS = 32
-ROWS_PER_SLICE = 512
-MIN_BLOCK_ROWS = 256
-# Scoring a few rows costs less than a step of the ascent, so none is scored until the prefixes cover this many.
-MIN_ENTRIES_PER_TREE = 6
+HASH_BITS = 48
+# The cuts between shards come from a sample of so many rows for each of at most so many ranges per tree.
+SAMPLED_PER_RANGE, MAX_RANGES = 32, 2**13
+# The descent stops at a prefix with so many rows per neighbour wanted.
+FIRST_ROWS_PER_NEIGHBOUR = 16
+# The first ascent drops at most so many bits, and each further one twice as many as the last.
+FIRST_STEP = 6
+VALUES_PER_SLICE = 2**20
+
+SHARD = ["dims", "shard"]
+FOUND = pa.schema({"query": pa.int64(), "depth": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+NORM = "sqrt(aggregate(vector, 0D, (total, value) -> total + double(value) * value))"
 
 
 def nearest_neighbours(
@@ -34,9 +46,9 @@ def nearest_neighbours(
     candidates: DataFrame,
     count: int = 20,
     *,
-    recall: float = 0.9,
-    trees: int = 128,
-    shard_rows: int = 2**15,
+    recall: float = 0.95,
+    trees: int | None = None,
+    shard_rows: int = 2**13,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -48,110 +60,212 @@ def nearest_neighbours(
 
     Ids are integers. A row takes no part if its id is null, or its vector is null, empty or zero or holds a null or
     non-finite component. Of rows that repeat an id, the greatest vector stands for all. Only vectors of the same
-    length are compared, other columns are ignored, and an empty table gives an empty result. A task holds about
-    ``shard_rows`` candidates and at most as many queries.
+    length are compared, other columns are ignored, and an empty table gives an empty result.
+
+    A task holds about ``shard_rows`` candidates at a time. Each of the ``trees`` costs a copy of the candidates in the
+    shuffle and narrows the search; by default there are 4 up to half a million rows and about 20 for a billion.
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    queries, candidates = (written(_one_per_id(rows, id_column, vector_column)) for rows in (queries, candidates))
-    query_count, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(candidates.count() / shard_rows))
-    blocks = max(1, math.ceil(query_count / shard_rows), min(cores // shards, query_count // MIN_BLOCK_ROWS))
-    asked = queries.selectExpr("*", f"pmod(hash(id), {blocks}) AS block", f"{_each(shards)} AS shard")
-    held = candidates.selectExpr("*", f"pmod(hash(id), {shards}) AS shard", f"{_each(blocks)} AS block")
-    tile = ("dims", "shard", "block")
-    found = asked.groupBy(*tile).cogroup(held.groupBy(*tile)).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, count, recall, trees), "query_id long, id long, score double"
-    )
-    best = first_per_key(found, ["query_id"], [F.desc("score"), "id"], count)
-    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    askers = written(_one_per_id(queries, id_column, vector_column))
+    # Ties go to the smaller id, so further copies of a vector can't be among any query's best.
+    rows = written(first_per_key(_one_per_id(candidates, id_column, vector_column), ["copy_of"], ["id"], count + 1))
+    forest = Forest.planted(rows, trees, shard_rows)
+    answers = _search(forest, written(first_per_key(askers, ["copy_of"], ["id"])), rows, count + 1, recall)
+    others = f"slice(filter(best, found -> found.id != id), 1, {count})"
+    ranked = askers.join(answers, "copy_of").selectExpr("id AS query_id", f"posexplode({others}) AS (at, found)")
+    neighbour, score = F.col("found.id").alias(id_column), F.expr("0 - found.cost AS score")
+    return ranked.select("query_id", F.expr("at + 1 AS rank"), neighbour, score)
 
 
+@dataclass(frozen=True)
 class Forest:
-    """The hash-prefix trees over the rows of one shard.
+    """How rows are hashed and dealt. A string is led by its tree's number, so one sorted array holds all trees.
 
-    Rows are shrunk by a common factor and given one more coordinate that brings them to length 1. A larger
-    inner product with a query is then a smaller angle, which is what random hyperplanes detect.
+    Rows are shrunk by the ``longest`` and given one more coordinate that brings them to length 1. A larger inner
+    product with a query is then a smaller angle, which is what random hyperplanes detect. The strings between two
+    ``cuts`` form a range of so many ``parts``, and a string that is itself a cut is spread over the ranges around it.
     """
 
-    def __init__(self, vectors: np.ndarray, trees: int):
-        self.vectors, self.trees = vectors, trees
-        shrunk = vectors / np.abs(vectors).max()
-        shrunk /= row_norms(shrunk).max()
-        self._lifted = np.column_stack([shrunk, np.sqrt(np.maximum(0, 1 - row_norms(shrunk) ** 2))]).astype(np.float32)
-        random = np.random.default_rng(SEED)
-        self._planes = random.standard_normal((vectors.shape[1] + 1, trees * HASH_BITS), np.float32)
-        strings = np.ascontiguousarray(self._hash_strings(self._lifted).T)
-        self._rows = strings.argsort(axis=1).astype(np.int32).ravel()
-        strings.sort(axis=1)
-        self._strings = strings.ravel()
-
-    def search(
-        self, query: np.ndarray, excluded: np.ndarray, count: int, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows found outside the mask ``excluded``, with their scores. Ties go to the earlier row."""
-        direction = np.append(unit_rows(query[None]), 0).astype(np.float32)
-        strings = self._hash_strings(direction[None])[0]
-        low = high = np.searchsorted(self._strings, strings)
-        nearest_strings = self._strings.take([low - 1, low], mode="clip")
-        longest_match = HASH_BITS - int((nearest_strings ^ strings).min()).bit_length()
-        seen, best, scores = excluded.copy(), np.empty(0, np.intp), np.empty(0)
-        for depth in range(longest_match, -1, -1):
-            free_bits = (1 << (HASH_BITS - depth)) - 1
-            wider_low, wider_high = np.searchsorted(self._strings, [strings & ~free_bits, (strings | free_bits) + 1])
-            if depth and (wider_high - wider_low).sum() < MIN_ENTRIES_PER_TREE * self.trees:
-                continue
-            seen_before = seen.copy()
-            seen[self._rows[_ranges(np.append(wider_low, high), np.append(low, wider_high))]] = True
-            low, high, fresh = wider_low, wider_high, np.flatnonzero(seen != seen_before)
-            fresh_scores = np.einsum("ij,j->i", self.vectors[fresh], query)
-            best, scores = _top(np.append(best, fresh), np.append(scores, fresh_scores), count)
-            if len(best) == count and self._miss_chance(self._lifted[best[-1]] @ direction, depth) < 1 - recall:
-                break
-        return best, scores
-
-    def _miss_chance(self, cosine: float, depth: int) -> float:
-        """The chance that a row at this angle shares ``depth`` bits with the query in no tree."""
-        same_bit = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-        return (1 - same_bit**depth) ** self.trees
-
-    def _hash_strings(self, points: np.ndarray) -> np.ndarray:
-        """A string per point and tree. It is led by the tree's number, so one sorted array holds all trees."""
-        slices = np.array_split(points, math.ceil(len(points) / ROWS_PER_SLICE))
-        bits = np.concatenate([np.packbits(some @ self._planes > 0, axis=1) for some in slices])
-        return bits.view(f">u{HASH_BITS // 8}") | np.arange(self.trees) << HASH_BITS
-
-
-def _each(count: int) -> str:
-    return f"explode(sequence(0, {count - 1}))"
+    trees: int
+    longest: float
+    parts: int
+    cuts: np.ndarray
+
+    @classmethod
+    def planted(cls, rows: DataFrame, trees: int | None, shard_rows: int) -> Forest:
+        """A forest for all ``rows``. Its cuts come from a bounded sample, and affect the balance but not the index."""
+        size, longest = rows.selectExpr("greatest(1, count(*))", f"max({NORM})").first()
+        parts = math.ceil(size / shard_rows / MAX_RANGES)
+        ranges = math.ceil(size / shard_rows / parts)
+        uncut = cls(trees or max(4, round(size**0.2 / 3)), longest or 1.0, parts, np.empty(0, np.int64))
+        sample = rows.where(f"pmod(xxhash64(id), {size}) < {SAMPLED_PER_RANGE * ranges}")
+        strings = np.sort(uncut.entries(sample).select("string").toArrow()["string"].to_numpy())
+        shards = uncut.trees * ranges if len(strings) else 1
+        return replace(uncut, cuts=strings[np.arange(1, shards) * len(strings) // shards])
+
+    def entries(self, rows: DataFrame) -> DataFrame:
+        """Each row once per tree, with its ``string`` and ``shard`` there."""
+        return _dealt(rows.select("id", "dims", "vector"), self._place)
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each query in every ``shard`` that holds its prefix of ``depth`` bits or, at first, its whole string."""
+        return _dealt(queries.select("id", "dims", "vector", "depth", "floor"), self._route)
+
+    def safe_depth(self, recall: float) -> str:
+        """SQL for the longest prefix that a row which scores ``floor`` shares with a query in some tree so surely."""
+        cosine = f"least(1 - 1e-9, greatest(-1, nanvl(try_divide(floor, norm * double('{self.longest}')), -1)))"
+        per_tree = math.log(1 - (1 - recall) ** (1 / self.trees))
+        return f"least({HASH_BITS}, coalesce(floor({per_tree}D / ln(1 - acos({cosine}) / pi())), 0))"
+
+    def _place(self, rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        shrunk = as_matrix(rows["vector"]) / self.longest
+        strings = self._strings(np.column_stack([shrunk, np.sqrt(np.maximum(0, 1 - row_norms(shrunk) ** 2))]))
+        return strings, self._home(strings, rows["id"]), np.ones_like(strings)
+
+    def _route(self, queries: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        strings = self._strings(np.column_stack([unit_rows(as_matrix(queries["vector"])), np.zeros(len(queries))]))
+        if queries["depth"].null_count:
+            return strings, self._home(strings, queries["id"]), np.ones_like(strings)
+        depths = queries["depth"].to_numpy()[:, None]
+        first, last = _span(self.cuts, strings, depths)
+        # Every root holds all rows, so one of them is enough.
+        is_needed = (depths > 0) | (np.arange(self.trees) == 0)
+        return strings, first * self.parts, (last + 1 - first) * self.parts * is_needed
+
+    def _home(self, strings: np.ndarray, ids: pa.Array) -> np.ndarray:
+        first, last = _span(self.cuts, strings, HASH_BITS)
+        scrambled = (ids.to_numpy() * 0x5851F42D4C957F2D >> 32)[:, None]
+        return first * self.parts + scrambled % ((last + 1 - first) * self.parts)
+
+    def _strings(self, points: np.ndarray) -> np.ndarray:
+        planes = np.random.default_rng(SEED).standard_normal((self.trees, points.shape[1], HASH_BITS))
+        weights = 2.0 ** np.arange(HASH_BITS)[::-1]
+        strings = np.column_stack([(points @ of_tree > 0) @ weights for of_tree in planes]).astype(np.int64)
+        return strings | np.arange(self.trees) << HASH_BITS
+
+
+class Shard:
+    """One stretch of the sorted strings, with its rows."""
+
+    def __init__(self, entries: pa.Table):
+        self.strings, self.ids = entries["string"].to_numpy(), entries["id"].to_numpy()
+        self.vectors = as_matrix(entries["vector"])
+        self._longest = row_norms(self.vectors).max()
+
+    def search(self, visits: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
+        """Each visitor's best rows under its prefix that reach its ``floor``. Those of one prefix share a product."""
+        strings, queries = visits["string"].to_numpy(), as_matrix(visits["vector"])
+        depths = self._descend(strings, count) if visits["depth"].null_count else visits["depth"].to_numpy()
+        floors, query_ids = visits["floor"].fill_null(-math.inf).to_numpy(), visits["id"].to_numpy()
+        spans, span_of = np.unique(np.column_stack(_span(self.strings, strings, depths)), axis=0, return_inverse=True)
+        for (start, stop), alike in zip(spans, np.split(np.argsort(span_of), np.cumsum(np.bincount(span_of)))):
+            for some in (alike[run] for run in runs(np.full(len(alike), stop - start), VALUES_PER_SLICE)):
+                asker, ids, scores = self._best(queries[some], floors[some], slice(start, stop), count)
+                yield pa.record_batch([query_ids[some[asker]], depths[some[asker]], ids, scores], FOUND)
+
+    def _descend(self, strings: np.ndarray, count: int) -> np.ndarray:
+        starts, stops = _span(self.strings, strings[:, None], np.arange(HASH_BITS + 1))
+        sizes = stops - starts
+        return (sizes >= np.minimum(sizes[:, :1], FIRST_ROWS_PER_NEIGHBOUR * count)).sum(axis=1) - 1
+
+    def _best(self, queries: np.ndarray, floors: np.ndarray, span: slice, count: int) -> tuple[np.ndarray, ...]:
+        vectors, ids = self.vectors[span], self.ids[span]
+        rough = queries @ vectors.T
+        if np.count_nonzero(rough >= floors[:, None]) > count * len(queries):
+            floors = np.maximum(floors, np.partition(rough, -count, axis=1)[:, -count])
+        # A matrix product rounds by its shape, so contenders are scored again, to the same bits in every shard.
+        asker, row = np.nonzero(~(rough < (floors - 1e-12 * self._longest * row_norms(queries))[:, None]))
+        scores = np.empty(len(asker))
+        for run in runs(np.full(len(asker), vectors.shape[1]), VALUES_PER_SLICE):
+            scores[run] = (queries[asker[run]] * vectors[row[run]]).sum(axis=1)
+        kept = np.lexsort((ids[row], -scores, asker))[np.arange(len(asker)) - np.searchsorted(asker, asker) < count]
+        return asker[kept], ids[row[kept]], scores[kept]
 
 
 def _one_per_id(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(named(id_column).cast("long").alias("id"), named(vector_column).alias("vector"))
     usable = rows.where(F.isnotnull("id") & is_usable(F.col("vector")))
-    return usable.groupBy("id").agg(F.expr("max(vector) AS vector")).withColumn("dims", F.array_size("vector"))
+    figures = {"dims": F.array_size("vector"), "copy_of": fingerprint(F.col("vector"))}
+    return usable.groupBy("id").agg(F.expr("max(vector) AS vector")).withColumns(figures)
+
+
+def _search(forest: Forest, queries: DataFrame, rows: DataFrame, count: int, recall: float) -> DataFrame:
+    """The ``best`` rows of each different query vector, by rising ``cost``, the negated score."""
+    entries, safe_depth = forest.entries(rows), forest.safe_depth(recall)
+    unknown = "bigint(NULL) AS depth", "double(NULL) AS floor", "array_repeat(struct(0D AS cost, 0L AS id), 0) AS best"
+    descended = _round(forest, queries.selectExpr("*", f"{NORM} AS norm", *unknown), entries, count)
+    pending, answered, step = descended, [], FIRST_STEP
+    while not answered or not pending.isEmpty():
+        raised = pending.withColumn("depth", F.expr(f"greatest({safe_depth}, depth - {step})"))
+        state = _round(forest, raised, entries, count)
+        pending, step = state.where(f"depth > {safe_depth}"), 2 * step
+        answered.append(state.where(f"depth <= {safe_depth}").select("copy_of", "best"))
+    return reduce(DataFrame.union, answered)
+
+
+def _round(forest: Forest, queries: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """The queries with their ``best`` over all trees after one more search, and the last one's score as ``floor``."""
+    visits = forest.visits(queries)
+    # A forest has a bounded number of ranges, and only the visited ones are shuffled.
+    in_range = F.expr(f"shard DIV {forest.parts}")
+    visited = F.broadcast(visits.select(in_range.alias("range")).distinct())
+    both = entries.join(visited, in_range == F.col("range"), "left_semi").withColumn("is_visit", F.lit(0))
+    both = both.unionByName(visits.withColumn("is_visit", F.lit(1)), allowMissingColumns=True)
+    search = in_small_batches(queries.sparkSession)(partial(_search_shards, count=count))
+    found = both.repartition(*SHARD).sortWithinPartitions(*SHARD, "is_visit", "string")
+    found = found.mapInArrow(search, "query long, depth long, id long, score double")
+    known = queries.selectExpr("id AS query", "depth", "inline(best)").selectExpr("query", "depth", "id", "0 - cost")
+    place = F.dense_rank().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    merged = (
+        found.union(known)
+        .withColumn("place", place)
+        .where(f"place <= {count}")
+        .groupBy("query")
+        .agg(F.expr("sort_array(collect_set(struct(0 - score AS cost, id))) AS best"), F.expr("min(depth) AS reached"))
+    )
+    state = queries.drop("best").join(merged, F.expr("id = query"), "left")
+    figures = {"depth": F.coalesce("depth", "reached"), "floor": F.expr(f"0 - get(best, {count - 1}).cost")}
+    return written(state.withColumns(figures).drop("query", "reached"))
+
+
+def _dealt(rows: DataFrame, deal: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
+    """The rows in their shards. ``deal`` gives, per row and tree, the string, the first shard and their number."""
+
+    @in_small_batches(rows.sparkSession)
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dims in np.unique(batch["dims"]):
+                alike = batch.filter(batch["dims"].to_numpy() == dims)
+                strings, firsts, spans = (figures.ravel() for figures in deal(alike))
+                for run in runs(spans * dims, VALUES_PER_SLICE):
+                    at = np.repeat(np.arange(run.start, run.stop), spans[run])
+                    shards = firsts[at] + np.arange(len(at)) - np.searchsorted(at, at)
+                    copies = alike.take(at * len(alike) // len(strings))
+                    yield copies.append_column("string", pa.array(strings[at])).append_column("shard", pa.array(shards))
+
+    return rows.mapInArrow(copy, ", ".join([*map(" ".join, rows.dtypes), "string long", "shard long"]))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, count: int, recall: float, trees: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(block) and len(shard):
-        shard = shard.sort_by("id")
-        ids, forest = shard["id"].to_numpy(), Forest(as_matrix(shard["vector"]), trees)
-        for query_id, query in zip(block["id"].to_numpy(), as_matrix(block["vector"])):
-            rows, scores = forest.search(query, ids == query_id, count, recall)
-            found.append((np.full(len(rows), query_id), ids[rows], scores))
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], ["query_id", "id", "score"])
+def _search_shards(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Each shard's entries come first and are held, and any number of visits streams past them."""
+    held_at = shard = None
+    for (*place, is_visit), parts in groupby(_stretches(batches), lambda stretch: stretch[0]):
+        if not is_visit:
+            held_at, shard = place, Shard(pa.Table.from_batches(batch for _, batch in parts))
+        elif place == held_at:
+            for _, visits in parts:
+                yield from pa.Table.from_batches(shard.search(visits, count), FOUND).combine_chunks().to_batches()
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """All numbers of the half-open ranges, one range after the other."""
-    lengths = stops - starts
-    return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    for batch in batches:
+        keys = np.column_stack([batch[name] for name in (*SHARD, "is_visit")])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+        yield from ((keys[start].tolist(), batch[start:stop]) for start, stop in pairwise([*starts, len(batch)]))
 
 
-def _top(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > count:
-        contending = ~(scores < np.partition(scores, -count)[-count])
-        rows, scores = rows[contending], scores[contending]
-    order = np.lexsort((rows, -scores))[:count]
-    return rows[order], scores[order]
+def _span(in_order: np.ndarray, strings: np.ndarray, depths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the entries that share so many bits with each string start and stop in a sorted array."""
+    free = (1 << (HASH_BITS - depths)) - 1
+    return np.searchsorted(in_order, strings & ~free), np.searchsorted(in_order, strings | free, "right")

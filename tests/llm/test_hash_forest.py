@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from squadworth.llm import jobs
+from squadworth.llm import hash_forest, jobs
 from squadworth.llm.hash_forest import Forest, nearest_neighbours
 from tests.compare import rows_of
 
@@ -43,22 +43,36 @@ def test_many_shards_reach_the_recall_on_vectors_of_any_length(spark, many_parti
     assert_good_neighbours(found, np.arange(3000), vectors, range(0, 3000, 50))
 
 
-def test_a_query_in_clustered_data_scores_few_rows():
-    class CountedRows:
-        def __init__(self, rows):
-            self.rows, self.read = rows, 0
-
-        def __getitem__(self, wanted):
-            self.read += len(wanted)
-            return self.rows[wanted]
-
+def test_queries_in_clustered_data_visit_few_shards(spark, monkeypatch):
     random = np.random.default_rng(2)
-    vectors = np.repeat(random.standard_normal((100, 64)), 50, axis=0) + 0.3 * random.standard_normal((5000, 64))
+    vectors = np.repeat(random.standard_normal((100, 64)), 50, axis=0) + 0.1 * random.standard_normal((5000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest = Forest(vectors, trees=64)
-    forest.vectors = CountedRows(vectors)
-    rows, _ = forest.search(vectors[0], np.arange(5000) == 0, 20, recall=0.9)
-    assert set(rows) < set(range(1, 50)) and len(rows) == 20 and forest.vectors.read < 100
+    rows, visits, search = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA), [], hash_forest._round
+
+    def counted(forest, queries, *arguments):
+        visits.append(forest.visits(queries).count())
+        return search(forest, queries, *arguments)
+
+    monkeypatch.setattr(hash_forest, "_round", counted)
+    found = nearest_neighbours(rows.where("vec_id % 50 = 0"), rows, trees=4, shard_rows=50)
+    assert_good_neighbours(found, np.arange(5000), vectors, range(0, 5000, 50))
+    queries, shards = 100, 4 * 100
+    assert sum(visits) < 0.05 * queries * shards
+
+
+def test_full_recall_is_exact_and_spreads_rows_of_one_direction(spark, monkeypatch):
+    monkeypatch.setattr(hash_forest, "MAX_RANGES", 4)
+    vectors = np.random.default_rng(3).integers(-3, 4, (600, 6)).astype(float)
+    vectors[:300] = [1000, 0, 0, 0, 0, 0] + vectors[:300] / 2**20
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    prepared = rows.selectExpr("vec_id AS id", "6 AS dims", "embedding AS vector")
+    entries = Forest.planted(prepared, 2, shard_rows=50).entries(prepared)
+    sizes = [size for _, size in entries.groupBy("shard").count().collect()]
+    assert sum(sizes) == 2 * 600 and max(sizes) < 150
+    found = nearest_neighbours(rows.where("vec_id % 100 = 0"), rows, 5, recall=1, trees=2, shard_rows=50)
+    in_order = {at: np.argsort(-(vectors * vectors[at]).sum(axis=1), kind="stable") for at in range(0, 600, 100)}
+    expected = [(at, *row) for at, ids in in_order.items() for row in enumerate(ids[ids != at][:5], 1)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected
 
 
 def test_ties_repeats_and_unusable_rows(spark):
