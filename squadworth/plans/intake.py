@@ -26,7 +26,7 @@ from squadworth.schemas import DATE_COLUMNS, FACTS, LOADED_AT, SNAPSHOT_KEYS, So
 from squadworth.sources.deliveries import LINE_KEY
 from squadworth.sources.files import FILE, FILE_ID
 from squadworth.sources.store import Outputs, StoredTable
-from squadworth.sources.tables import read_source
+from squadworth.sources.tables import may_be_archived, read_source
 
 LOAD_KEY = ("table_name", LOADED_AT)
 
@@ -44,8 +44,9 @@ def gate_fact_loads(
     ``player_valuations``, the others to ``refused_appearances`` and ``refused_player_valuations``, and the returned
     verdicts to ``load_verdicts``. With ``strict``, a bad date fails the job before anything is written.
 
-    A stored load may leave the source folder. One that has changed there, such as a repaired one, is judged anew.
-    Other jobs read the admitted facts, with the remaining sources, from the source folders ``OUTPUTS,SOURCES``.
+    A load that has changed in the source, such as a repaired one, is judged anew. One that has left it stays stored if
+    it came in Parquet files, which may be archived, and otherwise goes too. Other jobs read the admitted facts, with
+    the remaining sources, from the source folders ``OUTPUTS,SOURCES``.
     """
     tables = {name: read_source(spark, source_dir, name) for name in FACTS}
     verdicts = materialize(stack(_verdicts(name, facts) for name, facts in tables.items()))
@@ -55,7 +56,10 @@ def gate_fact_loads(
     outputs = Outputs(spark, output_dir)
     judged = outputs.table("load_verdicts", LOAD_KEY)
     if judged.exists():
-        verdicts = materialize(verdicts.join(judged.read(), [*LOAD_KEY, "row_count", "digest"], "left_anti"))
+        archived = [name for name in FACTS if may_be_archived(spark, source_dir, name)]
+        gone = judged.read().where(~F.col("table_name").isin(archived)).join(verdicts, list(LOAD_KEY), "left_anti")
+        changed = verdicts.join(judged.read(), [*LOAD_KEY, "row_count", "digest"], "left_anti")
+        verdicts = materialize(changed.unionByName(gone.withColumn("status", F.lit("gone"))))
 
     def store(name: str, status: str) -> None:
         loads = verdicts.where(F.col("table_name") == name).select(LOADED_AT, "status")
@@ -65,7 +69,7 @@ def gate_fact_loads(
 
     if not (judged.exists() and verdicts.isEmpty()):
         run_together(spark, (partial(store, name, status) for name in FACTS for status in ("admitted", "refused")))
-        judged.upsert(verdicts)
+        judged.upsert(verdicts.where("status != 'gone'"), deleted=verdicts.where("status = 'gone'"))
     return judged.read().drop("digest")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from squadworth.incremental.live_features import LiveFeatures
 from squadworth.layout import PANEL_COLUMNS
-from squadworth.schemas import LOADED_AT
+from squadworth.schemas import FACTS, LOADED_AT
 from squadworth.sources.store import Outputs
+from squadworth.sources.tables import may_be_archived
 
 NEW_LOAD_START = "2022-07-01 00:00:00"
 FEATURE_TABLE = "refreshed_features"
@@ -25,10 +26,11 @@ def refresh_player_year_features(
 
     If ``refreshed_features`` doesn't exist yet, it is first built from the facts loaded before ``since``.
     ``change_type`` says whether the facts loaded from then on ``inserted``, ``updated`` or ``kept`` a row.
-    A fact file that is moved or rewritten counts once. One that is just removed counts on as archived, unless
-    ``follow_deletions`` takes its facts back.
+    A fact file that is moved or rewritten counts once. A Parquet file that is just removed counts on as archived,
+    unless ``follow_deletions`` takes its facts back.
     """
     start, stamps = F.lit(since).cast("timestamp_ntz"), ("greatest(played_at, valued_at) AS complete_at", LOADED_AT)
+    follow_deletions = follow_deletions or not all(may_be_archived(spark, source_dir, name) for name in FACTS)
     features = LiveFeatures(Outputs(spark, output_dir), FEATURE_TABLE, keep=stamps)
     rows = features.update(source_dir, is_history=F.col(LOADED_AT) < start, follow_deletions=follow_deletions)
     change_type = (

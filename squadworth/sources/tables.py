@@ -37,6 +37,11 @@ def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return next(found, f"{folders[0]}/{forms[0]}")
 
 
+def may_be_archived(spark: SparkSession, source_dir: str, name: str) -> bool:
+    """Whether rows can leave a source and yet count. A CSV export or a stored table always holds all that do."""
+    return source_path(spark, source_dir, name).endswith(".parquet")
+
+
 def list_files(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The id of each file of a source, in the column ``FILE``. No file is opened."""
     path = source_path(spark, source_dir, name)

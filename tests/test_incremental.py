@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from squadworth.incremental.ledger import FIRST_LOAD, FileLedger
 from squadworth.layout import LABEL
 from squadworth.plans import features, intake, refresh
-from squadworth.schemas import Sources
+from squadworth.schemas import Sources, file_schema
 from squadworth.sources.files import FILE, FILE_ID
 from squadworth.sources.store import Outputs
 from squadworth.streaming import jobs as streams
@@ -124,3 +124,16 @@ def test_batch_jobs_and_streams_follow_the_gate(spark, folder, tmp_path):
     assert admit() == [(32, 1)]
     with pytest.raises(ValueError, match="rewritten"):
         streamed()
+
+
+def test_a_new_csv_export_replaces_the_last(spark, folder, tmp_path):
+    export, header = tmp_path / "export" / "appearances.csv", list(file_schema("appearances"))
+    export.parent.mkdir()
+    for goals in ([2], [2, 3]):
+        lines = [header, *([played(scored, 1).get(name) for name in header] for scored in goals)]
+        export.write_text("\n".join(map(league.csv_line, lines)))
+        refreshed = refresh.refresh_player_year_features(spark, f"{export.parent},{folder}", str(tmp_path / "out"))
+        verdicts = intake.gate_fact_loads(spark, f"{export.parent},{folder}", str(tmp_path / "gated"))
+    assert rows_of(verdicts.where("table_name = 'appearances'"), "row_count") == [(2,)]
+    gated = features.yearly_stat_totals(spark, str(tmp_path / "gated"))
+    assert rows_of(refreshed, "goals") == rows_of(gated, "goals") == [(5,)]
