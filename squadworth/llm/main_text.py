@@ -4,15 +4,14 @@ A node's density is its characters per tag, scaled down by how much of it consis
 densities have the greatest sum is the core of the article. The lowest density on the path from there to the body is
 the threshold that any further part must reach.
 
-Whatever a page itself marks as furniture, such as menus, adverts and comments, counts as links and is never returned.
+A page's furniture, such as menus and adverts, counts as links and is never returned. What merely looks like comments
+counts as links too, but stays where it lies within the article.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,53 +19,13 @@ from pyspark.sql import functions as F
 
 from squadworth.llm.batches import in_small_batches
 from squadworth.llm.expressions import text_of
-from squadworth.llm.page_tree import Node, read_page
-
-# Elements, ARIA roles, and words in class names and ids, with which pages mark what isn't their article.
-FURNITURE_TAGS = frozenset("aside footer form menu nav search".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe".split()
-)
-# First words of class names that describe an element rather than name it, as in "has-sidebar".
-MODIFIERS = frozenset("category has is no tag with without".split())
-ARTICLE_WORDS = frozenset("article entry main post story".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-# So many links that make up so much of a node's text are a menu, whatever they are called.
-MENU_LINKS, MENU_SHARE = 3, 0.8
+from squadworth.llm.page_furniture import furniture_of, likely_comments
+from squadworth.llm.page_tree import Counts, Node, count_contents, path_to_body, read_page, with_descendants
+
 # A further part that doesn't look like the core must have this share of both its density and its density sum.
 PART_SHARE = 0.5
 
 
-@dataclass(slots=True)
-class Counts:
-    """What lies in a node. ``characters`` leave out spaces, and ``tags`` are blocks, runs of text and links."""
-
-    characters: int = 0
-    link_characters: int = 0
-    tags: int = 0
-    link_tags: int = 0
-
-    def add(self, inner: Counts) -> None:
-        """Take in the counts of a child."""
-        self.characters += inner.characters
-        self.link_characters += inner.link_characters
-        self.tags += inner.tags
-        self.link_tags += inner.link_tags
-
-    def density(self, body: Counts) -> float:
-        """The composite text density. Its logarithm's base would be 1 in a page without links, so is at least 2."""
-        if self.characters == self.link_characters:
-            return 0.0
-        own_links = self.characters / (self.characters - self.link_characters) * self.link_characters
-        base = math.log(own_links + body.link_characters / body.characters * self.characters + math.e)
-        plainness = self.characters / max(1, self.link_characters) * self.tags / max(1, self.link_tags)
-        return self.characters / self.tags * math.log(plainness, max(2, base))
-
-
 def extract_main_text(pages: DataFrame, *, html_column: str = "html", output_column: str = "text") -> DataFrame:
     """Add the main text of each whole page, however long, deeply nested or malformed, with a line per block.
 
@@ -87,100 +46,76 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html", output_col
 def main_text(page: str) -> str:
     """The main text of one page."""
     nodes = read_page(page)
-    furniture = _furniture(nodes, _counts(nodes, set()))
-    counts = _counts(nodes, furniture)
-    density = {node: counts[node].density(counts[nodes[0]]) for node in nodes}
+    as_written = count_contents(nodes)
+    furniture = furniture_of(nodes, as_written)
+    counts = count_contents(nodes, as_links=furniture | likely_comments(nodes, as_written))
     content = [node for node in nodes if node not in furniture]
-    chosen = _chosen_subtrees(content, density) if content else set()
-    for node in content:
-        if node.parent in chosen:
-            chosen.add(node)
+    chosen = with_descendants(_Selection(content, counts).subtrees(), content)
     return "\n".join(node.text for node in content if node.text and node in chosen)
 
 
-def _counts(nodes: list[Node], furniture: set[Node]) -> dict[Node, Counts]:
-    counts = {node: Counts() for node in nodes}
-    for node in reversed(nodes):
-        own = counts[node]
-        own.add(Counts(len(node.text) - node.text.count(" "), node.link_characters, 1 + node.links, node.links))
-        if node in furniture:
-            own.link_characters, own.link_tags = own.characters, own.tags
-        if node.parent:
-            outer = counts[node.parent]
-            # An element and the run that ends it are one tag.
-            outer.tags -= bool(node.text and not outer.tags)
-            outer.add(own)
-    return counts
-
-
-def _chosen_subtrees(nodes: list[Node], density: dict[Node, float]) -> set[Node]:
-    """The core, the further parts beside its path to the body, and what stands between its headline and itself."""
-    sums = dict.fromkeys(nodes, 0.0)
-    for node in nodes[1:]:
-        sums[node.parent] += density[node]
-    best = {node: node for node in nodes}
-    for node in reversed(nodes[1:]):
-        rival = best[node.parent]
-        if sums[best[node]] > sums[rival] or (sums[best[node]] == sums[rival] and rival is not node.parent):
-            best[node.parent] = best[node]
-    core = best[nodes[0]]
-    path = list(_path_to_body(core))
-    threshold = min(density[node] for node in path)
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
-
-    chosen, on_path = {core}, {node.parent: node for node in path[:-1]}
-    for node in nodes:
-        if (twin := on_path.get(node.parent, node)) is not node and density[node] >= threshold:
-            if _are_alike(node, twin):
-                chosen.add(node)
-            elif all(figure[best[node]] >= PART_SHARE * figure[core] for figure in (density, sums)):
-                chosen.add(best[node])
-    start = nodes.index(core)
-    headlines = [at for at, node in enumerate(nodes) if node.tag == "h1" and density[node]]
-    if headlines and headlines[-1] < start:
-        lead = (node for node in nodes[headlines[-1] : start] if node.text and density[node] >= threshold)
-        chosen.update(lead, [nodes[headlines[-1]]])
-    return chosen
-
-
-def _path_to_body(node: Node | None) -> Iterator[Node]:
-    while node:
-        yield node
-        node = node.parent
-
-
-def _are_alike(one: Node, other: Node) -> bool:
-    kind = one.attributes.get("class")
-    return (one.tag, kind) == (other.tag, other.attributes.get("class")) and bool(kind or one.tag == "section")
-
-
-def _furniture(nodes: list[Node], counts: dict[Node, Counts]) -> set[Node]:
-    """Menus, marked elements and all that is in them. A mark doesn't hold for a wrapper around the whole article."""
-    plain = {node: own.characters - own.link_characters for node, own in counts.items()}
-    around_main, around_headline, in_article, furniture = set(), set(), set(), set()
-    for node in reversed(nodes):
-        for holders, tag in ((around_main, "main"), (around_headline, "h1")):
-            if node.tag == tag or node in holders:
-                holders.update((node, node.parent))
-    for node in nodes[1:]:
-        own = counts[node]
-        if node.tag in ("article", "main") or node.parent in in_article:
-            in_article.add(node)
-        holds_most = 2 * plain[node] > plain[nodes[0]]
-        is_wrapper = node in around_main or (node in around_headline and holds_most)
-        is_menu = own.link_tags >= MENU_LINKS and own.link_characters >= MENU_SHARE * own.characters and not holds_most
-        if node.parent in furniture or (not is_wrapper and (is_menu or _is_marked(node, node in in_article))):
-            furniture.add(node)
-    return furniture
-
-
-def _is_marked(node: Node, in_article: bool) -> bool:
-    """A header is furniture only if it is the page's rather than the article's."""
-    if node.tag in FURNITURE_TAGS or node.attributes.get("role") in FURNITURE_ROLES:
-        return True
-    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}".split()
-    split_names = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
-    words = {word for name in split_names if MODIFIERS.isdisjoint(name[:1]) for word in name}
-    is_header = node.tag == "header" or "header" in words
-    return bool(words & FURNITURE_WORDS) or (is_header and not in_article and not words & ARTICLE_WORDS)
+def composite_density(own: Counts, body: Counts) -> float:
+    """A node's density within its page. The logarithm's base would be 1 in a page without links, so is at least 2."""
+    if not own.plain_characters:
+        return 0.0
+    link_shares = own.link_characters / own.plain_characters + body.link_characters / body.characters
+    plainness = own.characters / max(1, own.link_characters) * own.tags / max(1, own.link_tags)
+    return own.characters / own.tags * math.log(plainness, max(2, math.log(link_shares * own.characters + math.e)))
+
+
+class _Selection:
+    """Each node's density, the sum of its children's, and the node with the greatest such sum in its subtree."""
+
+    def __init__(self, nodes: list[Node], counts: dict[Node, Counts]):
+        self._nodes, self._counts, self._body = nodes, counts, nodes[0]
+        self._density = {node: composite_density(counts[node], counts[self._body]) for node in nodes}
+        self._sums, self._best = dict.fromkeys(nodes, 0.0), {}
+        for node in reversed(nodes):
+            self._best[node] = max(node, self._best.get(node, node), key=self._sums.get)
+            if parent := node.parent:
+                self._sums[parent] += self._density[node]
+                self._best[parent] = max(self._best[node], self._best.get(parent, node), key=self._sums.get)
+        self._headlines = [node for node in nodes if node.tag == "h1" and counts[node].characters]
+
+    def subtrees(self) -> set[Node]:
+        """The core, or the ``article`` element around it, and the further parts that reach the threshold."""
+        core = self._core()
+        path = list(path_to_body(core))
+        if article := next((node for node in path if node.tag == "article"), None):
+            return {article}
+        threshold = min(self._density[node] for node in path)
+        return {core, *self._further_parts(path, threshold), *self._lead(core, threshold)}
+
+    def _core(self) -> Node:
+        """Around a short article, stray notices can lift a wrapper's sum above its own. The headline then tells."""
+        core = self._best[self._body]
+        towards = list(path_to_body(self._headlines[0])) if len(self._headlines) == 1 else []
+        with_paragraphs = {node.parent for node in self._nodes if node.tag == "p" or node.text}
+        for inner in reversed(towards):
+            if inner.parent is core and core not in with_paragraphs and self._counts[inner].runs > 1:
+                if core is self._body or inner.tag in ("article", "main"):
+                    core = self._best[inner]
+        return core
+
+    def _further_parts(self, path: list[Node], threshold: float) -> Iterator[Node]:
+        """Beside the path from the core to the body: sibling sections, like elements, and subtrees of like weight."""
+        on_path, core = {node.parent: node for node in path[:-1]}, path[0]
+        for node in self._nodes:
+            twin, best = on_path.get(node.parent, node), self._best[node]
+            if twin is node:
+                continue
+            kind = node.attributes.get("class")
+            is_alike = (node.tag, kind) == (twin.tag, twin.attributes.get("class"))
+            is_weighty = all(figure[best] >= PART_SHARE * figure[core] for figure in (self._density, self._sums))
+            if is_alike and node.tag == "section" and self._density[node]:
+                yield from (node, twin)
+            elif self._density[node] >= threshold and is_alike and kind:
+                yield node
+            elif self._density[node] >= threshold and is_weighty and self._counts[best].runs > 1:
+                yield best
+
+    def _lead(self, core: Node, threshold: float) -> list[Node]:
+        """A headline that stands before the core, and the text between the two."""
+        start = self._headlines[-1] if self._headlines else core
+        between = self._nodes[self._nodes.index(start) : self._nodes.index(core)]
+        return between[:1] + [node for node in between if node.text and self._density[node] >= threshold]

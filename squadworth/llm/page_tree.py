@@ -9,6 +9,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -58,6 +59,30 @@ class Node:
     link_characters: int = 0
 
 
+@dataclass(slots=True)
+class Counts:
+    """What lies in a node. ``characters`` leave out spaces, and ``tags`` are its blocks, links and further ``runs``."""
+
+    characters: int = 0
+    link_characters: int = 0
+    tags: int = 0
+    link_tags: int = 0
+    runs: int = 0
+
+    @property
+    def plain_characters(self) -> int:
+        """The characters outside links."""
+        return self.characters - self.link_characters
+
+    def add(self, inner: Counts) -> None:
+        """Take in the counts of a child."""
+        self.characters += inner.characters
+        self.link_characters += inner.link_characters
+        self.tags += inner.tags
+        self.link_tags += inner.link_tags
+        self.runs += inner.runs
+
+
 class _Open(NamedTuple):
     """An element that has yet to end, and what holds for text inside it."""
 
@@ -88,6 +113,38 @@ def read_page(page: str) -> list[Node]:
     return reader.nodes
 
 
+def count_contents(nodes: list[Node], as_links: Set[Node] = frozenset()) -> dict[Node, Counts]:
+    """The counts of every node of a page. All that is in the nodes ``as_links`` counts as linked."""
+    counts = {node: Counts() for node in nodes}
+    for node in reversed(nodes):
+        own, characters = counts[node], len(node.text) - node.text.count(" ")
+        own.add(Counts(characters, node.link_characters, 1 + node.links, node.links, runs=int(characters > 0)))
+        if node in as_links:
+            own.link_characters, own.link_tags = own.characters, own.tags
+        if node.parent:
+            outer = counts[node.parent]
+            # An element and the run that ends it are one tag.
+            outer.tags -= bool(node.text and not outer.tags)
+            outer.add(own)
+    return counts
+
+
+def path_to_body(node: Node | None) -> Iterator[Node]:
+    """A node and all around it, from the inside out."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def with_descendants(roots: Set[Node], nodes: list[Node]) -> set[Node]:
+    """Some nodes of a page and all that is in them."""
+    found = set(roots)
+    for node in nodes:
+        if node.parent in found:
+            found.add(node)
+    return found
+
+
 class _Reader:
     def __init__(self):
         self.nodes = [Node(None, "body")]
