@@ -2,9 +2,12 @@
 
 Unit vectors with cosine at least t lie within squared distance 2 - 2t. Cut into equal blocks, they are
 therefore within a block's share of that budget in at least one block. A rotation first spreads the variance
-evenly over the blocks. Each block is range-joined on a grid, and a pair is verified in the first block
+evenly over the blocks. A task range-joins each block of its vectors, and verifies a pair in the first block
 that finds it.
 
+A label is dealt into a few large parts that meet in pairs, and a vector travels to a task once for all its blocks.
+Where that would take too many parts, each block is cut by a coarse grid instead, and only neighbouring cells meet.
+
 The rotation is a Hadamard transform with random signs, on whole numbers. So every task computes the very
 same block distances, and all agree on which block owns a pair.
 """
@@ -22,16 +25,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadworth.functions.draws import SEED
+from squadworth.llm.batches import in_small_batches
 from squadworth.llm.expressions import fingerprint, named
 from squadworth.llm.linking import compare_in_tiles, distinct_nodes, link_classes
+from squadworth.llm.range_join import reachable_leaves
 from squadworth.llm.scratch import written
 from squadworth.llm.vectors import as_matrix, is_usable, rescaled, row_norms, unit_rows
 from squadworth.operators.joins import lookup_join
 
-BLOCKS = 8
-UNIT = 2**16
-MIN_GRID_AXES, MAX_GRID_AXES = 1, 10
-VALUES_PER_SLICE = 2**20
+# The length of a vector while it is rotated, and afterwards. Squared distances are then exact in single precision.
+ROTATION_UNIT, UNIT = 2**16, 1900
+# Blocks are as narrow, and so as easy to index, as they can be without making more of all pairs candidates.
+CANDIDATE_SHARE = 0.005
+PART_VALUES, VALUES_PER_SLICE = 2**24, 2**20
+# A label is spread over so many parts once they have so many rows each, and over more only when they are full.
+USUAL_PARTS, SMALL_PART_ROWS = 4, 2048
+# Beyond so many parts, the grid makes fewer copies of a vector than pairing them would.
+MAX_PARTS, MAX_GRID_AXES = 16, 10
+ALL_BLOCKS = -1
 
 SPACE = ("label", "dims")
 
@@ -43,7 +54,7 @@ def embedding_classes(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = None,
-    tile_rows: int = 2048,
+    tile_rows: int = 2**18,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold``.
 
@@ -53,7 +64,8 @@ def embedding_classes(
     Only vectors of the same length and, with a ``label_column``, of the same non-null label are compared.
     One that is null, empty or zero, or holds a null or non-finite component, links with nothing. Ids only
     name rows: repeated rows link with each other, and a null id names a component only if it has no other.
-    An empty table gives an empty result. No task compares more than about ``tile_rows`` rows with as many.
+    An empty table gives an empty result. A task holds two parts, each of at most about ``tile_rows`` vectors and
+    ``PART_VALUES`` components.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -66,7 +78,7 @@ def embedding_classes(
         vector.alias("vector"),
     )
     nodes = distinct_nodes(members, *SPACE, "vector")
-    entries = _grid_entries(nodes, threshold, tile_rows).withColumn("load", F.lit(1 / tile_rows))
+    entries = deal_vectors(nodes, threshold, tile_rows)
     payloads = nodes.select("node", "copies", "vector")
     found = compare_in_tiles(entries, [*SPACE, "block", "cell"], payloads, partial(_links, threshold=threshold))
     return link_classes(members, nodes, found).select(
@@ -74,39 +86,81 @@ def embedding_classes(
     )
 
 
-def _grid_entries(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Per node and block: the cell where it is ``resident``, and the later cells that it visits.
-
-    Each axis of the grid about halves the cells, so a label gets the more axes the more rows it has.
-    """
-    axes = F.expr(f"int(least({MAX_GRID_AXES}, ceil(log2(count(*) / {tile_rows})))) AS axes")
-    crowded = written(nodes.groupBy(*SPACE).agg(axes).where(f"axes > {MIN_GRID_AXES}"))
-    points = lookup_join(nodes.select(*SPACE, "node", "vector"), crowded, SPACE, "left").fillna(MIN_GRID_AXES, "axes")
-    schema = nodes.select(*SPACE, "node").schema.toDDL() + ", block long, cell array<long>, resident boolean"
+def deal_vectors(nodes: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each ``node`` in every ``block`` and ``cell`` where it is compared, as a ``resident`` or as a guest."""
+    full_load = f"greatest(1 / {tile_rows}, dims / {PART_VALUES})"
+    sizes = nodes.groupBy(*SPACE).count().selectExpr("*", f"count * {full_load} AS parts")
+    large = written(sizes.where(f"count > {SMALL_PART_ROWS} OR parts > {MAX_PARTS}"))
+    sized = lookup_join(nodes, large, SPACE, "left")
+    spread_load = f"least(1 / {SMALL_PART_ROWS}, {USUAL_PARTS} / (count + 1))"
+    entries = sized.where(f"coalesce(parts, 0) <= {MAX_PARTS}").selectExpr(
+        *SPACE,
+        "node",
+        f"greatest({full_load}, {spread_load}) AS load",
+        f"{ALL_BLOCKS}L AS block",
+        "CAST(array() AS array<long>) AS cell",
+        "true AS resident",
+    )
+    if large.where(f"parts > {MAX_PARTS}").isEmpty():
+        return entries
 
+    @in_small_batches(nodes.sparkSession)
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shapes = np.column_stack([batch["dims"], batch["axes"]])
             for dims, axes in np.unique(shapes, axis=0):
-                alike = batch.filter((shapes == (dims, axes)).all(axis=1))
-                step = math.ceil(VALUES_PER_SLICE / dims)
-                for start in range(0, len(alike), step):
-                    yield from _cells(alike.slice(start, step), axes, threshold)
+                yield from _cells(batch.filter((shapes == (dims, axes)).all(axis=1)), axes, threshold)
+
+    axes = f"int(least({MAX_GRID_AXES}, ceil(log2(parts)))) AS axes"
+    points = sized.where(f"parts > {MAX_PARTS}").selectExpr(*SPACE, "node", f"{full_load} AS load", "vector", axes)
+    return entries.union(written(points.mapInArrow(deal, ", ".join(map(" ".join, entries.dtypes)))))
+
+
+class Blocks:
+    """How vectors of one length are rotated and cut into ``count`` blocks of ``width`` axes and one ``budget``."""
+
+    def __init__(self, dims: int, threshold: float):
+        padded, self.width = max(2, 1 << (dims - 1).bit_length()), 2
+        while self.width < padded and padded / self.width * _match_chance(self.width, threshold) > CANDIDATE_SHARE:
+            self.width *= 2
+        self.count = padded // self.width
+        # The roundings before and after the rotation can move two vectors this much further apart.
+        slack = math.sqrt(padded) * (1 + UNIT / ROTATION_UNIT) + 1
+        self.budget = math.floor((UNIT * math.sqrt(2 - 2 * threshold) + slack) ** 2 / self.count)
+        self._signs = np.random.default_rng(SEED).choice((-1, 1), dims)
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors' directions as whole numbers, rotated, in the shape (vector, block, axis)."""
+        return np.concatenate([*map(self._rotated, np.array_split(vectors, 1 + vectors.size // VALUES_PER_SLICE))])
 
-    return written(points.mapInArrow(deal, schema))
+    def _rotated(self, vectors: np.ndarray) -> np.ndarray:
+        padded = np.zeros((len(vectors), self.count * self.width))
+        padded[:, : len(self._signs)] = np.rint(unit_rows(vectors.astype(np.float64)) * ROTATION_UNIT) * self._signs
+        within = (padded.reshape(-1, self.width) @ _hadamard(self.width)).reshape(-1, self.count, self.width)
+        scale = UNIT / ROTATION_UNIT / math.sqrt(padded.shape[1])
+        return np.rint(_hadamard(self.count) @ within * scale).astype(np.int16)
+
+
+def _match_chance(width: int, threshold: float) -> float:
+    """The chance that two random directions lie within a block's budget: a chi-squared distribution of even degree."""
+    half = (1 - threshold) * width / 2
+    return 1 - sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in range(width // 2))
 
 
 def _cells(points: pa.RecordBatch, axes: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Cells are over twice as wide as a block's radius, so on each axis only the nearer neighbour is in reach."""
+    """Per point and block, the cell where it is resident and the later cells that it visits.
+
+    Cells are over twice as wide as a block's radius, so on each axis only the nearer neighbour is in reach.
+    """
     vectors = as_matrix(points["vector"])
-    budget = _block_budget(vectors.shape[1], threshold)
-    side = 2 * math.ceil(math.sqrt(budget)) + 1
-    home, offset = np.divmod(_rotated_blocks(vectors)[:, :, :axes].astype(np.int64), side)
+    blocks = Blocks(vectors.shape[1], threshold)
+    side = 2 * math.ceil(math.sqrt(blocks.budget)) + 1
+    home, offset = np.divmod(blocks.of(vectors)[:, :, :axes].astype(np.int64), side)
     step = np.where(2 * offset < side, -1, 1)
     squared_gap = np.square(np.minimum(offset, side - offset))
-    keys = points.select([*SPACE, "node"])
+    keys = points.select([*SPACE, "node", "load"])
     for crossed in map(np.array, product((0, 1), repeat=home.shape[2])):
-        reached = squared_gap @ crossed <= budget
+        reached = squared_gap @ crossed <= blocks.budget
         if crossed.any():
             reached &= step[:, :, crossed.argmax()] > 0
         row, block = np.nonzero(reached)
@@ -120,46 +174,49 @@ def _cells(points: pa.RecordBatch, axes: int, threshold: float) -> Iterator[pa.R
         )
 
 
-def _links(left: pa.Table, right: pa.Table, wanted: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Range-join a tile in its block, and verify the candidates that no earlier block has found."""
-    block = left["block"][0].as_py()
-    a, b = rescaled(as_matrix(left["vector"])), rescaled(as_matrix(right["vector"]))
-    a_blocks, b_blocks, a_norms, b_norms = _rotated_blocks(a), _rotated_blocks(b), row_norms(a), row_norms(b)
-    budget = _block_budget(a.shape[1], threshold)
-    candidates = np.flatnonzero(wanted & (_squared_distances(a_blocks[:, block], b_blocks[:, block]) <= budget))
-    linked = []
-    for pairs in np.array_split(candidates, 1 + len(candidates) * a.shape[1] // VALUES_PER_SLICE):
-        i, j = np.divmod(pairs, len(b))
+def _links(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Range-join two parts in each of their blocks, and verify the candidates that no earlier block has found."""
+    a, b = (as_matrix(side["vector"], dtype=None) for side in (left, right))
+    blocks, only = Blocks(a.shape[1], threshold), left["block"][0].as_py()
+    a_blocks = blocks.of(a)
+    b_blocks = a_blocks if left is right else blocks.of(b)
+    for block in range(blocks.count) if only == ALL_BLOCKS else [only]:
+        for i, j, found in block_candidates(a_blocks, b_blocks, block, blocks.budget):
+            x, y = rescaled(a[i].astype(np.float64)), rescaled(b[j].astype(np.float64))
+            in_y, in_x = np.nonzero(found & (y @ x.T / np.outer(row_norms(y), row_norms(x)) >= threshold))
+            yield i[in_x], j[in_y]
+
+
+def block_candidates(a: np.ndarray, b: np.ndarray, block: int, budget: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of ``a``, rows of ``b``, and a mask (b, a) of the pairs that are close overall and in this block first."""
+    points = a[:, block]
+    probes = points if a is b else b[:, block]
+    # The product of two such rows is their squared distance less the budget.
+    lifted_points = np.column_stack([-2 * points, _squares(points) - budget, np.ones(len(points), np.float32)])
+    lifted_probes = np.column_stack([probes, np.ones(len(probes), np.float32), _squares(probes)])
+    for i, j in reachable_leaves(points, probes, budget):
+        found = lifted_probes.take(j, axis=0) @ lifted_points.take(i, axis=0).T <= 0
+        if a is b and i[0] == j[0]:
+            found[: len(i)] &= np.tri(len(i), k=-1, dtype=bool)
+        hits = np.flatnonzero(found) // len(i)
+        if not len(hits):
+            continue
+        hits = hits[np.append(True, hits[1:] != hits[:-1])]
+        j, x, y = j[hits], a[i].astype(np.float32), b[j[hits]].astype(np.float32)
+        found = found[hits] & (_distances(y.reshape(len(y), -1), x.reshape(len(x), -1)) < (budget + 1) * a.shape[1])
         for earlier in range(block):
-            missed = np.square(a_blocks[i, earlier] - b_blocks[j, earlier]).sum(axis=1) > budget
-            pairs, i, j = pairs[missed], i[missed], j[missed]
-        linked.append(pairs[np.einsum("ij,ij->i", a[i], b[j]) / (a_norms[i] * b_norms[j]) >= threshold])
-    return np.divmod(np.concatenate(linked), len(b))
-
-
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    distances = a @ (-2 * b.T)
-    distances += np.square(a).sum(axis=1)[:, None]
-    distances += np.square(b).sum(axis=1)
-    return distances
-
-
-def _rotated_blocks(vectors: np.ndarray) -> np.ndarray:
-    """The vectors' directions as whole numbers, rotated, in the shape (vector, block, axis)."""
-    count, dims = vectors.shape
-    width = _block_width(dims)
-    padded = np.zeros((count, BLOCKS * width))
-    padded[:, :dims] = np.rint(unit_rows(vectors) * UNIT) * np.random.default_rng(SEED).choice((-1, 1), dims)
-    return _hadamard(BLOCKS) @ (padded.reshape(-1, width) @ _hadamard(width)).reshape(count, BLOCKS, width)
+            if found.any():
+                found &= _distances(y[:, earlier], x[:, earlier]) > budget
+        if found.any():
+            yield i, j, found
 
 
-def _block_budget(dims: int, threshold: float) -> float:
-    """A block's share of the squared distance after the rotation, with room for the rounding before it."""
-    return (UNIT * math.sqrt(2 - 2 * threshold) + math.sqrt(dims) + 1) ** 2 * _block_width(dims)
+def _squares(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points, dtype=np.float32)
 
 
-def _block_width(dims: int) -> int:
-    return 1 << (math.ceil(dims / BLOCKS) - 1).bit_length()
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return _squares(a)[:, None] - 2 * (a @ b.T) + _squares(b)
 
 
 def _hadamard(size: int) -> np.ndarray:

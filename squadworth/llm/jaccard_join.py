@@ -166,21 +166,20 @@ def _gram_hashes(documents: pa.Array | pa.ChunkedArray, gram_words: int) -> Iter
         yield grams ^ (grams >> 32)
 
 
-def _links(
-    left: pa.Table, right: pa.Table, wanted: np.ndarray, threshold: float, gram_words: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _links(left: pa.Table, right: pa.Table, threshold: float, gram_words: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Verify the pairs whose first common bucket is one of this leader's."""
     a_leaders, b_leaders = (np.stack(side["leaders"].to_numpy()) for side in (left, right))
     agree = a_leaders[:, None] == b_leaders
     first_leader = np.take_along_axis(a_leaders, agree.argmax(axis=2), axis=1)
-    i, j = np.nonzero(wanted & agree.any(axis=2) & (first_leader == left["leader"][0].as_py()))
+    owned = agree.any(axis=2) & (first_leader == left["leader"][0].as_py())
+    i, j = np.nonzero(np.triu(owned, 1) if left is right else owned)
     if not len(i):
-        return i, j
+        return []
     a, b = ([np.unique(grams) for grams in _gram_hashes(side["words"], gram_words)] for side in (left, right))
     a_sizes, b_sizes = (np.array([len(grams) for grams in side]) for side in (a, b))
     common = _overlaps(a, b)[i, j]
     similar = common / (a_sizes[i] + b_sizes[j] - common) >= threshold
-    return i[similar], j[similar]
+    return [(i[similar], j[similar])]
 
 
 def _overlaps(a: Sequence[np.ndarray], b: Sequence[np.ndarray]) -> np.ndarray:

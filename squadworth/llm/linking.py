@@ -9,7 +9,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from squadworth.llm.components import connected_components
 from squadworth.llm.scratch import written
 from squadworth.operators.joins import lookup_join
 
-# Takes a tile's two sides and a mask of the pairs to consider; returns the row numbers of the linked pairs.
-LinkFinder = Callable[[pa.Table, pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]
+LINKS_PER_MERGE = 2**20
+
+# Takes two parts of a group, or the same one twice, and gives the row numbers of each linked pair once, in portions.
+LinkFinder = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 def distinct_nodes(members: DataFrame, *columns: str) -> DataFrame:
@@ -38,22 +41,24 @@ def distinct_nodes(members: DataFrame, *columns: str) -> DataFrame:
 def compare_in_tiles(entries: DataFrame, group: Sequence[str], payloads: DataFrame, find: LinkFinder) -> DataFrame:
     """Compare the ``resident`` entries of each group with all its other entries, each pair once.
 
-    An entry names a ``node`` and has a ``load``, the share of a tile's side that it fills. ``payloads`` holds each
-    node's ``copies`` and whatever ``find`` needs. The result has, per tile and linked ``node``, the rows that it
-    ``links`` to there and the smallest node, ``root``, that it is connected with there.
+    An entry names a ``node`` and has a ``load``, the share of a part that it fills. A group's residents and guests are
+    dealt into such parts, and a tile holds two of them. ``payloads`` holds each node's ``copies`` and whatever ``find``
+    needs. The result has, per tile and linked ``node``, the rows that it ``links`` to there and the smallest node,
+    ``root``, that it is connected with there.
     """
     splits = entries.groupBy(*group).agg(
-        F.expr("greatest(1, ceil(sum(load) FILTER (WHERE resident))) AS lefts"), F.expr("ceil(sum(load)) AS rights")
+        F.expr("greatest(1, ceil(sum(if(resident, load, 0)))) AS homes"),
+        F.expr("ceil(sum(if(resident, 0, load))) AS guests"),
     )
     placed = (
-        lookup_join(entries, written(splits.where("rights > 1")), group, "left")
-        .fillna(1, ["lefts", "rights"])
-        .withColumn("own_left", F.expr("if(resident, pmod(xxhash64(0, node), lefts), -1)"))
-        .withColumn("own_right", F.expr("pmod(xxhash64(1, node), rights)"))
-        .withColumn("left_no", F.expr("explode(sequence(0, lefts - 1))"))
-        .withColumn("right_no", F.expr("explode(if(left_no = own_left, sequence(0, rights - 1), array(own_right)))"))
-        .withColumns({"on_left": F.expr("left_no = own_left"), "on_right": F.expr("right_no = own_right")})
-        .select(*group, "left_no", "right_no", "node", "resident", "on_left", "on_right")
+        lookup_join(entries, written(splits.where("homes > 1 OR guests > 1")), group, "left")
+        .fillna(1, ["homes", "guests"])
+        .withColumn("part", F.expr("if(resident, pmod(xxhash64(node), homes), homes + pmod(xxhash64(node), guests))"))
+        .withColumn("partner", F.expr("explode(sequence(0, homes + if(resident, guests, 0) - 1))"))
+        .where("partner != part")
+        .withColumns({"left_no": F.least("part", "partner"), "right_no": F.greatest("part", "partner")})
+        .withColumn("meets_itself", F.expr("resident AND partner = (part + 1) % (homes + guests)"))
+        .select(*group, "left_no", "right_no", "part", "meets_itself", "node")
     )
     tiles = placed.join(payloads, "node").groupBy(*group, "left_no", "right_no")
     return written(tiles.applyInArrow(lambda tile: _summarize(tile, find), "node long, links long, root long"))
@@ -81,27 +86,29 @@ def link_classes(members: DataFrame, nodes: DataFrame, found: DataFrame) -> Data
 
 
 def _summarize(tile: pa.Table, find: LinkFinder) -> pa.Table:
-    tile = tile.sort_by("node")
-    node, copies, resident = (tile[name].to_numpy() for name in ("node", "copies", "resident"))
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right"))
-    wanted = (left[:, None] < right) | ~resident[right]
-    a = b = np.empty(0, np.intp)
-    if wanted.any():
-        in_left, in_right = find(tile.take(left), tile.take(right), wanted)
-        a, b = left[in_left], right[in_right]
-    links = np.zeros(len(node), np.int64)
-    np.add.at(links, a, copies[b])
-    np.add.at(links, b, copies[a])
-    return pa.table({"node": node, "links": links, "root": node[_roots(len(node), a, b)]}).filter(links > 0)
-
-
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` points, the smallest point that the edges (``a``, ``b``) connect it with."""
-    root = np.arange(size)
-    while len(a):
+    tile = tile.sort_by("part")
+    node, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
+    middle = np.searchsorted(part, part[0], "right")
+    sides = [(start, side) for start, side in ((0, tile[:middle]), (middle, tile[middle:])) if len(side)]
+    meetings = [(side, side) for side in sides if side[1]["meets_itself"][0].as_py()] + list(pairwise(sides))
+    in_order, place = np.unique(node, return_inverse=True)
+    links, root, edges, waiting = np.zeros(len(node), np.int64), np.arange(len(node)), [], 0
+    for (left_start, left), (right_start, right) in meetings:
+        for in_left, in_right in find(left, right):
+            ends = np.stack([left_start + in_left, right_start + in_right])
+            np.add.at(links, ends.ravel(), copies[ends[::-1].ravel()])
+            edges.append(place[ends])
+            if (waiting := waiting + len(in_left)) >= LINKS_PER_MERGE:
+                root, edges, waiting = _merged(root, edges), [], 0
+    return pa.table({"node": node, "links": links, "root": in_order[_merged(root, edges)[place]]}).filter(links > 0)
+
+
+def _merged(root: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """For each point, the smallest that it is connected with, by its former ``root`` or by the ``edges``."""
+    a, b = np.concatenate([np.empty((2, 0), np.intp), *edges], axis=1)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, jumped := root[root]):
             root = jumped
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
     return root

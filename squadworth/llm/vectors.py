@@ -17,9 +17,9 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more usable vectors of the same length, as rows of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """One or more usable vectors of the same length, as rows of doubles or, without a ``dtype``, of their own type."""
+    return np.asarray(pc.list_flatten(vectors), dtype).reshape(len(vectors), -1)
 
 
 def rescaled(matrix: np.ndarray) -> np.ndarray:

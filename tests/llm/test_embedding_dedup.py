@@ -6,10 +6,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from squadworth.llm import jobs, jobs_sql
 from squadworth.llm.components import connected_components
-from squadworth.llm.embedding_dedup import embedding_classes
+from squadworth.llm.embedding_dedup import Blocks, deal_vectors, embedding_classes
+from squadworth.llm.range_join import reachable_leaves
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.support import classes_by_brute_force
 
@@ -32,7 +34,8 @@ def test_job_matches_its_sql_on_cosines_around_the_threshold(spark, tmp_path):
     assert_same_rows(jobs.embedding_near_dedup(spark, str(tmp_path)), expected)
 
 
-def test_small_tiles_count_each_link_of_large_groups_and_odd_rows_once(spark, many_partitions):
+@pytest.mark.parametrize("tile_rows", [48, 12], ids=["paired parts", "grid"])
+def test_small_tiles_count_each_link_of_large_groups_and_odd_rows_once(spark, many_partitions, tile_rows):
     vectors = [*clusters(1, 150, 24, 0.25, seed=3), *clusters(20, 4, 24, 0.25, seed=4), *clusters(30, 1, 3, 0, seed=5)]
     rows = [(at, vector.tolist(), 0) for at, vector in enumerate(vectors)]
     rows += [(1000 + at, rows[0][1], 0) for at in range(40)]
@@ -52,10 +55,37 @@ def test_small_tiles_count_each_link_of_large_groups_and_odd_rows_once(spark, ma
         return a is not None and b is not None and (len(a), rows[one][2]) == (len(b), rows[other][2]) and a @ b >= 0.93
 
     embeddings = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS n_links", "'x' AS node", "0 AS id")
-    found = embedding_classes(embeddings, label_column="label", tile_rows=48)
+    found = embedding_classes(embeddings, label_column="label", tile_rows=tile_rows)
     assert rows_of(found) == classes_by_brute_force([row[0] for row in rows], are_linked)
 
 
+@pytest.mark.parametrize("axes, spread", [(2, 300), (8, 20), (3, 2)])
+def test_the_range_join_brings_every_close_pair_together_once(axes, spread):
+    random, budget = np.random.default_rng(axes), spread**2 // 4
+    points, others = (random.integers(-spread, spread, (count, axes)) for count in (900, 5000))
+    for probes in (points, others):
+        met = np.zeros((len(points), len(probes)), int)
+        for i, j in reachable_leaves(points, probes, budget):
+            met[np.ix_(i, j)] += 1
+            if probes is points:
+                met[np.ix_(j[len(i) :], i)] += 1
+        is_close = np.square(points[:, None] - probes).sum(axis=2) <= budget
+        assert met.max() == 1 and is_close.any() and met[is_close].all()
+
+
+def test_the_range_join_skips_most_pairs_even_of_random_vectors():
+    blocks = Blocks(64, 0.93)
+    points = blocks.of(np.random.default_rng(1).standard_normal((50_000, 64)))[:, 0]
+    compared = sum(len(i) * len(j) for i, j in reachable_leaves(points, points, blocks.budget))
+    assert compared < 0.06 * math.comb(len(points), 2)
+
+
+def test_a_vector_is_copied_no_more_often_in_a_large_label(spark):
+    nodes = spark.range(1_110_000).selectExpr("id AS node", "int(id >= 1e4) + int(id >= 11e4) AS label", "64 AS dims")
+    entries = deal_vectors(nodes, 0.93, tile_rows=2**18).groupBy("label").agg({"node": "count", "load": "sum"})
+    assert rows_of(entries.selectExpr("`count(node)`", "ceil(`sum(load)`)")) == [(10**4, 4), (10**5, 4), (10**6, 4)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     found = embedding_classes(spark.createDataFrame([], SCHEMA))
     assert found.schema.simpleString() == "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
