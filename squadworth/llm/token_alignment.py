@@ -52,8 +52,9 @@ def align_tokens(documents: DataFrame, tokenizers: TokenizerPair, *, text_column
     as the parallel arrays ``a_ids`` and ``b_ids``, and in ``counts`` how often each is linked in the text.
 
     The strings of special tokens are plain text. A text that is null or empty, or that either tokenizer doesn't spell
-    exactly, has no tokens: zeros, an empty string and empty arrays. Every row is aligned on its own and stays, so an
-    empty table gives an empty result. Columns that already have one of the five names are replaced.
+    exactly, has no tokens: zeros, an empty string and empty arrays. A very long text takes time and memory in
+    proportion to its length. Every row is aligned on its own and stays, so an empty table gives an empty result.
+    Columns that already have one of the five names are replaced.
     """
 
     @F.arrow_udf(", ".join(map(" ".join, ALIGNMENT.items())))
@@ -120,7 +121,7 @@ def group_numbers(a_ends: np.ndarray, b_ends: np.ndarray) -> list[np.ndarray]:
         ends = a_ends.take(tokens, mode="clip")
         return b_ends[np.searchsorted(b_ends, ends)] != ends
 
-    while len(at):
+    while len(at) and len(a_ends):
         at = _skip_while(on_diagonal, at)
         is_irregular = at < stop
         at, shift, stop = at[is_irregular], shift[is_irregular], stop[is_irregular]

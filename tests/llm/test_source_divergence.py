@@ -48,5 +48,10 @@ def test_small_tiles_and_odd_rows(spark, tmp_path, many_partitions):
     assert rows_of(audit_sources(documents, tile_sources=4, tile_terms=16)) == dense_audit(folder)
 
 
+def test_sources_without_any_term_do_not_diverge(spark, tmp_path):
+    found = jobs.source_divergence(spark, write_documents(tmp_path, [(1, None, None, "a"), (2, "12", None, None)]))
+    assert rows_of(found) == [("", "", "pair", "a", 0, 1), ("", "a", "pair", "", 0, 1)]
+
+
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert jobs.source_divergence(spark, write_documents(tmp_path, [])).isEmpty()

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from squadworth.llm import jobs
+from squadworth.llm import jobs, tokenizer_pair
 from squadworth.llm.token_alignment import align_tokens, count_id_pairs, group_numbers, score_links
 from squadworth.llm.tokenizer_pair import PairEncoder, read_tokenizer_pair
 from tests.compare import rows_of
@@ -110,6 +110,19 @@ def test_pairs_beyond_the_broadcast_are_joined(spark, many_partitions, tokens_of
     assert found == [(row[0], *row[4:7], 7) for row in brute_force(rows, tokens_of)]
 
 
+def test_a_table_without_any_token_has_only_zeros(spark, tmp_path):
+    folder = write_documents(tmp_path, [(1, None, None, None), (2, "", None, None), (3, "▁", None, None)])
+    assert rows_of(jobs.tokenizer_alignment(spark, folder)) == [(doc_id, *[0] * 6, "") for doc_id in (1, 2, 3)]
+
+
+def test_a_full_cache_of_words_changes_no_id(tokens_of, monkeypatch):
+    monkeypatch.setattr(tokenizer_pair, "CACHE_BYTES", 500)
+    encoder = PairEncoder(jobs.tokenizer_pair())
+    for text in (" ".join(made_up_words(40, seed, vocabulary=90)) for seed in range(8)):
+        found = [side[0].as_py() for side in encoder.encode(pa.array([text]))]
+        assert found == [[token for token, _ in side] for side in tokens_of(text)]
+
+
 def test_an_empty_table_has_no_links(spark):
     aligned = align_tokens(spark.createDataFrame([], "doc_id long, text string").coalesce(1), jobs.tokenizer_pair())
     assert count_id_pairs(aligned).isEmpty() and score_links(aligned).isEmpty()
