@@ -30,21 +30,22 @@ class FileLedger:
     """A table with a row for each present file of some sources. Creating it compares that with the source folder.
 
     If any file has come or gone, this is a new ``load``. A file that was rewritten has done both. A change of the
-    ``rules`` by which the caller counts files is a new load too, in which all sources have changed.
+    ``rules`` by which the caller counts files is a new load too, in which any file may have gone.
     """
 
     def __init__(self, table: StoredTable, source_dir: str, names: Iterable[str], **rules: object):
         names, progress = list(names), table.progress()
         present = stack(list_files(table.spark, source_dir, name).withColumn("source", F.lit(name)) for name in names)
-        has_lost = {} if progress.get("rules") == rules else dict.fromkeys(names, False)
         if progress:
             files = materialize(present.selectExpr("*", "true AS present").join(table.read(), ["source", FILE], "full"))
             moved = files.where("present IS NULL OR load IS NULL").groupBy("source")
-            has_lost.update(moved.agg(F.expr("any(present IS NULL)")).collect())
+            has_lost = dict(moved.agg(F.expr("any(present IS NULL)")).collect())
+            if progress["rules"] != rules:
+                has_lost = dict.fromkeys(names, True)
             present = files.where("present").drop("present")
         else:
             progress = {"load": FIRST_LOAD - 1, "changed": {}, "lost": {}}
-            present = present.withColumn("load", F.lit(FIRST_LOAD))
+            present, has_lost = present.withColumn("load", F.lit(FIRST_LOAD)), dict.fromkeys(names, False)
         if has_lost:
             load = progress["load"] + 1
             changed = progress["changed"] | dict.fromkeys(has_lost, load)

@@ -50,7 +50,7 @@ class RunningTotals:
             facts = facts.withColumn("load", F.lit(ledger.load))
         changes = facts.groupBy(*INTAKE, "load", *KEY).agg(*_figures(), F.min("witness").alias("witness"))
         changes = changes.withColumn("retracts", F.lit(False))
-        if done and ledger.lost_after(0, *FACTS):
+        if done and ledger.lost_after(done if follow_deletions else 0, *FACTS):
             void = materialize(self._departed(ledger) if follow_deletions else self._rewritten(ledger, facts))
             if not void.isEmpty():
                 retractions = void.selectExpr(*INTAKE, *KEY, f"{ledger.load} AS load", "true AS retracts")
