@@ -45,7 +45,7 @@ def sparse_lasso(rows: SparseMoments, alpha: float) -> LinearModel:
 
     Accelerated proximal steps (Beck and Teboulle, 2009), restarted when they overshoot, find which weights are in use.
     Their momentum carries them along the flat valleys that nested indicators make, where coordinate descent stalls.
-    Whenever the signs have settled, conjugate gradients solve the equations of that active set.
+    Whenever the signs have settled, and at the end, conjugate gradients solve the equations of that active set.
     """
     if not alpha:
         return sparse_least_squares(rows)
@@ -90,7 +90,8 @@ class _Lasso:
                 moved, run, settled = self._on_active_set(moved), 0, 0
             new_pull, momentum = self._target - self._times(moved), run / (run + 3)
             if self._is_minimum(moved, new_pull):
-                return moved
+                polished = self._on_active_set(moved)
+                return polished if self._is_minimum(polished, self._target - self._times(polished)) else moved
             ahead, pull_ahead = moved + momentum * (moved - weights), new_pull + momentum * (new_pull - pull)
             weights, pull = moved, new_pull
         raise ArithmeticError("the lasso did not converge")

@@ -53,6 +53,17 @@ def test_a_folds_own_labels_never_reach_its_tuning(unsplit):
     assert not np.allclose(tuning(shifted, 4), tuning(plain, 4))
 
 
+def test_folds_fitted_in_tasks_give_the_same_errors(unsplit, monkeypatch):
+    study = study_with_shifted_labels(unsplit, "false")
+
+    def errors():
+        return np.append(list(study.fold_errors().values()), list(study.component_errors().values()))
+
+    in_one_process = errors()
+    monkeypatch.setattr("squadworth.models.study.FEW_FEATURES", 0)
+    np.testing.assert_allclose(errors(), in_one_process, rtol=1e-10)
+
+
 def test_seed_and_share_steer_the_split(unsplit):
     def held_out(**options):
         return set(rows_of(with_split(unsplit, ["id"], **options).where("split = 'test'"), "id"))
