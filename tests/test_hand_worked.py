@@ -141,6 +141,15 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, career_dir, name):
     assert rows_of(JOBS[name](spark, career_dir), *columns.split()) == expected
 
 
+def test_an_absence_counts_in_the_year_of_the_return_and_never_across_clubs(spark, tmp_path):
+    own = [(10, "2019-12-01"), (10, "2020-01-20"), (20, "2020-01-20"), (10, "2020-02-10"), (20, "2020-03-10")]
+    without = [(10, day) for day in ("2019-12-10", "2019-12-10 18:00:00", "2020-01-10", "2020-02-01", "2020-03-01")]
+    sheets = [(1, *row) for row in own] + [(None, *row) for row in without]
+    rows = [dict(zip(("player_id", "player_club_id", "date"), sheet)) for sheet in sheets]
+    found = JOBS["absence_features"](spark, league.write_sources(tmp_path, appearances=rows))
+    assert rows_of(found) == [(1, 2019, 1, 0, 0, 0), (1, 2020, 3, 2, 3, 2)]
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_sorted_features_come_in_key_order(spark, made_up_dir):
     keys = [(row.player_id, row.year) for row in JOBS["sort_by_key"](spark, made_up_dir).collect()]

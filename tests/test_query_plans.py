@@ -31,6 +31,7 @@ def plan_of(capsys, configure):
         history.form_before_valuation,
         history.club_of_year_features,
         history.opponent_strength_features,
+        history.absence_features,
         exploration.league_value_trend,
         exploration.timeline_sample,
         exploration.value_by_age,
