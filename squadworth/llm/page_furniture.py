@@ -53,6 +53,7 @@ def likely_comments(nodes: list[Node], counts: dict[Node, Counts]) -> set[Node]:
             if has_byline and node.tag in COMMENT_TAGS and counts[node].runs in COMMENT_RUNS and node not in titled:
                 threads[node.parent, node.tag, node.attributes.get("class")].add(node)
     posts = (post for (*_, kind), thread in threads.items() if len(thread) > (1 if kind else 2) for post in thread)
+    # Where no headline shows the article, an element with most of the page's text is rather that than a comment.
     return with_descendants({post for post in posts if titled or not _holds_most(post, counts, nodes[0])}, nodes)
 
 
