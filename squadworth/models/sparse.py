@@ -6,6 +6,7 @@ row's sparse features, numbered from 1: an array of those that are 1, or a map f
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ from squadworth.runtime import materialize
 
 # Up to this many sums (100 MB) are multiplied in one process; more stay in Spark, at a job per product.
 MAX_LOCAL_SUMS = 4_000_000
+SUMS_PER_TASK = 1_000_000
 # A feature whose variance is below this share of its mean square is constant but for rounding.
 CONSTANT_BELOW = 1e-12
 
@@ -79,18 +81,20 @@ class SparseMoments:
         self.label_mean, self.mean = centre[0], centre[1:]
         self.label_variance, self.variance = variances[0], variances[1:]
         self.with_label, self._shifted_mean = (by_label - means * means[0])[1:], means[1:]
-        self._squares, self._above = squares[1:], sums.where("0 < i AND i < j").selectExpr("i - 1", "j - 1", "total")
-        self._local = _Mirrored(self._above.toArrow()) if self._above.count() <= max_local_sums else None
+        above = sums.where("0 < i AND i < j").selectExpr("int(i - 1) AS i", "int(j - 1) AS j", "total")
+        self._squares, held = squares[1:], above.count()
+        self._across = _Mirrored(above.toArrow()) if held <= max_local_sums else _Packed(above, held, max_local_sums)
 
     @property
     def scale(self) -> np.ndarray:
         """One over each feature's deviation, or 0 if it is constant."""
         return np.divide(1, np.sqrt(self.variance), out=np.zeros(len(self.variance)), where=self.variance > 0)
 
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        """The features' covariance matrix times a vector."""
-        across = self._local.times(vector) if self._local else _product_in_tasks(self._above, vector)
-        return across / self.count + self._squares * vector - self._shifted_mean * (self._shifted_mean * vector).sum()
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        """The features' covariance matrix times a vector, or times each row of a matrix in the same pass."""
+        across = self._across.times(np.atleast_2d(vectors)).reshape(vectors.shape)
+        along_mean = (self._shifted_mean * vectors).sum(axis=-1, keepdims=True)
+        return across / self.count + self._squares * vectors - self._shifted_mean * along_mean
 
     def model(self, weights: np.ndarray) -> LinearModel:
         """The model with these weights and the best unpenalised intercept."""
@@ -100,18 +104,50 @@ class SparseMoments:
 class _Mirrored:
     """The symmetric matrix with some sums above its diagonal, sorted by row."""
 
-    def __init__(self, sums: pa.Table | pa.RecordBatch):
+    def __init__(self, sums: pa.Table):
         i, j, totals = _columns(sums)
         rows, columns = np.append(i, j), np.append(j, i)
         order = np.lexsort((columns, rows))
-        self._columns, self._totals = columns[order], np.tile(totals, 2)[order]
+        self._columns, self._totals = columns[order].astype(np.intp), np.tile(totals, 2)[order]
         self._rows, self._starts = np.unique(rows[order], return_index=True)
 
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        product, terms = np.zeros(len(vector)), vector.take(self._columns)
-        terms *= self._totals
-        product[self._rows] = np.add.reduceat(terms, self._starts)
-        return product
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        products = np.zeros(vectors.shape)
+        for vector, product in zip(vectors, products):
+            terms = vector.take(self._columns)
+            terms *= self._totals
+            product[self._rows] = np.add.reduceat(terms, self._starts)
+        return products
+
+
+class _Packed:
+    """The same matrix left in Spark. Its sums are stored as binary blocks, so no product reads them row by row.
+
+    The tasks' shares of a product are added up by a shuffle unless they hold at most ``max_collected`` numbers in all.
+    """
+
+    def __init__(self, sums: DataFrame, count: int, max_collected: int):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([[column.tobytes()] for column in _columns(batch)], batch.schema.names)
+
+        self._tasks, self._max_collected = math.ceil(count / SUMS_PER_TASK), max_collected
+        self._blocks = materialize(sums.mapInArrow(pack, "i binary, j binary, total binary").repartition(self._tasks))
+
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products = np.zeros(vectors.shape)
+            for block in (block for batch in batches for block in zip(*batch.columns)):
+                i, j, totals = (np.frombuffer(part.as_buffer(), kind) for part, kind in zip(block, ("i4", "i4", "f8")))
+                for vector, product in zip(vectors, products):
+                    np.add.at(product, i, totals * vector.take(j))
+                    np.add.at(product, j, totals * vector.take(i))
+            yield pa.record_batch({"place": np.flatnonzero(products), "value": products[products != 0]})
+
+        shares = self._blocks.mapInArrow(per_task, "place bigint, value double")
+        if self._tasks * vectors.size > self._max_collected:
+            shares = shares.groupBy("place").sum("value")
+        return np.bincount(*_columns(shares.toArrow()), vectors.size).reshape(vectors.shape)
 
 
 def _product_sums(rows: DataFrame, dense: Sequence[str], cells: str) -> DataFrame:
@@ -129,15 +165,3 @@ def _product_sums(rows: DataFrame, dense: Sequence[str], cells: str) -> DataFram
 
 def _columns(sums: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [column.to_numpy() for column in sums.columns]
-
-
-def _product_in_tasks(above: DataFrame, vector: np.ndarray) -> np.ndarray:
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(len(vector))
-        for i, j, totals in map(_columns, batches):
-            np.add.at(product, i, totals * vector[j])
-            np.add.at(product, j, totals * vector[i])
-        yield pa.record_batch({"place": np.flatnonzero(product), "value": product[product != 0]})
-
-    summed = above.mapInArrow(per_task, "place bigint, value double").groupBy("place").sum("value").toArrow()
-    return np.bincount(*_columns(summed), len(vector))

@@ -58,7 +58,7 @@ def sparse_axes(rows: SparseMoments, count: int) -> PrincipalAxes:
     space = np.random.default_rng(SEED).standard_normal((len(rows.mean), block))
     for _ in range(MAX_STEPS // (3 * block)):
         basis = np.linalg.qr(space).Q
-        images = np.column_stack([rows.times(vector) for vector in basis.T])
+        images = rows.times(np.ascontiguousarray(basis.T)).T
         values, mixes = (part[..., ::-1][..., :block] for part in np.linalg.eigh(basis.T @ images))
         axes = basis @ mixes
         residuals = images @ mixes - axes * values
