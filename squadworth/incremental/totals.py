@@ -2,7 +2,8 @@
 
 A file that goes was either archived, and its facts still count, or rewritten, and they now arrive in other files.
 Each of its sums remembers the digest of one fact, its witness. The file was rewritten if most of its witnesses turn up
-again. Either way a file counts whole or not at all.
+again, and archived if hardly any do. Either way it counts whole or not at all. Anything in between is an error, since
+keeping its sums would count the facts that came back twice, and retracting them would lose the others.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from squadworth.sources.store import StoredTable
 INTAKE = [FILE, "taken"]
 # When the first appearance, the first valuation and the last fact were stamped.
 STAMPS = ("min(played_at) AS played_at", "min(valued_at) AS valued_at", f"max({LOADED_AT}) AS {LOADED_AT}")
+# One of an archived file's witnesses, or this share of them, may turn up again as rows that were really sent twice.
+REPEATED_SHARE = 0.05
 
 
 class RunningTotals:
@@ -97,8 +100,15 @@ class RunningTotals:
             return departed.limit(0)
         suspects = materialize(lookup_join(departed, recent, INTAKE, "left_semi"))
         heard = suspects.join(facts.selectExpr("witness", "true AS is_back").distinct(), "witness", "left")
-        votes = heard.groupBy(*INTAKE).agg(F.expr("2 * count(is_back) >= count(*) AS is_rewritten"))
-        return lookup_join(suspects, materialize(votes.where("is_rewritten")), INTAKE, "left_semi")
+        is_rewritten = F.expr("2 * count(is_back) >= count(*) AS is_rewritten")
+        is_archived = F.expr(f"count(is_back) <= greatest(1, {REPEATED_SHARE} * count(*)) AS is_archived")
+        votes = materialize(heard.groupBy(*INTAKE).agg(is_rewritten, is_archived))
+        if unclear := votes.where("NOT is_rewritten AND NOT is_archived").count():
+            raise ValueError(
+                f"new files repeat only a part of {unclear} removed fact file(s): supply the rest of their facts, "
+                "leave the repeated ones out, or use follow_deletions to count just the present files"
+            )
+        return lookup_join(suspects, votes.where("is_rewritten"), INTAKE, "left_semi")
 
 
 def _arrived_facts(ledger: FileLedger, sources: Sources, after: int) -> DataFrame:

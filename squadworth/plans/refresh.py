@@ -27,7 +27,8 @@ def refresh_player_year_features(
     If ``refreshed_features`` doesn't exist yet, it is first built from the facts loaded before ``since``.
     ``change_type`` says whether the facts loaded from then on ``inserted``, ``updated`` or ``kept`` a row.
     A fact file that is moved or rewritten counts once. A Parquet file that is just removed counts on as archived,
-    unless ``follow_deletions`` takes its facts back.
+    unless ``follow_deletions`` takes its facts back. If new files repeat only a part of a removed one, the job stops
+    with the table unchanged rather than count that part twice.
     """
     start, stamps = F.lit(since).cast("timestamp_ntz"), ("greatest(played_at, valued_at) AS complete_at", LOADED_AT)
     follow_deletions = follow_deletions or not all(may_be_archived(spark, source_dir, name) for name in FACTS)

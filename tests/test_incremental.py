@@ -96,6 +96,22 @@ def test_a_refresh_takes_back_rewritten_files_and_on_request_deleted_ones(spark,
     assert goals(str(folder), follow_deletions=True) == {1: 11, 2: 1, 3: 1}
 
 
+def test_a_file_that_comes_back_in_part_stops_the_refresh_until_it_is_mended(spark, folder, tmp_path):
+    outputs, years = Outputs(spark, str(tmp_path / "out")), range(2020, 2010, -1)
+    history, new = [played(1, 2, date=f"{year}-01-01") for year in years], played(10, 3)
+
+    def goals_after(export, facts):
+        arrive(tmp_path / export, "appearances", facts)
+        refreshed = refresh.refresh_player_year_features(spark, f"{tmp_path / export},{folder}", outputs.path)
+        return rows_of(refreshed, "goals")
+
+    assert goals_after("first", history) == [(1,)]
+    with pytest.raises(ValueError, match="only a part of 1 removed"):
+        goals_after("overlapping", [*history[:3], new])
+    assert rows_of(outputs.read(refresh.FEATURE_TABLE), "goals") == [(1,)]
+    assert goals_after("mended", [new]) == [(11,)]
+
+
 def test_batch_jobs_and_streams_follow_the_gate(spark, folder, tmp_path):
     gated = Outputs(spark, str(tmp_path / "gated"))
 
