@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 
-from squadworth.llm.page_tree import Counts, Node, path_to_body, with_descendants
+from squadworth.llm.page_tree import HEADINGS, Counts, Node, path_to_body, with_descendants
 
 # Elements, ARIA roles, and words in class names and ids, with which pages mark what isn't their article.
 FURNITURE_TAGS = frozenset("aside footer form menu nav search".split())
@@ -21,6 +22,8 @@ ARTICLE_WORDS = frozenset("article entry main post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A longer name is rather a heading turned into an anchor.
 LONGEST_NAME = 3
+# Ids that mark readers' threads even where they spell a heading.
+THREAD_IDS = ("comments", "replies")
 
 # So many links that make up so much of a node's text are a menu, whatever they are called.
 MENU_LINKS, MENU_SHARE = 3, 0.8
@@ -32,15 +35,16 @@ TITLE_TAGS = ("h1", "h2", "h3")
 def furniture_of(nodes: list[Node], counts: dict[Node, Counts]) -> set[Node]:
     """Menus, marked elements and all that is in them. A mark doesn't hold for a wrapper around the whole article."""
     in_article = with_descendants({node for node in nodes if node.tag in ("article", "main")}, nodes)
-    wrappers = _holders("main", nodes) | {node for node in _holders("h1", nodes) if _holds_most(node, counts, nodes[0])}
+    anchors = _anchors(nodes)
 
     def is_menu(node: Node) -> bool:
         own = counts[node]
         is_linked = own.link_tags >= MENU_LINKS and own.link_characters >= MENU_SHARE * own.characters
         return is_linked and not _holds_most(node, counts, nodes[0])
 
-    found = {node for node in nodes[1:] if is_menu(node) or _is_marked(node, node in in_article)}
-    return with_descendants(found - wrappers, nodes)
+    menus = {node for node in nodes[1:] if node.tag == "nav" or is_menu(node)}
+    marked = {node for node in nodes[1:] if _is_marked(node, node in in_article, node in anchors)}
+    return with_descendants((menus | marked) - _wrappers(nodes, counts, menus), nodes)
 
 
 def likely_comments(nodes: list[Node], counts: dict[Node, Counts]) -> set[Node]:
@@ -57,27 +61,63 @@ def likely_comments(nodes: list[Node], counts: dict[Node, Counts]) -> set[Node]:
     return with_descendants({post for post in posts if titled or not _holds_most(post, counts, nodes[0])}, nodes)
 
 
+def _wrappers(nodes: list[Node], counts: dict[Node, Counts], menus: set[Node]) -> set[Node]:
+    """What holds ``main``, or most of the text and a sign of the article.
+
+    Such signs are the headline, the page's only ``article`` if that has a title, and, within a form, a menu.
+    """
+    articles = {node for node in nodes if node.tag == "article"}
+    sole_article = articles & _holders("h2", nodes) if len(articles) == 1 else ()
+    page_forms = {node for node in _with_ancestors(menus) - menus if node.tag == "form"}
+    likely = _holders("h1", nodes) | _with_ancestors(sole_article) | page_forms
+    return _holders("main", nodes) | {node for node in likely if _holds_most(node, counts, nodes[0])}
+
+
+def _anchors(nodes: list[Node]) -> set[Node]:
+    """Headings and sections whose id merely spells their title, as in "related-work", and so marks nothing.
+
+    The page must show that habit in another heading or section too, whose id doesn't read like furniture.
+    """
+    headings = {run.parent: run.text for run in reversed(nodes) if run.text and run.parent.tag in HEADINGS}
+    sections = {heading.parent: title for heading, title in headings.items() if heading.parent.tag == "section"}
+    anchors = set()
+    for titles in (headings, sections):
+        ids = {node: _words(node.attributes.get("id", "")) for node in titles}
+        spelled = {node: words for node, words in ids.items() if words and words == _words(titles[node])}
+        if any(map(FURNITURE_WORDS.isdisjoint, spelled.values())):
+            anchors |= {node for node in spelled if node.attributes["id"].lower() not in THREAD_IDS}
+    return anchors
+
+
 def _holders(tag: str, nodes: list[Node]) -> set[Node]:
     """The elements of that tag and all around them."""
-    holders = set()
-    for node in nodes:
-        for outer in path_to_body(node) if node.tag == tag else ():
-            if outer in holders:
+    return _with_ancestors(node for node in nodes if node.tag == tag)
+
+
+def _with_ancestors(inner: Iterable[Node]) -> set[Node]:
+    found = set()
+    for node in inner:
+        for outer in path_to_body(node):
+            if outer in found:
                 break
-            holders.add(outer)
-    return holders
+            found.add(outer)
+    return found
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in NAME_WORD.findall(name)]
 
 
 def _holds_most(node: Node, counts: dict[Node, Counts], body: Node) -> bool:
     return 2 * counts[node].plain_characters > counts[body].plain_characters
 
 
-def _is_marked(node: Node, in_article: bool) -> bool:
+def _is_marked(node: Node, in_article: bool, is_anchor: bool) -> bool:
     """A header is furniture only if it is the page's rather than the article's."""
     if node.tag in FURNITURE_TAGS or node.attributes.get("role") in FURNITURE_ROLES:
         return True
-    names = f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}".split()
-    names = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
+    own_id = "" if is_anchor else node.attributes.get("id", "")
+    names = map(_words, f"{node.attributes.get('class', '')} {own_id}".split())
     words = {word for name in names if len(name) <= LONGEST_NAME and MODIFIERS.isdisjoint(name[:1]) for word in name}
     is_header = node.tag == "header" or "header" in words
     return bool(words & FURNITURE_WORDS) or (is_header and not in_article and not words & ARTICLE_WORDS)
