@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 from dataclasses import dataclass
 from itertools import batched
@@ -13,16 +14,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from squadworth.llm.batches import segments
 from squadworth.llm.piece_model import SPACE_MARK
 
 CACHE_BYTES = 2**25
-WORDS_PER_CALL = 1024
+WORDS_PER_CALL = 64
 SPACE = ord(" ")
 ID_LISTS = pa.list_(pa.int32())
 # The bytes that a byte-level vocabulary writes as themselves. It writes the others as the characters from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# A plain word is Latin letters with at most one mark after them, on one line or several.
+PLAIN_LINE = "[A-Za-zÀ-ÖØ-öø-ɏ]+[.,;:!?]?"
+PLAIN_WORD = f"^ {PLAIN_LINE}(\n{PLAIN_LINE})*$"
+# The bytes on either side of a place where the byte-level split pattern cuts a run of plain words.
+ACROSS_A_CUT = re.compile(rb"([A-Za-z]|(^|[\xc3-\xc9])[\x80-\xbf])[.,;:!? \n]|[.,;:!?][ \n]|\n[A-Za-z\xc3-\xc9]")
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,8 @@ def read_tokenizer_pair(byte_level_path: str | Path, piece_model_path: str | Pat
     splitter = settings.get("pre_tokenizer") or {}
     if settings.get("normalizer") or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
         raise ValueError(f"{byte_level_path} must have no normalizer and the byte-level split pattern")
+    if settings["model"].get("type", "BPE") != "BPE":
+        raise ValueError(f"{byte_level_path} must hold a byte-pair model")
     if any(b" " in piece.lstrip(b" ") for piece in pieces):
         raise ValueError(f"{piece_model_path} must have no piece that spans two words")
     spellings = pa.array(_byte_level_spellings(Tokenizer.from_str(byte_level_json))), pa.array(pieces)
@@ -51,7 +60,8 @@ class PairEncoder:
     """Encodes batches of texts within one task: A gets a space before each text, and B adds its own.
 
     Neither tokenizer looks across the start of a lone space, so texts are cut there into words, and each different
-    word is encoded once.
+    word is encoded once. Most of A's time goes into its split pattern. Plain words are merged without it, in runs,
+    which gives the same ids as long as no entry of the vocabulary reaches across one of its cuts.
     """
 
     def __init__(self, pair: TokenizerPair):
@@ -60,6 +70,9 @@ class PairEncoder:
         self._a.encode_special_tokens = True
         self._a.no_truncation()
         self._a.no_padding()
+        self._a_of_runs = Tokenizer(self._a.model)
+        must_cut = self._a.model.ignore_merges or any(map(ACROSS_A_CUT.search, _listed(pair.spellings[0])))
+        self._a_of_runs.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=must_cut)
         self._b = SentencePieceProcessor(model_proto=pair.piece_model)
         spaces = np.flatnonzero(np.strings.isspace(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")))
         self._may_end_space = np.isin(np.arange(256), [chr(code).encode()[-1] for code in spaces])
@@ -84,25 +97,46 @@ class PairEncoder:
         if self._known.nbytes > CACHE_BYTES:
             # The words that turned up first are mostly the common ones.
             self._known = self._known.take(np.arange(len(self._known) // 2))
-        places = pc.index_in(words, self._known["word"]).fill_null(-1).to_numpy()
+        # Arrow builds a hash table of its second argument, and the batch has far fewer words than the cache.
+        in_batch, places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         is_new, held = places < 0, len(self._known)
         self._known = pa.concat_tables([self._known, self._encode_words(words.filter(is_new))]).combine_chunks()
         return self._known.drop_columns("word").take(np.where(is_new, held + np.cumsum(is_new) - 1, places))
 
     def _encode_words(self, words: pa.Array) -> pa.Table:
-        plain, ids, counts = words.to_pylist(), [], [[0]]
-        for some in batched(plain, WORDS_PER_CALL):
-            encoding = self._a.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        a = pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), pa.array(ids, pa.int32()))
-        b = pa.array(self._b.encode([word[1:] for word in plain], num_threads=1), ID_LISTS)
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        a = pa.concat_arrays([self._encode_runs(words.filter(is_plain)), self._encode_each(words.filter(~is_plain))])
+        a = a.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
+        b = pa.array(self._b.encode([word[1:] for word in _listed(words)], num_threads=1), ID_LISTS)
         a_is_exact, b_is_exact = (
             pc.equal(pc.binary_join(pa.ListArray.from_arrays(side.offsets, spellings.take(side.values)), b""), words)
             for side, spellings in zip((a, b), self._spellings)
         )
         return pa.table({"word": words, "a": a, "b": b, "exact": pc.and_(a_is_exact, b_is_exact)})
 
+    def _encode_runs(self, plain_words: pa.Array) -> pa.ListArray:
+        """A's ids of each word. Only its first one stands for bytes that begin with a space."""
+        ids = []
+        for some in batched(_listed(plain_words), WORDS_PER_CALL):
+            ids += self._a_of_runs.encode("".join(some), add_special_tokens=False).ids
+        ids = pa.array(ids, pa.int32())
+        firsts = np.flatnonzero(pc.starts_with(self._spellings[0], " ").take(ids))
+        return pa.ListArray.from_arrays(np.append(firsts, len(ids)), ids)
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        ids, counts = [], [[0]]
+        for some in batched(_listed(words), WORDS_PER_CALL):
+            encoding = self._a.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
+        return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), pa.array(ids, pa.int32()))
+
+
+def _listed(strings: pa.Array) -> list:
+    """Many times faster than ``to_pylist``, which makes an Arrow scalar of each."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
 
 def _byte_level_spellings(tokenizer: Tokenizer) -> list[bytes]:
     moved = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), 0x100))

@@ -13,6 +13,8 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from squadworth.llm import jobs, tokenizer_pair
 from squadworth.llm.token_alignment import align_tokens, count_id_pairs, group_numbers, score_links
@@ -131,3 +133,20 @@ def test_an_empty_table_has_no_links(spark):
 def test_a_tokenizer_that_alters_its_text_is_refused():
     with pytest.raises(ValueError, match="no normalizer"):
         read_tokenizer_pair(FOLDER / "word_bpe_49k.json", FOLDER / jobs.STANDARD_VOCABULARY)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.from_regex(tokenizer_pair.PLAIN_WORD, fullmatch=True), min_size=1, max_size=6))
+def test_plain_words_get_the_same_ids_without_the_split_pattern(encoder, tokens_of, words):
+    text = "".join(words)[1:]
+    assert encoder.encode(pa.array([text]))[0].to_pylist() == [[token for token, _ in tokens_of(text)[0]]]
+
+
+def test_an_entry_that_reaches_across_a_cut_is_never_used(tmp_path):
+    entries = [*sorted(ByteLevel.alphabet()), "a."]
+    tokenizer = Tokenizer(BPE({entry: at for at, entry in enumerate(entries)}, [("a", ".")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "a.json"))
+    pair = read_tokenizer_pair(tmp_path / "a.json", FOLDER / jobs.STANDARD_VOCABULARY)
+    found, _ = PairEncoder(pair).encode(pa.array(["a."]))
+    assert [entries[at] for at in found[0].as_py()] == ["Ġ", "a", "."]
