@@ -6,10 +6,13 @@
    and a semi-join keeps the entries that have a partner passing the length, positional and bitmap filters.
 4. The few lines that are left get their tokens back, and candidates are verified on them.
 
-The holders of a crowded token, such as a word of a template, are never simply paired up. The smaller of two similar
-lines has their first common token in a shorter prefix, its index prefix. Each holder first meets two earlier lines that
-have it there, which settles most near copies. For the rest, the length and positional filters rule out whole groups of
-one size and position, and only the groups that remain are searched, in tiles.
+The smaller of two similar lines has their first common token in a shorter prefix, its index prefix. Each holder of a
+crowded token first meets two earlier lines that have it there, which settles most near copies. Holders that outnumber
+a tile, such as those of a word of a template, are never simply paired up: the length and positional filters rule out
+whole groups of one size and position, and only the groups that remain are searched, in tiles.
+
+The codes, the prefix entries and the shuffled texts are each about as large as the corpus. So each large table is
+removed after its last use, and the prefixes are screened in passes.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadworth.llm.expressions import fingerprint, has_word, named, word_hashes
-from squadworth.llm.scratch import configured, written
-from squadworth.operators.joins import salted_join
+from squadworth.llm.scratch import configured, temporary_tables, written
+from squadworth.operators.columns import stack
+from squadworth.operators.joins import lookup_join, salted_join
 from squadworth.operators.ranking import first_per_key
 
 COUNT_BUCKETS, BUCKETS_PER_ROW = 2**18, 2**9
@@ -42,6 +46,7 @@ CODES = f"transform(tokens, token -> int(shiftright(token, {64 - CODE_BITS})))"
 # for all codes and, in lines too long for that, 64 for the lower half of them. Pairing has 64 for each quarter.
 SHORT_LINE_TOKENS = 80
 QUARTERS = range(4)
+SCREENING_PASSES = 3
 HOLDER = f"struct(place, line, size, position, {', '.join(f'quarter_{at}' for at in QUARTERS)})"
 # A token with more holders than may all meet at once is crowded.
 FEW_HOLDERS = 16
@@ -67,6 +72,10 @@ class Similarity:
         """The classes in which a line must appear. Two lines meet in the class of the smaller one."""
         return f"sequence({_size_class(self.smallest_partner())}, {_size_class('size')})"
 
+    def longest_prefix(self) -> str:
+        """The most tokens that a line shows in any size class."""
+        return f"int(size - {self.smallest_partner()} + 1 + size DIV {TOKENS_PER_EXTRA_MATCH})"
+
     def prefix_length(self) -> str:
         """How many of its rarest tokens a line must show in a ``size_class`` to meet every similar line there."""
         partner = f"greatest({self.smallest_partner()}, shiftleft(1L, size_class - 1))"
@@ -118,7 +127,7 @@ def dedup_lines(
     ``drop_wordless`` drops those that are left without a word. A null text stays null and has no lines. A null id
     comes first. Repeated rows are one document and get the same result; different texts of one id are ordered by a
     hash. Texts and lines count whole however long they are, and an empty table gives an empty result. A token that
-    ``hot_lines`` lines hold may skip step 3 and is searched in tiles of that size, which never affects the result.
+    ``hot_lines`` prefixes hold may skip step 3 and is searched in tiles of that size, which never affects the result.
     """
     if not 0.1 <= threshold <= 1:
         raise ValueError("threshold must lie between 0.1 and 1")
@@ -130,12 +139,20 @@ def dedup_lines(
     )
     split = F.split(F.col("row")[text_column], "\n")
     lines = keyed.select("document", F.posexplode(split).alias("line_no", "text")).where(has_word(F.col("text")))
-    firsts = written(_first_of_equal_lines(lines), compressible=False)
-    screened = written(_screen(firsts, similarity, hot_lines))
-    with configured(documents.sparkSession, WHILE_VERIFYING):
-        suspects = written(_fetch_tokens(firsts.join(screened, "line", "left_semi"), keyed, split), compressible=False)
-        repeats = _verified_repeats(screened, suspects, similarity, hot_lines)
-    survivors = firsts.join(repeats.hint("shuffle_hash"), "line", "left_anti")
+    spark = documents.sparkSession
+    with temporary_tables(spark) as until_verified:
+        with temporary_tables(spark) as until_screened:
+            with temporary_tables(spark) as until_ranked:
+                firsts = until_ranked(_first_of_equal_lines(lines), compressible=False)
+                levels = _frequency_levels(firsts)
+                prefixes = until_screened(_prefixes(firsts, similarity, levels), compressible=False)
+                places = written(firsts.drop("codes"), compressible=False)
+            screened = stack([until_verified(part) for part in _screen(prefixes, similarity, levels, hot_lines)])
+        with configured(spark, WHILE_VERIFYING):
+            wanted = places.join(screened, "line", "left_semi")
+            suspects = until_verified(_fetch_tokens(wanted, keyed, split), compressible=False)
+            repeats = _verified_repeats(screened, suspects, similarity, hot_lines)
+    survivors = places.join(repeats.hint("shuffle_hash"), "line", "left_anti")
     return _rewritten(keyed, survivors, text_column, "inner" if drop_wordless else "left")
 
 
@@ -166,8 +183,8 @@ def _frequency_levels(firsts: DataFrame) -> bytes:
     return bytes(levels)
 
 
-def _prefix_entries(firsts: DataFrame, similarity: Similarity, levels: bytes) -> DataFrame:
-    """An entry per line, size class and ``position`` in the prefix. Its ``token`` packs level, code and class."""
+def _prefixes(firsts: DataFrame, similarity: Similarity, levels: bytes) -> DataFrame:
+    """Each line's ``size``, its bitmaps and its ``rarest`` codes, each packed with its level."""
     # Spark folds this into one constant array, where a list would become an expression per element.
     level_of = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
@@ -176,29 +193,46 @@ def _prefix_entries(firsts: DataFrame, similarity: Similarity, levels: bytes) ->
         return F.coalesce(F.shiftleft(level_of[_bucket(code)], CODE_BITS) + code, F.lit(0))
 
     lower_half = f"if(size(codes) > {SHORT_LINE_TOKENS}, {_bitmap('code < 0')}, 0L) AS lower_half"
+    lines = firsts.selectExpr("line", "size(codes) AS size", "codes", f"{_bitmap('true')} AS bitmap", lower_half)
+    rarest = F.slice(F.sort_array(F.transform("codes", ranked)), 1, F.expr(similarity.longest_prefix()))
+    return lines.withColumn("rarest", rarest).drop("codes")
+
+
+def _prefix_entries(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """An entry per line, size class and ``position`` in the prefix. Its ``token`` packs level, code and class."""
     # Columns that are known not to be null spare the screening a check for each pair.
-    filled = ("coalesce(line, 0L) AS line", "coalesce(size(codes), 0) AS size")
-    lines = firsts.selectExpr(*filled, "codes", f"{_bitmap('true')} AS bitmap", lower_half)
-    prefix = f"slice(by_rarity, 1, {similarity.prefix_length()})"
-    token = f"shiftleft(ranked_code, {CLASS_BITS}) + size_class AS token"
+    filled = (f"coalesce({name}, 0) AS {name}" for name in ("line", "size", "bitmap", "lower_half"))
+    token = f"coalesce(shiftleft(ranked_code, {CLASS_BITS}) + size_class, 0) AS token"
     return (
-        lines.withColumn("by_rarity", F.sort_array(F.transform("codes", ranked)))
-        .selectExpr("*", f"explode({similarity.size_classes()}) AS size_class")
-        .selectExpr("*", f"posexplode({prefix}) AS (position, ranked_code)")
-        .selectExpr("line", "size", "bitmap", "lower_half", "position", token)
+        prefixes.selectExpr("*", f"explode({similarity.size_classes()}) AS size_class")
+        .selectExpr("*", f"posexplode(slice(rarest, 1, {similarity.prefix_length()})) AS (position, ranked_code)")
+        .selectExpr(*filled, "position", token)
     )
 
 
-def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFrame:
-    """The prefix entries that have a plausible partner.
+def _screen(prefixes: DataFrame, similarity: Similarity, levels: bytes, hot_lines: int) -> list[DataFrame]:
+    """The prefix entries that have a plausible partner, in parts that can be computed one after the other.
 
-    Entries of a hot token are keyed by their line instead and meet themselves, so they all pass and never crowd a task.
+    The entries of a hot token all pass, so they never crowd a task. Only prefixes count towards that: as a corpus
+    grows, ever more words become frequent in it, but they are seldom among the rarest of a line.
     """
-    levels = _frequency_levels(firsts)
-    entries = _prefix_entries(firsts, similarity, levels)
     hot_level = max(int(LEVELS_PER_DOUBLING * math.log2(hot_lines)), median_low(levels) + 2 * LEVELS_PER_DOUBLING)
-    first_hot = ((hot_level << CODE_BITS) - 2 ** (CODE_BITS - 1)) << CLASS_BITS
-    x_key, y_key = (f"if({side}.token < {first_hot}, {side}.token, ~{side}.line)" for side in "xy")
+    first_frequent = (hot_level << CODE_BITS) - 2 ** (CODE_BITS - 1)
+    holders = prefixes.where(f"try_element_at(rarest, -1) >= {first_frequent}")
+    frequent = _prefix_entries(holders, similarity).where(f"token >= {first_frequent << CLASS_BITS}")
+    counts = frequent.groupBy("token").count()
+    hot = written(counts.where(F.col("count") >= 2 ** (hot_level / LEVELS_PER_DOUBLING)).select("token"))
+    entries, parts = _prefix_entries(prefixes, similarity), []
+    if not hot.isEmpty():
+        parts.append(lookup_join(frequent, hot, ["token"], "left_semi"))
+        entries = lookup_join(entries, hot, ["token"], "left_anti")
+    pass_no = F.pmod(F.shiftright("token", CLASS_BITS), SCREENING_PASSES)
+    parts += [_partnered(entries.where(pass_no == at), similarity) for at in range(SCREENING_PASSES)]
+    return [part.select("line", "position", "token") for part in parts]
+
+
+def _partnered(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that pass the length, positional and bitmap filters with another of the same token."""
     in_all, in_lower = "x.bitmap ^ y.bitmap", "x.lower_half ^ y.lower_half"
     by_halves = f"bit_count({in_lower}) + bit_count({in_all} ^ {in_lower})"
     differing = f"if(least(x.size, y.size) > {SHORT_LINE_TOKENS}, {by_halves}, bit_count({in_all}))"
@@ -206,9 +240,8 @@ def _screen(firsts: DataFrame, similarity: Similarity, hot_lines: int) -> DataFr
     plausible = f"x.line != y.line AND {similarity.plausible(differing)} AND {in_own_class}"
     # Nearly all pairs fail the first and cheapest test.
     is_partner = f"{similarity.tolerates(f'bit_count({in_all})')} AND {plausible}"
-    condition = F.expr(f"{x_key} = {y_key} AND ({is_partner} OR x.token >= {first_hot})")
-    partnered = entries.alias("x").join(entries.alias("y").hint("merge"), condition, "left_semi")
-    return partnered.select("line", "position", "token")
+    condition = F.expr(f"x.token = y.token AND {is_partner}")
+    return entries.alias("x").join(entries.alias("y").hint("merge"), condition, "left_semi")
 
 
 def _fetch_tokens(wanted: DataFrame, keyed: DataFrame, split: Column) -> DataFrame:
@@ -226,19 +259,25 @@ def _fetch_tokens(wanted: DataFrame, keyed: DataFrame, split: Column) -> DataFra
 
 
 def _verified_repeats(screened: DataFrame, suspects: DataFrame, similarity: Similarity, tile_lines: int) -> DataFrame:
-    """Each ``line`` that is similar to an earlier one. The first pass only spares the second one work."""
+    """Each ``line`` that is similar to an earlier one. The first pass only spares the second one work.
+
+    Holders that fit into a tile are filtered as they meet. Their groups are so small that listing the visits to them
+    would store nearly a row per pair. The result no longer reads the arguments.
+    """
     crowds = written(screened.groupBy("token").count().where(f"count > {FEW_HOLDERS}"))
     counted = salted_join(screened, crowds, ["token"], "left", key_counts=crowds)
     entries = written(counted.join(suspects.drop("tokens"), "line"), compressible=False)
-    scarce, crowded = entries.where("count IS NULL"), entries.where("count IS NOT NULL")
+    crowded, is_tiled = entries.where("count IS NOT NULL"), F.expr(f"coalesce(count, 0) > {tile_lines}")
+    tiled, untiled = entries.where(is_tiled), entries.where(~is_tiled)
     likely = _plausible(_likely_partners(crowded, similarity, tile_lines), similarity)
     settled = written(_verified(likely.distinct(), suspects, similarity))
 
     def probes(rows: DataFrame) -> DataFrame:
         return rows.join(settled, "line", "left_anti").selectExpr("token", f"{HOLDER} AS x")
 
-    met = probes(scarce).join(scarce.selectExpr("token", f"{HOLDER} AS y"), "token").select("x", "y")
-    met = met.union(_meet_in_groups(probes(crowded), crowded, crowds, similarity, tile_lines))
+    met = probes(untiled).join(untiled.selectExpr("token", f"{HOLDER} AS y"), "token").select("x", "y")
+    if not crowds.where(is_tiled).isEmpty():
+        met = met.union(_meet_in_groups(probes(tiled), tiled, crowds, similarity, tile_lines))
     pairs = _plausible(met, similarity).groupBy("later", "earlier", "extra").count().where("count > extra")
     return settled.union(written(_verified(pairs, suspects, similarity)))
 

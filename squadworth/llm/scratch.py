@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from squadworth.runtime import shared_folder
+from squadworth.sources.files import Folder
 
 WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -28,8 +30,19 @@ def written(rows: DataFrame, *, compressible: bool = True) -> DataFrame:
     complete, so a job of many steps needs local disk only for its largest step. A table that consists of
     hashes isn't ``compressible``, and is written faster without the attempt.
     """
+    return _written_under(shared_folder(rows.sparkSession), rows, compressible=compressible)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A function like ``written`` whose tables are removed after the block. Nothing may read them later."""
+    with Folder(spark, shared_folder(spark)).temporary_folder() as folder:
+        yield partial(_written_under, folder)
+
+
+def _written_under(folder: str, rows: DataFrame, *, compressible: bool = True) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{folder}/table-{uuid.uuid4().hex}"
     with configured(spark, WHILE_WRITING):
         rows.write.options(**({} if compressible else AS_IT_IS)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

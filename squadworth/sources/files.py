@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,3 +69,14 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer created {self._child(name).toString()} first")
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """The path of a new folder of random name, which is removed after the block."""
+        own = self._child(f"temporary-{uuid.uuid4().hex}")
+        if self._system.exists(own) or not self._system.mkdirs(own):
+            raise OSError(f"can't create {own.toString()}")
+        try:
+            yield own.toString()
+        finally:
+            self._system.delete(own, True)

@@ -2,10 +2,14 @@
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from squadworth.runtime import shared_folder
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
@@ -56,3 +60,8 @@ def classes_by_brute_force(ids, are_linked):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scratch_files(spark):
+    """The Parquet files in the session's shared folder."""
+    return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*.parquet"))

@@ -11,7 +11,7 @@ import pytest
 from squadworth.llm import jobs, line_dedup
 from squadworth.llm.line_dedup import dedup_lines
 from tests.compare import rows_of
-from tests.llm.support import edited, made_up_words, words_of, write_documents
+from tests.llm.support import edited, made_up_words, scratch_files, words_of, write_documents
 
 SCHEMA = "doc_id long, text string"
 
@@ -85,6 +85,24 @@ def test_templated_lines_are_not_paired_up(spark, monkeypatch):
     assert sum(met.count() for met in meetings) < 20 * len(rows)
 
 
+def test_frequent_words_make_no_suspects_and_little_is_left_on_disk(spark, monkeypatch):
+    """Each shared word is in 101 lines, but only in the prefix of the one that has no other word."""
+    wanted, fetch = [], line_dedup._fetch_tokens
+
+    def counting_fetch(lines, *others):
+        wanted.append(lines.count())
+        return fetch(lines, *others)
+
+    monkeypatch.setattr(line_dedup, "_fetch_tokens", counting_fetch)
+    rows = templated(100, lambda at: 40) + list(enumerate(made_up_words(40, 1), 100))
+    before = scratch_files(spark)
+    found = dedup_lines(spark.createDataFrame(rows, SCHEMA), hot_lines=64)
+    assert rows_of(found) == brute_force(rows, 0.8)
+    assert wanted == [0]
+    left = spark.read.option("mergeSchema", True).parquet(*map(str, scratch_files(spark) - before))
+    assert not {"codes", "rarest", "tokens"} & set(left.columns)
+
+
 def test_job_matches_brute_force(spark, tmp_path, sample_documents):
     rows = [(row["doc_id"], row["text"]) for row in sample_documents[:400]]
     folder = write_documents(tmp_path, [(*row, None, None) for row in rows])
