@@ -15,7 +15,7 @@ from squadworth.operators.columns import stack
 from squadworth.operators.facts import MEAN_VALUE, PLAYED, daily_values, dated_appearances, dated_valuations, summed
 from squadworth.operators.joins import lookup_join, salted_join
 from squadworth.operators.panel import join_clubs
-from squadworth.runtime import materialize
+from squadworth.runtime import materialize, partition_count
 
 FORM_DAYS = 365
 HISTORY_COLUMNS = ("previous_value", "previous_goals", "previous_minutes", "career_goals", "career_minutes")
@@ -138,24 +138,39 @@ def fixtures(appearances: DataFrame, clubs: DataFrame) -> DataFrame:
 def opposition_faced(appearances: DataFrame, clubs: DataFrame) -> DataFrame:
     """Per player and year: how many opponents they met, how strong these were, and goals against stronger ones.
 
-    A game is reduced to one row before it meets its appearances, so they are never paired with each other.
+    A game is reduced to one row before it meets its appearances, so they are never paired with each other. Few
+    appearances share player, year and opponent, so the number of tasks follows the number of appearances.
     """
     lines = appearances.where("game_id IS NOT NULL AND player_club_id IS NOT NULL").select(
         "game_id", "player_club_id", "player_id", "date", "goals"
     )
-    games = materialize(fixtures(lines, clubs))
-    met = dated_appearances(salted_join(lines, games.where("usable"), ["game_id"], key_counts=games)).selectExpr(
+    games, partitions = materialize(fixtures(lines, clubs)), partition_count(appearances)
+    dated = dated_appearances(lines).drop("date", "day")
+    met = salted_join(dated, games.where("usable"), ["game_id"], key_counts=games, partitions=partitions).selectExpr(
         *KEY,
         "goals",
         "if(player_club_id = first_club, second_club, first_club) AS opponent",
         "if(player_club_id = first_club, second_strength, first_strength) AS strength",
         "if(player_club_id = first_club, first_strength, second_strength) AS own_strength",
     )
-    return met.groupBy(*KEY).agg(
-        F.expr("count(*) AS appearance_count"),
-        F.expr("count(DISTINCT opponent) AS opponent_count"),
-        F.expr("avg(strength) AS mean_opponent_strength"),
-        F.expr("coalesce(sum(if(strength > own_strength, goals, 0)), 0) AS goals_against_stronger"),
+    per_opponent = (
+        met.repartition(partitions, *KEY, "opponent")
+        .groupBy(*KEY, "opponent")
+        .agg(
+            F.expr("count(*) AS meetings"),
+            F.expr("sum(double(strength)) AS strength_sum"),
+            F.expr("sum(if(strength > own_strength, goals, 0)) AS goals"),
+        )
+    )
+    return (
+        per_opponent.repartition(partitions, *KEY)
+        .groupBy(*KEY)
+        .agg(
+            F.expr("coalesce(sum(meetings), 0) AS appearance_count"),
+            F.expr("count(*) AS opponent_count"),
+            F.expr("sum(strength_sum) / sum(meetings) AS mean_opponent_strength"),
+            F.expr("coalesce(sum(goals), 0) AS goals_against_stronger"),
+        )
     )
 
 

@@ -41,27 +41,35 @@ def salted_join(
     *,
     hot_rows: int = HOT_KEY_ROWS,
     key_counts: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti shuffle join that spreads each hot key of ``rows`` over many tasks.
 
     Spark's own skew handling doesn't apply when a side comes straight from an aggregation. Only the
     lookup rows of hot keys are copied. Which keys count as hot affects the balance, never the result.
     They are found in ``key_counts``, the ``count`` of rows per key, or else in a sample of the rows.
+    ``partitions`` sets the number of tasks, in place of the session's.
     """
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if partitions:
+            left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+        return left.join(right, on, how)
+
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
     if key_counts is None:
         fraction = min(1.0, SAMPLED_PER_HOT_KEY / hot_rows)
         key_counts, hot_rows = rows.select(*keys).sample(fraction, SEED).groupBy(*keys).count(), hot_rows * fraction
     hot = _hot_fingerprints(key_counts, fingerprint, hot_rows)
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return joined(rows, lookup, list(keys))
     is_hot = f"{fingerprint} IN ({', '.join(f'{value}L' for value in hot)})"
     salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     logger.info("spreading %d hot values of %s over %d salts", len(hot), ", ".join(keys), salts)
     # The partition number separates exact copies of a row, and unlike rand() it repeats on a retry.
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return joined(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def _hot_fingerprints(key_counts: DataFrame, fingerprint: str, hot_rows: float) -> list[int]:

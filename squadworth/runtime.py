@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,16 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.repartition(*key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def partition_count(*tables: DataFrame) -> int:
+    """How many partitions give each about ``ROWS_PER_TASK`` of the tables' rows at most, and every core some work.
+
+    The session's own number is fixed, and Spark merges partitions by their compressed size. Rows of a few ids take
+    some twenty times that size to sort or aggregate.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(table.count() for table in tables) / ROWS_PER_TASK))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at once, so that one's small stages don't leave the cluster idle."""
     actions = list(actions)

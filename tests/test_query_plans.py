@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from squadworth import runtime
 from squadworth.models.valuation import ValuationModel
 from squadworth.plans import exploration, features, history, ingest, quality, scoring
 from squadworth.plans.inputs import read_matrix, read_panel
@@ -82,3 +83,16 @@ def test_the_timeline_sample_shuffles_all_rows_only_once(spark, made_up_dir, pla
 def test_scoring_needs_no_shuffle(spark, made_up_dir, plan_of):
     model = ValuationModel.train(read_matrix(spark, made_up_dir))
     assert not re.search("Exchange|Python", plan_of(model.score(read_source(spark, made_up_dir, "new_players"))))
+
+
+@pytest.fixture
+def shuffle_sizes(plan_of, monkeypatch, many_partitions):
+    """The numbers of partitions of a plan's shuffles by player, where a task is to get a hundred rows."""
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    by_player = r"Exchange hashpartitioning\(player_id.*, (\d+)\), [A-Z_]+"
+    return lambda rows: [int(count) for count in re.findall(by_player, plan_of(rows))]
+
+
+def test_more_appearances_get_more_tasks_for_their_opponents(spark, made_up_dir, shuffle_sizes):
+    needed = read_source(spark, made_up_dir, "appearances").count() / 100
+    assert min(shuffle_sizes(history.opponent_strength_features(spark, made_up_dir))) >= needed > 8
