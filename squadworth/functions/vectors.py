@@ -7,6 +7,7 @@ NumPy then reads as a matrix without copying.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,3 +31,28 @@ def as_matrix(rows: pa.RecordBatch | pa.Table, column: str = VECTOR) -> np.ndarr
     if numbers.null_count:
         raise ValueError("the columns hold nulls; drop or fill those rows first")
     return numbers.to_numpy().reshape(len(rows), len(numbers) // max(len(rows), 1))
+
+
+class Packing(NamedTuple):
+    """Features that cross to NumPy as ``numbers`` and the ``slots`` of the few among many indicators that are 1.
+
+    Each column of ``slots`` holds an indicator's number from 1 to ``indicator_count``, or 0 for none.
+    """
+
+    numbers: Sequence[str]
+    slots: Sequence[str] = ()
+    indicator_count: int = 0
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that stand for the features."""
+        return [*self.numbers, *self.slots]
+
+    def unpack(self, block: np.ndarray) -> np.ndarray:
+        """A block that begins with ``columns``, with all the indicators in place of its slots."""
+        if not self.slots:
+            return block
+        start, end = len(self.numbers), len(self.columns)
+        indicators = np.zeros((len(block), 1 + self.indicator_count), bool)
+        np.put_along_axis(indicators, block[:, start:end].astype(np.intp), True, axis=1)
+        return np.hstack([block[:, :start], indicators[:, 1:], block[:, end:]])

@@ -9,6 +9,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 
 from squadworth.functions.sql_text import quoted
+from squadworth.functions.vectors import Packing
 from squadworth.layout import FEATURES, LABEL, PREDICTION
 from squadworth.models.linear import LinearModel, PrincipalAxes, Scaler, least_squares
 from squadworth.models.projection import with_scores
@@ -43,6 +44,9 @@ class Study:
 
     Scaling and principal axes come once from all training rows, outside the folds. Test rows are scaled
     by their ``own`` statistics, or by those of the ``train`` side, as ``scale_test_by`` says.
+
+    With a ``packing``, fits and errors read its few columns in place of a column per feature. Only the
+    methods that return a DataFrame or Column then need the features as columns.
     """
 
     def __init__(
@@ -52,13 +56,15 @@ class Study:
         label: str = LABEL,
         components: int = COMPONENTS,
         scale_test_by: str = OWN,
+        packing: Packing | None = None,
     ):
         if scale_test_by not in (OWN, TRAIN):
             raise ValueError(f"scale_test_by must be {OWN!r} or {TRAIN!r}, not {scale_test_by!r}")
         self.rows, self.features, self.label, self.components = rows, tuple(features), label, components
+        self._packing = packing or Packing(self.features)
 
         fold_columns = tuple(name for name in FOLD_COUNTS if name in rows.columns)
-        cells = collect_moments(rows, [*features, label], ["split", *fold_columns])
+        cells = collect_moments(rows, [*self._packing.columns, label], ["split", *fold_columns], self._packing.unpack)
         nothing = Moments.empty(len(features) + 1)
         train_cells = {key[1:]: cell for key, cell in cells.items() if key[0] == TRAIN}
         self.unscaled_test = sum((cell for key, cell in cells.items() if key[0] == TEST), nothing)
@@ -168,4 +174,5 @@ class Study:
         return compute_in_tasks(self.rows.sparkSession, lambda number: figures(folds[number]), len(folds))
 
     def _tune_ridges(self, subsets: dict[int | None, Moments]) -> dict[int | None, Tuned]:
-        return tune_ridges(self.rows.where(IS_TRAIN), [*self.features, self.label], self.train_scaler, subsets)
+        columns = [*self._packing.columns, self.label]
+        return tune_ridges(self.rows.where(IS_TRAIN), columns, self.train_scaler, subsets, derive=self._packing.unpack)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from squadworth.models.lasso import lasso, lasso_path, penalty_grid
 from squadworth.models.linear import LinearModel, Scaler, least_squares, require_rows, ridge, spectrum
-from squadworth.operators.moments import Moments, sum_over_rows
+from squadworth.operators.moments import BlockFunction, Moments, sum_over_rows
 from squadworth.operators.splits import FOLDS, INNER_FOLDS
 
 FOLD_COUNTS = {"fold": FOLDS, "inner_fold": INNER_FOLDS}
@@ -115,18 +115,21 @@ def tune_ridges(
     scaler: Scaler,
     subsets: Mapping[int | None, Moments],
     alphas: Sequence[float] = RIDGE_ALPHAS,
+    derive: BlockFunction = np.asarray,
 ) -> dict[int | None, Tuned]:
     """For each subset, the ridge regression of lowest leave-one-out error; ties go to the larger penalty.
 
     ``subsets`` maps a fold number to the scaled moments of ``rows`` outside that fold, and None to those
     of all rows. A row's error without itself is its residual divided by one minus its leverage, so one
-    Spark pass gives the exact figure for every subset and penalty without refitting.
+    Spark pass gives the exact figure for every subset and penalty without refitting. ``derive`` may
+    turn the leading columns of each block of rows into the features first.
     """
-    width = len(columns) - 1
+    width = len(scaler.mean)
     fits = {fold: _RidgeFits.of(subset, alphas) for fold, subset in subsets.items()}
     fold_column = ["fold"] if any(fold is not None for fold in subsets) else []
 
     def squared_errors(block: np.ndarray) -> np.ndarray:
+        block = derive(block)
         scaled, labels = (block[:, :width] - scaler.mean) * scaler.factor, block[:, width]
         sums = []
         for fold, fit in fits.items():

@@ -115,9 +115,11 @@ def read_moments(table: pa.RecordBatch | pa.Table, by: Sequence[str] = ()) -> Ke
         yield key, Moments(count.as_py(), mean.values.to_numpy(), scatter.values.to_numpy().reshape(len(mean), -1))
 
 
-def collect_moments(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
+def collect_moments(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], derive: BlockFunction = np.asarray
+) -> dict[tuple, Moments]:
     """The moments of each group by key. For groupings of bounded size, such as folds or years."""
-    found = read_moments(grouped_moments(rows, columns, by).toArrow(), by)
+    found = read_moments(grouped_moments(rows, columns, by, derive).toArrow(), by)
     # A fixed order makes later sums repeatable.
     return dict(sorted(found, key=lambda entry: repr(entry[0])))
 

@@ -9,6 +9,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadworth.functions.vectors import Packing
 from squadworth.layout import ATTRIBUTES, KEY, LABEL, LEVELS, NUMERIC_FEATURES, OFF_FIELD_COLUMNS, PREDICTION
 from squadworth.models.open_layout import OpenDesign, OpenModel
 from squadworth.models.selection import COMPONENT_TOLERANCE, first_near_best, useful_attributes
@@ -107,13 +108,14 @@ def _split_attributes(attributes: Sequence[str]) -> tuple[list[str], list[str]]:
 
 def _report(rows: DataFrame, numbers: list[str], texts: list[str]) -> dict[str, list[tuple]]:
     """One feature set's rows for each of the ``REPORT_SCHEMAS``."""
-    features = {name: (name, None) for name in numbers}
+    features, packing = {name: (name, None) for name in numbers}, Packing(numbers)
     if texts:
         levels = learn_levels(rows, texts)
         indicators = {f"indicator_{slot}": (column, level) for column, level, slot in levels.orderBy("slot").collect()}
-        is_set = (f"int(array_contains(slots, {slot})) AS {name}" for slot, name in enumerate(indicators, 1))
-        rows, features = with_slots(rows, texts, levels).selectExpr("*", *is_set), features | indicators
-    study = Study(rows, list(features))
+        slots = {f"slot_{at}": F.expr(f"coalesce(get(slots, {at}), 0)") for at in range(len(texts))}
+        rows, features = with_slots(rows, texts, levels).withColumns(slots), features | indicators
+        packing = Packing(numbers, list(slots), len(indicators))
+    study = Study(rows, list(features), packing=packing)
     curve = study.component_errors()
     study.components = first_near_best(curve, COMPONENT_TOLERANCE)
     errors, models, components = study.fold_errors(), study.models(), {PCR: study.components}
