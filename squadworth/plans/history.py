@@ -24,7 +24,7 @@ from squadworth.operators.history import (
 )
 from squadworth.operators.panel import feature_rows
 from squadworth.operators.splits import with_folds, with_split
-from squadworth.runtime import small_table
+from squadworth.runtime import partition_count, small_table
 from squadworth.sources.tables import read_source, read_sources
 
 CANDIDATE_FEATURES = {
@@ -98,12 +98,15 @@ def history_feature_gain(spark: SparkSession, source_dir: str) -> DataFrame:
     ``error_ratio`` compares it with the 30 alone. Unknown history counts as 0, so every model sees the same rows.
     """
     players, valuations, appearances, clubs = read_sources(spark, source_dir)
-    panel = feature_rows(with_history(yearly_totals(appearances, valuations)), players, clubs, keep=HISTORY_COLUMNS)
+    partitions = partition_count(appearances)
+    totals = yearly_totals(appearances, valuations).repartition(partitions, "player_id")
+    panel = feature_rows(with_history(totals), players, clubs, keep=HISTORY_COLUMNS)
     club_then = main_club(appearances, clubs).withColumnsRenamed({name: f"then_{name}" for name in CLUB_FEATURES})
     added = [name for names in CANDIDATE_FEATURES.values() for name in names]
     rows = (
         complete_rows(panel)
-        .join(club_then, list(KEY), "left")
+        .repartition(partitions, *KEY)
+        .join(club_then.repartition(partitions, *KEY), list(KEY), "left")
         .join(opposition_faced(appearances, clubs), list(KEY), "left")
         .withColumn("previous_value", F.when(is_finite("previous_value"), F.col("previous_value")))
         .selectExpr("*", "int(previous_value IS NOT NULL) AS was_valued")

@@ -96,3 +96,10 @@ def shuffle_sizes(plan_of, monkeypatch, many_partitions):
 def test_more_appearances_get_more_tasks_for_their_opponents(spark, made_up_dir, shuffle_sizes):
     needed = read_source(spark, made_up_dir, "appearances").count() / 100
     assert min(shuffle_sizes(history.opponent_strength_features(spark, made_up_dir))) >= needed > 8
+
+
+def test_more_appearances_get_more_tasks_to_join_the_history_features(spark, made_up_dir, shuffle_sizes, monkeypatch):
+    sizes, study = [], history.Study
+    monkeypatch.setattr(history, "Study", lambda rows, names: sizes.extend(shuffle_sizes(rows)) or study(rows, names))
+    history.history_feature_gain(spark, made_up_dir)
+    assert sizes[0] >= read_source(spark, made_up_dir, "appearances").count() / 100 > 8
