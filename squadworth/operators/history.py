@@ -89,18 +89,24 @@ def main_club(appearances: DataFrame, clubs: DataFrame) -> DataFrame:
 
 
 def spells(appearances: DataFrame, valuations: DataFrame) -> DataFrame:
-    """Each player's runs of sighted days with one club. A day's club is that of most facts, then the lowest id."""
+    """Each player's runs of sighted days with one club. A day's club is that of most facts, then the lowest id.
+
+    Few facts share a player and day, so they aren't combined before the shuffle, and more facts get more tasks.
+    """
     sightings = stack(
         [
             dated_appearances(appearances).selectExpr("player_id", "day", "player_club_id AS club_id"),
             dated_valuations(valuations).selectExpr("player_id", "day", "current_club_id AS club_id"),
         ]
     )
-    counted = sightings.dropna(subset=["player_id", "club_id"]).groupBy("player_id", "day", "club_id").count()
+    partitions = partition_count(appearances, valuations)
+    by_day = sightings.dropna(subset=["player_id", "club_id"]).repartition(partitions, "player_id", "day")
+    counted = by_day.groupBy("player_id", "day", "club_id").count()
     days = counted.groupBy("player_id", "day").agg(F.expr("min(struct(-count, club_id)).club_id AS club_id"))
     in_time = "OVER (PARTITION BY player_id ORDER BY day)"
     return (
-        days.selectExpr(
+        days.repartition(partitions, "player_id")
+        .selectExpr(
             "*",
             f"lag(club_id) {in_time} AS club_before",
             f"lag(day) {in_time} AS day_before",

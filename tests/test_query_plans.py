@@ -103,3 +103,8 @@ def test_more_appearances_get_more_tasks_to_join_the_history_features(spark, mad
     monkeypatch.setattr(history, "Study", lambda rows, names: sizes.extend(shuffle_sizes(rows)) or study(rows, names))
     history.history_feature_gain(spark, made_up_dir)
     assert sizes[0] >= read_source(spark, made_up_dir, "appearances").count() / 100 > 8
+
+
+def test_more_sightings_get_more_tasks_for_their_spells(spark, made_up_dir, shuffle_sizes):
+    needed = sum(read_source(spark, made_up_dir, name).count() for name in ("appearances", "player_valuations")) / 100
+    assert min(shuffle_sizes(history.club_spells(spark, made_up_dir))) >= needed > 8
