@@ -14,6 +14,8 @@ from squadworth.runtime import materialize
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 ROW_BITS = 33
 HEATS = 256
+# The size, in words of 64 bits, of the bitmap that marks repeated keys.
+REPEAT_WORDS = 2**20
 
 
 def with_place(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
@@ -83,6 +85,22 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     return first_per_key(rows, key, [F.desc(name) for name in precedence]).drop("rank")
 
 
+def greatest_of_few_repeats(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """``greatest_per_key`` for wide rows whose keys seldom repeat. ``rows`` is read three times.
+
+    The keys' hashes are counted, and those that repeat are marked in a bitmap of bounded size. Only rows with a marked
+    bit are shuffled and ranked. Any other is the only one of its key, and stays where it is.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    word, bit = F.pmod(F.shiftright("_hash", 6), REPEAT_WORDS), "shiftleft(1L, int(_hash & 63))"
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    bitmap = materialize(repeated.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_repeat, names = F.expr(f"(coalesce(_bits, 0) & {bit}) != 0"), list(map(quoted, rows.columns))
+    winners = greatest_per_key(marked.where(may_repeat).select(names), key, precedence)
+    return marked.where(~may_repeat).select(names).unionByName(winners)
+
+
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of the table by ascending ``order``, numbered from 1 in ``row_no``."""
     fields = [*order, *(name for name in rows.columns if name not in order)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from squadworth.layout import LABEL
 from squadworth.operators.columns import without_nan
-from squadworth.operators.ranking import greatest_per_key
+from squadworth.operators.ranking import greatest_of_few_repeats, greatest_per_key
 from squadworth.schemas import APPEARANCES, LOADED_AT, VALUATIONS
 
 APPEARANCE_KEY = ("appearance_id",)
@@ -22,6 +22,11 @@ def current_appearances(appearances: DataFrame) -> DataFrame:
     return greatest_per_key(appearances, APPEARANCE_KEY, APPEARANCE_PRECEDENCE)
 
 
+def current_of_stored_appearances(appearances: DataFrame) -> DataFrame:
+    """``current_appearances`` of rows that cost less to read again than to shuffle."""
+    return greatest_of_few_repeats(appearances, APPEARANCE_KEY, APPEARANCE_PRECEDENCE)
+
+
 def current_valuations(valuations: DataFrame) -> DataFrame:
     """One whole row per known player and date text: the latest loaded, then the one of highest value."""
     identified = without_nan(valuations).dropna(subset=VALUATION_KEY)

@@ -14,7 +14,7 @@ from squadworth.layout import KEY, LABEL, PREDICTION
 from squadworth.operators.facts import usable_valuations, yearly_stats, yearly_totals, yearly_values
 from squadworth.operators.market import HIGH_VALUE, above_value
 from squadworth.operators.panel import join_features, usable_profiles
-from squadworth.operators.versions import APPEARANCE_KEY, APPEARANCE_PRECEDENCE, current_appearances
+from squadworth.operators.versions import APPEARANCE_KEY, APPEARANCE_PRECEDENCE, current_of_stored_appearances
 from squadworth.plans.scoring import saved_model
 from squadworth.runtime import materialize
 from squadworth.schemas import LOADED_AT
@@ -110,7 +110,8 @@ def stream_appearance_upsert(
     which would be a second copy of the largest table.
     """
     table = Outputs(spark, output_dir).table("current_appearances", APPEARANCE_KEY, APPEARANCE_PRECEDENCE)
-    return catch_up(stream_source(spark, source_dir, "appearances", files_per_batch), table, current_appearances)
+    appearances = stream_source(spark, source_dir, "appearances", files_per_batch)
+    return catch_up(appearances, table, current_of_stored_appearances, small_tasks=True)
 
 
 def stream_score_new_players(

@@ -18,10 +18,17 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SPLIT_SIZE, SHUFFLE_PARTITIONS = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+# Whole facts take many times their Parquet size in memory, where the table sorts them.
+SMALL_SPLITS = {SPLIT_SIZE: "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def catch_up(
-    stream: DataFrame, table: StoredTable, to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    stream: DataFrame,
+    table: StoredTable,
+    to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    *,
+    small_tasks: bool = False,
 ) -> DataFrame:
     """Upsert all that has arrived since the last run into ``table``, and return the table's rows.
 
@@ -29,27 +36,39 @@ def catch_up(
     finished values rather than increments: after a stop Spark repeats the last batch, and upserting
     the same values again changes nothing. The checkpoint lies in the table's folder, so the two can't
     get out of step.
+
+    ``small_tasks`` suits a stream without state that stores whole facts. While it runs, the session reads
+    small splits unless the user has set their size. A batch is shuffled into a partition per split.
     """
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        if small_tasks:
+            # The batch belongs to the query's own copy of the session.
+            batch.sparkSession.conf.set(SHUFFLE_PARTITIONS, max(1, batch.rdd.getNumPartitions()))
+        table.upsert(to_rows(batch))
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: table.upsert(to_rows(batch)))
+        .foreachBatch(upsert)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(availableNow=True)
     )
-    with _state_defaults(stream.sparkSession):
-        query = writer.start()
-    query.awaitTermination()
+    # A file source cuts each batch by the settings of the session that declared it, not by the query's copy.
+    with _defaults(stream.sparkSession, SMALL_SPLITS if small_tasks else {}):
+        with _defaults(stream.sparkSession, STATE_DEFAULTS):
+            query = writer.start()
+        query.awaitTermination()
     if not table.exists():
         table.replace(to_rows(stream.sparkSession.createDataFrame([], stream.schema)))
     return table.read()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the defaults that the user hasn't set. A query copies its settings when it starts."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
