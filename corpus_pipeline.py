@@ -7,6 +7,8 @@ a text counts whole however long it is, a null in any column is kept as it is, a
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from squadworth.llm.language_id import fit_language_model, keep_identified
 from squadworth.llm.line_dedup import dedup_lines
 from squadworth.llm.mixing import mix_sources
 from squadworth.llm.piece_coding import round_trip
-from squadworth.llm.scratch import written
+from squadworth.llm.scratch import temporary_tables, written
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder, and the next stage reads it."""
+    """Apply the stages to ``documents``. Each result stays in the shared folder until the next has been written."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as previous:
+        for stage in earlier:
+            with ExitStack() as current:
+                store = current.enter_context(temporary_tables(spark))
+                docs = store(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.enter_context(current.pop_all())
+        return written(last(spark, docs, sf_dir))
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from squadworth.llm.scratch import written
 from tests.compare import rows_of
-from tests.llm.support import in_order, made_up_words, physical_plan, words_of, write_documents
+from tests.llm.support import in_order, made_up_words, physical_plan, scratch_files, words_of, write_documents
 
 
 def prose(seed, line_words=40):
@@ -75,3 +75,18 @@ def test_the_tokenizer_alone_takes_odd_rows_in_one_python_step(spark, odd_docume
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+
+
+def test_a_stage_result_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    other, tables_seen = written(spark.range(3)), []
+    before = scratch_files(spark)
+
+    def count_tables(spark, docs, folder):
+        tables_seen.append(len({path.parent for path in scratch_files(spark) - before}))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", count_tables)] * 4)
+    result = corpus_pipeline.run(spark, write_documents(tmp_path, [(1, "some text", "en", "a")]))
+    assert rows_of(count_tables(spark, result, "")) == [(1, "some text", "en", "a", 9)]
+    assert tables_seen == [0, 1, 1, 1, 1]
+    assert other.count() == 3 and (tmp_path / "documents.parquet").exists()
